@@ -223,7 +223,8 @@ def calibrate_across_folds(
     fits = (lambda method=method: CALIBRATIONS[method].fit(known, ["fold", "class"]) for method in methods)
     scores = union_all(class_scores(fold, rows, "id", *keep) for fold in range(len(models)))
     for method, calibration in zip(methods, together(rows.sparkSession, *fits)):
-        scores = calibration.transform(scores, method)
+        # A margin that could not be calibrated is still raw, and may be any number.
+        scores = calibration.transform(scores, method).withColumn(method, clip(method, 0.0, 1.0))
 
     def fold_chances(method: str, fold: int) -> list[str]:
         chances = [f"max(if(fold = {fold} AND class = {label}, {method}, NULL))" for label in fitted_classes]

@@ -122,17 +122,16 @@ MEASURES = {
 }
 
 
-def measure_slices(rows: DataFrame, measures: Mapping[str, str], image: str = "image") -> DataFrame:
-    """Replace an image column by measurements; `measures` maps '<column> <type>' to a name in `MEASURES`."""
-    functions = [MEASURES[name] for name in measures.values()]
+def _measure(image: np.ndarray | None, measures: Mapping[str, str]) -> tuple | None:
+    if image is None:
+        return None
+    wide = image.astype(np.float64 if image.dtype.kind == "f" else np.int64, copy=False)
+    return tuple(MEASURES[name](wide) for name in measures.values())
 
-    def measure(pixels: np.ndarray | None) -> tuple | None:
-        if pixels is None:
-            return None
-        wide = pixels.astype(np.float64 if pixels.dtype.kind == "f" else np.int64, copy=False)
-        return tuple(function(wide) for function in functions)
 
-    return map_slices(rows, measure, [image], ", ".join(measures), drop=[image])
+def measure_slices(rows: DataFrame, measures: Mapping[str, str], image: str = "image") -> DataFrame:
+    """Replace an image column by measurements; `measures` maps '<column> <type>' to a name in `MEASURES`."""
+    return map_slices(rows, lambda pixels: _measure(pixels, measures), [image], ", ".join(measures), drop=[image])
 
 
 def standardize_slices(slices: DataFrame) -> DataFrame:
@@ -201,9 +200,25 @@ def contrast_model(image: np.ndarray) -> np.ndarray:
     return expit((near - wide - 300) / 25)
 
 
-def predict_masks(slices: DataFrame, model: Callable[[np.ndarray], np.ndarray], dtype=np.float32) -> DataFrame:
-    """Replace each `image` by `predicted`, the chance per pixel that `model` gives it."""
-    return map_slices(slices, lambda image: (model(image).astype(dtype),), ["image"], f"predicted {IMAGE}", ["image"])
+def predict_masks(
+    slices: DataFrame,
+    model: Callable[[np.ndarray], np.ndarray],
+    dtype: type = np.float32,
+    measures: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Replace each `image` by `predicted`, the chance per pixel that `model` gives it.
+
+    Any `measures` are taken before the chances are narrowed to `dtype`.
+    """
+    measures = measures or {}
+
+    def predict(image: np.ndarray) -> tuple:
+        chances = model(image)
+        if chances.shape != image.shape:
+            raise ValueError(f"the model turned a slice of shape {image.shape} into one of shape {chances.shape}")
+        return chances.astype(dtype), *_measure(chances, measures)
+
+    return map_slices(slices, predict, ["image"], ", ".join([f"predicted {IMAGE}", *measures]), drop=["image"])
 
 
 def mask_overlaps(rows: DataFrame, truth: str = "mask", predicted: str = "predicted") -> DataFrame:

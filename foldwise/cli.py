@@ -13,7 +13,7 @@ from foldwise.runtime import build_session
 from foldwise.sources.sinks import Output
 from foldwise.sources.tables import DEFAULT_FEATURES, Inputs
 
-_SHARED_OPTIONS = ("job", "input", "output", "table", "feature_columns", "master")
+_SHARED_OPTIONS = ("job", "input", "output", "master", "table", "feature_columns", "header", "unkeyed")
 
 
 def _add_setting(parser: argparse.ArgumentParser, setting: inspect.Parameter) -> None:
@@ -30,6 +30,14 @@ def _add_setting(parser: argparse.ArgumentParser, setting: inspect.Parameter) ->
         parser.add_argument(flag, type=kind, default=default, help="default: %(default)s")
 
 
+def _add_table_options(parser: argparse.ArgumentParser) -> None:
+    repeatable = {"action": "append", "default": []}
+    parser.add_argument("--table", **repeatable, metavar="NAME=PATH", help="a table that lies elsewhere")
+    parser.add_argument("--feature-columns", nargs="+", default=DEFAULT_FEATURES, help="the features of CSV inputs")
+    parser.add_argument("--header", **repeatable, metavar="COLUMN=NAME", help="a column's name in the CSV files")
+    parser.add_argument("--unkeyed", **repeatable, metavar="NAME", help="a CSV table whose lines need numbering")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="foldwise", description="Predictive modelling and scan jobs on Spark.")
@@ -37,19 +45,24 @@ def build_parser() -> argparse.ArgumentParser:
     for name in jobs.__all__:
         job = getattr(jobs, name)
         description, parameters = inspect.getdoc(job), inspect.signature(job).parameters
-        command = commands.add_parser(name, help=description.partition("\n")[0].replace("%", "%%"), description=description)
+        summary = description.partition("\n")[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--input", required="source" not in parameters, help="the folder that holds the input")
         command.add_argument("--output", help="the folder for results; without it, the first rows are shown")
         command.add_argument("--master", help="the Spark master, unless spark-submit gives it")
         if "source" in parameters:
-            command.add_argument("--table", action="append", default=[], metavar="NAME=PATH", help="a table that lies elsewhere")
-            command.add_argument("--feature-columns", nargs="+", default=DEFAULT_FEATURES, help="the features of CSV inputs")
+            _add_table_options(command)
         for setting in list(parameters.values())[2:]:
             if setting.name != "output":
                 _add_setting(command, setting)
     return parser
 
 
+def _inputs(options: argparse.Namespace) -> Inputs:
+    locations, headers = (dict(pair.split("=", 1) for pair in pairs) for pairs in (options.table, options.header))
+    return Inputs(options.input, locations, tuple(options.feature_columns), headers, tuple(options.unkeyed))
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the chosen job, and store the table that it returns as `result` in the output folder."""
     job: Callable = getattr(jobs, options.job)
@@ -57,10 +70,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = {name: value for name, value in vars(options).items() if name not in _SHARED_OPTIONS}
     if "output" in parameters:
         settings["output"] = options.output
-    source = options.input
-    if "source" in parameters:
-        source = Inputs(options.input, dict(table.split("=", 1) for table in options.table), tuple(options.feature_columns))
-    result = job(spark, source, **settings)
+    result = job(spark, _inputs(options) if "source" in parameters else options.input, **settings)
     if isinstance(result, DataFrame) and options.output:
         Output(spark, options.output).table("result", result)
     elif isinstance(result, DataFrame):

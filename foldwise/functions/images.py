@@ -14,10 +14,9 @@ MASK = f"struct<height: int, width: int, runs: {RUNS}>"
 REGIONS = f"array<{RUNS}>"
 
 
-def image_at(data: str, start: str, dtype: str, item_bytes: str) -> Column:
-    """The image of the row's `height` and `width` that begins at byte `start` of `data`. Arguments are SQL text."""
-    pixels = f"substring({data}, int({start}) + 1, height * width * {item_bytes})"
-    return F.expr(f"struct(height, width, {dtype} AS dtype, {pixels} AS data)")
+def image_of(data: str) -> Column:
+    """The `image` with the row's `height`, `width` and `dtype`, and the bytes that the SQL text `data` gives."""
+    return F.expr(f"struct(height, width, dtype, {data} AS data)").alias("image")
 
 
 def mask_area(mask: str) -> Column:
@@ -27,8 +26,8 @@ def mask_area(mask: str) -> Column:
 
 def mask_checksum(mask: str) -> Column:
     """The sum of row * width + column over a mask's pixels."""
-    run_sum = f"((run.last_col - run.first_col + 1) * (2L * run.row * {mask}.width + run.first_col + run.last_col)) div 2"
-    return F.expr(f"aggregate({mask}.runs, 0L, (total, run) -> total + {run_sum})")
+    length, ends = "(run.last_col - run.first_col + 1)", f"(2L * run.row * {mask}.width + run.first_col + run.last_col)"
+    return F.expr(f"aggregate({mask}.runs, 0L, (total, run) -> total + ({length} * {ends}) div 2)")
 
 
 def bounding_box(runs: Column) -> dict[str, Column]:

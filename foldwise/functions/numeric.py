@@ -29,6 +29,11 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value as a generator's output, which Catalyst does not copy into the expressions that use it."""
+    return F.explode(F.array(value))
+
+
 def finite(value: Column | str) -> Column:
     """True unless the value is null, NaN or infinite. Never null."""
     return F.coalesce(F.abs(value) < math.inf, F.lit(False))

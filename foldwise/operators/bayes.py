@@ -5,7 +5,6 @@ from dataclasses import dataclass
 import numpy as np
 
 from foldwise.functions.numeric import number
-from foldwise.functions.vectors import weighted_sum
 from foldwise.operators.learners import FormulaModel, Learner, class_count, feature_width, in_subsets
 from foldwise.operators.moments import describe_features
 
@@ -27,12 +26,14 @@ class GaussianBayesModel(FormulaModel):
         log_priors = np.log(self.priors, out=np.full(len(self.priors), -1e300), where=self.priors > 0)
         return log_priors - 0.5 * np.log(self.variances).sum(axis=1)
 
-    def score_terms(self, terms):
-        capped = [f"least(greatest({term}, {number(-FARTHEST)}), {number(FARTHEST)})" for term in terms]
+    def score_terms(self):
+        # A loop over the array, because a few of these models written out would be too long for the JIT compiler.
+        capped = f"least(greatest(value, {number(-FARTHEST)}), {number(FARTHEST)})"
         scores = []
-        for offset, means, variances in zip(self._offsets(), self.means, self.variances):
-            squares = [f"pow({term} - {number(mean)}, 2)" for term, mean in zip(capped, means, strict=True)]
-            scores.append(weighted_sum(squares, -0.5 / variances, offset))
+        for offset, *parameters in zip(self._offsets(), self.means, 0.5 / self.variances):
+            means, weights = (f"array({', '.join(map(number, values))})" for values in parameters)
+            squares = f"transform(features, (value, at) -> {weights}[at] * pow({capped} - {means}[at], 2))"
+            scores.append(f"aggregate({squares}, {number(offset)}, (score, square) -> score - square)")
         return scores
 
     def score_matrix(self, features):

@@ -170,9 +170,10 @@ class IsotonicCalibration:
             pooled = _pool_violators(group.sort_values("low"), by)
             knots, firsts = np.unique(pooled[["low", "high"]].to_numpy().ravel(), return_index=True)
             values = (pooled["positives"] / pooled["size"]).to_numpy()[firsts // 2]
-            ends = {"start": knots, "stop": np.r_[knots[1:], np.inf], "value": values, "rise": np.r_[np.diff(values), 0]}
+            ends = {"start": knots, "stop": np.r_[knots[1:], np.inf]}
+            heights = {"value": values, "rise": np.r_[np.diff(values), 0]}
             extent = {"lowest": knots[0], "highest": knots[-1], "bins": len(knots)}
-            return pd.DataFrame({**dict(zip(by, key)), **ends, **extent})
+            return pd.DataFrame(dict(zip(by, key)) | ends | heights | extent)
 
         ranged = pools.repartitionByRange(*by, "low").sortWithinPartitions(*by, "low")
         schema = "start double, stop double, value double, rise double, lowest double, highest double, bins bigint"
@@ -180,18 +181,17 @@ class IsotonicCalibration:
         pieces = checkpointed(grouped.applyInPandas(join_pools, f"{_key_schema(pools, by)}, {schema}"))
         count = pieces.count()
         crossed = f"explode(sequence({cls._bin('start')}, {cls._bin('least(stop, highest)')})) AS bin"
-        return cls(
-            lookup_side(pieces.where("start = lowest").select(*by, "lowest", "highest", "bins"), count),
-            lookup_side(pieces.selectExpr(f"struct({', '.join(by)}, start, stop, value, rise) AS piece", crossed), 2 * count),
-            by,
-        )
+        extents = pieces.where("start = lowest").select(*by, "lowest", "highest", "bins")
+        binned = pieces.selectExpr(f"struct({', '.join(by)}, start, stop, value, rise) AS piece", crossed)
+        return cls(lookup_side(extents, count), lookup_side(binned, 2 * count), by)
 
     def transform(self, scores: DataFrame, output: str = "probability") -> DataFrame:
         """Add `calibrated` and the calibrated probability."""
         placed = scores.join(self.extents, list(self.by), "left")
         placed = placed.withColumn("_score", clip("score", F.col("lowest"), F.col("highest")))
         same_bin = " AND ".join([*(f"piece.{name} = {name}" for name in self.by), f"bin = {self._bin('_score')}"])
-        joined = placed.join(self.pieces, F.expr(f"{same_bin} AND _score >= piece.start AND _score < piece.stop"), "left")
+        covers = F.expr(f"{same_bin} AND _score >= piece.start AND _score < piece.stop")
+        joined = placed.join(self.pieces, covers, "left")
         mapped = F.expr("piece.value + piece.rise * ((_score - piece.start) / (piece.stop - piece.start))")
         columns = {"calibrated": F.col("piece").isNotNull(), output: F.coalesce(clip(mapped, 0.0, 1.0), "score")}
         return joined.withColumns(columns).drop("lowest", "highest", "bins", "_score", "piece", "bin")
@@ -215,7 +215,8 @@ def calibrate_across_folds(
     def class_scores(fold: int, table: DataFrame, *columns: str) -> DataFrame:
         scored = models[fold].transform(table, "result")
         listed = ", ".join(f"{label}, result[{label}]" for label in fitted_classes)
-        return scored.selectExpr(*columns, f"{fold} AS fold", f"stack({len(fitted_classes)}, {listed}) AS (class, score)")
+        by_class = f"stack({len(fitted_classes)}, {listed}) AS (class, score)"
+        return scored.selectExpr(*columns, f"{fold} AS fold", by_class)
 
     sides = testing_sides(len(models))
     known = union_all(class_scores(fold, folded.where(side), "label") for fold, side in enumerate(sides))

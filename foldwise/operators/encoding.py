@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import constant, quoted
-from foldwise.functions.vectors import norm
-from foldwise.operators.learners import features_of
+from foldwise.functions.vectors import norm, vector
 from foldwise.operators.ranking import numbered
 from foldwise.runtime import lookup_side, together
 
@@ -29,7 +28,7 @@ def one_hot(training: DataFrame, rows: DataFrame, key: str, factors: Sequence[st
     evenly spread however skewed the levels are, and their number is not bounded.
     """
     levels, count = numbered(_factor_values(training, factors).dropna().distinct(), "factor", "level")
-    spans = {row[0]: list(row[1:]) for row in levels.groupBy("factor").agg(F.min("position"), F.max("position")).collect()}
+    spans = dict(levels.groupBy("factor").agg(F.array(F.min("position"), F.max("position"))).collect())
     span = constant(spans, "map<string, array<bigint>>")[F.col("factor")]
     values = _factor_values(rows, factors, key).select(key, F.col("level").alias("value"), span.alias("span"))
     listed = values.withColumn("position", F.expr("explode(sequence(span[0], span[1]))"))
@@ -87,7 +86,13 @@ class MixedFeatures:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, continuous: Sequence[str], factors: Sequence[str], timestamp: str, time: Column, target: str
+        cls,
+        rows: DataFrame,
+        continuous: Sequence[str],
+        factors: Sequence[str],
+        timestamp: str,
+        time: Column,
+        target: str,
     ) -> "MixedFeatures":
         """Learn the levels and the trend from training rows; `time` is the timestamp as a number."""
         factors = [*factors, "weekday", "month"]
@@ -111,10 +116,12 @@ class MixedFeatures:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `features`."""
         fields = [quoted(name) for name in self.continuous]
-        helpers = {"_length": F.expr(norm(fields, "l2")), "_growth": self.trend.at(self.time)}
-        terms = [f"{field} / _length" for field in fields]
-        for index, (factor, levels) in enumerate(self.levels.items()):
-            helpers[f"_place{index}"] = F.array_position(constant(levels, "array<string>"), F.col(factor).cast("string"))
-            terms += [f"_place{index} <=> {place}" for place in range(1, len(levels) + 1)]
-        prepared = with_calendar(rows, self.timestamp).withColumns(helpers)
-        return prepared.select(*rows.columns, features_of([*terms, "hour", "_growth"]))
+        parts = [vector(f"{field} / _length" for field in fields)]
+        for factor, levels in self.levels.items():
+            # Indicators are a window on a single one between zeros, so the generated code does not grow with them.
+            track = constant([0.0] * len(levels) + [1.0] + [0.0] * len(levels), "array<double>")
+            place = F.array_position(constant(levels, "array<string>"), F.col(factor).cast("string")).cast("int")
+            parts.append(F.slice(track, len(levels) + 2 - F.coalesce(place, F.lit(0)), len(levels)))
+        parts.append(F.array(F.col("hour").cast("double"), self.trend.at(self.time)))
+        prepared = with_calendar(rows, self.timestamp).withColumn("_length", F.expr(norm(fields, "l2")))
+        return prepared.select(*rows.columns, F.concat(*parts).alias("features", metadata={"width": len(self.names)}))

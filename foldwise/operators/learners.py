@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import constant, quoted
-from foldwise.functions.vectors import elements, softmax, vector
+from foldwise.functions.vectors import softmax, vector
 from foldwise.runtime import concurrently
 
 # Subsets of rows are named by SQL predicates; this one takes them all.
@@ -110,8 +110,8 @@ class FormulaModel(Model):
     many models on one batch.
     """
 
-    def score_terms(self, terms: Sequence[str]) -> list[str]:
-        """SQL text for each class's score, given that of each feature."""
+    def score_terms(self) -> list[str]:
+        """SQL text for each class's score of the column `features`."""
         raise NotImplementedError
 
     def score_matrix(self, features: np.ndarray) -> np.ndarray:
@@ -120,8 +120,7 @@ class FormulaModel(Model):
 
     def scores(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the array of class scores."""
-        return rows.withColumn(output, vector(self.score_terms(elements("features", feature_width(rows)))))
+        return rows.withColumn(output, vector(self.score_terms()))
 
     def transform(self, rows: DataFrame, output: str) -> DataFrame:
-        terms = self.score_terms(elements("features", feature_width(rows)))
-        return rows.withColumn(output, vector(terms)).withColumn(output, softmax(output, len(terms)))
+        return self.scores(rows, output).withColumn(output, softmax(output, len(self.score_terms())))

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from foldwise.functions.batches import as_matrix, as_values
-from foldwise.functions.vectors import weighted_sum
+from foldwise.functions.vectors import elements, weighted_sum
 from foldwise.operators.learners import ALL_ROWS, FormulaModel, Learner, class_sizes, feature_width, require_two_classes
 from foldwise.operators.newton import (
     Loss,
@@ -77,7 +77,8 @@ class LinearModel(FormulaModel):
 
     coefficients: np.ndarray
 
-    def score_terms(self, terms):
+    def score_terms(self):
+        terms = elements("features", self.coefficients.shape[1] - 1)
         return [weighted_sum(terms, row[1:], row[0]) if row.any() else "0D" for row in self.coefficients]
 
     def score_matrix(self, features):

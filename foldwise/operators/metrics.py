@@ -5,12 +5,12 @@ Score tables have a 0/1 `label` and a `score`, higher meaning class 1.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.losses import log_loss, surprise
-from foldwise.functions.numeric import constant, ratio_or_zero
-from foldwise.operators.ranking import with_running_totals
+from foldwise.functions.numeric import clip, constant, ratio_or_zero
+from foldwise.operators.ranking import in_ranges, sum_before, with_running_totals
 
 
 def score_counts(scores: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -20,29 +20,44 @@ def score_counts(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _ranked_counts(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    return with_running_totals(score_counts(scores, by), "score", by, ["positives", "negatives"])
+def _ordered_pairs() -> Column:
+    """Aggregate over distinct scores: the (positive, negative) pairs in the right order, ties counting half."""
+    return F.expr("sum(positives * (negatives_below + negatives / 2D))")
 
 
-def _auc() -> Column:
-    """Aggregate: the share of (positive, negative) pairs in the right order, ties counting half."""
-    ordered_pairs = F.expr("sum(positives * (negatives_below + negatives / 2D))")
-    return F.try_divide(ordered_pairs, F.expr("double(sum(positives)) * sum(negatives)"))
+def _share_of_pairs(pairs: Column) -> Column:
+    return clip(F.try_divide(pairs, F.expr("double(sum(positives)) * sum(negatives)")), 0.0, 1.0)
 
 
 def scorecard(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: `n_rows`, `n_positive`, `log_loss`, `brier`, `accuracy` and the exact `auc`."""
-    n_rows = F.expr("sum(positives + negatives)")
+    """Per group: `n_rows`, `n_positive`, `log_loss`, `brier`, `accuracy` and the exact `auc`.
+
+    Pairs are counted within each range of scores; a range's positives also beat all negatives of
+    the ranges below. So the scores of a hot model are never in one task.
+    """
+    counts = in_ranges(score_counts(scores, by), [*by, "score"])
+    ranges = (
+        counts.withColumn("negatives_below", sum_before("negatives", ["_part", *by], "score"))
+        .groupBy("_part", *by)
+        .agg(
+            F.expr("sum(positives) AS positives"),
+            F.expr("sum(negatives) AS negatives"),
+            F.sum(surprise(F.col("positives"), F.col("negatives"), "score")).alias("loss"),
+            F.expr("sum(positives * (1 - score) * (1 - score) + negatives * score * score) AS squares"),
+            F.expr("sum(if(score > 0.5D, positives, negatives)) AS hits"),
+            _ordered_pairs().alias("pairs"),
+        )
+    )
     return (
-        _ranked_counts(scores, by)
+        ranges.withColumn("negatives_below", sum_before("negatives", by, "_part"))
         .groupBy(*by)
         .agg(
-            n_rows.alias("n_rows"),
-            F.sum("positives").alias("n_positive"),
-            (F.sum(surprise(F.col("positives"), F.col("negatives"), "score")) / n_rows).alias("log_loss"),
-            (F.expr("sum(positives * (1 - score) * (1 - score) + negatives * score * score)") / n_rows).alias("brier"),
-            (F.expr("sum(if(score > 0.5D, positives, negatives))") / n_rows).alias("accuracy"),
-            _auc().alias("auc"),
+            F.expr("sum(positives + negatives) AS n_rows"),
+            F.expr("sum(positives) AS n_positive"),
+            F.expr("sum(loss) / sum(positives + negatives) AS log_loss"),
+            F.expr("sum(squares) / sum(positives + negatives) AS brier"),
+            F.expr("sum(hits) / sum(positives + negatives) AS accuracy"),
+            _share_of_pairs(F.expr("sum(pairs + double(positives) * negatives_below)")).alias("auc"),
         )
     )
 
@@ -50,7 +65,7 @@ def scorecard(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 def roc_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """One point per group and distinct score, counting the scores at or above it."""
     hits, false_alarms = F.expr("positives_total - positives_below"), F.expr("negatives_total - negatives_below")
-    return _ranked_counts(scores, by).select(
+    return with_running_totals(score_counts(scores, by), "score", by, ["positives", "negatives"]).select(
         *by,
         F.col("score").alias("threshold"),
         hits.alias("true_positives"),
@@ -74,14 +89,13 @@ def approximate_auc(scores: DataFrame, by: Sequence[str], points: int = 500) ->
     counts = stand_ins.groupBy(*by, "score").agg(
         F.expr("sum(if(label = 1, n, 0))").alias("positives"), F.expr("sum(if(label = 0, n, 0))").alias("negatives")
     )
-    lower_scores = Window.partitionBy(*by).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        counts.withColumn("negatives_below", F.zeroifnull(F.sum("negatives").over(lower_scores)))
+        counts.withColumn("negatives_below", sum_before("negatives", by, "score"))
         .groupBy(*by)
         .agg(
             F.expr(f"sum(positives) div {points}").alias("n_positive"),
             F.expr(f"sum(negatives) div {points}").alias("n_negative"),
-            F.when(_auc() > 1, 1.0).otherwise(_auc()).alias("approx_auc"),
+            _share_of_pairs(_ordered_pairs()).alias("approx_auc"),
         )
     )
 

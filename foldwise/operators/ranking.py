@@ -2,15 +2,15 @@
 
 Rows are range-partitioned on the group and the order together, so a hot group spans as many
 partitions as its size calls for. Each partition is handled on its own and then shifted by the
-totals of the partitions before it. The sorted rows are checkpointed, because range boundaries
-come from a sample and would differ if a lost partition were sorted again.
+totals of the partitions before it. Range boundaries come from a sample and differ from one job
+to the next, so sorted rows that are read more than once are checkpointed.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import constant
@@ -20,11 +20,21 @@ from foldwise.runtime import checkpointed
 _INDEX_BITS = 33
 
 
+def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Cut the order into consecutive ranges of about equal size, and add each row's range as `_part`."""
+    return rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+
+
+def sum_before(amount: str, within: Sequence[str], order: str) -> Column:
+    """The sum of an amount over the earlier rows of a window partition, which must be of bounded size."""
+    earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+
+
 def _sorted_parts(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort the rows and pin each to its partition, `_part`, and its place in it, `_index`."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    """Sort the rows and pin each to its range, `_part`, and its place in it, `_index`."""
     index = F.monotonically_increasing_id().bitwiseAND(2**_INDEX_BITS - 1)
-    return checkpointed(ordered.withColumns({"_part": F.spark_partition_id(), "_index": index}))
+    return checkpointed(in_ranges(rows, order).sortWithinPartitions(*order).withColumn("_index", index))
 
 
 def numbered(rows: DataFrame, *order: str, name: str = "position") -> tuple[DataFrame, int]:
@@ -67,34 +77,28 @@ def with_running_totals(rows: DataFrame, order: str, by: Sequence[str], amounts:
 
     `order` must be unique within a group, so aggregate equal values first.
     """
-    parts = _sorted_parts(rows, [*by, order]).drop("_index")
-    group = Window.partitionBy(*by)
-    earlier_parts = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = checkpointed(in_ranges(rows, [*by, order]))
     part_totals = parts.groupBy("_part", *by).agg(*(F.sum(amount).alias(amount) for amount in amounts))
     offsets = part_totals.select(
         "_part",
         *by,
-        *(F.sum(amount).over(earlier_parts).alias(f"{amount}_below") for amount in amounts),
-        *(F.sum(amount).over(group).alias(f"{amount}_total") for amount in amounts),
+        *(sum_before(amount, by, "_part").alias(f"{amount}_below") for amount in amounts),
+        *(F.sum(amount).over(Window.partitionBy(*by)).alias(f"{amount}_total") for amount in amounts),
     )
-    earlier_rows = Window.partitionBy("_part", *by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    below = {
-        f"{amount}_below": F.zeroifnull(f"{amount}_below") + F.zeroifnull(F.sum(amount).over(earlier_rows))
-        for amount in amounts
-    }
-    return parts.join(offsets, ["_part", *by]).withColumns(below).drop("_part")
+    below = {f"{name}_below": F.col(f"{name}_below") + sum_before(name, ["_part", *by], order) for name in amounts}
+    return parts.join(offsets.hint("merge"), ["_part", *by]).withColumns(below).drop("_part")
 
 
 def exact_quantiles(rows: DataFrame, value: str, by: Sequence[str], levels: Sequence[float]) -> DataFrame:
     """Per group, `quantiles`: for each level q, the sorted values interpolated at position q*(n-1)."""
-    counted = rows.groupBy(*by, value).agg(F.count("*").alias("n"))
-    ranked = with_running_totals(counted, value, by, ["n"])
+    counted = rows.groupBy(*by, value).agg(F.count("*").alias("_n"))
+    ranked = with_running_totals(counted, value, by, ["_n"])
 
-    def value_at(rank):
-        return F.max(F.when(F.col("n_below") <= rank, F.col(value)))
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when(F.col("_n_below") <= rank, F.col(value)))
 
-    def quantile(level: float):
-        place = (F.col("n_total") - 1) * level
+    def quantile(level: float) -> Column:
+        place = (F.col("_n_total") - 1) * level
         low, high = value_at(F.floor(place)), value_at(F.ceil(place))
         return low + (high - low) * F.max(place - F.floor(place))
 

@@ -77,7 +77,9 @@ def _encode(values: Sequence, kind: pa.DataType) -> pa.Array:
     return pa.StructArray.from_arrays(parts, fields=list(kind), mask=pa.array([value is None for value in values]))
 
 
-def map_slices(rows: DataFrame, step: Callable, inputs: Sequence[str], outputs: str, drop: Sequence[str] = ()) -> DataFrame:
+def map_slices(
+    rows: DataFrame, step: Callable, inputs: Sequence[str], outputs: str, drop: Sequence[str] = ()
+) -> DataFrame:
     """Add the columns `outputs`, a schema, as computed by `step` from the `inputs` of each row.
 
     Images and masks reach `step` as arrays and are returned as such. It returns a tuple with one

@@ -59,10 +59,10 @@ def draw_cuts(rows: DataFrame, sizes: Callable[[int], Sequence[int]]) -> tuple[i
     return total, [prefix for prefix, _ in cuts]
 
 
-def with_holdout(rows: DataFrame, size: Callable[[int], int], seed: int, keys: Sequence[str] = ("id",)) -> DataFrame:
-    """Add `held_out`, true for exactly `size(n)` of the n rows, chosen at random by their unique keys."""
-    _, (cut,) = draw_cuts(with_draw(rows, seed, *keys), lambda total: [size(total)])
-    return rows.withColumn("held_out", shuffle_key(seed, *keys) < cut)
+def with_holdout(rows: DataFrame, size: Callable[[int], int]) -> DataFrame:
+    """Replace `draw` by `held_out`, true for exactly the first `size(n)` of the n rows in that random order."""
+    _, (cut,) = draw_cuts(rows, lambda total: [size(total)])
+    return rows.withColumn("held_out", F.col("draw") < cut).drop("draw")
 
 
 def with_stratified_folds(
@@ -93,14 +93,19 @@ def with_alternating_split(rows: DataFrame, order: str = "id") -> DataFrame:
     return positioned.withColumn("held_out", F.col("position") % 2 == 1).drop("position")
 
 
+def in_chunks(rows: DataFrame, chunk_size: int, order: str = "id") -> tuple[DataFrame, int]:
+    """Add `chunk_id`, from 0, for consecutive chunks of the order; also return the number of rows."""
+    positioned, total = numbered(rows, order)
+    return positioned.withColumn("chunk_id", F.expr(f"position div {chunk_size}")).drop("position"), total
+
+
 def with_chunk_split(rows: DataFrame, chunk_size: int, seed: int, order: str = "id") -> DataFrame:
     """Add `chunk_id`, for consecutive chunks of the order, and `split`, drawn within each chunk.
 
     15% of a chunk, rounded up, is 'test'; 80% of the rest, rounded down, is 'train'; the others
     are 'calibrate'. `place` is the row's random rank in its chunk. The result is partitioned by chunk.
     """
-    positioned, total = numbered(rows, order)
-    chunked = positioned.withColumn("chunk_id", F.expr(f"position div {chunk_size}")).drop("position")
+    chunked, total = in_chunks(rows, chunk_size, order)
     in_chunk = Window.partitionBy("chunk_id").orderBy(F.xxhash64(F.lit(seed), order), order)
     size = f"least({chunk_size}, {total} - chunk_id * {chunk_size})"
     n_test = f"((15 * {size} + 99) div 100)"

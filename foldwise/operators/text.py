@@ -12,31 +12,51 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.numeric import sigmoid
+from foldwise.functions.numeric import computed_once, sigmoid
 from foldwise.functions.strings import text_or_empty, words
 from foldwise.functions.vectors import weighted_sum
 from foldwise.operators.learners import require_two_classes
-from foldwise.runtime import BROADCAST_ROWS, cached, checkpointed, lookup_side, together
+from foldwise.runtime import BROADCAST_ROWS, cached, checkpointed, lookup_side, spread, task_count, together
 
 # The counts that describe a text as a whole.
 MEASURES = ("n_chars", "n_words", "n_misspelled")
 
 
+def _count_terms(rows: DataFrame, terms: str, keep: Sequence[str]) -> DataFrame:
+    """One row per input row and distinct element, `term`, of an array, with its count `tf`.
+
+    The array is sorted and cut where its value changes, so counting takes no shuffle. An empty
+    array gives one row with a null term.
+    """
+    changes = "filter(sequence(0, size(_sorted)), at -> NOT get(_sorted, at) <=> get(_sorted, at - 1))"
+    ordered = rows.select(*keep, computed_once(F.sort_array(terms)).alias("_sorted"))
+    marked = ordered.withColumn("_changes", computed_once(F.expr(changes)))
+    ends = "slice(_changes, 2, size(_changes))"
+    spans = marked.selectExpr("*", f"posexplode_outer({ends}) AS (_run, _end)")
+    return spans.selectExpr(*keep, "_sorted[_end - 1] AS term", "coalesce(_end - _changes[_run], 0L) AS tf")
+
+
 def ngram_counts(documents: DataFrame, longest: int = 2) -> DataFrame:
     """Per document and `term` of `n` = 1 to `longest` consecutive words: its `term_count`."""
-    names = [f"word{ahead}" for ahead in range(longest)]
-    shifted = [F.slice("words", ahead + 1, F.size("words")).alias(name) for ahead, name in enumerate(names)]
-    windows = documents.select("id", words("text").alias("words")).select("id", F.inline_outer(F.arrays_zip(*shifted)))
-    joined = [" || ' ' || ".join(names[:n]) for n in range(1, longest + 1)]
-    grams = ", ".join(f"{n}, {term}" for n, term in enumerate(joined, 1))
-    terms = windows.selectExpr("id", f"stack({longest}, {grams}) AS (n, term)").where("term IS NOT NULL")
-    return terms.groupBy("id", "term", "n").agg(F.count("*").alias("term_count"))
+    grams = ["1, words"]
+    for n in range(2, longest + 1):
+        following = ", ".join(f"' ', words[at + {ahead}]" for ahead in range(1, n))
+        firsts = f"slice(words, 1, greatest(size(words) - {n - 1}, 0))"
+        grams.append(f"{n}, transform({firsts}, (word, at) -> concat(word, {following}))")
+    listed = documents.select("id", computed_once(words("text")).alias("words"))
+    by_length = listed.selectExpr("id", f"stack({longest}, {', '.join(grams)}) AS (n, terms)")
+    counts = _count_terms(by_length, "terms", ["id", "n"]).where("tf > 0")
+    return counts.selectExpr("id", "term", "n", "tf AS term_count")
+
+
+def word_counts(documents: DataFrame, *keep: str) -> DataFrame:
+    """Per document and word, `term`: its count `tf`. A document without words has one row with a null term."""
+    return _count_terms(documents.withColumn("words", words("text")), "words", ["id", *keep])
 
 
-def word_counts(documents: DataFrame, *keep: str | Column) -> DataFrame:
-    """Per document and word, `term`: its count `tf`. A document without words has one row with a null term."""
-    listed = documents.select("id", *keep, F.explode_outer(words("text")).alias("term"))
-    return listed.groupBy(*listed.columns).agg(F.count("term").alias("tf"))
+def _by_document(documents: DataFrame) -> DataFrame:
+    """Partition by id while the texts are whole, which is cheaper than shuffling their words for a window."""
+    return documents.repartition(task_count(documents.sparkSession), "id")
 
 
 def with_term_facts(terms: DataFrame, vocabulary: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -62,13 +82,13 @@ def _unit_weight(documents: int) -> Column:
 
 def tf_idf(documents: DataFrame) -> DataFrame:
     """Per document and `term`: `tf`, `df` and the unit-length `weight`. Wordless documents count towards N."""
-    occurring = documents.select(F.explode_outer(F.array_distinct(words("text"))).alias("term"))
+    occurring = spread(documents).select(F.explode_outer(F.array_distinct(words("text"))).alias("term"))
     vocabulary, total = together(
         documents.sparkSession,
         lambda: checkpointed(occurring.groupBy("term").agg(F.count("*").alias("df"))),
         documents.count,
     )
-    terms = with_term_facts(word_counts(documents).where("tf > 0"), vocabulary)
+    terms = with_term_facts(word_counts(_by_document(documents)).where("tf > 0"), vocabulary)
     return terms.select("id", "term", "tf", "df", _unit_weight(total).alias("weight"))
 
 
@@ -80,7 +100,7 @@ def known_words(lexicon: DataFrame) -> DataFrame:
 
 def text_measures(documents: DataFrame, lexicon: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per document: its code points `n_chars`, its `n_words`, and `n_misspelled`, those not in the lexicon."""
-    measured = documents.withColumn("n_chars", F.length(text_or_empty("text")))
+    measured = documents.withColumn("n_chars", computed_once(F.length(text_or_empty("text"))))
     listed = measured.select(*keys, "n_chars", F.explode_outer(words("text")).alias("term"))
     return (
         listed.join(known_words(lexicon), "term", "left")
@@ -108,7 +128,7 @@ class TextBayesModel:
         """Fit on documents with a 0/1 `label`."""
         spark = documents.sparkSession
         by_class = documents.groupBy("label").agg(F.count("*"), F.sum(F.length(text_or_empty("text"))))
-        with cached(word_counts(documents, "label").where("tf > 0")) as counts:
+        with cached(word_counts(_by_document(documents), "label").where("tf > 0")) as counts:
             frequencies, known, classes = together(
                 spark,
                 lambda: checkpointed(counts.groupBy("term").agg(F.count("*").alias("df"))),
@@ -140,7 +160,8 @@ class TextBayesModel:
 
     def chance(self, documents: DataFrame) -> DataFrame:
         """Per document `id`: the `probability` of class 1. Words unseen in training affect only the measures."""
-        counts = word_counts(documents.withColumn("n_chars", F.length(text_or_empty("text"))), "n_chars")
+        measured = _by_document(documents).withColumn("n_chars", computed_once(F.length(text_or_empty("text"))))
+        counts = word_counts(measured, "n_chars")
         terms = with_term_facts(counts, self.vocabulary).join(self.lexicon, "term", "left")
         totals = (
             terms.withColumn("weight", _unit_weight(self.documents))

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.numeric import number
+from foldwise.functions.numeric import computed_once, number
 from foldwise.functions.vectors import NORMS, elements, norm, weighted_sum
 from foldwise.operators.learners import ALL_ROWS, feature_width, features_of
 from foldwise.operators.moments import Covariance, Summary, covariances, quartiles, summaries
@@ -62,16 +62,15 @@ class Normalize(Transform):
 
     kind: str
 
-    def terms(self, terms):
-        return [f"{term} / _norm" for term in terms]
-
     def matrix(self, features):
         length = np.linalg.norm(features, {"l1": 1, "l2": 2, "max": np.inf}[self.kind], axis=1, keepdims=True)
         return features / np.where(length == 0, 1.0, length)
 
     def transform(self, rows, output="features"):
-        length = F.expr(norm(elements("features", feature_width(rows)), self.kind))
-        return Transform.transform(self, rows.withColumn("_norm", length), output).drop("_norm")
+        width = feature_width(rows)
+        measured = rows.withColumn("_norm", computed_once(F.expr(norm(elements("features", width), self.kind))))
+        scaled = F.expr("transform(features, value -> value / _norm)").alias(output, metadata={"width": width})
+        return measured.withColumn(output, scaled).drop("_norm")
 
 
 @dataclass(frozen=True, eq=False)

@@ -5,7 +5,6 @@ from functools import reduce
 from statistics import fmean, pstdev
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from foldwise.operators.learners import Learner, Model
 from foldwise.runtime import concurrently

@@ -85,7 +85,9 @@ def tree_regressors(spark: SparkSession, source: Source, *, cutoff: str = CUTOFF
     return predictions.selectExpr("id AS obs_id", "model", "label AS demand", "prediction")
 
 
-def regression_stack(spark: SparkSession, source: Source, output: str | None = None, *, cutoff: str = CUTOFF) -> DataFrame:
+def regression_stack(
+    spark: SparkSession, source: Source, output: str | None = None, *, cutoff: str = CUTOFF
+) -> DataFrame:
     """Predict demand by the nearest neighbours in the space of eight models' outputs on the mixed features.
 
     The outputs are stored, one column per model, in the table `model_outputs`.

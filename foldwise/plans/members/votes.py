@@ -25,7 +25,8 @@ def hard_vote(spark: SparkSession, source: Source, *, favoured: str = "lr_", pro
 
 def soft_vote(spark: SparkSession, source: Source, *, favoured: str = "lr_") -> DataFrame:
     """Take the weighted mean of the models' probabilities; names that start with `favoured` count twice."""
-    return vote(valid_scores(spark, source), "row_id", "soft", _weight(favoured), probabilities=True).drop("total_weight")
+    tally = vote(valid_scores(spark, source), "row_id", "soft", _weight(favoured), probabilities=True)
+    return tally.drop("total_weight")
 
 
 def rank_weighted_vote(spark: SparkSession, source: Source) -> DataFrame:

@@ -44,8 +44,9 @@ def decision_regions(spark: SparkSession, source: Source, *, steps: int = 100) -
         f"{number(low - 1)} + {index} * {number(high - low + 2)} / {steps - 1} AS {axis}"
         for axis, index, low, high in zip(AXES, "ij", extent.low, extent.high)
     ]
-    grid = spark.range(steps * steps).selectExpr("id", f"int(id div {steps}) AS i", f"int(id % {steps}) AS j", *coordinates)
-    labelled = stack.transform(grid.withColumn("features", features_of(AXES)), "stack").withColumn("stack", argmax("stack"))
+    cells = spark.range(steps * steps).selectExpr("id", f"int(id div {steps}) AS i", f"int(id % {steps}) AS j")
+    grid = cells.selectExpr("*", *coordinates).withColumn("features", features_of(AXES))
+    labelled = stack.transform(grid, "stack").withColumn("stack", argmax("stack"))
     return labelled.select(
         "i", "j", *AXES, *(_class_name(names, F.col(model)).alias(f"{model}_label") for model in (*bases, "stack"))
     )
@@ -118,7 +119,8 @@ def multiclass_calibration_check(spark: SparkSession, source: Source, output: st
             lambda: _losses(plain, ["none"]),
             lambda: _losses(calibrate_across_folds(folded, models, test, methods, keep=["label"]), methods),
         )
-        return [(base, method, size, loss, loss < before["none"][1]) for method, (size, loss) in (before | after).items()]
+        _, plain_loss = before["none"]
+        return [(base, method, size, loss, loss < plain_loss) for method, (size, loss) in (before | after).items()]
 
     with cached(with_stratified_folds(indexed, {base: folds for base, (_, folds) in bases.items()})) as training:
         records = [record for checked in concurrently(spark, check, bases) for record in checked]

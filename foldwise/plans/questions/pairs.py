@@ -60,13 +60,16 @@ def question_frequency(spark: SparkSession, source: Source) -> DataFrame:
     """Count how often each question appears first, second and in all."""
     occurrences = stack_ids(read_table(spark, source, "question_pairs"), SIDES, "qid").where("qid IS NOT NULL")
     return occurrences.groupBy("qid").agg(
-        F.expr("count_if(side = 0) AS n_first"), F.expr("count_if(side = 1) AS n_second"), F.expr("count(*) AS occurrences")
+        F.expr("count_if(side = 0) AS n_first"),
+        F.expr("count_if(side = 1) AS n_second"),
+        F.expr("count(*) AS occurrences"),
     )
 
 
 def question_frequency_histogram(spark: SparkSession, source: Source, *, bins: int = 50) -> DataFrame:
     """Bin the questions by how often they appear."""
-    return integer_histogram(question_frequency(spark, source), "occurrences", bins).withColumnRenamed("n", "n_questions")
+    histogram = integer_histogram(question_frequency(spark, source), "occurrences", bins)
+    return histogram.withColumnRenamed("n", "n_questions")
 
 
 def question_counts_approx(spark: SparkSession, source: Source) -> DataFrame:

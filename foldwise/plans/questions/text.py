@@ -10,7 +10,7 @@ from foldwise.sources.tables import Source, read_table
 
 
 def _documents(spark: SparkSession, source: Source) -> DataFrame:
-    return spread(read_table(spark, source, "documents").withColumnRenamed("doc_id", "id"), "id")
+    return read_table(spark, source, "documents").withColumnRenamed("doc_id", "id")
 
 
 def _pair_text() -> Column:
@@ -19,7 +19,7 @@ def _pair_text() -> Column:
 
 def ngram_counts(spark: SparkSession, source: Source, *, longest: int = 2) -> DataFrame:
     """Count the words, and the runs of up to `longest` consecutive words, of each document."""
-    return text.ngram_counts(_documents(spark, source), longest).withColumnRenamed("id", "doc_id")
+    return text.ngram_counts(spread(_documents(spark, source), "id"), longest).withColumnRenamed("id", "doc_id")
 
 
 def tf_idf_weights(spark: SparkSession, source: Source) -> DataFrame:
@@ -39,5 +39,5 @@ def text_classifier(spark: SparkSession, source: Source) -> DataFrame:
     pairs = read_table(spark, source, "question_pairs").where("is_duplicate IN (0, 1)")
     training = pairs.select(F.col("pair_id").alias("id"), _pair_text(), F.col("is_duplicate").alias("label"))
     tests = read_table(spark, source, "question_tests").select(F.col("test_id").alias("id"), _pair_text()).distinct()
-    model = text.TextBayesModel.fit(spread(training, "id"), read_table(spark, source, "lexicon"))
-    return model.chance(spread(tests, "id")).withColumnRenamed("id", "test_id")
+    model = text.TextBayesModel.fit(training, read_table(spark, source, "lexicon"))
+    return model.chance(tests).withColumnRenamed("id", "test_id")

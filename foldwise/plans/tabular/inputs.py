@@ -1,12 +1,16 @@
 """The training and scoring tables in the shape that learners take."""
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import all_finite, constant
 from foldwise.operators.learners import as_labelled, feature_columns
+from foldwise.operators.splits import ceil_share, with_draw, with_holdout, with_stratified_folds
+from foldwise.runtime import cached, spread
 from foldwise.sources.ingest import row_status
 from foldwise.sources.sinks import Output
 from foldwise.sources.tables import Source, read_table
@@ -47,13 +51,30 @@ class FeatureTables:
     @cached_property
     def training(self) -> DataFrame:
         """The usable training rows."""
-        return self.all_training.where("complete AND label IN (0, 1)").selectExpr("id", "features", "int(label) AS label")
+        usable = self.all_training.where("complete AND label IN (0, 1)")
+        return usable.selectExpr("id", "features", "int(label) AS label")
 
     @cached_property
     def scoring(self) -> DataFrame:
         """The complete scoring rows."""
         return self.all_scoring.where("complete").drop("complete")
 
+    def cached_training(self) -> AbstractContextManager[DataFrame]:
+        """The usable training rows, read once and cached for the passes of a fit."""
+        return cached(spread(self.training))
+
+    @contextmanager
+    def folded(self, folds: int) -> Iterator[DataFrame]:
+        """The cached training rows with their stratified `fold`."""
+        with self.cached_training() as rows:
+            yield with_stratified_folds(rows, folds)
+
+    @contextmanager
+    def holdout(self, percent: int, seed: int) -> Iterator[DataFrame]:
+        """The cached training rows with `held_out`, true for a random `percent` of them, rounded up."""
+        with cached(with_draw(spread(self.training), seed, "id")) as rows:
+            yield with_holdout(rows, lambda total: ceil_share(total, percent))
+
     def per_feature(self, rows: DataFrame, key: str, *arrays: str) -> DataFrame:
         """Turn arrays with one entry per feature into one row per `key` and named `feature`."""
         listed = rows.select(F.col("id").alias(key), F.posexplode(F.arrays_zip(*arrays)).alias("index", "values"))
@@ -66,6 +87,6 @@ class FeatureTables:
         output.table("quarantine", training.unionByName(scoring, allowMissingColumns=True).where("status != 'ok'"))
 
 
-def if_complete(name: str):
+def if_complete(name: str) -> Column:
     """A result column, or null for rows whose features are not all finite."""
     return F.when(F.col("complete"), F.col(name)).alias(name)

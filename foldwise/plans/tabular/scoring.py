@@ -13,17 +13,17 @@ from foldwise.operators.neighbours import NeighbourJoin, Search
 from foldwise.operators.recipes import Recipe
 from foldwise.operators.splits import with_stratified_folds
 from foldwise.operators.transforms import fit_transform
-from foldwise.operators.validation import training_sides, with_chances
-from foldwise.operators.voting import vote_of_columns
+from foldwise.operators.validation import training_sides
+from foldwise.operators.voting import VotingModel
 from foldwise.plans.tabular.inputs import FeatureTables, if_complete
-from foldwise.runtime import cached, spread, together
+from foldwise.runtime import spread, together
 from foldwise.sources.tables import Source
 
 
 def pca_logistic(spark: SparkSession, source: Source, *, components: int = 5) -> DataFrame:
     """Project scoring rows on the leading principal components, and score them by logistic regression on those."""
     tables = FeatureTables(spark, source)
-    with cached(spread(tables.training)) as training:
+    with tables.cached_training() as training:
         fitted = Recipe(f"pca:{components}", Logistic()).fit(training)
     scored = fitted.model.chance(fitted.preparation.transform(tables.all_scoring))
     projections = [F.expr(f"if(complete, get(features, {axis}), NULL) AS pc{axis + 1}") for axis in range(components)]
@@ -58,11 +58,10 @@ def nb_combiner(spark: SparkSession, source: Source, *, members: int = 3) -> Dat
     folded = imputer.transform(folded)
     # The first fold holds both classes however few rows there are, so every member keeps it.
     fitted = GaussianBayes().fit_each(folded, [f"fold NOT IN ({members}, {fold})" for fold in range(1, members + 1)])
-    models = {f"member{index}": model for index, model in enumerate(fitted)}
+    ensemble = VotingModel({f"member{index}": model for index, model in enumerate(fitted)}, "soft")
 
     def combined(rows: DataFrame) -> DataFrame:
-        average = vote_of_columns(list(models), "soft")
-        return with_chances(rows, models).withColumns({"score": average, "ensemble": F.lit(0)})
+        return ensemble.chance(rows, "score").withColumn("ensemble", F.lit(0))
 
     calibration = SigmoidCalibration.fit(combined(folded.where(f"fold = {members}")), ["ensemble"])
     gaps = [f"int((abs({term}) < double('inf')) IS NOT TRUE)" for term in elements("features", len(tables.names))]
@@ -73,7 +72,7 @@ def nb_combiner(spark: SparkSession, source: Source, *, members: int = 3) -> Dat
 def cross_validated_calibration(spark: SparkSession, source: Source, *, folds: int = 3) -> DataFrame:
     """Calibrate naive Bayes without a separate calibration set: fit and calibrate per fold, then average."""
     tables = FeatureTables(spark, source)
-    with cached(spread(with_stratified_folds(tables.training, folds))) as folded:
+    with tables.folded(folds) as folded:
         models = GaussianBayes().fit_each(folded, training_sides(folds))
         chances = calibrate_across_folds(folded, models, tables.scoring, ["sigmoid", "isotonic"])
     return chances.selectExpr("id AS t_id", "sigmoid[1] AS sigmoid_p", "isotonic[1] AS isotonic_p")
@@ -85,9 +84,9 @@ def knn_classify(spark: SparkSession, source: Source) -> DataFrame:
     found = NeighbourJoin(tables.training, Search(k=5, decimals=9)).attach(spread(tables.scoring))
     return found.where("size(neighbours) > 0").selectExpr(
         "id AS t_id",
-        "neighbours[0].id AS nearest_id",
-        "neighbours[0].distance AS nearest_distance",
-        "int(neighbours[0].label) AS label_1",
+        "get(neighbours, 0).id AS nearest_id",
+        "get(neighbours, 0).distance AS nearest_distance",
+        "int(get(neighbours, 0).label) AS label_1",
         "size(array_remove(neighbours.label, 0D)) AS positives_5",
         "int(2 * positives_5 > size(neighbours)) AS label_5",
     )

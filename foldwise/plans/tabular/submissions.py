@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foldwise.operators.chunks import fit_chunk_members, vote_members
 from foldwise.operators.linear import Logistic
 from foldwise.operators.recipes import RecipeModel
-from foldwise.operators.splits import with_stratified_folds
+from foldwise.operators.splits import with_draw, with_stratified_folds
 from foldwise.operators.transforms import fit_transform
 from foldwise.plans.tabular.evaluation import rank_scalers, tune_logistic
 from foldwise.plans.tabular.inputs import FeatureTables, if_complete
@@ -24,7 +24,7 @@ def logistic_submission(spark: SparkSession, source: Source, output: str | None
     """
     tables, results = FeatureTables(spark, source), Output(spark, output)
     scoring = tables.all_scoring
-    with cached(spread(tables.training)) as training:
+    with tables.cached_training() as training:
         model, _ = together(spark, lambda: Logistic(c).fit(training), lambda: tables.quarantine(results))
     scored = model.chance(scoring).withColumnRenamed("id", "t_id")
     results.csv("submission", scored.where("complete").select("t_id", "probability"))
@@ -32,7 +32,13 @@ def logistic_submission(spark: SparkSession, source: Source, output: str | None
 
 
 def tuned_submission(
-    spark: SparkSession, source: Source, output: str | None = None, *, version: str = "1", folds: int = 3
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    version: str = "1",
+    folds: int = 3,
+    seed: int = 42,
 ) -> DataFrame:
     """Choose a scaler, tune logistic regression on it, refit, and write `v<version>/submission`.
 
@@ -42,7 +48,7 @@ def tuned_submission(
         raise ValueError(f"a version may hold only letters, digits, '.', '_' and '-', not {version!r}")
     tables, results = FeatureTables(spark, source), Output(spark, Output(spark, output).path(f"v{version}"))
     scoring = tables.all_scoring
-    with cached(spread(tables.training)) as training:
+    with cached(with_draw(spread(tables.training), seed, "id")) as training:
         board, folded, _ = together(
             spark,
             lambda: rank_scalers(training),
@@ -62,7 +68,8 @@ def tuned_submission(
         lambda: results.csv("grid_results", grid.coalesce(1)),
     )
     choices = {"scaler": scaler_name, "c": best.c, "class_weight": best.class_weight}
-    return scored.select("t_id", if_complete("probability"), *(F.lit(value).alias(key) for key, value in choices.items()))
+    named = (F.lit(value).alias(name) for name, value in choices.items())
+    return scored.select("t_id", if_complete("probability"), *named)
 
 
 def _build_and_vote(

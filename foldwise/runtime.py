@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,11 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from foldwise.sources.files import Location
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # Lookup tables have narrow rows, so this many of them stay within a few tens of megabytes.
 BROADCAST_ROWS = 500_000
+# The usual size of a Parquet row group, which is the least that a task can read.
+SPLIT_BYTES = 128 * 2**20
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -80,15 +85,19 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "0")))
 
 
+def is_few_small_files(rows: DataFrame) -> bool:
+    """Whether the files behind `rows` are too few, and too small to split, to give every core a share."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    return len(files) < cores and sum(Location(spark, unquote(file)).size() for file in files) < cores * SPLIT_BYTES
+
+
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """Share rows that come from a few files among all cores. Inputs of many files are not shuffled.
+    """Share the rows of a small input among all cores before heavy work. A large input is not shuffled.
 
     Naming a unique key lets later groupings and windows on that key reuse the partitioning.
     """
-    spark = rows.sparkSession
-    if len(rows.inputFiles()) >= spark.sparkContext.defaultParallelism:
-        return rows
-    return rows.repartition(task_count(spark), *unique_key)
+    return rows.repartition(task_count(rows.sparkSession), *unique_key) if is_few_small_files(rows) else rows
 
 
 def lookup_side(table: DataFrame, size: int | None = None) -> DataFrame:

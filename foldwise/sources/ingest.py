@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import all_finite, quoted
 from foldwise.functions.strings import number_in_path
+from foldwise.operators.learners import feature_columns
 from foldwise.runtime import together
-from foldwise.sources.files import read_files
 from foldwise.sources.sinks import Output
-from foldwise.sources.tables import DEFAULT_FEATURES, Inputs, read_csv
-from foldwise.sources.tensors import parse_stacks, stack_slices
+from foldwise.sources.tables import Source, read_table
+from foldwise.sources.tensors import read_stack_folder
 from foldwise.sources.volumes import GEOMETRY, read_scan_folder
 
 
@@ -39,33 +39,25 @@ def row_status(features: Sequence[str], target: str | None = None) -> Column:
     return checked.when(all_finite(features), "ok").otherwise("non_finite_feature")
 
 
-def _store_by_outcome(output: Output, name: str, rows: DataFrame) -> Ingested:
-    """Write good and bad rows as the partitions `outcome=clean` and `outcome=quarantine`.
+def ingest_training_csv(spark: SparkSession, source: Source, output: str | None = None) -> Ingested:
+    """Load the labelled CSV files into a table of `row_id`, `features` and `label`, and quarantine unusable rows.
 
-    The input is read once, and one commit covers both, so no row can end up in both or in neither.
+    A header that differs from the declared columns fails the job. Good and bad rows are the
+    partitions `outcome=clean` and `outcome=quarantine` of one write, so the files are parsed once
+    and no row can end up in both or in neither.
     """
-    judged = rows.withColumn("outcome", F.expr("if(status = 'ok', 'clean', 'quarantine')"))
-    stored = output.table(name, judged, partition_by=["outcome"])
-    return Ingested(
-        stored.where("outcome = 'clean'").drop("outcome", "status"), stored.where("outcome = 'quarantine'").drop("outcome")
-    )
-
-
-def ingest_training_csv(
-    spark: SparkSession, folder: str, output: str | None = None, features: Sequence[str] = DEFAULT_FEATURES
-) -> Ingested:
-    """Load labelled CSV files into a table of `row_id`, `features` and `label`, and quarantine unusable rows.
-
-    A file whose header is not `row_id`, the features and `target` fails the job.
-    """
-    rows = read_csv(spark, folder, Inputs(features=tuple(features)).schema("training_rows"))
+    rows = read_table(spark, source, "training_rows")
+    features = feature_columns(rows, "row_id", "target")
     checked = rows.select(
         "row_id",
         F.array(*map(quoted, features)).alias("features"),
         F.col("target").alias("label"),
         row_status(features, "target").alias("status"),
     )
-    return _store_by_outcome(Output(spark, output), "training_rows", checked)
+    judged = checked.withColumn("outcome", F.expr("if(status = 'ok', 'clean', 'quarantine')"))
+    stored = Output(spark, output).table("checked_training_rows", judged, partition_by=["outcome"])
+    clean, quarantine = (stored.where(F.col("outcome") == outcome).drop("outcome") for outcome in Ingested._fields)
+    return Ingested(clean.drop("status"), quarantine)
 
 
 def ingest_volumes(spark: SparkSession, folder: str, output: str | None = None) -> IngestedScans:
@@ -87,7 +79,12 @@ def ingest_tensor_stacks(spark: SparkSession, folder: str, output: str | None =
 
     The `patient_id` is the `id_token`-th `_`-separated token of the path within the folder.
     """
-    slices = stack_slices(parse_stacks(read_files(spark, folder, "*.npy").drop("length")))
-    named = slices.withColumn("patient_id", number_in_path("path", id_token))
-    clean, quarantine = _store_by_outcome(Output(spark, output), "stack_slices", named)
-    return Ingested(clean, quarantine.select("path", "status"))
+    stacks, slices = read_stack_folder(spark, folder)
+    results = Output(spark, output)
+    return Ingested(
+        *together(
+            spark,
+            lambda: results.table("stack_slices", slices.withColumn("patient_id", number_in_path("path", id_token))),
+            lambda: results.table("quarantined_stacks", stacks.where("status != 'ok'").select("path", "status")),
+        )
+    )

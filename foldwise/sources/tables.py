@@ -4,8 +4,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from foldwise.functions.numeric import quoted
+from foldwise.operators.ranking import numbered
 from foldwise.sources.files import Location
 
 DEFAULT_FEATURES = tuple(f"feature{index}" for index in range(1, 13))
@@ -42,11 +45,16 @@ class Inputs:
     `folder` holds them as `<name>.parquet` or `<name>.csv`, each a file or a folder of files.
     `locations` names tables that lie elsewhere. `features` declares the feature columns of CSV
     files and streams; a Parquet table brings its own.
+
+    For CSV files as they are delivered, `headers` maps a declared column to its name in the files,
+    and the tables listed in `unkeyed` lack their key column, so their lines are numbered instead.
     """
 
     folder: str | None = None
     locations: Mapping[str, str] = field(default_factory=dict)
     features: tuple[str, ...] = DEFAULT_FEATURES
+    headers: Mapping[str, str] = field(default_factory=dict)
+    unkeyed: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, source: "Source") -> "Inputs":
@@ -64,7 +72,7 @@ class Inputs:
             is_csv = location.path.endswith((".csv", ".csv.gz")) or location.holds("*.csv*")
             return location, "csv" if is_csv else "parquet"
         for file_format in ("parquet", "csv") if self.folder else ():
-            location = Location(spark, f"{self.folder.rstrip('/')}/{name}.{file_format}")
+            location = Location(spark, self.folder) / f"{name}.{file_format}"
             if location.exists():
                 return location, file_format
         raise FileNotFoundError(f"found no table {name!r}: give its location, or a folder with {name}.parquet or .csv")
@@ -73,21 +81,37 @@ class Inputs:
 Source = str | Inputs
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str | StructType | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read CSV files with a header, which must match `schema`. Without one, types are inferred.
 
-    A field that does not parse is read as null.
+    A field that does not parse is read as null. In a file with CRLF endings, a CRLF within a text is read as LF.
     """
     reader = spark.read.options(**CSV_DIALECT, multiLine=multi_line, enforceSchema=False)
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
+def _with_line_numbers(lines: DataFrame, key: str) -> DataFrame:
+    """Number the lines from 0 in the order of their files' paths, and of their places in those."""
+    place = ["_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()]
+    return numbered(lines.withColumn("_place", F.struct(*place)), "_place", name=key)[0].select(key, *lines.columns)
+
+
+def _read_csv_table(spark: SparkSession, inputs: Inputs, name: str, path: str) -> DataFrame:
+    declared = StructType.fromDDL(inputs.schema(name))
+    present = declared.fields[1:] if name in inputs.unkeyed else declared.fields
+    schema = StructType([StructField(inputs.headers.get(item.name, item.name), item.dataType) for item in present])
+    lines = read_csv(spark, path, schema, name in MULTI_LINE_TABLES)
+    return (_with_line_numbers(lines, declared.names[0]) if name in inputs.unkeyed else lines).toDF(*declared.names)
+
+
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Read one of the input tables."""
     inputs = Inputs.of(source)
     location, file_format = inputs.locate(spark, name)
     if file_format == "csv":
-        return read_csv(spark, location.path, inputs.schema(name), name in MULTI_LINE_TABLES)
+        return _read_csv_table(spark, inputs, name, location.path)
     if "{features}" in SCHEMAS[name]:
         return spark.read.parquet(location.path)
     return spark.read.schema(inputs.schema(name)).parquet(location.path)

@@ -6,16 +6,18 @@ A scan is a row with a `path`, the `header` text and the raw `voxels`.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.images import image_at
+from foldwise.functions.images import image_of
 from foldwise.functions.strings import sibling_path
-from foldwise.runtime import checkpointed, lookup_side, spread
-from foldwise.sources.files import read_files
+from foldwise.runtime import checkpointed, spread, task_count
+from foldwise.sources.files import list_files, with_bytes
 
 SIZES = ("width", "height", "depth")
 ORIGIN = ("origin_x", "origin_y", "origin_z")
 SPACING = ("spacing_x", "spacing_y", "spacing_z")
 GEOMETRY = SIZES + ORIGIN + SPACING
 
+_SLICE_BYTES = "2 * height * width"
+_EVERY_SLICE = "explode(sequence(0, depth - 1)) AS z"
 _INTEGER = r"\+?[0-9]+"
 _DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
@@ -33,7 +35,7 @@ def _three_numbers(key: str, pattern: str) -> str:
 
 
 def parse_headers(scans: DataFrame) -> DataFrame:
-    """Replace `header` by its `status` ('ok', 'bad_header' or 'unsupported'), the `GEOMETRY` and the voxels' `dtype`."""
+    """Replace `header` by its `status` ('ok', 'bad_header' or 'unsupported'), the `GEOMETRY` and the `dtype`."""
     fields = f"""
         {_three_numbers("DimSize", _INTEGER)} AS _sizes,
         {_three_numbers("Offset", _DECIMAL)} AS _origin,
@@ -70,13 +72,12 @@ def well_formed(scans: DataFrame) -> DataFrame:
 
 def slice_image() -> Column:
     """Slice `z` of the row's `voxels`, as an image."""
-    return image_at("voxels", "2L * z * height * width", "dtype", "2")
+    return image_of(f"substring(voxels, z * {_SLICE_BYTES} + 1, {_SLICE_BYTES})")
 
 
 def cut_slices(volumes: DataFrame) -> DataFrame:
     """One row per slice of well-formed volumes: `path`, `z` and `image`."""
-    listed = volumes.withColumn("z", F.expr("explode(sequence(0, depth - 1))"))
-    return listed.select("path", "z", slice_image().alias("image"))
+    return volumes.selectExpr("*", _EVERY_SLICE).select("path", "z", slice_image())
 
 
 def scan_slices(scans: DataFrame) -> DataFrame:
@@ -84,14 +85,24 @@ def scan_slices(scans: DataFrame) -> DataFrame:
     return spread(cut_slices(well_formed(scans)), "path", "z")
 
 
+def deal_slices(listed: DataFrame, index: str) -> DataFrame:
+    """Deal slices that are yet to be read to all tasks, in short runs that are each read in file order."""
+    dealt = listed.repartition(task_count(listed.sparkSession), "path", F.expr(f"{index} div 16"))
+    return dealt.sortWithinPartitions("path", index)
+
+
 def read_scan_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Read `.mhd` headers, each with the `.raw` file of the same name: the volumes with their status, and the slices.
+    """Read each `.mhd` header with the `.raw` file of the same name: the volumes with their status, and the slices.
 
-    Voxel files are judged by their listed length, so only those of well-formed scans are used.
+    Voxel files are judged by their listed length. Only those of well-formed scans are opened, and
+    each slice is read by the task that it was dealt to, so no voxel is shuffled.
     """
-    headers = parse_headers(read_files(spark, folder, "*.mhd").selectExpr("path", "string(content) AS header"))
-    voxels = read_files(spark, folder, "*.raw").withColumn("path", sibling_path("path", ".mhd"))
-    measured = headers.join(voxels.select("path", "length"), "path", "left")
-    volumes = checkpointed(check_voxels(measured, "length").drop("length"))
-    shapes = lookup_side(volumes.where("status = 'ok'").select("path", *SIZES, "dtype"), volumes.count())
-    return volumes, cut_slices(voxels.selectExpr("path", "content AS voxels").join(shapes, "path"))
+    files = checkpointed(list_files(spark, folder, ".mhd", ".raw"))
+    texts = with_bytes(files.where("endswith(path, '.mhd')"), "header", folder, F.col("path"), "0", "length")
+    headers = parse_headers(texts.selectExpr("path", "string(header) AS header"))
+    lengths = files.where("endswith(path, '.raw')").withColumn("path", sibling_path("path", ".mhd"))
+    volumes = checkpointed(check_voxels(headers.join(lengths.hint("merge"), "path", "left"), "length"))
+    listed = volumes.where("status = 'ok'").selectExpr("path", "height", "width", "dtype", _EVERY_SLICE)
+    start = f"bigint(z) * {_SLICE_BYTES}"
+    slices = with_bytes(deal_slices(listed, "z"), "data", folder, sibling_path("path", ".raw"), start, _SLICE_BYTES)
+    return volumes, slices.select("path", "z", image_of("data"))

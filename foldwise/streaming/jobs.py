@@ -5,19 +5,21 @@ None has a watermark, because no row is too late to count. Each upserts into a t
 that have arrived since. With `every`, such as '1 minute', it keeps running instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.losses import accuracy, log_loss
-from foldwise.functions.numeric import all_finite, constant, predicted_label, quoted
+from foldwise.functions.numeric import all_finite, constant, predicted_label
 from foldwise.operators.bayes import VARIANCE_SMOOTHING
-from foldwise.operators.learners import feature_columns
+from foldwise.operators.learners import as_labelled, feature_columns
+from foldwise.operators.moments import finite_values
 from foldwise.operators.profiling import stack_ids
 from foldwise.operators.regions import label_mean_sides, with_nodule_totals
 from foldwise.plans.members.inputs import labels, valid
 from foldwise.plans.questions.pairs import SIDES
+from foldwise.runtime import is_few_small_files, task_count
 from foldwise.sources.sinks import Output
-from foldwise.sources.tables import Source, stream_table
+from foldwise.sources.tables import Source, read_table, stream_table
 from foldwise.sources.tensors import sound_slices
 from foldwise.streaming.upserts import keep_current
 
@@ -69,37 +71,39 @@ def stream_chunk_members(
     """Grow an ensemble as labelled rows arrive: one Gaussian naive Bayes member per range of `chunk_ids` row ids.
 
     A member is a few mergeable moments, so late rows update it without the earlier ones being
-    read again. The table has one row per member; the result lists them by class and feature.
+    read again. The table holds them per chunk and feature; the result adds the smoothing, which
+    depends on all of a chunk's features.
     """
-    rows = stream_table(spark, source, "training_rows")
-    names = feature_columns(rows, "row_id", "target")
-    chunk = F.expr(f"(row_id - pmod(row_id, {chunk_ids})) div {chunk_ids} AS chunk_id")
+    table = stream_table(spark, source, "training_rows")
+    names = feature_columns(table, "row_id", "target")
+    rows = as_labelled(table.where(all_finite(names) & F.col("target").isin(0, 1)), "row_id", names, "target")
+    chunked = rows.withColumn("chunk_id", F.expr(f"(id - pmod(id, {chunk_ids})) div {chunk_ids}"))
 
     def class_moments(target: int) -> str:
-        values = [f"if(target = {target}, {quoted(name)}, NULL)" for name in names]
-        moments = ", ".join(f"struct(avg({value}) AS mean, var_pop({value}) AS variance)" for value in values)
-        return f"struct({target} AS target, count_if(target = {target}) AS n_rows, array({moments}) AS features)"
-
-    widest = f"array_max(array({', '.join(f'var_pop({quoted(name)})' for name in names)}))"
-    members = (
-        rows.where(all_finite(names) & F.col("target").isin(0, 1))
-        .groupBy(chunk)
+        own = f"if(label = {target}, value, NULL)"
+        return f"struct({target} AS target, count({own}) AS n_rows, avg({own}) AS mean, var_pop({own}) AS variance)"
+
+    moments = (
+        finite_values(chunked, "chunk_id", "label")
+        .groupBy("chunk_id", "feature")
         .agg(
             F.expr("count(*) AS chunk_rows"),
-            F.expr(f"{VARIANCE_SMOOTHING}D * {widest} AS smoothing"),
+            F.expr("var_pop(value) AS chunk_variance"),
             F.expr(f"array({class_moments(0)}, {class_moments(1)}) AS classes"),
         )
+        .withColumn("feature", constant(names, "array<string>")[F.col("feature")])
     )
-    stored = keep_current(members, ["chunk_id"], Output(spark, output), "chunk_members", every)
-    by_class = stored.selectExpr("*", "inline(classes)").where("n_rows > 0")
-    return by_class.selectExpr("*", "posexplode(features) AS (index, moments)").select(
+    stored = keep_current(moments, ["chunk_id", "feature"], Output(spark, output), "chunk_members", every)
+    smoothing = VARIANCE_SMOOTHING * F.max("chunk_variance").over(Window.partitionBy("chunk_id"))
+    by_class = stored.withColumn("smoothing", smoothing).selectExpr("*", "inline(classes)").where("n_rows > 0")
+    return by_class.selectExpr(
         "chunk_id",
         "target",
-        constant(names, "array<string>")[F.col("index")].alias("feature"),
+        "feature",
         "n_rows",
-        F.expr("n_rows / chunk_rows AS prior"),
-        "moments.mean",
-        F.expr("moments.variance + smoothing AS variance"),
+        "n_rows / chunk_rows AS prior",
+        "mean",
+        "variance + smoothing AS variance",
     )
 
 
@@ -107,7 +111,10 @@ def stream_patient_regions(
     spark: SparkSession, source: Source, output: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Keep each stack's nodule totals current as slices arrive. A slice is reduced to a few sums before any shuffle."""
-    labelled = label_mean_sides(sound_slices(stream_table(spark, source, "patient_maps")), ["above"])
+    maps = stream_table(spark, source, "patient_maps")
+    if is_few_small_files(read_table(spark, source, "patient_maps")):
+        maps = maps.repartition(task_count(spark))
+    labelled = label_mean_sides(sound_slices(maps), ["above"])
     slices = with_nodule_totals(labelled, "above").dropDuplicates(["path", "slice_no"])
     totals = slices.groupBy("path").agg(
         F.expr("count(*) AS n_slices"),

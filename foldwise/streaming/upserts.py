@@ -66,7 +66,9 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_STATE_STORE)
 
 
-def keep_current(totals: DataFrame, keys: Sequence[str], output: Output, name: str, every: str | None = None) -> DataFrame:
+def keep_current(
+    totals: DataFrame, keys: Sequence[str], output: Output, name: str, every: str | None = None
+) -> DataFrame:
     """Upsert a streaming aggregation into the table `name`, and return that table.
 
     All files that have arrived are processed and then the stream stops; given an interval such as

@@ -46,15 +46,18 @@ def test_scaler_leaderboard(spark, tables, output):
     board = jobs.scaler_leaderboard(spark, tables, output)
     assert_rows(board.drop("is_best"), expected, rtol=1e-6)
     assert [row.scaler for row in board.collect() if row.is_best] == [min(expected, key=lambda row: row[3])[0]]
-    assert f"AUC: {expected[0][2]:.2%}, log loss: {expected[0][3]:.2%}" in (output / "scaler_leaderboard.txt").read_text()
+    report = (output / "scaler_leaderboard.txt").read_text()
+    assert f"AUC: {expected[0][2]:.2%}, log loss: {expected[0][3]:.2%}" in report
 
 
 def test_logistic_grid_search(spark, tables):
     x, y = xy(usable(tables))
     sides, expected = [brute.folds(y, 3) == fold for fold in range(3)], []
     for index, (c, weighting) in enumerate(product(PENALTIES, ("balanced", "none"))):
-        scores = [np.mean((logistic(x[~own], y[~own], c, weighting == "balanced")(x[own]) > 0.5) == y[own]) for own in sides]
-        expected += [(index, fold, c, weighting, sides[fold].sum(), scores[fold], math.fsum(scores) / 3) for fold in range(3)]
+        fits = [logistic(x[~own], y[~own], c, weighting == "balanced") for own in sides]
+        scores = [np.mean((chance(x[own]) > 0.5) == y[own]) for chance, own in zip(fits, sides)]
+        mean = math.fsum(scores) / 3
+        expected += [(index, fold, c, weighting, sides[fold].sum(), scores[fold], mean) for fold in range(3)]
     best = max(expected, key=lambda row: row[-1])[0]
     assert_rows(jobs.logistic_grid_search(spark, tables), [(*row, row[0] == best) for row in expected])
 
@@ -78,7 +81,8 @@ def test_dummy_baselines(spark, tables):
     x, y, test_x, test_y = holdout(tables, 0, lambda n: math.ceil(n / 4))
     result, p, q = jobs.dummy_baselines(spark, tables).first(), y.mean(), test_y.mean()
     commonest = np.mean(test_y == (p > 0.5))
-    assert result[:4] == pytest.approx((len(test_y), np.mean((logistic(x, y)(test_x) > 0.5) == test_y), commonest, commonest))
+    fitted = np.mean((logistic(x, y)(test_x) > 0.5) == test_y)
+    assert result[:4] == pytest.approx((len(test_y), fitted, commonest, commonest))
     assert result[4:] == pytest.approx((p * q + (1 - p) * (1 - q), 0.5), abs=2.5 / math.sqrt(len(test_y)))
 
 
@@ -90,7 +94,8 @@ def test_holdout_class_report(spark, tables):
         precision, recall = hits / max(np.sum(predicted == label), 1), hits / np.sum(test_y == label)
         lines.append([precision, recall, 2 * precision * recall / (precision + recall) if hits else 0.0])
     support = np.bincount(test_y)
-    expected = [("0", *lines[0], support[0]), ("1", *lines[1], support[1]), ("total", *support @ lines / len(test_y), len(test_y))]
+    expected = [(str(label), *lines[label], support[label]) for label in (0, 1)]
+    expected.append(("total", *np.average(lines, axis=0, weights=support), len(test_y)))
     assert_rows(jobs.holdout_class_report(spark, tables), expected)
 
 
@@ -107,7 +112,8 @@ def test_learning_curve(spark, tables):
 def test_best_model_store_continues_from_its_stored_model(spark, sample, output):
     x, y, valid_x, valid_y = holdout(sample, 42, lambda n: math.ceil(n / 4))
     losses = [brute.log_loss(valid_y, logistic(x, y, c)(valid_x)) for c in PENALTIES]
-    expected = [(i, PENALTIES[i], loss, loss < min([math.inf, *losses[:i]]), min(losses[: i + 1])) for i, loss in enumerate(losses)]
+    lowest = np.minimum.accumulate([math.inf, *losses])
+    expected = list(zip(range(7), PENALTIES, losses, losses < lowest[:-1], lowest[1:]))
     assert_rows(jobs.best_model_store(spark, sample, output), expected, **FITTED)
     again = jobs.best_model_store(spark, sample, output, penalties=PENALTIES[:1])
     assert_rows(again, [(0, PENALTIES[0], losses[0], False, min(losses))], **FITTED)
@@ -129,7 +135,8 @@ def test_cross_validated_calibration(spark, tables):
     calibrated = []
     for own in (brute.folds(y, 3) == fold for fold in range(3)):
         model = brute.bayes(x[~own], y[~own])
-        calibrated.append([fit(model(x[own])[:, 1], y[own])(model(features)[:, 1]) for fit in (brute.platt, brute.isotonic)])
+        known, asked = model(x[own])[:, 1], model(features)[:, 1]
+        calibrated.append([fit(known, y[own])(asked) for fit in (brute.platt, brute.isotonic)])
     assert_rows(jobs.cross_validated_calibration(spark, tables), list(zip(ids, *np.mean(calibrated, axis=0))))
 
 
@@ -149,7 +156,7 @@ def test_nearest_neighbours_approx(spark, tables):
     assert result.t_id.tolist() == np.repeat(ids, 5).tolist() and not result.duplicated(["t_id", "row_id"]).any()
     assert result.equals(result.sort_values(["t_id", "distance", "row_id"]))
     found, targets = xy(known.loc[result.row_id])
-    assert result.distance.to_numpy() == pytest.approx(np.linalg.norm(found - features.repeat(5, axis=0), axis=1), abs=1e-6)
+    np.testing.assert_allclose(result.distance, np.linalg.norm(found - features.repeat(5, axis=0), axis=1), atol=1e-6)
     assert result.target.tolist() == targets.tolist()
     fifth = np.linalg.norm(xy(known)[0][brute.nearest(xy(known)[0], features, 5)[:, -1]] - features, axis=1)
     assert np.mean(result.distance <= fifth.repeat(5) + 1e-7) >= 0.95
@@ -171,10 +178,12 @@ def test_bayes_stays_a_probability_for_far_outliers_and_absent_classes(spark, od
     assert_rows(jobs.gaussian_nb_scores(spark, blank), [(1, 0.0, 0), (2, 0.0, 0)])
 
 
-ONE_CLASS_IS_AN_ERROR = """logistic_submission scaler_leaderboard logistic_grid_search tuned_submission voting_comparison
-dummy_baselines holdout_class_report stacking_cross_validation stacking_grid_search model_recipe_search nb_combiner
-best_model_store pca_logistic ensemble_member_outputs tree_classifiers_out_of_fold decision_regions linear_svc_margins
-multiclass_calibration_check""".split()
+ONE_CLASS_IS_AN_ERROR = """
+    logistic_submission scaler_leaderboard logistic_grid_search tuned_submission voting_comparison dummy_baselines
+    holdout_class_report stacking_cross_validation stacking_grid_search model_recipe_search nb_combiner
+    best_model_store pca_logistic ensemble_member_outputs tree_classifiers_out_of_fold decision_regions
+    linear_svc_margins multiclass_calibration_check
+""".split()
 
 
 @pytest.fixture
@@ -191,4 +200,5 @@ def test_one_class_is_an_error(spark, one_class, job):
 
 
 def test_learning_curve_is_null_without_a_second_class(spark, one_class):
-    assert_rows(jobs.learning_curve(spark, one_class), [(percent, percent // 5, None, None) for percent in range(10, 90, 10)])
+    expected = [(percent, percent // 5, None, None) for percent in range(10, 90, 10)]
+    assert_rows(jobs.learning_curve(spark, one_class), expected)

@@ -32,13 +32,15 @@ def test_linear_regression(spark, tables):
 @pytest.mark.parametrize("job", [jobs.linear_regression, jobs.robust_regression])
 def test_collinear_and_constant_inputs_still_fit(spark, odd, blank, job):
     rows = [row for row in odd.records("demand_log") if row["temperature"] is not None]
-    rows = [row | {"humidity": 2 * row["temperature"], "wind": 0.1, "demand": 5 + 3 * row["temperature"]} for row in rows]
+    for row in rows:
+        row.update(humidity=2 * row["temperature"], wind=0.1, demand=5 + 3 * row["temperature"])
     assert error(collected(job(spark, blank.write("demand_log", rows)))) < 1e-4
 
 
 def test_elastic_net_meets_the_conditions_of_its_optimum(spark, tables):
     (training, held_out), result = demand_sides(tables), collected(jobs.elastic_net_regression(spark, tables), "obs_id")
-    fitted, asked = (design((rows[INPUTS] - training[INPUTS].mean()) / training[INPUTS].std(ddof=0)) for rows in (training, held_out))
+    mean, deviation = training[INPUTS].mean(), training[INPUTS].std(ddof=0)
+    fitted, asked = (design((rows[INPUTS] - mean) / deviation) for rows in (training, held_out))
     solution = np.linalg.lstsq(asked, result.prediction)[0]
     free, *pulls = (training.demand - fitted @ solution) @ fitted / len(fitted)
     assert free == pytest.approx(0, abs=1e-7)
@@ -51,13 +53,15 @@ def test_robust_regression_ignores_spikes(spark, sample, blank):
     assert clean <= 1.05 * error(collected(jobs.linear_regression(spark, sample)))
     training, _ = demand_sides(sample)
     highest = set(training.nlargest(len(training) // 200, "demand").obs_id)
-    spiked = [row | {"demand": 100 * row["demand"]} if row["obs_id"] in highest else row for row in sample.records("demand_log")]
+    rows = sample.records("demand_log")
+    spiked = [row | {"demand": 100 * row["demand"]} if row["obs_id"] in highest else row for row in rows]
     assert error(collected(jobs.robust_regression(spark, blank.write("demand_log", spiked)))) < 1.01 * clean
 
 
 def test_tree_regressors(spark, sample):
     result, (training, held_out) = collected(jobs.tree_regressors(spark, sample)), demand_sides(sample)
-    assert result.model.value_counts().to_dict() == dict.fromkeys(["tree", "forest", "randomised", "boosted"], len(held_out))
+    models = ["tree", "forest", "randomised", "boosted"]
+    assert result.model.value_counts().to_dict() == dict.fromkeys(models, len(held_out))
     for name, rows in result.groupby("model"):
         assert error(rows) < 0.8 * error_of_the_mean(sample)
         assert name == "boosted" or rows.prediction.between(training.demand.min(), training.demand.max()).all()
@@ -93,7 +97,9 @@ def only_late_rows(odd, blank):
 
 
 @pytest.mark.parametrize(
-    "job", "linear_regression elastic_net_regression robust_regression tree_regressors regression_stack mixed_feature_union".split()
+    "job",
+    "linear_regression elastic_net_regression robust_regression tree_regressors regression_stack "
+    "mixed_feature_union".split(),
 )
 def test_having_no_training_rows_is_an_error(spark, only_late_rows, job):
     with pytest.raises(ValueError, match="no rows"):

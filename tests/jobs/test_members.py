@@ -35,20 +35,22 @@ def test_isotonic_calibration(spark, tables, many_partitions):
 
 
 def test_member_auc_approx(spark, tables):
-    expected = [
-        (name, sum(rows.target == 1), sum(rows.target == 0), brute.auc(rows.target, rows.probability) if rows.target.nunique() == 2 else None)
-        for name, _, rows in scores_by_model(tables)
-        if len(rows)
-    ]
+    expected = []
+    for name, _, rows in scores_by_model(tables):
+        positives, negatives = sum(rows.target == 1), sum(rows.target == 0)
+        exact = brute.auc(rows.target, rows.probability) if positives and negatives else None
+        expected += [(name, positives, negatives, exact)] if len(rows) else []
     assert_rows(jobs.member_auc_approx(spark, tables), expected, atol=0.003)
 
 
 def test_question_counts_approx_ignore_repeats_and_order(spark, tables, blank):
     pairs, result = tables.records("question_pairs"), collected(jobs.question_counts_approx(spark, tables), "side")
-    sides = [[pair[name] for pair in pairs for name in names if pair[name] is not None] for names in (["qid1", "qid2"], ["qid1"], ["qid2"])]
+    first, second = ([pair[name] for pair in pairs if pair[name] is not None] for name in ("qid1", "qid2"))
+    sides = [first + second, first, second]
     assert result.n_occurrences.tolist() == [len(ids) for ids in sides]
     assert result.approx_questions.tolist() == pytest.approx([len(set(ids)) for ids in sides], rel=0.02, abs=2)
-    repeated = collected(jobs.question_counts_approx(spark, blank.write("question_pairs", pairs[::-1] + pairs[::2])), "side")
+    blank.write("question_pairs", pairs[::-1] + pairs[::2])
+    repeated = collected(jobs.question_counts_approx(spark, blank), "side")
     assert repeated.approx_questions.equals(result.approx_questions)
 
 

@@ -14,13 +14,14 @@ ROUNDED = {"atol": 1.1e-5}
 
 
 def test_map_region_properties(spark, tables):
-    expected = [
-        (*key, region[0] @ [image.shape[1], 1], side, len(region), *region.min(axis=0), *region.max(axis=0) + 1)
-        + (*region.mean(axis=0), np.sqrt(4 * len(region) / np.pi), brute.eccentricity(region), 10 * len(region) <= image.size)
-        for key, image in brute.sound_maps(tables).items()
-        for side, mask in (("above", image > image.mean()), ("below", image <= image.mean()))
-        for region in brute.regions(mask)
-    ]
+    expected = []
+    for key, image in brute.sound_maps(tables).items():
+        for side, mask in (("above", image > image.mean()), ("below", image <= image.mean())):
+            for region in brute.regions(mask):
+                first, area = region[0] @ [image.shape[1], 1], len(region)
+                place = *region.min(axis=0), *region.max(axis=0) + 1, *region.mean(axis=0)
+                shape = np.sqrt(4 * area / np.pi), brute.eccentricity(region)
+                expected.append((*key, first, side, area, *place, *shape, 10 * area <= image.size))
     assert_rows(jobs.map_region_properties(spark, tables), expected, **ROUNDED)
 
 
@@ -40,8 +41,9 @@ def test_patient_feature_dataset(spark, tables, output):
         nodules, features = [region for found in slices for region in found], [None] * 7
         if nodules:
             areas = np.array([len(region) for region in nodules])
-            diameters, roundness = np.sqrt(4 * areas / np.pi), np.mean([brute.eccentricity(region) for region in nodules])
-            features = areas.mean(), areas.max(), roundness, diameters.mean(), diameters.std(), *np.vstack(nodules).mean(axis=0)
+            diameters, centre = np.sqrt(4 * areas / np.pi), np.vstack(nodules).mean(axis=0)
+            eccentricity = np.mean([brute.eccentricity(region) for region in nodules])
+            features = areas.mean(), areas.max(), eccentricity, diameters.mean(), diameters.std(), *centre
         patient = brute.patient_id(path)
         expected.append((path, patient, truth.get(patient), *features, len(nodules), len(nodules) / len(slices)))
     assert_rows(jobs.patient_feature_dataset(spark, tables, output), expected, **ROUNDED)
@@ -60,7 +62,8 @@ def test_stream_patient_regions(spark, tables):
     for path, slices in brute.stack_nodules(tables).items():
         nodules = [region for found in slices for region in found]
         areas, centre = list(map(len, nodules)), np.vstack(nodules).mean(axis=0) if nodules else (None, None)
-        expected.append((path, len(slices), len(areas), sum(areas), max(areas, default=None), *centre, len(areas) / len(slices)))
+        totals = len(slices), len(areas), sum(areas), max(areas, default=None)
+        expected.append((path, *totals, *centre, len(areas) / len(slices)))
     assert_rows(jobs.stream_patient_regions(spark, tables), expected)
 
 
@@ -79,7 +82,8 @@ def test_diagnosis_without_two_classes_predicts_what_was_seen(spark, blank):
     blank.write("patient_maps", [(f"m_s_{patient}", 0, 1, 1, [0.0]) for patient in (1, 2)])
     chances = {}
     for truth in ([(1, 1), (2, 1)], [(1, 1)]):
-        chances[len(truth)] = set(collected(jobs.diagnosis_cross_validation(spark, blank.write("patient_truth", truth))).probability)
+        result = jobs.diagnosis_cross_validation(spark, blank.write("patient_truth", truth))
+        chances[len(truth)] = set(collected(result).probability)
     assert chances == {2: {1.0}, 1: {0.5}}
 
 

@@ -30,7 +30,8 @@ def test_linear_svc_margins_solve_the_squared_hinge_problem(spark, tables):
     assert np.mean(result.label[result.is_predicted] == labels[1::2]) >= 0.88
     margins, design = result.margin.to_numpy().reshape(-1, 3), np.c_[x, np.ones(len(x))]
     for name, sign in (("softmax", 1), ("negated_softmax", -1)):
-        np.testing.assert_allclose(result[name], (np.exp(sign * margins).T / np.exp(sign * margins).sum(axis=1)).T.ravel())
+        odds = np.exp(sign * margins)
+        np.testing.assert_allclose(result[name], (odds / odds.sum(axis=1, keepdims=True)).ravel())
     for label, weights in zip(np.unique(labels), np.linalg.lstsq(design[1::2], margins)[0].T):
         side = np.where(labels[::2] == label, 1, -1)
         pull = 2 * (side * np.maximum(1 - side * (design[::2] @ weights), 0)) @ design[::2]
@@ -47,6 +48,7 @@ def test_multiclass_calibration_check(spark, sample, output):
 
 def test_calibration_check_copes_with_rare_and_unseen_classes(spark, odd, blank):
     rare = [(-2, 9.0, 9.0, "only in training"), (-1, -9.0, -9.0, "only in testing")]
-    result = collected(jobs.multiclass_calibration_check(spark, blank.write("class_points", rare + odd.records("class_points"))))
+    blank.write("class_points", rare + odd.records("class_points"))
+    result = collected(jobs.multiclass_calibration_check(spark, blank))
     assert len(result) == 6 and np.isfinite(result.log_loss).all()
     assert (result.query("method == 'sigmoid'").log_loss < 1.5).all()

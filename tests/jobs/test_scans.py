@@ -4,7 +4,6 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow.parquet as pq
-import pytest
 
 from foldwise import jobs
 from tests.support import brute_imaging as brute
@@ -67,7 +66,8 @@ def test_slice_quantize_delivers_what_it_measures(spark, tables, output):
     expected = per_slice(tables, describe)
     assert_rows(jobs.slice_quantize(spark, tables, output), expected)
     stored = pq.read_table(output / "quantized_slices")["image"].to_pylist()
-    assert sum(np.frombuffer(image["data"], "<u2").sum(dtype=int) for image in stored) == sum(row[2] for row in expected)
+    sums = [np.frombuffer(image["data"], "<u2").sum() for image in stored]
+    assert sorted(sums) == sorted(row[2] for row in expected)
 
 
 def test_global_pixel_standardize(spark, tables):
@@ -136,7 +136,8 @@ def test_nodule_mask_runs(spark, tables):
 
 
 def test_nodule_extraction_accounts_for_every_annotation(spark, tables, output):
-    expected = [(*key, image.sum(), *brute.area_and_checksum(mask)) for *key, image, mask in brute.nodule_layers(tables)]
+    layers = brute.nodule_layers(tables)
+    expected = [(*key, image.sum(), *brute.area_and_checksum(mask)) for *key, image, mask in layers]
     assert_rows(jobs.nodule_extraction(spark, tables, output), expected)
     dropped = read_csv_folder(output / "dropped_annotations").nodule_id.tolist()
     assert sorted(dropped + [row[0] for row in expected[::3]]) == sorted(tables.frame("nodule_annotations").nodule_id)
@@ -152,7 +153,8 @@ def test_roi_training_set(spark, tables, output):
         crop = brute.renormalized(image, lungs)[top:bottom, left:right]
         if bottom - top >= 5 and np.ptp(crop):
             final = brute.resized((crop - crop.mean()) / np.ptp(crop), image.shape)
-            expected.append((key, layer, abs(final).sum(), brute.resized(sphere[top:bottom, left:right], image.shape).sum()))
+            mask = brute.resized(sphere[top:bottom, left:right], image.shape)
+            expected.append((key, layer, abs(final).sum(), mask.sum()))
     result = jobs.roi_training_set(spark, tables, output)
     assert_rows(result.drop("split"), expected, rtol=1e-6)
     assert len(pq.read_table(output / "training_set" / "split=test")) == len(expected) // 5
@@ -177,7 +179,7 @@ def test_dice_summary(spark, tables):
 def test_segmenter_learns_and_continues_from_its_checkpoint(spark, sample, output):
     def train(**settings):
         result = collected(jobs.nodule_segmenter_training(spark, sample, output, **settings))
-        assert result.dice.to_numpy() == pytest.approx((2 * result.overlap + 1) / (result.truth_sum + result.predicted_sum + 1))
+        np.testing.assert_allclose(result.dice, result.eval("(2 * overlap + 1) / (truth_sum + predicted_sum + 1)"))
         return result.query("split == 'test' and truth_sum > 0")
 
     started = train(passes=2)

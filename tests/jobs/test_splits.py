@@ -17,7 +17,8 @@ def reordered(tables, blank):
 def test_holdout_split(spark, tables, reordered):
     result = collected(jobs.holdout_split(spark, tables), "row_id")
     total = len(tables.arrow("training_rows"))
-    for held, size in ((result.by_fraction == "test", -(-33 * total // 100)), (result.by_count == "valid", min(13000, total // 2))):
+    sizes = -(-33 * total // 100), min(13000, total // 2)
+    for held, size in zip((result.by_fraction == "test", result.by_count == "valid"), sizes):
         assert len(held) == total and held.sum() == size
         assert all(abs(part.mean() - held.mean()) < 5 / math.sqrt(total) for part in np.array_split(held.to_numpy(), 4))
     assert collected(jobs.holdout_split(spark, reordered), "row_id").equals(result)
@@ -30,6 +31,7 @@ def test_chunk_three_way_split(spark, tables, reordered, many_partitions):
     for _, chunk in result.groupby("chunk_id"):
         test = -(-15 * len(chunk) // 100)
         train = 4 * (len(chunk) - test) // 5
-        assert chunk.split.value_counts().to_dict() == {"test": test, "train": train, "calibrate": len(chunk) - test - train}
+        sizes = {"test": test, "train": train, "calibrate": len(chunk) - test - train}
+        assert chunk.split.value_counts().to_dict() == sizes
         assert np.flatnonzero(chunk.split == "test").mean() == pytest.approx(len(chunk) / 2, rel=0.25)
     assert collected(jobs.chunk_three_way_split(spark, reordered), "row_id").equals(result)

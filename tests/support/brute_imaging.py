@@ -27,7 +27,8 @@ def read_scan(header: str | None, voxels: bytes | None) -> Scan:
         origin, spacing = ([float(text) for text in fields[key].split()] for key in ("Offset", "ElementSpacing"))
     except (KeyError, ValueError):
         return Scan("bad_header")
-    if {len(sizes), len(origin), len(spacing)} != {3} or min(sizes + spacing) <= 0 or not np.isfinite(origin + spacing).all():
+    in_range = min(sizes + spacing, default=0) > 0 and np.isfinite(origin + spacing).all()
+    if {len(sizes), len(origin), len(spacing)} != {3} or not in_range:
         return Scan("bad_header")
     if fields.get("ElementType") != "MET_SHORT" or fields.get("CompressedData") == "True":
         return Scan("unsupported")
@@ -157,7 +158,8 @@ def spheres(tables: Tables):
     """For each usable annotation: itself, its scan's path, that scan and its sphere as a volume."""
     for nodule in tables.records("nodule_annotations"):
         *centre, size = numbers = [nodule[name] for name in ("coord_x", "coord_y", "coord_z", "diameter_mm")]
-        path = min((path for path in scans(tables) if nodule["seriesuid"] and nodule["seriesuid"] in path), default=None)
+        series = nodule["seriesuid"]
+        path = min((path for path in scans(tables) if series and series in path), default=None)
         if path is None or None in numbers or not np.isfinite(numbers).all() or scans(tables)[path].status != "ok":
             continue
         scan = scans(tables)[path]

@@ -78,7 +78,8 @@ def bayes(x, y):
         for label in np.unique(y):
             own = x[y == label]
             variance = own.var(axis=0) + 1e-9 * x.var(axis=0).max()
-            scores.append(np.log(len(own)) - (np.log(variance) + (rows - own.mean(axis=0)) ** 2 / variance).sum(axis=1) / 2)
+            misfit = np.log(variance) + (rows - own.mean(axis=0)) ** 2 / variance
+            scores.append(np.log(len(own)) - misfit.sum(axis=1) / 2)
         odds = np.exp(scores - np.max(scores, axis=0))
         return (odds / odds.sum(axis=0)).T
 
@@ -109,7 +110,8 @@ def log_loss(y, p) -> float:
 
 def auc(y, p) -> float:
     positives, negatives = np.sum(y == 1), np.sum(y == 0)
-    return (pd.Series(np.asarray(p)).rank()[np.asarray(y) == 1].sum() - positives * (positives + 1) / 2) / positives / negatives
+    rank_sum = pd.Series(np.asarray(p)).rank()[np.asarray(y) == 1].sum()
+    return (rank_sum - positives * (positives + 1) / 2) / positives / negatives
 
 
 def platt(score, y):

@@ -11,7 +11,8 @@ HUGE_ID = 2**60
 
 
 def _features(chance: np.random.Generator, count: int) -> list[list]:
-    values = (chance.random((count, 4)) @ chance.dirichlet([0.4] * 4, 12).T + chance.normal(0, 0.03, (count, 12))).round(4)
+    correlated = chance.random((count, 4)) @ chance.dirichlet([0.4] * 4, 12).T
+    values = (correlated + chance.normal(0, 0.03, (count, 12))).round(4)
     values[:, 10], values[:, 11] = values[:, 10].round(1), np.where(np.arange(count) % 9, 0.5, values[:, 11])
     rows = values.tolist()
     for index, bad in enumerate([None, nan, inf, -inf, -0.25, 1.5]):
@@ -52,7 +53,8 @@ def _points(tables: Tables, chance: np.random.Generator) -> None:
     centres = {"b": (0, 0), "B": (6, 0), "é ": (0, 6)}
     labels = [list(centres)[index] for index in chance.integers(0, 3, 150)]
     rows = [(5 * key, *chance.normal(centres[label], 1.5).round(3), label) for key, label in enumerate(labels)]
-    rows += [(1, None, 1.0, "b"), (2, nan, 1.0, "b"), (3, 1.0, inf, "b"), (4, 1.0, 1.0, None), (HUGE_ID, *rows[0][1:3], "B")]
+    rows += [(1, None, 1.0, "b"), (2, nan, 1.0, "b"), (3, 1.0, inf, "b"), (4, 1.0, 1.0, None)]
+    rows.append((HUGE_ID, *rows[0][1:3], "B"))
     tables.write("class_points", rows)
 
 
@@ -74,9 +76,10 @@ def _demand(tables: Tables, chance: np.random.Generator) -> None:
 def _texts(tables: Tables, chance: np.random.Generator) -> None:
     texts = [None, "", " \t", "a b c", 'Bo, "bo"\nBO x bo', "élan ÉLAN мир ゆろ 🙂 x_1 42 ½¾", "back\\slash\r\nend\\"]
     texts += [" ".join(chance.choice(["bo", "ka", "zu", "mirr", "élan"], size)) for size in (3, 5, 8, 3000)]
-    picks = chance.integers(0, len(texts), (90, 2))
-    rows = [[key, 7 if key % 3 else key, key // 2, texts[a], texts[b], key % 2] for key, (a, b) in enumerate(picks.tolist())]
-    rows[1][1], rows[2][2], rows[4][1:3], rows[5][5], rows[7][5], rows[8][1:3] = None, None, [None, None], None, -1, [9, 9]
+    picks = chance.integers(0, len(texts), (90, 2)).tolist()
+    rows = [[key, 7 if key % 3 else key, key // 2, texts[a], texts[b], key % 2] for key, (a, b) in enumerate(picks)]
+    rows[1][1], rows[2][2], rows[4][1:3], rows[8][1:3] = None, None, [None, None], [9, 9]
+    rows[5][5], rows[7][5] = None, -1
     tables.write("question_pairs", rows)
     tests = [(key, text, "unseen words" if key % 2 else None) for key, text in enumerate(texts)]
     tables.write("question_tests", tests + tests[:4])
@@ -96,8 +99,8 @@ def chest(chance: np.random.Generator, depth: int, height: int, width: int) -> n
 def scan(path: str, volume: np.ndarray, extra: str = "", ending: str = "\n") -> tuple:
     """A row of `scan_files`; `extra` header lines come last, so they win."""
     depth, height, width = volume.shape
-    lines = [f"DimSize = {width} {height} {depth}", "Offset = -10 2e1 -5.", "ElementSpacing = 1 1 2.5", "ElementType=MET_SHORT"]
-    return path, ending.join([*lines, *extra.split("\n")]), volume.tobytes()
+    lines = [f"DimSize = {width} {height} {depth}", "Offset = -10 2e1 -5.", "ElementSpacing = 1 1 2.5"]
+    return path, ending.join([*lines, "ElementType=MET_SHORT", *extra.split("\n")]), volume.tobytes()
 
 
 def _scans(tables: Tables, chance: np.random.Generator) -> None:
@@ -132,8 +135,10 @@ def _scans(tables: Tables, chance: np.random.Generator) -> None:
     tables.write("scan_files", rows)
     findings = [("1.2.3", 10.0, 52.0, z, 3.0) for z in (-5.0, -3.75, -1.25, 0.0, 400.0, -1e300)]
     findings += [("1.2.3", 10.0, 52.0, -2.5, size) for size in (0.0, -1.0, 2.0, 500.0, nan, None)]
-    findings += [("1.2.34", 14.3, 67.9, -2.0, 5.5), ("1.2.34", -12.0, 18.0, -2.0, 6.0), ("1.2.3", 1e300, 52.0, 0.0, 3.0)]
-    findings += [(uid, 10.0, 52.0, -5.0, 3.0) for uid in (None, "", " 1.2.3", "1_2", "%", ".", "cut", "bad/8", "levels", "narrow")]
+    findings += [("1.2.34", 14.3, 67.9, -2.0, 5.5), ("1.2.34", -12.0, 18.0, -2.0, 6.0)]
+    findings.append(("1.2.3", 1e300, 52.0, 0.0, 3.0))
+    odd_series = None, "", " 1.2.3", "1_2", "%", ".", "cut", "bad/8", "levels", "narrow"
+    findings += [(series, 10.0, 52.0, -5.0, 3.0) for series in odd_series]
     findings += [findings[0]] * 12
     tables.write("nodule_annotations", [(HUGE_ID - key, *finding) for key, finding in enumerate(findings)])
 
@@ -142,7 +147,8 @@ def _maps(tables: Tables, chance: np.random.Generator) -> None:
     ring, spiral = np.zeros((20, 20)), np.zeros((21, 30))
     ring[3:9, 3:9], ring[4:8, 4:8] = 1, 0
     spiral[::2], spiral[1::4, -1], spiral[3::4, 0] = 0.7, 0.7, 0.7
-    shapes = [ring, spiral, np.eye(20), np.full((5, 7), 0.1), np.zeros((1, 1)), 1 - ring, np.indices((12, 12)).sum(axis=0) % 2]
+    chessboard = np.indices((12, 12)).sum(axis=0) % 2
+    shapes = [ring, spiral, np.eye(20), np.full((5, 7), 0.1), np.zeros((1, 1)), 1 - ring, chessboard]
 
     def row(path: str, number: int, image: np.ndarray) -> tuple:
         return path, number, *image.shape, image.ravel().astype(float).tolist()
@@ -152,8 +158,10 @@ def _maps(tables: Tables, chance: np.random.Generator) -> None:
     for index, token in enumerate(tokens):
         rows += [row(f"m_s_{token}_v1.npy", number, chance.random((16, 24)) ** (1 + 3 * index)) for number in (5, -1)]
     rows += [row("m_s_10", 0, np.zeros((6, 6))), row("plain.npy", 0, ring)]
-    unsound = [(2, 2, None), (2, 2, [0.0] * 3), (0, 0, []), (-1, -1, [1.0]), *((1, 2, [0.5, bad]) for bad in (None, nan, inf, -inf))]
-    rows += [(path, 100 + index, *bad) for index, bad in enumerate(unsound) for path in ("m_s_3_v1.npy", "m_s_11_v1.npy")]
+    unsound = [(2, 2, None), (2, 2, [0.0] * 3), (0, 0, []), (-1, -1, [1.0])]
+    unsound += [(1, 2, [0.5, bad]) for bad in (None, nan, inf, -inf)]
+    for path in ("m_s_3_v1.npy", "m_s_11_v1.npy"):
+        rows += [(path, 100 + index, *bad) for index, bad in enumerate(unsound)]
     tables.write("patient_maps", rows + rows[::4] + rows[:1] * 20)
     tables.write("patient_truth", [(1, 1), (2, 0), (3, 1), (4, None), (6, 0), (7, 1), (8, 0), (9, 0), (10, 0), (11, 1)])
 

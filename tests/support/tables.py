@@ -70,7 +70,9 @@ def collected(result: DataFrame, *order: str) -> pd.DataFrame:
     return frame.sort_values(list(order), ignore_index=True) if order else frame
 
 
-def assert_rows(result: DataFrame, expected: pa.Table | Sequence[tuple], rtol: float = 1e-9, atol: float = 1e-9) -> None:
+def assert_rows(
+    result: DataFrame, expected: pa.Table | Sequence[tuple], rtol: float = 1e-9, atol: float = 1e-9
+) -> None:
     """Compare rows in any order: doubles within a tolerance, everything else, nulls included, exactly."""
     actual = result.toArrow()
     if isinstance(expected, pa.Table):

@@ -56,7 +56,8 @@ def softmax(scores: str, width: int, negate: bool = False) -> Column:
     Only differences of scores are exponentiated, so the result is finite for any finite scores.
     """
     terms = [f"(-{term})" if negate else term for term in elements(scores, width)]
-    return vector(f"1 / ({summed([f'exp({other} - {own})' for other in terms])})" for own in terms)
+    odds_against = (["1D" if other == own else f"exp({other} - {own})" for other in terms] for own in terms)
+    return vector(f"1 / {summed(odds)}" for odds in odds_against)
 
 
 def argmax(values: Column | str) -> Column:

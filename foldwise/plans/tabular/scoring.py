@@ -1,5 +1,6 @@
 """Jobs that fit one kind of model on the labelled table and score the unlabelled one."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +10,11 @@ from foldwise.operators.bayes import GaussianBayes
 from foldwise.operators.calibration import SigmoidCalibration, calibrate_across_folds
 from foldwise.operators.learners import ALL_ROWS, class_sizes, require_two_classes
 from foldwise.operators.linear import Logistic
+from foldwise.operators.moments import summaries
 from foldwise.operators.neighbours import NeighbourJoin, Search
 from foldwise.operators.recipes import Recipe
 from foldwise.operators.splits import with_stratified_folds
-from foldwise.operators.transforms import fit_transform
+from foldwise.operators.transforms import Impute
 from foldwise.operators.validation import training_sides
 from foldwise.operators.voting import VotingModel
 from foldwise.plans.tabular.inputs import FeatureTables, if_complete
@@ -48,13 +50,14 @@ def nb_combiner(spark: SparkSession, source: Source, *, members: int = 3) -> Dat
         raise ValueError("it takes at least two members to combine")
     tables = FeatureTables(spark, source)
     labelled = tables.all_training.where("label IN (0, 1)")
-    imputer, folded, sizes = together(
+    (summary,), folded, sizes = together(
         spark,
-        lambda: fit_transform(labelled, "impute"),
+        lambda: summaries(labelled),
         lambda: with_stratified_folds(labelled, members + 1),
         lambda: class_sizes(labelled, [ALL_ROWS]),
     )
     require_two_classes(sizes)
+    imputer = Impute(np.nan_to_num(summary.mean))
     folded = imputer.transform(folded)
     # The first fold holds both classes however few rows there are, so every member keeps it.
     fitted = GaussianBayes().fit_each(folded, [f"fold NOT IN ({members}, {fold})" for fold in range(1, members + 1)])

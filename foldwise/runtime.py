@@ -82,7 +82,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def task_count(spark: SparkSession) -> int:
     """Return the partition count for work that is heavy per byte, which must not be coalesced by size."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "0")))
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(spark.sparkContext.defaultParallelism, int(chosen or 1))
 
 
 def is_few_small_files(rows: DataFrame) -> bool:
@@ -97,7 +98,8 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
 
     Naming a unique key lets later groupings and windows on that key reuse the partitioning.
     """
-    return rows.repartition(task_count(rows.sparkSession), *unique_key) if is_few_small_files(rows) else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *unique_key) if is_few_small_files(rows) else rows
 
 
 def lookup_side(table: DataFrame, size: int | None = None) -> DataFrame:

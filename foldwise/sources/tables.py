@@ -46,8 +46,8 @@ class Inputs:
     `locations` names tables that lie elsewhere. `features` declares the feature columns of CSV
     files and streams; a Parquet table brings its own.
 
-    For CSV files as they are delivered, `headers` maps a declared column to its name in the files,
-    and the tables listed in `unkeyed` lack their key column, so their lines are numbered instead.
+    Batch jobs also take CSV files as they are delivered: `headers` maps a declared column to its
+    name in the files, and the tables in `unkeyed` lack their key, so their lines are numbered.
     """
 
     folder: str | None = None

@@ -5,6 +5,9 @@ None has a watermark, because no row is too late to count. Each upserts into a t
 that have arrived since. With `every`, such as '1 minute', it keeps running instead.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +27,24 @@ from foldwise.sources.tensors import sound_slices
 from foldwise.streaming.upserts import keep_current
 
 
+def _first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop rows whose key has arrived before; rows with one key are copies.
+
+    Stateful deduplication shuffles every row to its key's task. Copies within a batch are merged
+    first, so that a row that is delivered very many times cannot swamp that task.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(keys)).append_column("place", pa.array(range(len(batch)), pa.int64()))
+            firsts = places.group_by(keys, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].combine_chunks())
+
+    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates(keys)
+
+
 def _first_scores(spark: SparkSession, source: Source) -> DataFrame:
-    """The stream of valid scores, without those that were delivered before."""
-    return valid(stream_table(spark, source, "member_scores")).dropDuplicates(["row_id", "model_name"])
+    return _first_arrivals(valid(stream_table(spark, source, "member_scores")), ["row_id", "model_name"])
 
 
 def stream_question_frequency(
@@ -115,7 +133,7 @@ def stream_patient_regions(
     if is_few_small_files(read_table(spark, source, "patient_maps")):
         maps = maps.repartition(task_count(spark))
     labelled = label_mean_sides(sound_slices(maps), ["above"])
-    slices = with_nodule_totals(labelled, "above").dropDuplicates(["path", "slice_no"])
+    slices = _first_arrivals(with_nodule_totals(labelled, "above"), ["path", "slice_no"])
     totals = slices.groupBy("path").agg(
         F.expr("count(*) AS n_slices"),
         F.expr("sum(nodes) AS num_nodes"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldwise.runtime import local_table
+from foldwise.runtime import local_table, task_count
 from foldwise.sources.files import Location
 from foldwise.sources.sinks import Output
 
@@ -54,16 +54,20 @@ class UpsertTable:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB state unless the session names a store: no row is too late, so state only grows."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that a stream fixes when it starts, where the session leaves them open.
+
+    No row is too late, so state only grows and belongs on disk, in one store per core.
+    """
+    defaults = {_STATE_STORE: _ROCKSDB, "spark.sql.shuffle.partitions": str(task_count(spark))}
+    left_open = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in left_open:
+            spark.conf.unset(name)
 
 
 def keep_current(
@@ -77,7 +81,7 @@ def keep_current(
     table = UpsertTable(output.folder / name, keys, totals.schema)
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", output.path(f"{name}_checkpoint"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(totals.sparkSession):
+    with _state_settings(totals.sparkSession):
         query = writer.foreachBatch(table.upsert).start()
     try:
         query.awaitTermination()

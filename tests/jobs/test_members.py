@@ -1,5 +1,6 @@
 """Calibration of stored scores against in-memory fits, and the sketches against exact figures."""
 
+import numpy as np
 import pytest
 
 from foldwise import jobs
@@ -43,6 +44,17 @@ def test_member_auc_approx(spark, tables):
     assert_rows(jobs.member_auc_approx(spark, tables), expected, atol=0.003)
 
 
+def test_robust_scaler_approx(spark, tables):
+    rows, result = tables.frame("training_rows"), jobs.robust_scaler_approx(spark, tables).collect()
+    assert [line.feature for line in result] == brute.FEATURES
+    for name, count, *estimates, scale in result:
+        values = rows[name][np.isfinite(rows[name])]
+        assert count == len(values) and scale == (estimates[2] - estimates[0] or 1)
+        for level, estimate in zip((0.25, 0.5, 0.75), estimates):
+            assert sum(values < estimate) <= (level + 0.001) * count + 1
+            assert sum(values <= estimate) >= (level - 0.001) * count - 1
+
+
 def test_question_counts_approx_ignore_repeats_and_order(spark, tables, blank):
     pairs, result = tables.records("question_pairs"), collected(jobs.question_counts_approx(spark, tables), "side")
     first, second = ([pair[name] for pair in pairs if pair[name] is not None] for name in ("qid1", "qid2"))

@@ -43,6 +43,22 @@ def test_scans_read_only_the_columns_they_need(spark, odd):
     assert "GreaterThanOrEqual(probability,0.0)" in plan and "scored_at" not in plan
 
 
+@pytest.mark.parametrize("job", ["tf_idf_weights", "stream_soft_vote"])
+def test_jobs_leave_an_unconfigured_session_as_it_was(spark, odd, job):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    before = session.conf.getAll
+    assert_rows(getattr(jobs, job)(session, odd), odd.query(STATEMENTS[job]))
+    assert session.conf.getAll == before
+
+
+@pytest.mark.parametrize("job", ["feature_scaling", "mean_impute", "polynomial_features"])
+def test_features_without_any_training_value(spark, odd, blank, job):
+    blank.write("training_rows", [row | {"feature1": None, "feature2": 0.1} for row in odd.records("training_rows")])
+    blank.write("scoring_rows", odd.arrow("scoring_rows"))
+    assert_rows(getattr(jobs, job)(spark, blank), blank.query(STATEMENTS[job]))
+
+
 @pytest.fixture(scope="module")
 def empty(tmp_path_factory) -> Tables:
     tables = Tables(tmp_path_factory.mktemp("empty"))

@@ -3,8 +3,10 @@
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import number
+from foldwise.functions.vectors import elements, vector, weighted_sum
 from foldwise.operators.learners import FormulaModel, Learner, class_count, feature_width, in_subsets
 from foldwise.operators.moments import describe_features
 
@@ -26,15 +28,17 @@ class GaussianBayesModel(FormulaModel):
         log_priors = np.log(self.priors, out=np.full(len(self.priors), -1e300), where=self.priors > 0)
         return log_priors - 0.5 * np.log(self.variances).sum(axis=1)
 
-    def score_terms(self):
-        # A loop over the array, because a few of these models written out would be too long for the JIT compiler.
-        capped = f"least(greatest(value, {number(-FARTHEST)}), {number(FARTHEST)})"
-        scores = []
-        for offset, *parameters in zip(self._offsets(), self.means, 0.5 / self.variances):
-            means, weights = (f"array({', '.join(map(number, values))})" for values in parameters)
-            squares = f"transform(features, (value, at) -> {weights}[at] * pow({capped} - {means}[at], 2))"
-            scores.append(f"aggregate({squares}, {number(offset)}, (score, square) -> score - square)")
-        return scores
+    @property
+    def classes(self):
+        return len(self.priors)
+
+    def scores(self, rows, output):
+        capped = F.expr(f"transform(features, x -> least(greatest(x, {number(-FARTHEST)}), {number(FARTHEST)}))")
+        terms, sums = elements("_capped", self.means.shape[1]), []
+        for offset, means, variances in zip(self._offsets(), self.means, self.variances):
+            squares = [f"pow({term} - {number(mean)}, 2)" for term, mean in zip(terms, means)]
+            sums.append(weighted_sum(squares, -0.5 / variances, offset))
+        return rows.withColumn("_capped", capped).withColumn(output, vector(sums)).drop("_capped")
 
     def score_matrix(self, features):
         gaps = np.clip(features, -FARTHEST, FARTHEST)[:, None, :] - self.means

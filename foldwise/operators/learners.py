@@ -110,17 +110,18 @@ class FormulaModel(Model):
     many models on one batch.
     """
 
-    def score_terms(self) -> list[str]:
-        """SQL text for each class's score of the column `features`."""
+    @property
+    def classes(self) -> int:
+        """The number of classes."""
+        raise NotImplementedError
+
+    def scores(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add the array of class scores."""
         raise NotImplementedError
 
     def score_matrix(self, features: np.ndarray) -> np.ndarray:
         """The score of each row (down) and class (across)."""
         raise NotImplementedError
 
-    def scores(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the array of class scores."""
-        return rows.withColumn(output, vector(self.score_terms()))
-
     def transform(self, rows: DataFrame, output: str) -> DataFrame:
-        return self.scores(rows, output).withColumn(output, softmax(output, len(self.score_terms())))
+        return self.scores(rows, output).withColumn(output, softmax(output, self.classes))

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from foldwise.functions.batches import as_matrix, as_values
-from foldwise.functions.vectors import elements, weighted_sum
+from foldwise.functions.vectors import elements, vector, weighted_sum
 from foldwise.operators.learners import ALL_ROWS, FormulaModel, Learner, class_sizes, feature_width, require_two_classes
 from foldwise.operators.newton import (
     Loss,
@@ -77,9 +77,14 @@ class LinearModel(FormulaModel):
 
     coefficients: np.ndarray
 
-    def score_terms(self):
+    @property
+    def classes(self):
+        return len(self.coefficients)
+
+    def scores(self, rows, output):
         terms = elements("features", self.coefficients.shape[1] - 1)
-        return [weighted_sum(terms, row[1:], row[0]) if row.any() else "0D" for row in self.coefficients]
+        sums = (weighted_sum(terms, row[1:], row[0]) if row.any() else "0D" for row in self.coefficients)
+        return rows.withColumn(output, vector(sums))
 
     def score_matrix(self, features):
         # Unlike a matrix product, einsum rounds every row alike, so equal rows get equal scores.

@@ -18,7 +18,7 @@ from foldwise.operators.transforms import Impute
 from foldwise.operators.validation import training_sides
 from foldwise.operators.voting import VotingModel
 from foldwise.plans.tabular.inputs import FeatureTables, if_complete
-from foldwise.runtime import spread, together
+from foldwise.runtime import cached, spread, together
 from foldwise.sources.tables import Source
 
 
@@ -49,24 +49,22 @@ def nb_combiner(spark: SparkSession, source: Source, *, members: int = 3) -> Dat
     if members < 2:
         raise ValueError("it takes at least two members to combine")
     tables = FeatureTables(spark, source)
-    labelled = tables.all_training.where("label IN (0, 1)")
-    (summary,), folded, sizes = together(
-        spark,
-        lambda: summaries(labelled),
-        lambda: with_stratified_folds(labelled, members + 1),
-        lambda: class_sizes(labelled, [ALL_ROWS]),
-    )
-    require_two_classes(sizes)
-    imputer = Impute(np.nan_to_num(summary.mean))
-    folded = imputer.transform(folded)
-    # The first fold holds both classes however few rows there are, so every member keeps it.
-    fitted = GaussianBayes().fit_each(folded, [f"fold NOT IN ({members}, {fold})" for fold in range(1, members + 1)])
-    ensemble = VotingModel({f"member{index}": model for index, model in enumerate(fitted)}, "soft")
-
-    def combined(rows: DataFrame) -> DataFrame:
-        return ensemble.chance(rows, "score").withColumn("ensemble", F.lit(0))
-
-    calibration = SigmoidCalibration.fit(combined(folded.where(f"fold = {members}")), ["ensemble"])
+    with cached(spread(tables.all_training.where("label IN (0, 1)"))) as labelled:
+        require_two_classes(class_sizes(labelled, [ALL_ROWS]))
+        (summary,), folded = together(
+            spark, lambda: summaries(labelled), lambda: with_stratified_folds(labelled, members + 1)
+        )
+        imputer = Impute(np.nan_to_num(summary.mean))
+        filled = imputer.transform(folded)
+        # The first fold holds both classes however few rows there are, so every member keeps it.
+        sides = [f"fold NOT IN ({members}, {fold})" for fold in range(1, members + 1)]
+        fitted = GaussianBayes().fit_each(filled, sides)
+        ensemble = VotingModel({f"member{index}": model for index, model in enumerate(fitted)}, "soft")
+
+        def combined(rows: DataFrame) -> DataFrame:
+            return ensemble.chance(rows, "score").withColumn("ensemble", F.lit(0))
+
+        calibration = SigmoidCalibration.fit(combined(filled.where(f"fold = {members}")), ["ensemble"])
     gaps = [f"int((abs({term}) < double('inf')) IS NOT TRUE)" for term in elements("features", len(tables.names))]
     scoring = imputer.transform(tables.all_scoring.withColumn("n_imputed", F.expr(summed(gaps))))
     return calibration.transform(combined(scoring)).selectExpr("id AS t_id", "n_imputed", "probability")

@@ -32,11 +32,11 @@ def box_means(image: np.ndarray, radii: list[int]) -> list[np.ndarray]:
 
 def resize(image: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
     """Resample bilinearly: index i reads position (i + 0.5) * in / out - 0.5, clamped to the edges."""
-    for size in shape:
+    for size in reversed(shape):
+        image = np.ascontiguousarray(image.T, np.float64)
         position = np.clip((np.arange(size) + 0.5) * len(image) / size - 0.5, 0, len(image) - 1)
-        near = position.astype(int)
-        share = (position - near)[:, None]
-        image = (image[near] * (1 - share) + image[np.minimum(near + 1, len(image) - 1)] * share).T
+        near, rises = position.astype(int), np.diff(image, axis=0, append=image[-1:])
+        image = image[near] + rises[near] * (position - near)[:, None]
     return image
 
 

@@ -25,7 +25,7 @@ from foldwise.plans.patients.diagnosis import (
 )
 from foldwise.plans.patients.end_to_end import scans_to_diagnosis
 from foldwise.plans.patients.regions import map_region_properties, mask_morphology
-from foldwise.plans.points import decision_regions, linear_svc_margins, multiclass_calibration_check
+from foldwise.plans.points import decision_regions, linear_svc_margins, multiclass_calibration_check, multiclass_vote
 from foldwise.plans.questions.pairs import (
     pair_prior_submission,
     pair_profile,
@@ -54,6 +54,7 @@ from foldwise.plans.tabular.ensembles import (
 )
 from foldwise.plans.tabular.evaluation import (
     best_model_store,
+    classifier_score_matrix,
     dummy_baselines,
     holdout_class_report,
     learning_curve,
@@ -100,6 +101,7 @@ __all__ = [
     "chunk_ensemble_submission",
     "chunk_member_report",
     "chunk_three_way_split",
+    "classifier_score_matrix",
     "cluster_feature",
     "cross_validated_calibration",
     "decision_regions",
@@ -141,6 +143,7 @@ __all__ = [
     "mixed_feature_union",
     "model_recipe_search",
     "multiclass_calibration_check",
+    "multiclass_vote",
     "nb_combiner",
     "nearest_neighbours_approx",
     "ngram_counts",

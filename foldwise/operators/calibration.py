@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.batches import as_values
@@ -119,6 +119,12 @@ class SigmoidCalibration:
         return joined.withColumns(columns).drop("origin", "offset", "slope")
 
 
+def single_sigmoid(scores: DataFrame) -> Column:
+    """Fit Platt scaling on all the scores together, and give the calibrated `score` as an expression."""
+    fitted = SigmoidCalibration.fit(scores.withColumn("model", F.lit(0)), ["model"]).parameters.first()
+    return sigmoid(fitted.offset + fitted.slope * (F.col("score") - fitted.origin)) if fitted else F.col("score")
+
+
 def _pool_violators(pools: pd.DataFrame, by: list[str]) -> pd.DataFrame:
     """Merge neighbouring pools of scores, sorted by group and score, until their outcome rates rise."""
     group = pools.groupby(by, sort=False, dropna=False).ngroup().to_numpy()

@@ -24,7 +24,7 @@ NOMINAL_HEIGHT = 512
 CENTRE_WINDOW = (100, 400)
 
 # Slices that a task decodes, and results that it holds, at a time.
-_STEP_ROWS = 128
+_STEP_ROWS = 32
 
 
 def scaled_length(length: int, height: int) -> int:

@@ -34,6 +34,7 @@ def draw_cuts(rows: DataFrame, sizes: Callable[[int], Sequence[int]]) -> tuple[i
 
     `sizes` maps the row count, which is returned too, to the wanted sizes. Draws are uniform, so
     counting them by ever longer prefixes pins a cut in two to four passes and needs no sort.
+    Rows that share a draw stay together, after the cut.
     """
 
     def prefix_counts(candidates: DataFrame, length: int) -> list:

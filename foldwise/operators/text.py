@@ -62,16 +62,17 @@ def _by_document(documents: DataFrame) -> DataFrame:
 def with_term_facts(terms: DataFrame, vocabulary: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Left-join a stored vocabulary, which has each `term` once with its document frequency `df`.
 
-    A few words are in most documents, which would skew a shuffle. So the commonest words, a
-    bounded number, are broadcast, and only the occurrences of rarer ones are shuffled by word.
+    A few words are in most documents, which would skew a shuffle. If the vocabulary is too large
+    to broadcast, only the words with over 1/broadcast_rows of all occurrences are; there cannot be
+    more of them than that. The occurrences of the others go to their word and back to their document.
     """
-    if vocabulary.count() <= broadcast_rows:
+    size, occurrences = vocabulary.agg(F.count("*"), F.sum("df")).first()
+    if size <= broadcast_rows:
         return terms.join(F.broadcast(vocabulary), "term", "left")
-    common = F.broadcast(checkpointed(vocabulary.orderBy(F.desc("df"), "term").limit(broadcast_rows)))
-    tried = terms.join(common, "term", "left")
+    tried = terms.join(F.broadcast(vocabulary.where(F.col("df") > occurrences / broadcast_rows)), "term", "left")
     settled = F.col("df").isNotNull() | F.col("term").isNull()
     rare = tried.where(~settled).select(*terms.columns).join(vocabulary.hint("merge"), "term", "left")
-    return tried.where(settled).unionByName(rare)
+    return tried.where(settled).unionByName(_by_document(rare))
 
 
 def _unit_weight(documents: int) -> Column:
@@ -82,7 +83,7 @@ def _unit_weight(documents: int) -> Column:
 
 def tf_idf(documents: DataFrame) -> DataFrame:
     """Per document and `term`: `tf`, `df` and the unit-length `weight`. Wordless documents count towards N."""
-    occurring = spread(documents).select(F.explode_outer(F.array_distinct(words("text"))).alias("term"))
+    occurring = spread(documents).select(F.explode(F.array_distinct(words("text"))).alias("term"))
     vocabulary, total = together(
         documents.sparkSession,
         lambda: checkpointed(occurring.groupBy("term").agg(F.count("*").alias("df"))),
@@ -109,6 +110,15 @@ def text_measures(documents: DataFrame, lexicon: DataFrame, keys: Sequence[str])
     )
 
 
+def _class_sums_per_term(documents: DataFrame, total: int) -> DataFrame:
+    """Per `term`: its `df`, and its summed weight and count in each class: `weight0`, `weight1`, `tf0`, `tf1`."""
+    with cached(word_counts(_by_document(documents), "label").where("tf > 0")) as counts:
+        frequencies = checkpointed(counts.groupBy("term").agg(F.count("*").alias("df")))
+        weighted = with_term_facts(counts, frequencies).withColumn("weight", _unit_weight(total))
+        sums = [f"sum(if(label = {c}, {name}, 0)) AS {name}{c}" for name in ("weight", "tf") for c in (0, 1)]
+        return checkpointed(weighted.groupBy("term", "df").agg(*map(F.expr, sums)))
+
+
 @dataclass(frozen=True)
 class TextBayesModel:
     """Multinomial naive Bayes for two classes, on TF-IDF weights followed by the `MEASURES`.
@@ -126,36 +136,33 @@ class TextBayesModel:
     @classmethod
     def fit(cls, documents: DataFrame, lexicon: DataFrame, smoothing: float = 1.0) -> "TextBayesModel":
         """Fit on documents with a 0/1 `label`."""
-        spark = documents.sparkSession
         by_class = documents.groupBy("label").agg(F.count("*"), F.sum(F.length(text_or_empty("text"))))
-        with cached(word_counts(_by_document(documents), "label").where("tf > 0")) as counts:
-            frequencies, known, classes = together(
-                spark,
-                lambda: checkpointed(counts.groupBy("term").agg(F.count("*").alias("df"))),
-                lambda: known_words(lexicon),
-                lambda: sorted(by_class.collect()),
+        known, classes = together(documents.sparkSession, lambda: known_words(lexicon), by_class.collect)
+        _, sizes, n_chars = np.array(sorted(classes), np.int64).reshape(-1, 3).T
+        require_two_classes(sizes)
+        vocabulary = _class_sums_per_term(documents, sizes.sum())
+        n_terms, *sums = (
+            vocabulary.join(known, "term", "left")
+            .selectExpr(
+                "count(*)",
+                "array(sum(weight0), sum(weight1))",
+                "array(sum(tf0), sum(tf1))",
+                "array(sum(if(known, 0, tf0)), sum(if(known, 0, tf1)))",
             )
-            sizes = np.array([size for _, size, _ in classes])
-            require_two_classes(sizes)
-            weighted = with_term_facts(counts, frequencies).withColumn("weight", _unit_weight(sizes.sum()))
-            sums = (f"sum(if(label = {c}, {name}, 0)) AS {name}{c}" for name in ("weight", "tf") for c in (0, 1))
-            vocabulary = checkpointed(weighted.groupBy("term", "df").agg(*map(F.expr, sums)))
-
-        per_class = (
-            f"array(sum(weight{c}), sum(tf{c}), sum(if(known, 0, tf{c}))) AS class{c}" for c in (0, 1)
+            .first()
         )
-        terms, *totals = vocabulary.join(known, "term", "left").selectExpr("count(*)", *per_class).first()
-        weights, *counted = np.nan_to_num(np.array(totals, float)).T
-        measures = np.array([[chars for _, _, chars in classes], *counted])
-        mass = weights + measures.sum(axis=0) + smoothing * (terms + len(MEASURES))
+        weights, n_words, n_misspelled = np.nan_to_num(np.array(sums, float))
+        measures = np.array([n_chars, n_words, n_misspelled]) + smoothing
+        # A feature's likelihood is its smoothed sum over the class's mass, which is the same for all features.
+        mass = weights + smoothing * n_terms + measures.sum(axis=0)
         shift = math.log(mass[0] / mass[1])
         ratio = F.log((F.col("weight1") + smoothing) / (F.col("weight0") + smoothing)) + shift
         return cls(
-            vocabulary.select("term", "df", ratio.alias("ratio")),
-            known,
-            int(sizes.sum()),
-            math.log(sizes[1] / sizes[0]),
-            np.log((measures[:, 1] + smoothing) / (measures[:, 0] + smoothing)) + shift,
+            vocabulary=vocabulary.select("term", "df", ratio.alias("ratio")),
+            lexicon=known,
+            documents=int(sizes.sum()),
+            prior_log_odds=math.log(sizes[1] / sizes[0]),
+            measure_ratios=np.log(measures[:, 1] / measures[:, 0]) + shift,
         )
 
     def chance(self, documents: DataFrame) -> DataFrame:

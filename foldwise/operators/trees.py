@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 from foldwise.operators.learners import Learner, Model, class_count, class_sizes, feature_width, require_two_classes
 from foldwise.runtime import concurrently
 
+# Every level of a tree is a job, so a task should have enough rows to be worth starting.
+_FEWEST_TASK_ROWS = 8192
+_MOST_TASK_ROWS = 500_000
+
 
 def _training_frame(rows: DataFrame, size: int, label_attribute: dict) -> DataFrame:
     """Lay rows out by id alone, because Spark ML draws its samples by partition and position."""
-    partitions = max(min(-(-size // 8192), 8), -(-size // 500_000))
+    partitions = max(2, min(size // _FEWEST_TASK_ROWS, 8), -(-size // _MOST_TASK_ROWS))
     vector_attribute = {"ml_attr": {"num_attrs": feature_width(rows)}}
     ordered = rows.select("id", "features", "label").repartition(partitions, "id").sortWithinPartitions("id")
     return ordered.select(
@@ -66,7 +70,7 @@ class RandomForest(TreeClassifier):
     seed: int = 1
 
     def estimator(self):
-        return RandomForestClassifier(numTrees=self.trees, maxDepth=self.depth, seed=self.seed)
+        return RandomForestClassifier(numTrees=self.trees, maxDepth=self.depth, seed=self.seed, cacheNodeIds=True)
 
 
 @dataclass(frozen=True)
@@ -130,6 +134,7 @@ class RegressionForest(TreeRegressor):
             bootstrap=self.bagged,
             featureSubsetStrategy="0.5",
             seed=self.seed,
+            cacheNodeIds=True,
         )
 
 

@@ -43,18 +43,15 @@ def with_chances(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
 
 def out_of_fold(rows: DataFrame, learners: Mapping[str, Learner], folds: int) -> DataFrame:
     """One row per input row and `model`, with the `result` of the fit that did not see the row."""
-    listed = ", ".join(f"'{name}', `{name}`" for name in learners)
-    return union_all(
-        with_outputs(rows.where(side), models).selectExpr(
-            *rows.columns, f"stack({len(learners)}, {listed}) AS (model, result)"
-        )
-        for side, models in zip(testing_sides(folds), fit_learners(rows, learners, training_sides(folds)))
-    )
-
-
-def cross_validate(rows: DataFrame, learners: Mapping[str, Learner], folds: int, metric: Column) -> DataFrame:
-    """The `score` of each `model` and `fold`, where `metric` aggregates `label` and `result`."""
-    return out_of_fold(rows, learners, folds).groupBy("model", "fold").agg(metric.alias("score"))
+    fitted = fit_learners(rows, learners, training_sides(folds))
+    scored = union_all(with_outputs(rows.where(side), models) for side, models in zip(testing_sides(folds), fitted))
+    return scored.unpivot(rows.columns, list(learners), "model", "result")
+
+
+def cross_validate(rows: DataFrame, learners: Mapping[str, Learner], folds: int, **metrics: Column) -> DataFrame:
+    """Per `model` and `fold`: the named metrics, each an aggregate of `label` and `result`."""
+    scores = (metric.alias(name) for name, metric in metrics.items())
+    return out_of_fold(rows, learners, folds).groupBy("model", "fold").agg(*scores)
 
 
 def fold_summary(scores: Sequence[float]) -> tuple[float, float]:

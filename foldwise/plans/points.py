@@ -11,12 +11,14 @@ from foldwise.functions.vectors import argmax, softmax
 from foldwise.operators.bayes import GaussianBayes
 from foldwise.operators.calibration import calibrate_across_folds
 from foldwise.operators.learners import ALL_ROWS, as_labelled, features_of, index_classes
-from foldwise.operators.linear import LinearModel, LinearSvc
+from foldwise.operators.linear import LinearModel, LinearSvc, Logistic
 from foldwise.operators.moments import summaries
 from foldwise.operators.neighbours import NeighbourVote
 from foldwise.operators.splits import with_alternating_split, with_stratified_folds
 from foldwise.operators.stacking import Stack
 from foldwise.operators.trees import RandomForest
+from foldwise.operators.validation import fit_learners, training_sides, with_outputs
+from foldwise.operators.voting import VotingModel
 from foldwise.runtime import cached, concurrently, local_table, spread, together
 from foldwise.sources.sinks import Output
 from foldwise.sources.tables import Source, read_table
@@ -74,6 +76,25 @@ def linear_svc_margins(spark: SparkSession, source: Source, *, c: float = 1.0) -
     )
 
 
+def multiclass_vote(spark: SparkSession, source: Source, *, weights: tuple[float, ...] = (2.0, 1.0, 1.0)) -> DataFrame:
+    """Fit logistic regression, a forest and naive Bayes on every other point, and let them vote on the rest.
+
+    Gives each point's true class, each member's, and those of the weighted hard and soft votes.
+    """
+    learners = {"logistic": Logistic(), "forest": RandomForest(10), "bayes": GaussianBayes()}
+    split = with_alternating_split(_points(spark, source))
+    indexed, names = index_classes(split.where("NOT held_out"))
+    with cached(indexed) as training:
+        (members,) = fit_learners(training, learners, [ALL_ROWS])
+    votes = {voting: VotingModel(members, voting, weights, len(names)).shares() for voting in ("hard", "soft")}
+    voted = with_outputs(split.where("held_out"), members).withColumns(votes)
+    return voted.select(
+        F.col("id").alias("point_id"),
+        "label",
+        *(_class_name(names, argmax(name)).alias(f"{name}_label") for name in (*members, *votes)),
+    )
+
+
 class _Margins(LinearModel):
     """A linear model whose result is its raw margins, which is what a calibrator should see."""
 
@@ -108,7 +129,7 @@ def multiclass_calibration_check(spark: SparkSession, source: Source, output: st
     def check(base: str) -> list[tuple]:
         learner, folds = bases[base]
         folded = training.withColumnRenamed(base, "fold")
-        whole, *models = learner.fit_each(folded, [ALL_ROWS, *(f"fold != {fold}" for fold in range(folds))])
+        whole, *models = learner.fit_each(folded, [ALL_ROWS, *training_sides(folds)])
         if isinstance(whole, LinearModel):
             plain = whole.scores(test, "none").withColumn("none", softmax("none", len(names), negate=True))
             models = [_Margins(model.coefficients) for model in models]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.numeric import predicted_label
 from foldwise.functions.vectors import elements, summed
 from foldwise.operators.bayes import GaussianBayes
-from foldwise.operators.calibration import SigmoidCalibration, calibrate_across_folds
+from foldwise.operators.calibration import calibrate_across_folds, single_sigmoid
 from foldwise.operators.learners import ALL_ROWS, class_sizes, require_two_classes
 from foldwise.operators.linear import Logistic
 from foldwise.operators.moments import summaries
@@ -60,14 +60,11 @@ def nb_combiner(spark: SparkSession, source: Source, *, members: int = 3) -> Dat
         sides = [f"fold NOT IN ({members}, {fold})" for fold in range(1, members + 1)]
         fitted = GaussianBayes().fit_each(filled, sides)
         ensemble = VotingModel({f"member{index}": model for index, model in enumerate(fitted)}, "soft")
-
-        def combined(rows: DataFrame) -> DataFrame:
-            return ensemble.chance(rows, "score").withColumn("ensemble", F.lit(0))
-
-        calibration = SigmoidCalibration.fit(combined(filled.where(f"fold = {members}")), ["ensemble"])
+        calibrated = single_sigmoid(ensemble.chance(filled.where(f"fold = {members}"), "score"))
     gaps = [f"int((abs({term}) < double('inf')) IS NOT TRUE)" for term in elements("features", len(tables.names))]
     scoring = imputer.transform(tables.all_scoring.withColumn("n_imputed", F.expr(summed(gaps))))
-    return calibration.transform(combined(scoring)).selectExpr("id AS t_id", "n_imputed", "probability")
+    scored = ensemble.chance(scoring, "score")
+    return scored.select(F.col("id").alias("t_id"), "n_imputed", calibrated.alias("probability"))
 
 
 def cross_validated_calibration(spark: SparkSession, source: Source, *, folds: int = 3) -> DataFrame:

@@ -85,14 +85,22 @@ def _build_and_vote(
 
 
 def chunk_ensemble_submission(
-    spark: SparkSession, source: Source, output: str | None = None, *, chunk_size: int = 15_000, seed: int = 42
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    chunk_size: int = 15_000,
+    max_members: int = 0,
+    seed: int = 42,
 ) -> DataFrame:
     """Select and calibrate one model per chunk, and give each scoring row the members' equal soft vote.
 
-    The table `members` reports each member's test log loss. Voting costs rows times members, so
-    raise `chunk_size` along with the training table.
+    The table `members` reports each member's test log loss. Voting costs rows times members; a
+    positive `max_members` bounds that by widening the chunks, so that all rows still take part.
     """
     tables = FeatureTables(spark, source)
+    if max_members > 0:
+        chunk_size = max(chunk_size, -(-tables.training.count() // max_members))
     _, votes, count = _build_and_vote(tables, Output(spark, output), chunk_size, seed)
     unscored = tables.all_scoring.where("NOT complete").selectExpr("id AS t_id")
     return votes.unionByName(unscored, allowMissingColumns=True).withColumn("n_members", F.lit(count).cast("bigint"))

@@ -90,7 +90,9 @@ def is_few_small_files(rows: DataFrame) -> bool:
     """Whether the files behind `rows` are too few, and too small to split, to give every core a share."""
     spark, files = rows.sparkSession, rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    return len(files) < cores and sum(Location(spark, unquote(file)).size() for file in files) < cores * SPLIT_BYTES
+    if not 0 < len(files) < cores:
+        return False
+    return sum(Location(spark, unquote(file)).size() for file in files) < cores * SPLIT_BYTES
 
 
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:

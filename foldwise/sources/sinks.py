@@ -11,6 +11,10 @@ from foldwise.sources.tables import CSV_DIALECT
 
 log = logging.getLogger(__name__)
 
+# Row groups are sized after compression, and readers decode thousands of rows at once. Without
+# this limit a group of well-compressed images could unpack to gigabytes.
+IMAGES_PER_ROW_GROUP = 128
+
 
 class Output:
     """A job's output folder; without one, a fresh folder under `spark.checkpoint.dir` is used.
@@ -29,7 +33,10 @@ class Output:
 
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return its rows as stored."""
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by) or None)
+        writer = rows.write.mode("overwrite").partitionBy(*partition_by)
+        if "data:binary" in rows.schema.simpleString():
+            writer = writer.option("parquet.block.row.count.limit", IMAGES_PER_ROW_GROUP)
+        writer.parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -162,6 +162,17 @@ def test_nearest_neighbours_approx(spark, tables):
     assert np.mean(result.distance <= fifth.repeat(5) + 1e-7) >= 0.95
 
 
+def test_classifier_score_matrix(spark, odd):
+    (x, y), scores = xy(usable(odd)), []
+    for own in (brute.folds(y, 3) == fold for fold in range(3)):
+        chances, truth = logistic(x[~own], y[~own])(x[own]), y[own]
+        hits, errors = (chances > 0.5) == truth, chances - truth
+        scores.append([hits.mean(), brute.log_loss(truth, chances), np.mean(errors**2)])
+    result = collected(jobs.classifier_score_matrix(spark, odd)).set_index("model")
+    assert set(result.index) == {"prior", "logistic", "bayes", "forest"}
+    assert result.loc["logistic"].tolist() == pytest.approx([len(y), *np.mean(scores, axis=0), *np.std(scores, axis=0)])
+
+
 def test_tree_classifiers_out_of_fold(spark, sample):
     result, (_, y) = collected(jobs.tree_classifiers_out_of_fold(spark, sample), "row_id"), xy(usable(sample))
     assert set(result.model) == {"forest", "boosted"}

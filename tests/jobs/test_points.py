@@ -52,3 +52,14 @@ def test_calibration_check_copes_with_rare_and_unseen_classes(spark, odd, blank)
     result = collected(jobs.multiclass_calibration_check(spark, blank))
     assert len(result) == 6 and np.isfinite(result.log_loss).all()
     assert (result.query("method == 'sigmoid'").log_loss < 1.5).all()
+
+
+def test_multiclass_vote(spark, tables):
+    (x, labels), result = points(tables), collected(jobs.multiclass_vote(spark, tables), "point_id")
+    names = np.unique(labels)
+    assert result.bayes_label.tolist() == names[brute.bayes(x[::2], labels[::2])(x[1::2]).argmax(axis=1)].tolist()
+    against_the_rest = [brute.logistic(x[::2], labels[::2] == name)(x[1::2]) for name in names]
+    assert result.logistic_label.tolist() == names[np.argmax(against_the_rest, axis=0)].tolist()
+    ballots = result[["logistic_label", "logistic_label", "forest_label", "bayes_label"]]
+    assert result.hard_label.tolist() == [max(names, key=cast.count) for cast in ballots.values.tolist()]
+    assert np.mean(result.soft_label == result.label) >= 0.88

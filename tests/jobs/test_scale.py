@@ -31,7 +31,9 @@ def test_results_hold_without_any_broadcast(spark, odd, many_partitions, monkeyp
     assert_rows(result, odd.query(STATEMENTS[job]))
 
 
-@pytest.mark.parametrize("job", "ngram_counts slice_standardize lung_crop_boxes row_normalize knn_classify".split())
+@pytest.mark.parametrize(
+    "job", "ngram_counts slice_standardize lung_crop_boxes row_normalize knn_classify nb_combiner".split()
+)
 def test_row_by_row_work_on_a_large_input_has_no_shuffle(spark, odd, monkeypatch, job):
     monkeypatch.setattr(runtime, "SPLIT_BYTES", 0)
     assert "Exchange" not in physical_plan(getattr(jobs, job)(spark, odd))

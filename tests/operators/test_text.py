@@ -1,5 +1,9 @@
 """Term counting and vocabulary lookups."""
 
+from functools import partial
+
+from foldwise import jobs
+from foldwise.operators import text
 from foldwise.operators.text import ngram_counts, with_term_facts
 from foldwise.runtime import local_table
 from tests.support.tables import assert_rows
@@ -12,8 +16,17 @@ def test_overlapping_ngrams_of_any_length(spark):
 
 
 def test_a_vocabulary_too_large_to_broadcast_is_joined_whole(spark, many_partitions):
-    frequencies = {f"word{index}": index % 7 + 1 for index in range(30)}
-    terms = list(enumerate([*frequencies, *["word6"] * 20, "unknown", None]))
+    frequencies = {f"word{index}": 600 // (index + 1) for index in range(30)}
+    terms = list(enumerate([*frequencies, *["word0"] * 20, "unknown", None]))
     vocabulary = local_table(spark, frequencies.items(), "term string, df bigint")
     joined = with_term_facts(local_table(spark, terms, "id int, term string"), vocabulary, broadcast_rows=5)
     assert_rows(joined, [(term, key, frequencies.get(term)) for key, term in terms])
+
+
+def test_tf_idf_with_a_large_vocabulary_shuffles_only_rare_words(spark, odd, many_partitions, monkeypatch):
+    expected = jobs.tf_idf_weights(spark, odd).toArrow()
+    monkeypatch.setattr(text, "with_term_facts", partial(with_term_facts, broadcast_rows=9))
+    result = jobs.tf_idf_weights(spark, odd)
+    above_the_union, union, _ = result._jdf.queryExecution().executedPlan().toString().partition("Union")
+    assert union and "Exchange" not in above_the_union
+    assert_rows(result, expected)

@@ -15,7 +15,7 @@ def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return as_values(pc.list_flatten(column)).reshape(len(column), -1)
 
 
-def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray | list[int]) -> pa.ListArray:
+def as_lists(values: pa.Array, lengths: np.ndarray | list[int], nulls: pa.BooleanArray | None = None) -> pa.ListArray:
     """Cut consecutive values into lists of the given lengths."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), values)
+    return pa.ListArray.from_arrays(pa.array(offsets), values, mask=nulls)

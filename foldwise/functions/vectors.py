@@ -29,12 +29,17 @@ def weighted_sum(terms: Sequence[str], weights: Iterable[float], offset: float =
     return summed([number(offset), *(f"{number(w)} * ({term})" for w, term in zip(weights, terms, strict=True))])
 
 
-def summed(terms: Sequence[str]) -> str:
-    """SQL text for a sum, nested in halves so that wide vectors give shallow expressions."""
+def _in_halves(terms: Sequence[str], operation: str) -> str:
+    """Combine terms by a two-place template, nested in halves so that wide vectors give shallow expressions."""
     if len(terms) == 1:
         return terms[0]
     middle = len(terms) // 2
-    return f"({summed(terms[:middle])} + {summed(terms[middle:])})"
+    return operation.format(_in_halves(terms[:middle], operation), _in_halves(terms[middle:], operation))
+
+
+def summed(terms: Sequence[str]) -> str:
+    """SQL text for a sum."""
+    return _in_halves(terms, "({} + {})")
 
 
 def norm(terms: Sequence[str], kind: str) -> str:
@@ -42,7 +47,7 @@ def norm(terms: Sequence[str], kind: str) -> str:
     if kind == "l1":
         length = summed([f"abs({term})" for term in terms])
     elif kind == "l2":
-        length = f"sqrt({summed([f'{term} * {term}' for term in terms])})"
+        length = f"abs({_in_halves(terms, 'hypot({}, {})')})"
     elif kind == "max":
         length = f"greatest(0D, {', '.join(f'abs({term})' for term in terms)})"
     else:

@@ -60,19 +60,22 @@ def summaries(rows: DataFrame, subsets: Sequence[str] = (ALL_ROWS,)) -> list[Sum
     return [Summary(*statistics) for statistics in table]
 
 
-def quartiles(rows: DataFrame, subsets: Sequence[str] = (ALL_ROWS,)) -> list[np.ndarray]:
-    """For each subset, the exact three quartiles (down) of each feature (across)."""
-    table = np.full((len(subsets), len(QUARTILES), feature_width(rows)), np.nan)
-    values = finite_values(in_subsets(rows, subsets), "subset")
-    for row in exact_quantiles(values, "value", ["subset", "feature"], QUARTILES).collect():
-        table[row.subset, :, row.feature] = row.quantiles
-    return list(table)
+def approximate_quartiles(rows: DataFrame, by: Sequence[str] = (), rank_error: float = 1e-4) -> DataFrame:
+    """Per group and `feature` with finite values: their number `n` and sketched `quantiles`, without a sort."""
+    sketch = F.percentile_approx("value", list(QUARTILES), round(1 / rank_error))
+    return finite_values(rows, *by).groupBy(*by, "feature").agg(F.count("*").alias("n"), sketch.alias("quantiles"))
 
 
-def approximate_quartiles(rows: DataFrame, rank_error: float = 1e-4) -> DataFrame:
-    """Per `feature` with finite values: their number `n` and sketched `quantiles`, from one pass with no sort."""
-    sketch = F.percentile_approx("value", list(QUARTILES), round(1 / rank_error))
-    return finite_values(rows).groupBy("feature").agg(F.count("*").alias("n"), sketch.alias("quantiles"))
+def quartiles(rows: DataFrame, subsets: Sequence[str] = (ALL_ROWS,), exact: bool = True) -> list[np.ndarray]:
+    """For each subset, the three quartiles (down) of each feature (across)."""
+    table, listed = np.full((len(subsets), len(QUARTILES), feature_width(rows)), np.nan), in_subsets(rows, subsets)
+    if exact:
+        found = exact_quantiles(finite_values(listed, "subset"), "value", ["subset", "feature"], QUARTILES)
+    else:
+        found = approximate_quartiles(listed, ["subset"])
+    for row in found.collect():
+        table[row.subset, :, row.feature] = row.quantiles
+    return list(table)
 
 
 def covariances(rows: DataFrame, subsets: Sequence[str] = (ALL_ROWS,)) -> list[Covariance]:

@@ -12,8 +12,9 @@ SKETCH_BITS = 16
 
 
 def preview(rows: DataFrame, order: str, count: int = 5) -> list[Row]:
-    """The first few rows of an order."""
-    return rows.orderBy(order).limit(count).collect()
+    """The first few rows of an order. Only that column is searched; the others are read just where needed."""
+    firsts = rows.select(order).dropna().orderBy(order).limit(count).collect()
+    return rows.where(F.col(order) <= firsts[-1][0]).orderBy(order).limit(count).collect() if firsts else []
 
 
 def stack_ids(rows: DataFrame, columns: Sequence[str], name: str, *keep: str) -> DataFrame:

@@ -63,18 +63,21 @@ def _run_lists(groups: Sequence[np.ndarray]) -> pa.Array:
 
 def _encode(values: Sequence, kind: pa.DataType) -> pa.Array:
     """Arrays as images or masks, lists of runs as regions, and other values as they are."""
-    if pa.types.is_list(kind):
-        return as_lists(_run_lists([runs for regions in values for runs in regions]), list(map(len, values))).cast(kind)
-    if not pa.types.is_struct(kind):
+    if not pa.types.is_nested(kind):
         return pa.array(values, kind)
+    nulls = pa.array([value is None for value in values])
+    if pa.types.is_list(kind):
+        listed = [regions or [] for regions in values]
+        flat = _run_lists([runs for regions in listed for runs in regions])
+        return as_lists(flat, [len(regions) for regions in listed], nulls).cast(kind)
     arrays = [np.zeros((0, 0), bool) if value is None else value for value in values]
     parts = [pa.array([array.shape[axis] for array in arrays], pa.int32()) for axis in (0, 1)]
-    if kind.num_fields == 3:
+    if "runs" in kind.names:
         parts.append(_run_lists([mask_runs(array) for array in arrays]).cast(kind["runs"].type))
     else:
         parts.append(pa.array([array.dtype.str for array in arrays]))
         parts.append(pa.array([array.tobytes() for array in arrays]))
-    return pa.StructArray.from_arrays(parts, fields=list(kind), mask=pa.array([value is None for value in values]))
+    return pa.StructArray.from_arrays(parts, fields=list(kind), mask=nulls)
 
 
 def map_slices(
@@ -179,9 +182,13 @@ def quantize_slices(slices: DataFrame) -> DataFrame:
     return map_slices(slices, quantize, ["image"], f"image {IMAGE}")
 
 
-def pixel_moments(slices: DataFrame) -> tuple[float | None, float | None]:
-    """The mean and population deviation of all pixels of all images, merged from each slice's own."""
-    measured = measure_slices(slices.select("image"), {"n bigint": "size", "mean double": "mean", "std double": "std"})
+def slice_moments(slices: DataFrame) -> DataFrame:
+    """Replace each `image` by its number of pixels `n`, their `mean` and their population deviation `std`."""
+    return measure_slices(slices, {"n bigint": "size", "mean double": "mean", "std double": "std"})
+
+
+def pooled_moments(measured: DataFrame) -> tuple[float | None, float | None]:
+    """Merge `slice_moments` into the mean and population deviation of all pixels; None without any."""
     # Slices of one size weigh the same, so Spark's stable variance can merge them; sizes are few.
     sizes = measured.groupBy("n").agg(F.expr("sum(n)"), F.expr("avg(mean)"), F.expr("avg(std * std) + var_pop(mean)"))
     _, pixels, means, variances = np.array(sorted(sizes.collect())).reshape(-1, 4).T

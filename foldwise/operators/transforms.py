@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -134,6 +135,10 @@ def _max_abs(summary: Summary) -> Transform:
     return Rescale.of(np.zeros_like(summary.low), np.maximum(np.abs(summary.low), np.abs(summary.high)))
 
 
+def _robust(cuts: np.ndarray) -> Transform:
+    return Rescale.of(cuts[1], cuts[2] - cuts[0])
+
+
 # For each transform's name: the statistics that it needs, if any, and how it is built from them.
 _BUILDERS = {
     "none": (None, lambda _: Transform()),
@@ -141,7 +146,8 @@ _BUILDERS = {
     "min_max": (summaries, lambda summary: Rescale.of(summary.low, summary.high - summary.low)),
     "standard": (summaries, lambda summary: Rescale.of(summary.mean, np.sqrt(summary.variance))),
     "impute": (summaries, lambda summary: Impute(summary.mean)),
-    "robust": (quartiles, lambda cuts: Rescale.of(cuts[1], cuts[2] - cuts[0])),
+    "robust": (quartiles, _robust),
+    "robust_approx": (partial(quartiles, exact=False), _robust),
     "l1": (None, lambda _: Normalize("l1")),
     "l2": (None, lambda _: Normalize("l2")),
     "max": (None, lambda _: Normalize("max")),
@@ -155,7 +161,7 @@ def fit_transforms(
 ) -> dict[str, list[Transform]]:
     """Fit the named transforms on each subset, computing each kind of statistics once.
 
-    The names are those in `SCALERS`, 'impute', 'quadratic' and 'pca:<components>'.
+    The names are those in `SCALERS`, 'robust_approx', 'impute', 'quadratic' and 'pca:<components>'.
     """
     parsed = {name: name.split(":") for name in names}
     unknown = [name for name, (kind, *_) in parsed.items() if kind not in _BUILDERS]

@@ -1,68 +1,15 @@
-"""Forests and boosted trees from Spark ML, fitted so that reruns give the same model."""
+"""Forests and boosted trees from Spark ML. The regressors minimise squared error."""
 
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from foldwise.operators.learners import Learner, Model, class_count, class_sizes, feature_width, require_two_classes
-from foldwise.runtime import concurrently
-
-# Every level of a tree is a job, so a task should have enough rows to be worth starting.
-_FEWEST_TASK_ROWS = 8192
-_MOST_TASK_ROWS = 500_000
-
-
-def _training_frame(rows: DataFrame, size: int, label_attribute: dict) -> DataFrame:
-    """Lay rows out by id alone, because Spark ML draws its samples by partition and position."""
-    partitions = max(2, min(size // _FEWEST_TASK_ROWS, 8), -(-size // _MOST_TASK_ROWS))
-    vector_attribute = {"ml_attr": {"num_attrs": feature_width(rows)}}
-    ordered = rows.select("id", "features", "label").repartition(partitions, "id").sortWithinPartitions("id")
-    return ordered.select(
-        array_to_vector("features").alias("_vector", metadata=vector_attribute),
-        F.col("label").cast("double").alias("label", metadata=label_attribute),
-    )
-
-
-@dataclass(frozen=True)
-class TreeModel(Model):
-    """A fitted Spark ML model that reads `_vector` and writes `_result`."""
-
-    fitted: Transformer
-    gives_chances: bool
-
-    def transform(self, rows, output):
-        scored = self.fitted.transform(rows.withColumn("_vector", array_to_vector("features")))
-        result = vector_to_array("_result") if self.gives_chances else F.col("_result")
-        return scored.withColumn(output, result).drop("_vector", "_result")
-
-
-class TreeClassifier(Learner):
-    """A classifier made of trees."""
-
-    def estimator(self) -> Estimator:
-        """The Spark ML estimator with this learner's settings."""
-        raise NotImplementedError
-
-    def fit_each(self, rows, subsets):
-        sizes = class_sizes(rows, subsets)
-        require_two_classes(sizes)
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": class_count(rows)}}
-
-        def fit_subset(index: int) -> TreeModel:
-            frame = _training_frame(rows.where(subsets[index]), int(sizes[index].sum()), nominal)
-            fitted = self.estimator().setFeaturesCol("_vector").fit(frame)
-            return TreeModel(fitted.setProbabilityCol("_result").setRawPredictionCol("").setPredictionCol(""), True)
-
-        return concurrently(rows.sparkSession, fit_subset, range(len(subsets)))
+from foldwise.operators.spark_ml import SparkClassifier, SparkRegressor
 
 
 @dataclass(frozen=True)
-class RandomForest(TreeClassifier):
+class RandomForest(SparkClassifier):
     """Bagged trees that try the square root of the number of features at each split."""
 
     trees: int = 10
@@ -74,7 +21,7 @@ class RandomForest(TreeClassifier):
 
 
 @dataclass(frozen=True)
-class BoostedTrees(TreeClassifier):
+class BoostedTrees(SparkClassifier):
     """Gradient boosting with logistic loss, for two classes. Each round costs `depth` passes."""
 
     rounds: int = 20
@@ -86,23 +33,8 @@ class BoostedTrees(TreeClassifier):
         return GBTClassifier(maxIter=self.rounds, maxDepth=self.depth, stepSize=self.step, seed=self.seed)
 
 
-class TreeRegressor(Learner):
-    """A squared-error regressor made of trees."""
-
-    def estimator(self) -> Estimator:
-        """The Spark ML estimator with this learner's settings."""
-        raise NotImplementedError
-
-    def fit(self, rows):
-        size = rows.count()
-        if not size:
-            raise ValueError("there are no rows to fit on")
-        estimator = self.estimator().setFeaturesCol("_vector").setPredictionCol("_result")
-        return TreeModel(estimator.fit(_training_frame(rows, size, {})), False)
-
-
 @dataclass(frozen=True)
-class RegressionTree(TreeRegressor):
+class RegressionTree(SparkRegressor):
     """A single tree."""
 
     depth: int = 7
@@ -114,7 +46,7 @@ class RegressionTree(TreeRegressor):
 
 
 @dataclass(frozen=True)
-class RegressionForest(TreeRegressor):
+class RegressionForest(SparkRegressor):
     """The mean of trees that try a random half of the features at each split.
 
     Without `bagged`, every tree sees all rows and only that choice sets the trees apart.
@@ -139,7 +71,7 @@ class RegressionForest(TreeRegressor):
 
 
 @dataclass(frozen=True)
-class BoostedRegression(TreeRegressor):
+class BoostedRegression(SparkRegressor):
     """Gradient boosting. Each round costs `depth` passes."""
 
     rounds: int = 10

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.losses import prior_log_loss
 from foldwise.operators.profiling import approximate_distinct, integer_histogram, preview, stack_ids
-from foldwise.runtime import together
+from foldwise.runtime import checkpointed, together
 from foldwise.sources.sinks import Output, tabulate
 from foldwise.sources.tables import Source, read_table
 
@@ -49,7 +49,7 @@ def pair_profile(spark: SparkSession, source: Source, output: str | None = None)
 def pair_prior_submission(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Give every test pair the training share of duplicates, and write that baseline as the CSV `submission`."""
     (share,) = read_table(spark, source, "question_pairs").agg(F.avg(_label())).first()
-    tests = read_table(spark, source, "question_tests").select("test_id").distinct()
+    tests = checkpointed(read_table(spark, source, "question_tests").select("test_id").distinct())
     baseline, results = tests.withColumn("is_duplicate", F.lit(share).cast("double")), Output(spark, output)
     _, first_rows = together(spark, lambda: results.csv("submission", baseline), lambda: preview(baseline, "test_id"))
     results.report("first_rows", tabulate(first_rows))

@@ -24,8 +24,9 @@ def feature_scaling(spark: SparkSession, source: Source) -> DataFrame:
 def robust_scaler_approx(spark: SparkSession, source: Source, *, rank_error: float = 5e-4) -> DataFrame:
     """Fit the robust scaler from sketched quartiles, in one pass and without sorting the table."""
     tables = FeatureTables(spark, source)
-    sketches = {row.feature: row for row in approximate_quartiles(spread(tables.all_training), rank_error).collect()}
-    records = [(name, *sketches[i][1:]) if i in sketches else (name, 0, None) for i, name in enumerate(tables.names)]
+    sketched = approximate_quartiles(spread(tables.all_training), rank_error=rank_error).collect()
+    found = {row.feature: (row.n, row.quantiles) for row in sketched}
+    records = [(name, *found.get(index, (0, None))) for index, name in enumerate(tables.names)]
     return local_table(spark, records, "feature string, n_values bigint, cuts array<double>").selectExpr(
         "feature",
         "n_values",

@@ -6,9 +6,11 @@ adds `calibrated` and `probability`; a group that could not be calibrated keeps
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,10 @@ from foldwise.functions.numeric import clip, sigmoid
 from foldwise.functions.vectors import summed, vector
 from foldwise.operators.learners import Model, class_count
 from foldwise.operators.metrics import score_counts
-from foldwise.operators.newton import logistic_loss, loss_sums, minimise, minimise_block, split_sums, with_intercept
+from foldwise.operators.newton import logistic_loss, loss_sums, minimise, minimise_block, with_intercept
 from foldwise.operators.passes import Passes
 from foldwise.operators.validation import testing_sides, union_all
-from foldwise.runtime import cached, checkpointed, local_table, lookup_side, together
+from foldwise.runtime import cached, checkpointed, concurrently, local_table, lookup_side
 
 # A group with at most this many distinct scores is fitted inside one task, a larger one by passes.
 TASK_SCORES = 100_000
@@ -58,21 +60,16 @@ def _fit_large_sigmoids(counts: DataFrame, by: Sequence[str], groups: list) -> l
         counts.sparkSession, [(*key, i) for i, key in enumerate(keys)], f"{_key_schema(counts, by)}, number int"
     )
     numbered = counts.join(lookup_side(numbers, len(keys)), list(by))
-    with cached(numbered.select("number", "score", "positives", "negatives")) as held:
-        passes = Passes(held)
-
-        def measure(points: dict[int, np.ndarray]) -> list[np.ndarray]:
-            def measure_batch(batch) -> np.ndarray:
-                number, *columns = map(as_values, batch.columns)
-                sums = dict.fromkeys(points, np.zeros(7))
-                for group in points.keys() & set(np.unique(number).tolist()):
-                    problem = _sigmoid_problem(*(values[number == group] for values in columns), totals[group])
-                    sums[group] = loss_sums(*problem, logistic_loss, points[group])
-                return np.concatenate(list(sums.values()))
 
-            return split_sums(passes.total(measure_batch), list(points.values()))
+    def measure(points: dict[int, np.ndarray], batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        number, *columns = map(as_values, batch.columns)
+        for group, point in points.items():
+            problem = _sigmoid_problem(*(values[number == group] for values in columns), totals[group])
+            yield loss_sums(*problem, logistic_loss, point)
 
-        solutions = minimise(measure, [np.zeros(2)] * len(groups), 1e-11)
+    with cached(numbered.select("number", "score", "positives", "negatives")) as held:
+        passes, unpenalised = Passes(held), [np.zeros(2)] * len(groups)
+        solutions = minimise(lambda points: passes.total(partial(measure, points)), unpenalised, 1e-11)
     return [
         (*key, low, offset, slope / (high - low))
         for key, (offset, slope), (_, _, low, high) in zip(keys, solutions, totals)
@@ -227,9 +224,9 @@ def calibrate_across_folds(
     sides = testing_sides(len(models))
     known = union_all(class_scores(fold, folded.where(side), "label") for fold, side in enumerate(sides))
     known = checkpointed(known.withColumn("label", F.expr("int(label = class)")))
-    fits = (lambda method=method: CALIBRATIONS[method].fit(known, ["fold", "class"]) for method in methods)
+    fitted = concurrently(rows.sparkSession, lambda method: CALIBRATIONS[method].fit(known, ["fold", "class"]), methods)
     scores = union_all(class_scores(fold, rows, "id", *keep) for fold in range(len(models)))
-    for method, calibration in zip(methods, together(rows.sparkSession, *fits)):
+    for method, calibration in zip(methods, fitted):
         # A margin that could not be calibrated is still raw, and may be any number.
         scores = calibration.transform(scores, method).withColumn(method, clip(method, 0.0, 1.0))
 

@@ -3,12 +3,13 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from foldwise.functions.batches import as_matrix, as_values
 from foldwise.functions.vectors import elements, vector, weighted_sum
 from foldwise.operators.learners import ALL_ROWS, FormulaModel, Learner, class_sizes, feature_width, require_two_classes
 from foldwise.operators.newton import (
@@ -18,11 +19,10 @@ from foldwise.operators.newton import (
     minimise,
     minimise_block,
     ridge_penalty,
-    split_sums,
     squared_hinge_loss,
     with_intercept,
 )
-from foldwise.operators.passes import Passes
+from foldwise.operators.passes import Passes, flag_subsets, subset_blocks
 from foldwise.operators.transforms import Transform
 
 UNCHANGED = Transform()
@@ -41,34 +41,31 @@ class LinearProblem(NamedTuple):
     positive: int | None = None
     class_weights: np.ndarray | None = None
 
+    def sums(self, design: np.ndarray, labels: np.ndarray, point: np.ndarray) -> np.ndarray:
+        """The `loss_sums` of some rows at a point."""
+        target = labels if self.positive is None else (labels == self.positive).astype(float)
+        weight = 1.0 if self.class_weights is None else self.class_weights[labels]
+        return loss_sums(design, target, weight, self.loss, point)
+
 
 def solve_linear(rows: DataFrame, problems: Sequence[LinearProblem], tolerance: float = 1e-9) -> list[np.ndarray]:
     """The intercept and weights that solve each problem. Every pass over the rows serves all of them."""
-    subsets = {subset: f"inside{i}" for i, subset in enumerate(dict.fromkeys(problem.subset for problem in problems))}
-    passes = Passes(rows.selectExpr("features", "label", *(f"{subset} AS {name}" for subset, name in subsets.items())))
+    subsets = list(dict.fromkeys(problem.subset for problem in problems))
+    passes = Passes(flag_subsets(rows, subsets))
 
-    def measure(points: dict[int, np.ndarray]) -> list[np.ndarray]:
-        sharing_a_design = defaultdict(list)
+    def measure(points: dict[int, np.ndarray], batch: pa.RecordBatch) -> list[np.ndarray]:
+        blocks, sharing_a_design, sums = dict(zip(subsets, subset_blocks(batch))), defaultdict(list), {}
         for index in points:
             sharing_a_design[problems[index].subset, problems[index].transform].append(index)
-
-        def measure_batch(batch) -> np.ndarray:
-            features, all_labels, sums = as_matrix(batch["features"]), as_values(batch["label"]), {}
-            for (subset, transform), indexes in sharing_a_design.items():
-                inside = as_values(batch[subsets[subset]])
-                design, labels = with_intercept(transform.matrix(features[inside])), all_labels[inside]
-                for index in indexes:
-                    problem = problems[index]
-                    target = labels if problem.positive is None else (labels == problem.positive).astype(float)
-                    weight = 1.0 if problem.class_weights is None else problem.class_weights[labels]
-                    sums[index] = loss_sums(design, target, weight, problem.loss, points[index])
-            return np.concatenate([sums[index] for index in points])
-
-        return split_sums(passes.total(measure_batch), list(points.values()))
+        for (subset, transform), indexes in sharing_a_design.items():
+            features, labels = blocks[subset]
+            design = with_intercept(transform.matrix(features))
+            sums |= {index: problems[index].sums(design, labels, points[index]) for index in indexes}
+        return [sums[index] for index in points]
 
     blank = np.zeros((1, feature_width(rows)))
     penalties = [ridge_penalty(problem.transform.matrix(blank).shape[1], problem.c) for problem in problems]
-    return minimise(measure, penalties, tolerance)
+    return minimise(lambda points: passes.total(partial(measure, points)), penalties, tolerance)
 
 
 @dataclass(frozen=True, eq=False)

@@ -1,16 +1,16 @@
 """Per-feature statistics of labelled rows, for several subsets in one job."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.batches import as_matrix, as_values
 from foldwise.functions.numeric import finite
 from foldwise.operators.learners import ALL_ROWS, feature_width, in_subsets
-from foldwise.operators.passes import Passes
+from foldwise.operators.passes import Passes, flag_subsets, subset_blocks
 from foldwise.operators.ranking import exact_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -80,26 +80,25 @@ def quartiles(rows: DataFrame, subsets: Sequence[str] = (ALL_ROWS,), exact: bool
 
 def covariances(rows: DataFrame, subsets: Sequence[str] = (ALL_ROWS,)) -> list[Covariance]:
     """The covariance of each subset. A first pass finds the means, so that the second sums centred products."""
-    width, count = feature_width(rows), len(subsets)
-    passes = Passes(rows.selectExpr("features", *(f"{subset} AS inside{i}" for i, subset in enumerate(subsets))))
+    passes = Passes(flag_subsets(rows, subsets, label="0"))
 
-    def blocks(batch) -> list[np.ndarray]:
-        features = as_matrix(batch["features"])
-        return [features[as_values(batch[f"inside{i}"])] for i in range(count)]
+    def sizes_and_sums(batch: pa.RecordBatch) -> Iterable:
+        # Contiguous columns are summed pairwise, which keeps the means exact to the last digits.
+        blocks = [np.asfortranarray(features) for features, _ in subset_blocks(batch)]
+        return [len(block) for block in blocks], [block.sum(axis=0) for block in blocks]
 
-    sums = passes.total(lambda batch: [[len(block), *block.sum(axis=0)] for block in blocks(batch)]).reshape(count, -1)
-    sizes = sums[:, 0]
+    sizes, sums = passes.total(sizes_and_sums)
     if not sizes.all():
         raise ValueError("there are no rows to fit on")
-    means = sums[:, 1:] / sizes[:, None]
+    means = sums / sizes[:, None]
 
-    def products(batch) -> list[np.ndarray]:
-        centred = (block - mean for block, mean in zip(blocks(batch), means))
+    def products(batch: pa.RecordBatch) -> list[np.ndarray]:
+        centred = (features - mean for (features, _), mean in zip(subset_blocks(batch), means))
         return [block.T @ block for block in centred]
 
-    matrices = passes.total(products).reshape(count, width, width) / sizes[:, None, None]
-    for mean, matrix in zip(means, matrices):
+    def covariance(mean: np.ndarray, matrix: np.ndarray) -> Covariance:
         # The rounding of a constant feature's mean must not pass for variance.
-        flat = np.diag(matrix) <= (1e-13 * mean) ** 2
-        matrix[flat, :] = matrix[:, flat] = 0.0
-    return [Covariance(mean, matrix) for mean, matrix in zip(means, matrices)]
+        varies = np.diag(matrix) > (1e-13 * mean) ** 2
+        return Covariance(mean, matrix * np.outer(varies, varies))
+
+    return [covariance(mean, total / size) for mean, total, size in zip(means, passes.total(products), sizes)]

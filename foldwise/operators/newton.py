@@ -58,11 +58,6 @@ def loss_sums(design: np.ndarray, target: np.ndarray, weight, loss: Loss, point:
     return np.concatenate([[np.sum(weight * value)], (weight * slope) @ design, (scaled.T @ scaled).ravel()])
 
 
-def split_sums(sums: np.ndarray, points: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """Cut the concatenated `loss_sums` of several points apart again."""
-    return np.split(sums, np.cumsum([1 + len(point) + len(point) ** 2 for point in points])[:-1])
-
-
 def ridge_penalty(width: int, c: float) -> np.ndarray:
     """The penalty 1/c on each of `width` weights, and none on the intercept before them."""
     return np.concatenate([[0.0], np.full(width, 1 / c)])
@@ -74,7 +69,7 @@ class _Descent:
     def __init__(self, penalty: np.ndarray, tolerance: float):
         self.penalty, self.tolerance = penalty, tolerance
         self.point, self.step = np.zeros(len(penalty)), np.zeros(len(penalty))
-        self.objective, self.settled = np.inf, False
+        self.objective, self.stiffness, self.settled = np.inf, np.inf, False
 
     def advance(self, sums: np.ndarray) -> None:
         size = len(self.point)
@@ -87,10 +82,13 @@ class _Descent:
             raise ValueError("the features are too large to fit on; scale them first")
         gradient = sums[1 : size + 1] + self.penalty * self.point
         curvature = sums[size + 1 :].reshape(size, size) + np.diag(self.penalty)
-        unit = np.sqrt(np.where(np.diag(curvature) > 0, np.diag(curvature), 1.0))
+        stiffness = np.diag(curvature)
+        unit = np.sqrt(np.where(stiffness > 0, stiffness, 1.0))
         self.step = -np.linalg.lstsq(curvature / np.outer(unit, unit), gradient / unit)[0] / unit
-        self.point, self.objective = self.point + self.step, objective
-        self.settled = -gradient @ self.step <= self.tolerance * (objective + 1e-3)
+        # A far outlier makes steps look useless until its curvature has died away, so wait for that.
+        steady = np.all(stiffness >= self.stiffness / 2)
+        self.settled = steady and -gradient @ self.step <= self.tolerance * (objective + 1e-3)
+        self.point, self.objective, self.stiffness = self.point + self.step, objective, stiffness
 
 
 def minimise(

@@ -1,38 +1,53 @@
-"""Distributed sums of model-sized vectors, the unit of work of the iterative fits."""
+"""Distributed sums of model-sized arrays, the unit of work of the iterative fits."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-Measure = Callable[[pa.RecordBatch], np.ndarray]
+from foldwise.functions.batches import as_matrix, as_values
+
+# Reduces a batch of rows to some arrays, whose shapes must not depend on the batch.
+Measure = Callable[[pa.RecordBatch], Iterable[ArrayLike]]
 
 # No task, and not the application either, adds up more partial sums than this.
 FAN_IN = 128
 
+_PARTIAL_SUM = pa.schema({"values": pa.list_(pa.binary()), "shapes": pa.list_(pa.list_(pa.int64()))})
+
+
+def _added(terms: Iterable[Iterable[ArrayLike]]) -> list[np.ndarray]:
+    total = []
+    for term in terms:
+        arrays = [np.asarray(array, np.float64) for array in term]
+        total = [np.add(*pair) for pair in zip(total, arrays, strict=True)] if total else arrays
+    return total
+
+
+def _unpacked(values: list[bytes], shapes: list[list[int]]) -> list[np.ndarray]:
+    return [np.frombuffer(content).reshape(shape) for content, shape in zip(values, shapes)]
 
-def _partial_sums(rows: DataFrame, measure: Measure) -> DataFrame:
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            if batch.num_rows:
-                part = np.asarray(measure(batch), np.float64)
-                total = part if total is None else total + part
-        if total is not None:
-            yield pa.record_batch({"sums": pa.array([total.tobytes()], pa.binary())})
 
-    return rows.mapInArrow(add_up, "sums binary")
+def _merge(partial_sums: pa.RecordBatch) -> list[np.ndarray]:
+    return _added(_unpacked(**row) for row in partial_sums.to_pylist())
 
 
-def _merge(batch: pa.RecordBatch) -> np.ndarray:
-    return sum(np.frombuffer(sums) for sums in batch["sums"].to_pylist())
+def _partial_sums(rows: DataFrame, measure: Measure) -> DataFrame:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if total := _added(map(measure, filter(len, batches))):
+            packed = {"values": [array.tobytes() for array in total], "shapes": [array.shape for array in total]}
+            yield pa.RecordBatch.from_pylist([packed], _PARTIAL_SUM)
+
+    return rows.mapInArrow(add_up, from_arrow_schema(_PARTIAL_SUM))
 
 
 class Passes:
-    """Full passes over a table, each of which sums a fixed-length vector over its Arrow batches.
+    """Full passes over a table, each of which sums a measure over its Arrow batches.
 
-    Tasks reduce their partition to one vector, and the vectors are added in a tree. Cache the
+    Tasks reduce their partition to one set of arrays, and those are added in a tree. Cache the
     table if it is passed over more than once.
     """
 
@@ -40,13 +55,25 @@ class Passes:
         self.rows = rows
         self.partitions = rows.rdd.getNumPartitions()
 
-    def total(self, measure: Measure) -> np.ndarray:
-        """The sum of `measure(batch)` over all batches, flattened."""
+    def total(self, measure: Measure) -> list[np.ndarray]:
+        """Each of the measure's arrays, summed over all batches."""
         sums, partitions = _partial_sums(self.rows, measure), self.partitions
         while partitions > FAN_IN:
             partitions = -(-partitions // FAN_IN)
             sums = _partial_sums(sums.repartition(partitions), _merge)
-        parts = [np.frombuffer(row.sums) for row in sums.collect()]
-        if not parts:
+        total = _added(_unpacked(*row) for row in sums.collect())
+        if not total:
             raise ValueError("there are no rows to fit on")
-        return np.sum(parts, axis=0)
+        return total
+
+
+def flag_subsets(rows: DataFrame, subsets: Sequence[str], label: str = "label") -> DataFrame:
+    """The `features` and the label, followed by one flag per subset, for `subset_blocks` to read."""
+    flags = (f"{subset} AS inside{index}" for index, subset in enumerate(subsets))
+    return rows.selectExpr("features", f"{label} AS label", *flags)
+
+
+def subset_blocks(batch: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The features and labels of each subset's rows in a batch from `flag_subsets`."""
+    features, labels = as_matrix(batch["features"]), as_values(batch["label"])
+    return [(features[inside], labels[inside]) for inside in map(as_values, batch.columns[2:])]

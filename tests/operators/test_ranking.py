@@ -71,4 +71,4 @@ def test_partial_sums_are_merged_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(passes, "FAN_IN", 3)
     over_ids = passes.Passes(spark.range(10, numPartitions=12))
     total = over_ids.total(lambda batch: [len(batch), batch["id"].sum().as_py()])
-    assert total.tolist() == [10, 45]
+    assert total == [10, 45]

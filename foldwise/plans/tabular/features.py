@@ -40,7 +40,7 @@ def robust_scaler_approx(spark: SparkSession, source: Source, *, rank_error: flo
 def row_normalize(spark: SparkSession, source: Source) -> DataFrame:
     """Scale each complete training row to unit L1, L2 and maximum norm."""
     tables, norms = FeatureTables(spark, source), {"l1": "l1", "l2": "l2", "max_norm": "max"}
-    rows = tables.all_training.where("complete")
+    rows = spread(tables.all_training.where("complete"))
     for name, kind in norms.items():
         rows = Normalize(kind).transform(rows, name)
     return tables.per_feature(rows, "row_id", *norms)

@@ -1,5 +1,7 @@
 """The jobs on likelihood stacks against flood fill, and the diagnosis jobs by held-out accuracy."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -100,3 +102,8 @@ def test_scans_to_diagnosis_restarts_after_its_last_stored_stage(spark, odd, out
     assert set(result.query("origin == 'stack'").path) == set(brute.stack_nodules(odd))
     assert "a/1.2.3.mhd" in set(result.query("origin == 'scan'").path)
     assert result.probability.between(0, 1).all() and not result.duplicated(["origin", "path", "model"]).any()
+    nodules = Counter()
+    for path, _, mask in map(dict.values, pq.read_table(output / "predicted_masks").to_pylist()):
+        chances = np.frombuffer(mask["data"], mask["dtype"]).reshape(mask["height"], mask["width"]).astype(float)
+        nodules[path] += sum(10 * len(region) <= chances.size for region in brute.regions(chances > chances.mean()))
+    assert {row["path"]: row["num_nodes"] for row in pq.read_table(output / "scan_features").to_pylist()} == nodules

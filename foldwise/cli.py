@@ -5,6 +5,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,15 +39,16 @@ def _add_table_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--unkeyed", **repeatable, metavar="NAME", help="a CSV table whose lines need numbering")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One sub-command per job, described by the job's docstring."""
-    parser = argparse.ArgumentParser(prog="foldwise", description="Predictive modelling and scan jobs on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name in jobs.__all__:
-        job = getattr(jobs, name)
+def build_parser(catalogue: ModuleType = jobs) -> argparse.ArgumentParser:
+    """One sub-command per job that the module exports, described by the job's docstring."""
+    parser = argparse.ArgumentParser(prog=catalogue.__package__, description=catalogue.__doc__.partition("\n")[0])
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for name in catalogue.__all__:
+        job = getattr(catalogue, name)
         description, parameters = inspect.getdoc(job), inspect.signature(job).parameters
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
+        command.set_defaults(job=job)
         command.add_argument("--input", required="source" not in parameters, help="the folder that holds the input")
         command.add_argument("--output", help="the folder for results; without it, the first rows are shown")
         command.add_argument("--master", help="the Spark master, unless spark-submit gives it")
@@ -65,7 +67,7 @@ def _inputs(options: argparse.Namespace) -> Inputs:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the chosen job, and store the table that it returns as `result` in the output folder."""
-    job: Callable = getattr(jobs, options.job)
+    job: Callable = options.job
     parameters = inspect.signature(job).parameters
     settings = {name: value for name, value in vars(options).items() if name not in _SHARED_OPTIONS}
     if "output" in parameters:
@@ -77,9 +79,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, catalogue: ModuleType = jobs) -> None:
     """Parse the command line and run its job."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(catalogue).parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("foldwise").setLevel(logging.INFO)
     run(build_session(options.master), options)

@@ -20,8 +20,9 @@ from foldwise.sources.files import Location
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Lookup tables have narrow rows, so this many of them stay within a few tens of megabytes.
+# Lookup tables have few columns, so this many rows with this much text stay within a few tens of megabytes.
 BROADCAST_ROWS = 500_000
+BROADCAST_TEXT_BYTES = 32 * 2**20
 # The usual size of a Parquet row group, which is the least that a task can read.
 SPLIT_BYTES = 128 * 2**20
 
@@ -69,6 +70,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame, **options: str | int) -> DataFrame:
+    """Write `rows` as Parquet into a new scratch folder, which is removed when the application ends.
+
+    Unlike a checkpoint this is compressed, can be read by column and has a known size.
+    """
+    spark = rows.sparkSession
+    folder = Location(spark, scratch_folder(spark))
+    rows.write.options(**options).parquet(folder.path)
+    folder.remove_on_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in executor storage for the repeated passes of a fit, then release them."""
@@ -106,16 +119,23 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     return rows.repartition(cores, *unique_key) if is_few_small_files(rows) else rows
 
 
+def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
+    """Whether a table of plain columns has few enough rows, and little enough text, to be broadcast."""
+    texts = [F.sum(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
+    if size is not None and (size > BROADCAST_ROWS or not texts):
+        return size <= BROADCAST_ROWS
+    size, *lengths = table.agg(F.count("*"), *texts).first()
+    return size <= BROADCAST_ROWS and sum(filter(None, lengths)) <= BROADCAST_TEXT_BYTES
+
+
 def lookup_side(table: DataFrame, size: int | None = None) -> DataFrame:
     """Prepare a narrow table for a join: broadcast if it is small, otherwise sort-merged.
 
-    Without a known `size` the table is computed once and counted. Above the limit both sides are
+    Without a known `size` the table is computed once and measured. Above the limits both sides are
     shuffled, and adaptive execution splits the partitions of hot keys.
     """
-    if size is None:
-        table = checkpointed(table)
-        size = table.count()
-    return F.broadcast(table) if size <= BROADCAST_ROWS else table.hint("merge")
+    table = checkpointed(table) if size is None else table
+    return F.broadcast(table) if fits_broadcast(table, size) else table.hint("merge")
 
 
 def local_table(spark: SparkSession, records: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -57,6 +57,10 @@ class Location:
         """Whether any entry matches a glob pattern."""
         return len(self._system.globStatus((self / pattern)._hadoop_path) or []) > 0
 
+    def remove_on_exit(self) -> None:
+        """Have a scratch folder that this application made removed when it ends."""
+        self._system.deleteOnExit(self._hadoop_path)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._hadoop_path)

@@ -1,15 +1,17 @@
 """Neighbourhood arithmetic on one slice, which column expressions cannot do without a row per pixel."""
 
-from functools import reduce
-
 import numpy as np
 
 
 def dilate(image: np.ndarray, side: int) -> np.ndarray:
     """The maximum over each pixel's square, which covers offsets -((side-1)//2) to side//2 and is cut at the edge."""
     for _ in range(2):
-        padded = image[np.clip(np.arange(len(image) + side - 1) - (side - 1) // 2, 0, len(image) - 1)]
-        image = reduce(np.maximum, (padded[shift : shift + len(image)] for shift in range(side))).T
+        widest = image[np.clip(np.arange(len(image) + side - 1) - (side - 1) // 2, 0, len(image) - 1)]
+        covered = 1
+        while covered < side:
+            shift = min(covered, side - covered)
+            widest, covered = np.maximum(widest[:-shift], widest[shift:]), covered + shift
+        image = widest.T
     return image
 
 

@@ -1,6 +1,7 @@
 """Evaluation tables. Each takes `by`, so that one job judges all models, folds or candidates.
 
-Score tables have a 0/1 `label` and a `score`, higher meaning class 1.
+Score tables have a `label` and a `score`, higher meaning the positive label. That is 1, unless `positive_label`
+gives another text or number, or a column of them; every other label is negative.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,11 +13,14 @@ from foldwise.functions.losses import log_loss, surprise
 from foldwise.functions.numeric import clip, constant, ratio_or_zero
 from foldwise.operators.ranking import in_ranges, sum_before, with_running_totals
 
+Label = int | str | Column
 
-def score_counts(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+
+def score_counts(scores: DataFrame, by: Sequence[str], positive_label: Label = 1) -> DataFrame:
     """Count `positives` and `negatives` per group and distinct score."""
+    positive = F.col("label") == positive_label
     return scores.groupBy(*by, "score").agg(
-        F.expr("count_if(label = 1)").alias("positives"), F.expr("count_if(label = 0)").alias("negatives")
+        F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")
     )
 
 
@@ -29,13 +33,13 @@ def _share_of_pairs(pairs: Column) -> Column:
     return clip(F.try_divide(pairs, F.expr("double(sum(positives)) * sum(negatives)")), 0.0, 1.0)
 
 
-def scorecard(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+def scorecard(scores: DataFrame, by: Sequence[str], positive_label: Label = 1) -> DataFrame:
     """Per group: `n_rows`, `n_positive`, `log_loss`, `brier`, `accuracy` and the exact `auc`.
 
     Pairs are counted within each range of scores; a range's positives also beat all negatives of
     the ranges below. So the scores of a hot model are never in one task.
     """
-    counts = in_ranges(score_counts(scores, by), [*by, "score"])
+    counts = in_ranges(score_counts(scores, by, positive_label), [*by, "score"])
     ranges = (
         counts.withColumn("negatives_below", sum_before("negatives", ["_part", *by], "score"))
         .groupBy("_part", *by)
@@ -62,10 +66,11 @@ def scorecard(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def roc_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+def roc_curve(scores: DataFrame, by: Sequence[str], positive_label: Label = 1) -> DataFrame:
     """One point per group and distinct score, counting the scores at or above it."""
     hits, false_alarms = F.expr("positives_total - positives_below"), F.expr("negatives_total - negatives_below")
-    return with_running_totals(score_counts(scores, by), "score", by, ["positives", "negatives"]).select(
+    counts = score_counts(scores, by, positive_label)
+    return with_running_totals(counts, "score", by, ["positives", "negatives"]).select(
         *by,
         F.col("score").alias("threshold"),
         hits.alias("true_positives"),
@@ -101,12 +106,17 @@ def approximate_auc(scores: DataFrame, by: Sequence[str], points: int = 500) ->
 
 
 def classification_report(
-    rows: DataFrame, classes: Mapping[int, str], by: Sequence[str] = (), extra: Mapping[str, Column] | None = None
+    rows: DataFrame,
+    classes: Mapping[int, str],
+    by: Sequence[str] = (),
+    extra: Mapping[str, Column] | None = None,
+    counts: bool = False,
 ) -> DataFrame:
     """Precision, recall, F1 and support of `prediction` against `label`, per class and in total.
 
     `classes` maps labels to their names. The 'total' row weighs the classes by support, and 0/0
     is 0. `extra` aggregates are computed in the same pass and repeated in each of a group's rows.
+    With `counts`, the rows predicted as a class, `n_predicted`, and those rightly so, `n_right`, are given too.
     """
     extra = extra or {}
     lines = []
@@ -121,13 +131,14 @@ def classification_report(
                 "f1": ratio_or_zero(2 * hits, called + support),
                 "support": support,
             }
+            | ({"n_predicted": called, "n_right": hits} if counts else {})
         )
-    total = sum(line["support"] for line in lines)
+    totals = {name: sum(line[name] for line in lines) for name in list(lines[0])[4:]}
     means = {
-        measure: ratio_or_zero(sum(line[measure] * line["support"] for line in lines), total)
+        measure: ratio_or_zero(sum(line[measure] * line["support"] for line in lines), totals["support"])
         for measure in ("precision", "recall", "f1")
     }
-    lines.append({"label": F.lit("total"), **means, "support": total})
+    lines.append({"label": F.lit("total"), **means, **totals})
     table = F.array(*(F.struct(*(value.alias(name) for name, value in line.items())) for line in lines))
     grouped = rows.groupBy(*by).agg(table.alias("lines"), *(value.alias(name) for name, value in extra.items()))
     return grouped.select(*by, F.inline("lines"), *extra)

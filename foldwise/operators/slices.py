@@ -38,7 +38,7 @@ def centre_window(image: np.ndarray) -> np.ndarray:
     return image[start:stop, start:stop]
 
 
-def _decode(column: pa.Array) -> list:
+def decode_slices(column: pa.Array) -> list:
     """Images, masks and `(height, width, pixels)` structs as arrays; other values as they are."""
     fields = [field.name for field in column.type] if pa.types.is_struct(column.type) else []
     if fields[:2] != ["height", "width"]:
@@ -96,7 +96,7 @@ def map_slices(
         for batch in batches:
             for first in range(0, len(batch), _STEP_ROWS):
                 part = batch.slice(first, _STEP_ROWS)
-                arguments = zip(*(_decode(part[name]) for name in inputs))
+                arguments = zip(*(decode_slices(part[name]) for name in inputs))
                 results = zip(*(step(*values) or (None,) * len(added_fields) for values in arguments))
                 columns = {field.name: _encode(values, field.type) for field, values in zip(added_fields, results)}
                 yield pa.record_batch({name: part[name] for name in kept_names} | columns)

@@ -7,6 +7,9 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomFor
 
 from foldwise.operators.spark_ml import SparkClassifier, SparkRegressor
 
+# The fewest training rows in a leaf of a regression tree.
+LEAF_ROWS = 5
+
 
 @dataclass(frozen=True)
 class RandomForest(SparkClassifier):
@@ -24,9 +27,9 @@ class RandomForest(SparkClassifier):
 class BoostedTrees(SparkClassifier):
     """Gradient boosting with logistic loss, for two classes. Each round costs `depth` passes."""
 
-    rounds: int = 20
+    rounds: int = 100
     depth: int = 3
-    step: float = 0.25
+    step: float = 0.1
     seed: int = 1
 
     def estimator(self):
@@ -38,7 +41,7 @@ class RegressionTree(SparkRegressor):
     """A single tree."""
 
     depth: int = 7
-    leaf_rows: int = 5
+    leaf_rows: int = LEAF_ROWS
     seed: int = 1
 
     def estimator(self):
@@ -54,7 +57,7 @@ class RegressionForest(SparkRegressor):
 
     trees: int = 20
     depth: int = 7
-    leaf_rows: int = 5
+    leaf_rows: int = LEAF_ROWS
     bagged: bool = True
     seed: int = 1
 
@@ -77,7 +80,9 @@ class BoostedRegression(SparkRegressor):
     rounds: int = 10
     depth: int = 4
     step: float = 0.5
+    leaf_rows: int = LEAF_ROWS
     seed: int = 1
 
     def estimator(self):
-        return GBTRegressor(maxIter=self.rounds, maxDepth=self.depth, stepSize=self.step, seed=self.seed)
+        booster = GBTRegressor(maxIter=self.rounds, maxDepth=self.depth, stepSize=self.step, seed=self.seed)
+        return booster.setMinInstancesPerNode(self.leaf_rows)

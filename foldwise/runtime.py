@@ -1,5 +1,6 @@
 """Session set-up and the few execution habits that all jobs share."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -25,6 +26,11 @@ BROADCAST_ROWS = 500_000
 BROADCAST_TEXT_BYTES = 32 * 2**20
 # The usual size of a Parquet row group, which is the least that a task can read.
 SPLIT_BYTES = 128 * 2**20
+# The most input that a task of heavy work is given.
+TASK_BYTES = 64 * 2**20
+# Row groups are sized after compression, and readers decode thousands of rows at once. Without
+# this limit a group of well-compressed images could unpack to gigabytes.
+IMAGES_PER_ROW_GROUP = 128
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -70,16 +76,24 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, **options: str | int) -> DataFrame:
+def written(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write or replace a Parquet table, and return its rows as stored."""
+    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
+    if "data:binary" in rows.schema.simpleString():
+        writer = writer.option("parquet.block.row.count.limit", IMAGES_PER_ROW_GROUP)
+    writer.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def staged(rows: DataFrame) -> DataFrame:
     """Write `rows` as Parquet into a new scratch folder, which is removed when the application ends.
 
     Unlike a checkpoint this is compressed, can be read by column and has a known size.
     """
-    spark = rows.sparkSession
-    folder = Location(spark, scratch_folder(spark))
-    rows.write.options(**options).parquet(folder.path)
+    folder = Location(rows.sparkSession, scratch_folder(rows.sparkSession))
+    stored = written(rows, folder.path)
     folder.remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return stored
 
 
 @contextmanager
@@ -95,10 +109,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def task_count(spark: SparkSession) -> int:
-    """Return the partition count for work that is heavy per byte, which must not be coalesced by size."""
+def task_count(spark: SparkSession, input_bytes: float = 0) -> int:
+    """Return the partition count for heavy work on so many bytes: enough for every core, and for tasks to be small."""
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(chosen or 1))
+    return max(spark.sparkContext.defaultParallelism, int(chosen or 1), math.ceil(input_bytes / TASK_BYTES))
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """Return the size of the files that `rows` are computed from, as Spark has already listed them."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    return sum(scan.relation().sizeInBytes() for scan in scans)
+
+
+def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows by their keys into as many tasks as the size of their files calls for."""
+    return rows.repartition(task_count(rows.sparkSession, source_bytes(rows)), *keys)
 
 
 def is_few_small_files(rows: DataFrame) -> bool:

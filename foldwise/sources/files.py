@@ -1,18 +1,6 @@
-"""File listings, byte ranges of files and small text files."""
+"""Paths as the application reaches them, and small text files."""
 
-from collections.abc import Iterator
-from functools import partial, reduce
-from itertools import groupby
-from operator import itemgetter, or_
-from urllib.parse import quote
-
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Byte ranges that a task reads before it hands them on.
-_RANGES_AT_ONCE = 128
+from pyspark.sql import SparkSession
 
 
 class Location:
@@ -40,12 +28,8 @@ class Location:
         return self._system.isDirectory(self._hadoop_path)
 
     def size(self) -> int:
-        """A file's length in bytes."""
-        return self._system.getFileStatus(self._hadoop_path).getLen()
-
-    def is_complete(self) -> bool:
-        """Whether a Spark write to this folder has committed."""
-        return (self / "_SUCCESS").exists()
+        """The length in bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._hadoop_path).getLength()
 
     def matches(self, pattern: str) -> list[str]:
         """Sorted relative paths of the entries that match a glob pattern."""
@@ -57,10 +41,19 @@ class Location:
         """Whether any entry matches a glob pattern."""
         return len(self._system.globStatus((self / pattern)._hadoop_path) or []) > 0
 
+    def remove(self) -> None:
+        """Remove a folder that this application made."""
+        self._system.delete(self._hadoop_path, True)
+
     def remove_on_exit(self) -> None:
         """Have a scratch folder that this application made removed when it ends."""
         self._system.deleteOnExit(self._hadoop_path)
 
+    def signature(self) -> str:
+        """A short text that changes when a file at or under this path is added, removed or rewritten."""
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._hadoop_path)
@@ -76,56 +69,3 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-
-
-def arrow_file_system(qualified_path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path as Python tasks reach it, and the path on it."""
-    return fs.FileSystem.from_uri(quote(qualified_path.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
-def list_files(spark: SparkSession, folder: str, *suffixes: str) -> DataFrame:
-    """The `path` within the folder and the `length` of each file, at any depth, that has one of the suffixes.
-
-    Tasks list the subfolders in parallel. Empty files are included, which Spark's file sources skip.
-    """
-    root = Location(spark, folder).qualified()
-
-    def open_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
-        """Replace each folder, an entry without a length, by its entries."""
-        system, base = arrow_file_system(root)
-        for batch in batches:
-            yield batch.drop_null()
-            for path in batch["path"].filter(batch["length"].is_null()).to_pylist():
-                found = system.get_file_info(fs.FileSelector(f"{base}/{path}".rstrip("/"), recursive=recursive))
-                paths, lengths = [entry.path[len(base) + 1 :] for entry in found], [entry.size for entry in found]
-                yield pa.record_batch([paths, lengths], batch.schema)
-
-    start = spark.range(1, numPartitions=1).selectExpr("'' AS path", "bigint(NULL) AS length")
-    top = start.mapInArrow(partial(open_folders, recursive=False), start.schema)
-    dealt = top.repartition(spark.sparkContext.defaultParallelism, "path")
-    files = dealt.mapInArrow(partial(open_folders, recursive=True), start.schema).dropna()
-    return files.where(reduce(or_, (F.col("path").endswith(suffix) for suffix in suffixes)))
-
-
-def with_bytes(rows: DataFrame, output: str, folder: str, path: Column, start: str, size: str) -> DataFrame:
-    """Add `size` bytes, from `start`, of the file at `path` within the folder. `start` and `size` are SQL text.
-
-    No file is read whole, so its size is not limited and many tasks can share it.
-    """
-    root, request = Location(rows.sparkSession, folder).qualified(), ["_path", "_start", "_size"]
-
-    def read(requests: pa.RecordBatch, system: fs.FileSystem, base: str) -> Iterator[bytes]:
-        for name, ranges in groupby(zip(*requests.to_pydict().values()), key=itemgetter(0)):
-            with system.open_input_file(f"{base}/{name}") as file:
-                yield from (file.read_at(count, offset) for _, offset, count in ranges)
-
-    def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = arrow_file_system(root)
-        for batch in batches:
-            for first in range(0, len(batch), _RANGES_AT_ONCE):
-                part = batch.slice(first, _RANGES_AT_ONCE)
-                content = pa.array(read(part.select(request), system, base), pa.binary())
-                yield part.drop_columns(request).append_column(output, content)
-
-    ranged = rows.withColumns(dict(zip(request, [path, F.expr(f"bigint({start})"), F.expr(f"bigint({size})")])))
-    return ranged.mapInArrow(attach, rows.withColumn(output, F.lit(None).cast("binary")).schema)

@@ -11,7 +11,7 @@ from foldwise.functions.strings import number_in_path
 from foldwise.operators.learners import feature_columns
 from foldwise.runtime import together
 from foldwise.sources.sinks import Output
-from foldwise.sources.tables import Source, read_table
+from foldwise.sources.tables import MALFORMED, Source, read_delivered
 from foldwise.sources.tensors import read_stack_folder
 from foldwise.sources.volumes import GEOMETRY, read_scan_folder
 
@@ -30,6 +30,11 @@ class IngestedScans(NamedTuple):
     slices: DataFrame
     quarantine: DataFrame
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "IngestedScans":
+        """The tables in the output folder of an earlier `ingest_volumes`."""
+        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in ("volumes", "slices", "quarantined_scans")))
+
 
 def row_status(features: Sequence[str], target: str | None = None) -> Column:
     """The first that applies of 'bad_target' (not 0 or 1), 'missing_feature', 'non_finite_feature' and 'ok'."""
@@ -39,25 +44,33 @@ def row_status(features: Sequence[str], target: str | None = None) -> Column:
     return checked.when(all_finite(features), "ok").otherwise("non_finite_feature")
 
 
+def line_status(key: str, features: Sequence[str], target: str | None = None) -> Column:
+    """The `row_status` of a delivered line, but 'malformed' or 'missing_key' where its values alone would pass."""
+    by_values = F.nullif(row_status(features, target), F.lit("ok"))
+    by_form = F.when(F.isnotnull(MALFORMED), "malformed").when(F.isnull(key), "missing_key")
+    return F.coalesce(by_values, by_form, F.lit("ok"))
+
+
 def ingest_training_csv(spark: SparkSession, source: Source, output: str | None = None) -> Ingested:
     """Load the labelled CSV files into a table of `row_id`, `features` and `label`, and quarantine unusable rows.
 
     A header that differs from the declared columns fails the job. Good and bad rows are the
     partitions `outcome=clean` and `outcome=quarantine` of one write, so the files are parsed once
-    and no row can end up in both or in neither.
+    and no row can end up in both or in neither. The quarantine keeps malformed lines as they were.
     """
-    rows = read_table(spark, source, "training_rows")
-    features = feature_columns(rows, "row_id", "target")
+    rows = read_delivered(spark, source, "training_rows")
+    features = feature_columns(rows, "row_id", "target", MALFORMED)
     checked = rows.select(
         "row_id",
         F.array(*map(quoted, features)).alias("features"),
         F.col("target").alias("label"),
-        row_status(features, "target").alias("status"),
+        line_status("row_id", features, "target").alias("status"),
+        MALFORMED,
     )
     judged = checked.withColumn("outcome", F.expr("if(status = 'ok', 'clean', 'quarantine')"))
     stored = Output(spark, output).table("checked_training_rows", judged, partition_by=["outcome"])
     clean, quarantine = (stored.where(F.col("outcome") == outcome).drop("outcome") for outcome in Ingested._fields)
-    return Ingested(clean.drop("status"), quarantine)
+    return Ingested(clean.drop("status", MALFORMED), quarantine)
 
 
 def ingest_volumes(spark: SparkSession, folder: str, output: str | None = None) -> IngestedScans:

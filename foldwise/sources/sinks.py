@@ -1,20 +1,18 @@
 """Where a job puts its tables, CSV files and reports."""
 
+import json
 import logging
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
-from foldwise.runtime import scratch_folder
+from foldwise.runtime import scratch_folder, written
 from foldwise.sources.files import Location
 from foldwise.sources.tables import CSV_DIALECT
 
 log = logging.getLogger(__name__)
 
-# Row groups are sized after compression, and readers decode thousands of rows at once. Without
-# this limit a group of well-compressed images could unpack to gigabytes.
-IMAGES_PER_ROW_GROUP = 128
-
 
 class Output:
     """A job's output folder; without one, a fresh folder under `spark.checkpoint.dir` is used.
@@ -33,18 +31,26 @@ class Output:
 
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return its rows as stored."""
-        writer = rows.write.mode("overwrite").partitionBy(*partition_by)
-        if "data:binary" in rows.schema.simpleString():
-            writer = writer.option("parquet.block.row.count.limit", IMAGES_PER_ROW_GROUP)
-        writer.parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
-
-    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Return the table that an earlier run completed, or else build and write it."""
-        if (self.folder / name).is_complete():
+        return written(rows, self.path(name), partition_by)
+
+    def stage(
+        self,
+        name: str,
+        build: Callable[[], DataFrame],
+        inputs: Sequence[Location],
+        partition_by: Sequence[str] = (),
+        **settings: float | str,
+    ) -> DataFrame:
+        """Return the table that an earlier run completed from the same input files and settings, or else build it."""
+        record = self.folder / name / "_BUILT_FROM"
+        origin = json.dumps([[location.signature() for location in inputs], settings], sort_keys=True)
+        schema, _, recorded = (record.read_text() if record.exists() else "").partition("\n")
+        if recorded == origin:
             log.info("reusing stored stage %s", name)
-            return self.spark.read.parquet(self.path(name))
-        return self.table(name, build())
+            return self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(self.path(name))
+        stored = self.table(name, build(), partition_by)
+        record.write_text(f"{stored.schema.json()}\n{origin}")
+        return stored
 
     def csv(self, name: str, rows: DataFrame) -> None:
         """Write a folder of CSV files, each with a header and no index column."""

@@ -34,6 +34,9 @@ SCHEMAS = {
 # Their texts may hold line breaks. All other CSV files stay splittable.
 MULTI_LINE_TABLES = {"question_pairs", "question_tests", "documents"}
 
+# Holds a CSV line that has too few or too many fields, or one that does not parse; otherwise null.
+MALFORMED = "malformed_line"
+
 # RFC 4180 quoting, with white space kept as it is.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -89,7 +92,7 @@ def read_csv(
     A field that does not parse is read as null. In a file with CRLF endings, a CRLF within a text is read as LF.
     """
     reader = spark.read.options(**CSV_DIALECT, multiLine=multi_line, enforceSchema=False)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    return reader.csv(path, schema=schema, inferSchema=schema is None, columnNameOfCorruptRecord=MALFORMED)
 
 
 def _with_line_numbers(lines: DataFrame, key: str) -> DataFrame:
@@ -98,8 +101,8 @@ def _with_line_numbers(lines: DataFrame, key: str) -> DataFrame:
     return numbered(lines.withColumn("_place", F.struct(*place)), "_place", name=key)[0].select(key, *lines.columns)
 
 
-def _read_csv_table(spark: SparkSession, inputs: Inputs, name: str, path: str) -> DataFrame:
-    declared = StructType.fromDDL(inputs.schema(name))
+def _read_csv_table(spark: SparkSession, inputs: Inputs, name: str, path: str, malformed: bool = False) -> DataFrame:
+    declared = StructType.fromDDL(inputs.schema(name) + (f", {MALFORMED} string" if malformed else ""))
     present = declared.fields[1:] if name in inputs.unkeyed else declared.fields
     schema = StructType([StructField(inputs.headers.get(item.name, item.name), item.dataType) for item in present])
     lines = read_csv(spark, path, schema, name in MULTI_LINE_TABLES)
@@ -117,6 +120,20 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return spark.read.schema(inputs.schema(name)).parquet(location.path)
 
 
+def read_delivered(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """Read one of the input tables with the column `MALFORMED`. Spark checks only the fields that a query reads."""
+    inputs = Inputs.of(source)
+    location, file_format = inputs.locate(spark, name)
+    if file_format == "csv":
+        return _read_csv_table(spark, inputs, name, location.path, malformed=True)
+    return read_table(spark, source, name).withColumn(MALFORMED, F.lit(None).cast("string"))
+
+
+def table_locations(spark: SparkSession, source: Source, *names: str) -> list[Location]:
+    """Where the named input tables lie."""
+    return [Inputs.of(source).locate(spark, name)[0] for name in names]
+
+
 def stream_table(spark: SparkSession, source: Source, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Read one of the input tables as a stream of arriving files."""
     inputs = Inputs.of(source)

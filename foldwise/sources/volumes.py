@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.images import image_of
 from foldwise.functions.strings import sibling_path
 from foldwise.runtime import checkpointed, spread, task_count
-from foldwise.sources.files import list_files, with_bytes
+from foldwise.sources.folders import list_files, with_bytes
 
 SIZES = ("width", "height", "depth")
 ORIGIN = ("origin_x", "origin_y", "origin_z")
@@ -17,7 +17,7 @@ SPACING = ("spacing_x", "spacing_y", "spacing_z")
 GEOMETRY = SIZES + ORIGIN + SPACING
 
 _SLICE_BYTES = "2 * height * width"
-_EVERY_SLICE = "explode(sequence(0, depth - 1)) AS z"
+EVERY_SLICE = "explode(sequence(0, depth - 1)) AS z"
 _INTEGER = r"\+?[0-9]+"
 _DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
@@ -77,7 +77,7 @@ def slice_image() -> Column:
 
 def cut_slices(volumes: DataFrame) -> DataFrame:
     """One row per slice of well-formed volumes: `path`, `z` and `image`."""
-    return volumes.selectExpr("*", _EVERY_SLICE).select("path", "z", slice_image())
+    return volumes.selectExpr("*", EVERY_SLICE).select("path", "z", slice_image())
 
 
 def scan_slices(scans: DataFrame) -> DataFrame:
@@ -85,9 +85,10 @@ def scan_slices(scans: DataFrame) -> DataFrame:
     return spread(cut_slices(well_formed(scans)), "path", "z")
 
 
-def deal_slices(listed: DataFrame, index: str) -> DataFrame:
+def deal_slices(listed: DataFrame, index: str, n_bytes: str) -> DataFrame:
     """Deal slices that are yet to be read to all tasks, in short runs that are each read in file order."""
-    dealt = listed.repartition(task_count(listed.sparkSession), "path", F.expr(f"{index} div 16"))
+    (total,) = listed.selectExpr(f"sum({n_bytes})").first()
+    dealt = listed.repartition(task_count(listed.sparkSession, total or 0), "path", F.expr(f"{index} div 16"))
     return dealt.sortWithinPartitions("path", index)
 
 
@@ -97,12 +98,13 @@ def read_scan_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
     Voxel files are judged by their listed length. Only those of well-formed scans are opened, and
     each slice is read by the task that it was dealt to, so no voxel is shuffled.
     """
-    files = checkpointed(list_files(spark, folder, ".mhd", ".raw"))
-    texts = with_bytes(files.where("endswith(path, '.mhd')"), "header", folder, F.col("path"), "0", "length")
+    files = list_files(spark, folder, ".mhd", ".raw")
+    named = files.where("endswith(path, '.mhd')").repartition(task_count(spark), "path")
+    texts = with_bytes(named, "header", folder, F.col("path"), "0", "length")
     headers = parse_headers(texts.selectExpr("path", "string(header) AS header"))
     lengths = files.where("endswith(path, '.raw')").withColumn("path", sibling_path("path", ".mhd"))
     volumes = checkpointed(check_voxels(headers.join(lengths.hint("merge"), "path", "left"), "length"))
-    listed = volumes.where("status = 'ok'").selectExpr("path", "height", "width", "dtype", _EVERY_SLICE)
-    start = f"bigint(z) * {_SLICE_BYTES}"
-    slices = with_bytes(deal_slices(listed, "z"), "data", folder, sibling_path("path", ".raw"), start, _SLICE_BYTES)
+    listed = volumes.where("status = 'ok'").selectExpr("path", "height", "width", "dtype", EVERY_SLICE)
+    dealt, start = deal_slices(listed, "z", _SLICE_BYTES), f"bigint(z) * {_SLICE_BYTES}"
+    slices = with_bytes(dealt, "data", folder, sibling_path("path", ".raw"), start, _SLICE_BYTES)
     return volumes, slices.select("path", "z", image_of("data"))

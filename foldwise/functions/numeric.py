@@ -62,8 +62,8 @@ def sigmoid(margin: Column) -> Column:
 
 
 def predicted_label(probability: Column | str) -> Column:
-    """Class 1 above one half, otherwise class 0."""
-    return (column(probability) > 0.5).cast("int")
+    """Class 1 above one half, otherwise class 0; null for a null or NaN probability."""
+    return (F.nanvl(probability, F.lit(None)) > 0.5).cast("int")
 
 
 def shuffle_key(seed: int | str, *keys: Column | str) -> Column:

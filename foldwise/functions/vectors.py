@@ -1,17 +1,21 @@
 """Expressions on `array<double>` columns.
 
 Where the length is known the arithmetic is written out as SQL text, element by element. That
-keeps it inside whole-stage code generation, which higher-order functions leave.
+keeps it inside whole-stage code generation, which higher-order functions leave. Arrays with an
+entry per class may be of any length, so long ones are looped over instead, with the same result.
 """
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import column, number, quoted
 
 NORMS = ("l1", "l2", "max")
+WRITTEN_OUT_CLASSES = 4
 
 
 def elements(name: str, width: int) -> list[str]:
@@ -55,11 +59,43 @@ def norm(terms: Sequence[str], kind: str) -> str:
     return f"if({length} = 0, 1D, {length})"
 
 
+def per_class(
+    parameters: np.ndarray, terms: Sequence[str], formula: Callable[[str, Sequence[str], Sequence[str]], str]
+) -> Column:
+    """An array with an entry for each row of finite `parameters`.
+
+    `formula` maps the SQL text of a row's index, of its numbers and of the `terms` to that of the entry.
+    """
+    if len(parameters) <= WRITTEN_OUT_CLASSES:
+        return vector(formula(str(index), list(map(number, row)), terms) for index, row in enumerate(parameters))
+    table = f"from_json('{json.dumps(parameters.tolist())}', 'array<array<double>>')"
+    entry = formula("_class", elements("_own", parameters.shape[1]), elements("_terms", len(terms)))
+    # As the variable of a lambda, the terms are computed once and not again for each class.
+    entries = f"_terms -> transform({table}, (_own, _class) -> {entry})"
+    return F.expr(f"transform(array(array({', '.join(terms)})), {entries})[0]")
+
+
+def as_shares(amounts: Column) -> Column:
+    """Amounts that are not negative as shares of their sum; equal shares if that is zero."""
+
+    def divided(values: Column) -> Column:
+        def by(total: Column) -> Column:
+            return F.transform(values, lambda value: F.coalesce(F.try_divide(value, total), 1 / F.size(values)))
+
+        return F.aggregate(values, F.lit(0.0), lambda total, value: total + value, by)
+
+    return F.transform(F.array(amounts), divided)[0]
+
+
 def softmax(scores: str, width: int, negate: bool = False) -> Column:
     """Normalised exponentials of an array of scores, or of their negatives.
 
     Only differences of scores are exponentiated, so the result is finite for any finite scores.
     """
+    if width > WRITTEN_OUT_CLASSES:
+        extreme, gap = ("array_min", "_top - _score") if negate else ("array_max", "_score - _top")
+        powers = f"transform({quoted(scores)}, _score -> exp({gap}))"
+        return as_shares(F.expr(f"transform(array({extreme}({quoted(scores)})), _top -> {powers})[0]"))
     terms = [f"(-{term})" if negate else term for term in elements(scores, width)]
     odds_against = (["1D" if other == own else f"exp({other} - {own})" for other in terms] for own in terms)
     return vector(f"1 / {summed(odds)}" for odds in odds_against)

@@ -1,53 +1,68 @@
 """Gaussian naive Bayes, fitted by one grouped aggregation for any number of subsets."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import number
-from foldwise.functions.vectors import elements, vector, weighted_sum
+from foldwise.functions.vectors import elements, per_class, summed
 from foldwise.operators.learners import FormulaModel, Learner, class_count, feature_width, in_subsets
 from foldwise.operators.moments import describe_features
 
 # Every variance is raised by this share of the largest variance of any feature over all classes.
 VARIANCE_SMOOTHING = 1e-9
-# Distances from a mean are capped here, so that their squares stay finite for any finite feature.
-FARTHEST = 1e100
+# Up to so many deviations from a mean, squares stay finite. Farther out one class has all the chance anyway.
+_SQUARABLE = 1e100
 
 
 @dataclass(frozen=True, eq=False)
 class GaussianBayesModel(FormulaModel):
-    """Class priors, and a mean and variance per class (down) and feature (across)."""
+    """Class priors, and a mean and deviation per class (down) and feature (across).
+
+    The distances of a row that lies too far out to square them are all divided by one factor, which keeps the
+    order of its scores.
+    """
 
     priors: np.ndarray
     means: np.ndarray
-    variances: np.ndarray
+    deviations: np.ndarray
 
     def _offsets(self) -> np.ndarray:
         log_priors = np.log(self.priors, out=np.full(len(self.priors), -1e300), where=self.priors > 0)
-        return log_priors - 0.5 * np.log(self.variances).sum(axis=1)
+        return log_priors - np.log(self.deviations).sum(axis=1)
+
+    def _centre_and_pace(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.priors @ self.means, 1 / _SQUARABLE / self.deviations.min(axis=0)
 
     @property
     def classes(self):
         return len(self.priors)
 
     def scores(self, rows, output):
-        capped = F.expr(f"transform(features, x -> least(greatest(x, {number(-FARTHEST)}), {number(FARTHEST)}))")
-        terms, sums = elements("_capped", self.means.shape[1]), []
-        for offset, means, variances in zip(self._offsets(), self.means, self.variances):
-            squares = [f"pow({term} - {number(mean)}, 2)" for term, mean in zip(terms, means)]
-            sums.append(weighted_sum(squares, -0.5 / variances, offset))
-        return rows.withColumn("_capped", capped).withColumn(output, vector(sums)).drop("_capped")
+        terms = elements("features", self.means.shape[1])
+
+        def score(_: str, own: Sequence[str], inputs: Sequence[str]) -> str:
+            factor, parts = inputs[-1], zip(inputs, own[1:], own[len(inputs) :])
+            squares = [f"pow(({term} / {factor} - {mean} / {factor}) / {unit}, 2)" for term, mean, unit in parts]
+            return f"{own[0]} - 0.5D * {summed(squares)}"
+
+        gaps = (f"abs({x} - {number(at)}) * {number(pace)}" for x, at, pace in zip(terms, *self._centre_and_pace()))
+        measured = rows.withColumn("_factor", F.expr(f"greatest(1D, {', '.join(gaps)})"))
+        parameters = np.column_stack([self._offsets(), self.means, self.deviations])
+        return measured.withColumn(output, per_class(parameters, [*terms, "_factor"], score)).drop("_factor")
 
     def score_matrix(self, features):
-        gaps = np.clip(features, -FARTHEST, FARTHEST)[:, None, :] - self.means
-        return self._offsets() - 0.5 * np.einsum("rcf,cf->rc", gaps * gaps, 1 / self.variances)
+        centre, pace = self._centre_and_pace()
+        factor = (np.abs(features - centre) * pace).max(axis=1, initial=1.0)[:, None, None]
+        gaps = (features[:, None, :] - self.means) / factor / self.deviations
+        return self._offsets() - 0.5 * np.einsum("rcf,rcf->rc", gaps, gaps)
 
     def log_odds_polynomial(self) -> tuple[float, np.ndarray, np.ndarray]:
         """For two classes: the constant, linear and square coefficients of the log odds."""
-        constant = self._offsets() - 0.5 * (self.means**2 / self.variances).sum(axis=1)
-        linear, square = self.means / self.variances, -0.5 / self.variances
+        constant = self._offsets() - 0.5 * ((self.means / self.deviations) ** 2).sum(axis=1)
+        linear, square = self.means / self.deviations**2, -0.5 / self.deviations**2
         return constant[1] - constant[0], linear[1] - linear[0], square[1] - square[0]
 
 
@@ -57,20 +72,21 @@ class GaussianBayes(Learner):
 
     smoothing: float = VARIANCE_SMOOTHING
 
-    def model(self, sizes: np.ndarray, means: np.ndarray, variances: np.ndarray) -> GaussianBayesModel:
-        """The model for the given class sizes, means and population variances."""
+    def model(self, sizes: np.ndarray, means: np.ndarray, deviations: np.ndarray) -> GaussianBayesModel:
+        """The model for the given class sizes, means and population deviations."""
         if not sizes.any():
             raise ValueError("there are no rows to fit on")
         priors = sizes / sizes.sum()
-        overall = priors @ (variances + (means - priors @ means) ** 2)
-        varies = variances.any() or np.ptp(means[sizes > 0], axis=0).any()
-        return GaussianBayesModel(priors, means, variances + (self.smoothing * overall.max() if varies else 1.0))
+        overall = np.hypot.reduce(np.sqrt(priors)[:, None] * np.hypot(deviations, means - priors @ means))
+        varies = deviations.any() or np.ptp(means[sizes > 0], axis=0).any()
+        added = np.sqrt(self.smoothing) * overall.max() if varies else 1.0
+        return GaussianBayesModel(priors, means, np.hypot(deviations, added))
 
     def fit_each(self, rows, subsets):
         table = np.zeros((len(subsets), 3, class_count(rows), feature_width(rows)))
         for row in describe_features(in_subsets(rows, subsets), ["subset", "label"]).collect():
-            table[row.subset, :, row.label, row.feature] = row.n, row.mean, row.variance
-        return [self.model(sizes[:, 0], means, variances) for sizes, means, variances in table]
+            table[row.subset, :, row.label, row.feature] = row.n, row.mean, row.deviation
+        return [self.model(sizes[:, 0], means, deviations) for sizes, means, deviations in table]
 
     @staticmethod
     def block_sums(features: np.ndarray, labels: np.ndarray, classes: int = 2) -> np.ndarray:
@@ -81,7 +97,7 @@ class GaussianBayes(Learner):
     def from_sums(self, sums: np.ndarray) -> GaussianBayesModel:
         """The model for summed `block_sums`."""
         means, squares = sums[1:] / np.maximum(sums[0], 1)
-        return self.model(sums[0, :, 0], means, np.maximum(squares - means * means, 0))
+        return self.model(sums[0, :, 0], means, np.sqrt(np.maximum(squares - means * means, 0)))
 
     def fit_block(self, features: np.ndarray, labels: np.ndarray) -> GaussianBayesModel:
         """Fit two classes on a bounded block in memory."""

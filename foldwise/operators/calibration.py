@@ -6,7 +6,7 @@ adds `calibrated` and `probability`; a group that could not be calibrated keeps
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.batches import as_values
 from foldwise.functions.numeric import clip, sigmoid
-from foldwise.functions.vectors import summed, vector
+from foldwise.functions.vectors import as_shares
 from foldwise.operators.learners import Model, class_count
+from foldwise.operators.lookups import with_lookup
 from foldwise.operators.metrics import score_counts
 from foldwise.operators.newton import logistic_loss, loss_sums, minimise, minimise_block, with_intercept
 from foldwise.operators.passes import Passes
@@ -141,17 +142,14 @@ def _pool_violators(pools: pd.DataFrame, by: list[str]) -> pd.DataFrame:
 class IsotonicCalibration:
     """The best non-decreasing map: linear between the fitted scores and constant beyond them.
 
-    The map is a table of straight `pieces`. A group's range of scores, in `extents`, is cut into
-    as many equal bins as it has pieces, and a score looks for its piece within its own bin only.
+    `maps` has a row per group with its rising `knots` and their `heights`; there are `size` knots in
+    all, and `longest` in one group. A score finds its piece by bisection, however the knots crowd.
     """
 
-    extents: DataFrame
-    pieces: DataFrame
+    maps: DataFrame
     by: Sequence[str]
-
-    @staticmethod
-    def _bin(score: str) -> str:
-        return f"least(bins - 1, floor(coalesce(try_divide({score} - lowest, highest - lowest), 0D) * bins))"
+    size: int
+    longest: int
 
     @classmethod
     def fit(cls, scores: DataFrame, by: Sequence[str]) -> "IsotonicCalibration":
@@ -173,31 +171,24 @@ class IsotonicCalibration:
             pooled = _pool_violators(group.sort_values("low"), by)
             knots, firsts = np.unique(pooled[["low", "high"]].to_numpy().ravel(), return_index=True)
             values = (pooled["positives"] / pooled["size"]).to_numpy()[firsts // 2]
-            ends = {"start": knots, "stop": np.r_[knots[1:], np.inf]}
-            heights = {"value": values, "rise": np.r_[np.diff(values), 0]}
-            extent = {"lowest": knots[0], "highest": knots[-1], "bins": len(knots)}
-            return pd.DataFrame(dict(zip(by, key)) | ends | heights | extent)
+            return pd.DataFrame([(*key, knots, values)], columns=[*by, "knots", "heights"])
 
         ranged = pools.repartitionByRange(*by, "low").sortWithinPartitions(*by, "low")
-        schema = "start double, stop double, value double, rise double, lowest double, highest double, bins bigint"
-        grouped = ranged.mapInPandas(pool_range, pools.schema).groupBy(*by)
-        pieces = checkpointed(grouped.applyInPandas(join_pools, f"{_key_schema(pools, by)}, {schema}"))
-        count = pieces.count()
-        crossed = f"explode(sequence({cls._bin('start')}, {cls._bin('least(stop, highest)')})) AS bin"
-        extents = pieces.where("start = lowest").select(*by, "lowest", "highest", "bins")
-        binned = pieces.selectExpr(f"struct({', '.join(by)}, start, stop, value, rise) AS piece", crossed)
-        return cls(lookup_side(extents, count), lookup_side(binned, 2 * count), by)
+        schema = f"{_key_schema(pools, by)}, knots array<double>, heights array<double>"
+        maps = checkpointed(ranged.mapInPandas(pool_range, pools.schema).groupBy(*by).applyInPandas(join_pools, schema))
+        size, longest = maps.agg(F.sum(F.size("knots")), F.max(F.size("knots"))).first()
+        return cls(maps, by, size or 0, longest or 0)
 
     def transform(self, scores: DataFrame, output: str = "probability") -> DataFrame:
         """Add `calibrated` and the calibrated probability."""
-        placed = scores.join(self.extents, list(self.by), "left")
-        placed = placed.withColumn("_score", clip("score", F.col("lowest"), F.col("highest")))
-        same_bin = " AND ".join([*(f"piece.{name} = {name}" for name in self.by), f"bin = {self._bin('_score')}"])
-        covers = F.expr(f"{same_bin} AND _score >= piece.start AND _score < piece.stop")
-        joined = placed.join(self.pieces, covers, "left")
-        mapped = F.expr("piece.value + piece.rise * ((_score - piece.start) / (piece.stop - piece.start))")
-        columns = {"calibrated": F.col("piece").isNotNull(), output: F.coalesce(clip(mapped, 0.0, 1.0), "score")}
-        return joined.withColumns(columns).drop("lowest", "highest", "bins", "_score", "piece", "bin")
+        joined = with_lookup(scores, self.maps, self.by, F.struct(*scores.columns), self.size)
+        placed = joined.withColumn("_at", F.lit(0))
+        for bit in reversed(range(self.longest.bit_length())):
+            placed = placed.withColumn("_at", F.expr(f"if(get(knots, _at + {2**bit}) <= score, _at + {2**bit}, _at)"))
+        along = "greatest(score - knots[_at], 0D) / (get(knots, _at + 1) - knots[_at])"
+        mapped = F.expr(f"heights[_at] + coalesce((get(heights, _at + 1) - heights[_at]) * ({along}), 0D)")
+        columns = {"calibrated": F.col("knots").isNotNull(), output: F.coalesce(clip(mapped, 0.0, 1.0), "score")}
+        return placed.withColumns(columns).drop("knots", "heights", "_at")
 
 
 CALIBRATIONS = {"sigmoid": SigmoidCalibration, "isotonic": IsotonicCalibration}
@@ -213,13 +204,11 @@ def calibrate_across_folds(
     `id`, the `keep` columns and one array per method. Of two classes only class 1 is calibrated.
     """
     classes = class_count(folded)
-    fitted_classes = range(classes) if classes > 2 else [1]
 
     def class_scores(fold: int, table: DataFrame, *columns: str) -> DataFrame:
         scored = models[fold].transform(table, "result")
-        listed = ", ".join(f"{label}, result[{label}]" for label in fitted_classes)
-        by_class = f"stack({len(fitted_classes)}, {listed}) AS (class, score)"
-        return scored.selectExpr(*columns, f"{fold} AS fold", by_class)
+        by_class = "posexplode(result)" if classes > 2 else "stack(1, 1, result[1])"
+        return scored.selectExpr(*columns, f"{fold} AS fold", f"{by_class} AS (class, score)")
 
     sides = testing_sides(len(models))
     known = union_all(class_scores(fold, folded.where(side), "label") for fold, side in enumerate(sides))
@@ -230,14 +219,16 @@ def calibrate_across_folds(
         # A margin that could not be calibrated is still raw, and may be any number.
         scores = calibration.transform(scores, method).withColumn(method, clip(method, 0.0, 1.0))
 
-    def fold_chances(method: str, fold: int) -> list[str]:
-        chances = [f"max(if(fold = {fold} AND class = {label}, {method}, NULL))" for label in fitted_classes]
+    def fold_chances(method: str, fold: int) -> Column:
+        listed = F.col(f"_listed.{method}")
         if classes == 2:
-            return [f"(1 - {chances[0]})", chances[0]]
-        return [f"coalesce(try_divide({chance}, {summed(chances)}), 1 / {classes})" for chance in chances]
+            return F.array(1 - listed[fold], listed[fold])
+        return as_shares(F.slice(listed, fold * classes + 1, classes))
 
-    def mean_chances(method: str):
-        by_class = zip(*(fold_chances(method, fold) for fold in range(len(models))))
-        return vector(f"{summed(chances)} / {len(models)}" for chances in by_class).alias(method)
+    def mean_chances(method: str) -> Column:
+        by_fold = (fold_chances(method, fold) for fold in range(len(models)))
+        totals = reduce(lambda left, right: F.zip_with(left, right, lambda one, other: one + other), by_fold)
+        return F.transform(totals, lambda total: total / len(models)).alias(method)
 
-    return scores.groupBy("id", *keep).agg(*map(mean_chances, methods))
+    in_order = F.sort_array(F.collect_list(F.struct("fold", "class", *methods))).alias("_listed")
+    return scores.groupBy("id", *keep).agg(in_order).select("id", *keep, *map(mean_chances, methods))

@@ -5,7 +5,7 @@ members form a table. Whatever its family, a member's log odds are a constant pl
 of the features and their squares, so one matrix product evaluates many members.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +15,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from foldwise.functions.batches import as_matrix, as_values
 from foldwise.functions.losses import EPSILON
-from foldwise.operators.bayes import FARTHEST, GaussianBayes
+from foldwise.operators.bayes import GaussianBayes
 from foldwise.operators.calibration import fit_sigmoid_block
 from foldwise.operators.linear import Logistic
 from foldwise.operators.newton import expit
 from foldwise.operators.splits import with_chunk_split
-from foldwise.runtime import checkpointed
+from foldwise.runtime import task_count
 
 CANDIDATES = (Logistic(1.0), Logistic(0.1), Logistic(10.0), GaussianBayes())
 
@@ -38,17 +38,24 @@ MEMBER = pa.schema(
     }
 )
 
-# Members that travel to the tasks at a time, and that one matrix product evaluates.
-PAGE_MEMBERS = 50_000
-_PRODUCT_MEMBERS = 32
+# The members and the rows that meet in one task, and in one matrix product.
+PAGE_MEMBERS, BLOCK_ROWS = 100_000, 100_000
+_PRODUCT_MEMBERS, _PRODUCT_ROWS = 32, 8192
+# The squares of features up to this size, and their sums over a chunk, are finite.
+_SQUARABLE = 1e100
 _SELECTION_FOLDS = 3
 # Log odds that the logistic function takes to exactly 0 or 1.
 _CERTAIN = 1000.0
 
 
+def _features(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The features, with a row that is too far out to square drawn in along its direction, to fit and score alike."""
+    features = as_matrix(rows["features"])
+    return features / (np.abs(features) / _SQUARABLE).max(axis=1, keepdims=True, initial=1.0)
+
+
 def _powers(features: np.ndarray) -> np.ndarray:
-    capped = np.clip(features, -FARTHEST, FARTHEST)
-    return np.column_stack([np.ones(len(capped)), capped, capped * capped])
+    return np.column_stack([np.ones(len(features)), features, features * features])
 
 
 def _chances(powers: np.ndarray, coefficients: np.ndarray, sigmoids: np.ndarray | None = None) -> np.ndarray:
@@ -88,7 +95,7 @@ def _select(candidates: Sequence, features: np.ndarray, labels: np.ndarray):
 
 def _member(chunk: pa.Table, candidates: Sequence) -> dict:
     ordered = chunk.sort_by("place")
-    features, labels = as_matrix(ordered["features"]), as_values(ordered["label"])
+    features, labels = _features(ordered), as_values(ordered["label"])
     train, calibrate, test = (as_values(ordered["split"]) == name for name in ("train", "calibrate", "test"))
     member = {"chunk_id": chunk["chunk_id"][0].as_py(), "calibrated": False}
     member |= {"n_train": train.sum(), "n_calibrate": calibrate.sum(), "n_test": test.sum()}
@@ -122,33 +129,37 @@ def fit_chunk_members(rows: DataFrame, chunk_size: int, seed: int = 42, candidat
     return chunks.groupBy("chunk_id").applyInArrow(fit_chunk, from_arrow_schema(MEMBER))
 
 
-def _add_page(rows: DataFrame, page: pa.Table, output: str) -> DataFrame:
-    """Add the summed chances of a page of members to the column `output`."""
-    coefficients, sigmoids = as_matrix(page["coefficients"]), as_matrix(page["sigmoid"])
-    groups = [slice(first, first + _PRODUCT_MEMBERS) for first in range(0, len(page), _PRODUCT_MEMBERS)]
+def _summed_chances(rows: pa.Table, page: pa.Table) -> pa.Table:
+    """Each row's `total` of the chances that a page of members gives it."""
+    if not len(rows) or not len(page):
+        return pa.table({"id": rows["id"], "total": np.zeros(len(rows))})
+    coefficients, sigmoids = (as_matrix(page.sort_by("chunk_id")[name]) for name in ("coefficients", "sigmoid"))
+    groups, totals = [slice(first, first + _PRODUCT_MEMBERS) for first in range(0, len(page), _PRODUCT_MEMBERS)], []
+    for powers in (_powers(_features(batch)) for batch in rows.to_batches(_PRODUCT_ROWS)):
+        totals.append(sum(_chances(powers, coefficients[some], sigmoids[some]).sum(axis=1) for some in groups))
+    return pa.table({"id": rows["id"], "total": np.concatenate(totals)})
 
-    @F.arrow_udf("double")
-    def summed_chances(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for features in batches:
-            powers = _powers(as_matrix(features))
-            yield pa.array(sum(_chances(powers, coefficients[some], sigmoids[some]).sum(axis=1) for some in groups))
 
-    return rows.withColumn(output, F.col(output) + summed_chances("features"))
+def _each(count: int) -> str:
+    return f"explode(sequence(0L, {count - 1}L))"
 
 
 def vote_members(
     members: DataFrame, rows: DataFrame, output: str = "p1", page_members: int = PAGE_MEMBERS
 ) -> tuple[DataFrame, int]:
-    """Add the stored members' mean chance of class 1 to each row; also return how many members voted.
+    """Give each row's `id` the stored members' mean chance of class 1; also return how many members voted.
 
-    The members grow with the training data, so they visit the rows in pages of bounded size and
-    the running sum is checkpointed in between. The rows themselves are never shuffled.
+    Both the rows and the members grow with the data. Each block of rows meets each page of members in
+    a task, and the partial sums are added by id.
     """
     fitted = members.where(F.col("model").isNotNull()).select("chunk_id", "coefficients", "sigmoid")
-    count, last = fitted.agg(F.count("*"), F.max("chunk_id")).first()
-    voted = rows.withColumn(output, F.lit(0.0))
-    for first in range(0, last + 1 if count else 0, page_members):
-        page = fitted.where(F.col("chunk_id").between(first, first + page_members - 1)).toArrow().sort_by("chunk_id")
-        if len(page):
-            voted = _add_page(checkpointed(voted) if first else voted, page, output)
-    return voted.withColumn(output, F.try_divide(output, F.lit(count))), count
+    count, blocks = fitted.count(), max(task_count(rows.sparkSession), -(-rows.count() // BLOCK_ROWS))
+    pages = max(-(-count // page_members), 1)
+    sides = (
+        rows.selectExpr("id", "features", f"pmod(xxhash64(id), {blocks}) AS block", f"{_each(pages)} AS page"),
+        fitted.selectExpr("*", f"{_each(blocks)} AS block", f"pmod(chunk_id, {pages}) AS page"),
+    )
+    blocked, paged = (side.repartition(blocks * pages, "block", "page").groupBy("block", "page") for side in sides)
+    sums = blocked.cogroup(paged).applyInArrow(_summed_chances, f"id {dict(rows.dtypes)['id']}, total double")
+    totals = sums if pages == 1 else sums.groupBy("id").agg(F.sum("total").alias("total"))
+    return totals.select("id", F.try_divide("total", F.lit(count)).alias(output)), count

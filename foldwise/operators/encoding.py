@@ -7,13 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import constant, quoted
-from foldwise.functions.vectors import norm, vector
+from foldwise.functions.vectors import norm
+from foldwise.operators.learners import features_of
+from foldwise.operators.lookups import with_lookup
 from foldwise.operators.ranking import numbered
 from foldwise.runtime import lookup_side, together
 
-# A dense feature array, and the model that reads it, has one entry per level.
-MAX_DENSE_LEVELS = 10_000
-
 
 def _factor_values(rows: DataFrame, factors: Sequence[str], *keep: str) -> DataFrame:
     """One row per input row and `factor`, with its `level` as text."""
@@ -41,9 +40,8 @@ def multi_hot(training: DataFrame, rows: DataFrame, key: str, tags: str) -> Data
     """One row per key and training `tag` in its set, with the `tag_index` and the vocabulary's size, `n_tags`."""
     vocabulary, count = numbered(training.select(F.explode(tags).alias("tag")).dropna().distinct(), "tag")
     listed = rows.select(key, F.explode(F.array_distinct(tags)).alias("tag"))
-    return listed.join(lookup_side(vocabulary, count), "tag").selectExpr(
-        key, "tag", "int(position) AS tag_index", f"int({count}) AS n_tags"
-    )
+    known = with_lookup(listed, vocabulary, "tag", key, count).where("position IS NOT NULL")
+    return known.selectExpr(key, "tag", "int(position) AS tag_index", f"int({count}) AS n_tags")
 
 
 @dataclass(frozen=True)
@@ -72,17 +70,21 @@ def with_calendar(rows: DataFrame, timestamp: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class MixedFeatures:
-    """One dense feature array from mixed-type rows.
+    """One feature set from mixed-type rows.
 
-    It holds the continuous fields scaled to unit length, indicators for the levels of the factors,
-    of the weekday and of the month, the hour, and the target's trend over time as `growth`.
+    Its dense part holds the continuous fields scaled to unit length, indicators of the weekday and the month, the
+    hour, and the target's trend over time as `growth`. The factors add an indicator for each of their `levels`.
+    Those stay a table, numbered by `position` from the commonest on, so there may be any number of them.
     """
 
     continuous: Sequence[str]
+    factors: Sequence[str]
     timestamp: str
     time: Column
-    levels: Mapping[str, Sequence[str]]
+    calendar: Mapping[str, Sequence[int]]
     trend: Trend
+    levels: DataFrame
+    n_levels: int
 
     @classmethod
     def fit(
@@ -95,33 +97,44 @@ class MixedFeatures:
         target: str,
     ) -> "MixedFeatures":
         """Learn the levels and the trend from training rows; `time` is the timestamp as a number."""
-        factors = [*factors, "weekday", "month"]
-        distinct = _factor_values(with_calendar(rows, timestamp), factors).dropna().distinct()
-        seen, trend = together(
-            rows.sparkSession, distinct.limit(MAX_DENSE_LEVELS + 1).collect, lambda: Trend.fit(rows, time, target)
+        counts = _factor_values(rows, factors).dropna().groupBy("factor", "level").count()
+        dates = (F.sort_array(F.collect_set(part)).alias(part) for part in ("weekday", "month"))
+        calendar, trend, (levels, n_levels) = together(
+            rows.sparkSession,
+            with_calendar(rows, timestamp).agg(*dates).first,
+            lambda: Trend.fit(rows, time, target),
+            lambda: numbered(counts.withColumn("rarity", -F.col("count")), "rarity", "factor", "level"),
         )
         if trend.slope is None:
             raise ValueError("there are no rows to fit on")
-        if len(seen) > MAX_DENSE_LEVELS:
-            raise ValueError(f"over {MAX_DENSE_LEVELS} levels are too many for a dense array; use one_hot or multi_hot")
-        levels = {name: sorted(level for factor, level in seen if factor == name) for name in factors}
-        return cls(continuous, timestamp, time, levels, trend)
-
-    @property
-    def names(self) -> list[str]:
-        """The name of each feature."""
-        indicators = [f"{factor}={level}" for factor, levels in self.levels.items() for level in levels]
-        return [*self.continuous, *indicators, "hour", "growth"]
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add `features`."""
-        fields = [quoted(name) for name in self.continuous]
-        parts = [vector(f"{field} / _length" for field in fields)]
-        for factor, levels in self.levels.items():
-            # Indicators are a window on a single one between zeros, so the generated code does not grow with them.
-            track = constant([0.0] * len(levels) + [1.0] + [0.0] * len(levels), "array<double>")
-            place = F.array_position(constant(levels, "array<string>"), F.col(factor).cast("string")).cast("int")
-            parts.append(F.slice(track, len(levels) + 2 - F.coalesce(place, F.lit(0)), len(levels)))
-        parts.append(F.array(F.col("hour").cast("double"), self.trend.at(self.time)))
-        prepared = with_calendar(rows, self.timestamp).withColumn("_length", F.expr(norm(fields, "l2")))
-        return prepared.select(*rows.columns, F.concat(*parts).alias("features", metadata={"width": len(self.names)}))
+        return cls(continuous, factors, timestamp, time, calendar.asDict(), trend, levels.drop("rarity"), n_levels)
+
+    def _dense_terms(self) -> dict[str, str]:
+        fields = {name: f"{quoted(name)} / _length" for name in self.continuous}
+        dates = {f"{part}={value}": f"{part} = {value}" for part, values in self.calendar.items() for value in values}
+        return fields | dates | {"hour": "hour", "growth": "_growth"}
+
+    def _with_dense_part(self, rows: DataFrame) -> DataFrame:
+        length = F.expr(norm([quoted(name) for name in self.continuous], "l2"))
+        dated = with_calendar(rows, self.timestamp)
+        parts = dated.withColumns({"_length": length, "_growth": self.trend.at(self.time)})
+        return parts.select(*rows.columns, features_of(list(self._dense_terms().values())))
+
+    def listed(self, rows: DataFrame, key: str) -> DataFrame:
+        """One row per key and named `feature` with its `feature_value`, zeros included."""
+        names = constant(list(self._dense_terms()), "array<string>")
+        dense = self._with_dense_part(rows).select(key, F.inline(F.arrays_zip(names, "features")))
+        dense = dense.toDF(key, "feature", "feature_value")
+        own = F.create_map(*(part for name in self.factors for part in (F.lit(name), F.col(name).cast("string"))))
+        asked = rows.select(key, own.alias("own"), F.expr(f"explode(sequence(0L, {self.n_levels - 1})) AS position"))
+        named = asked.join(lookup_side(self.levels, self.n_levels), "position")
+        return dense.union(named.selectExpr(key, "factor || '=' || level", "double(own[factor] <=> level)"))
+
+    def transform(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add the dense part as `features`, and as `levels` the position of each factor's level, or null."""
+        found = self._with_dense_part(rows)
+        for name in self.factors:
+            own = self.levels.where(F.col("factor") == name).select("level", F.col("position").alias(f"_at_{name}"))
+            found = with_lookup(found.withColumn("level", F.col(name).cast("string")), own, "level", key, self.n_levels)
+        levels = F.array(*(F.col(f"_at_{name}").cast("int") for name in self.factors))
+        return found.select(*rows.columns, "features", levels.alias("levels", metadata={"count": self.n_levels}))

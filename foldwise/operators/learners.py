@@ -17,8 +17,6 @@ from foldwise.runtime import concurrently
 
 # Subsets of rows are named by SQL predicates; this one takes them all.
 ALL_ROWS = "true"
-# Every model holds parameters for each class, so a label with more values than this is a mistake.
-MAX_CLASSES = 1000
 
 
 def features_of(terms: Sequence[str], name: str = "features") -> Column:
@@ -39,9 +37,7 @@ def as_labelled(table: DataFrame, key: str, features: Sequence[str], label: str
 
 def index_classes(rows: DataFrame) -> tuple[DataFrame, list]:
     """Replace each non-null `label` by its index among the sorted labels, which are returned too."""
-    names = sorted(row.label for row in rows.select("label").distinct().limit(MAX_CLASSES + 1).collect())
-    if len(names) > MAX_CLASSES:
-        raise ValueError(f"the label has more than {MAX_CLASSES} values")
+    names = sorted(row.label for row in rows.select("label").distinct().collect())
     known = constant(names, f"array<{rows.schema['label'].dataType.simpleString()}>")
     index = (F.array_position(known, F.col("label")) - 1).cast("int")
     return rows.withColumn("label", index).withMetadata("label", {"classes": len(names)}), names

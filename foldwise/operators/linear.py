@@ -1,7 +1,7 @@
 """Logistic regression and linear support vector classifiers, any number of them in shared passes."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from foldwise.functions.vectors import elements, vector, weighted_sum
+from foldwise.functions.numeric import number
+from foldwise.functions.vectors import elements, per_class, summed
 from foldwise.operators.learners import ALL_ROWS, FormulaModel, Learner, class_sizes, feature_width, require_two_classes
 from foldwise.operators.newton import (
     Loss,
@@ -26,6 +27,8 @@ from foldwise.operators.passes import Passes, flag_subsets, subset_blocks
 from foldwise.operators.transforms import Transform
 
 UNCHANGED = Transform()
+# A feature is measured in a larger unit if the square roots of its values add up to more than this.
+_LARGEST_ROOT = 1e50
 
 
 class LinearProblem(NamedTuple):
@@ -49,23 +52,47 @@ class LinearProblem(NamedTuple):
 
 
 def solve_linear(rows: DataFrame, problems: Sequence[LinearProblem], tolerance: float = 1e-9) -> list[np.ndarray]:
-    """The intercept and weights that solve each problem. Every pass over the rows serves all of them."""
+    """The intercept and weights that solve each problem. Every pass over the rows serves all of them.
+
+    If the squares of a feature overflow, the problems are solved again with that feature in a larger unit.
+    """
     subsets = list(dict.fromkeys(problem.subset for problem in problems))
     passes = Passes(flag_subsets(rows, subsets))
 
-    def measure(points: dict[int, np.ndarray], batch: pa.RecordBatch) -> list[np.ndarray]:
-        blocks, sharing_a_design, sums = dict(zip(subsets, subset_blocks(batch))), defaultdict(list), {}
-        for index in points:
+    def designs(indexes: Iterable[int], batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        blocks, sharing_a_design = dict(zip(subsets, subset_blocks(batch))), defaultdict(list)
+        for index in indexes:
             sharing_a_design[problems[index].subset, problems[index].transform].append(index)
-        for (subset, transform), indexes in sharing_a_design.items():
+        for (subset, transform), sharing in sharing_a_design.items():
             features, labels = blocks[subset]
             design = with_intercept(transform.matrix(features))
-            sums |= {index: problems[index].sums(design, labels, points[index]) for index in indexes}
+            yield from ((index, design, labels) for index in sharing)
+
+    def measure(points: dict[int, np.ndarray], units: list | None, batch: pa.RecordBatch) -> list[np.ndarray]:
+        sums = {}
+        for index, design, labels in designs(points, batch):
+            sums[index] = problems[index].sums(design / units[index] if units else design, labels, points[index])
         return [sums[index] for index in points]
 
+    def summed_roots(batch: pa.RecordBatch) -> list[np.ndarray]:
+        roots = {index: np.sqrt(abs(design)).sum(axis=0) for index, design, _ in designs(range(len(problems)), batch)}
+        return [roots[index] for index in range(len(problems))]
+
     blank = np.zeros((1, feature_width(rows)))
     penalties = [ridge_penalty(problem.transform.matrix(blank).shape[1], problem.c) for problem in problems]
-    return minimise(lambda points: passes.total(partial(measure, points)), penalties, tolerance)
+    try:
+        return minimise(lambda points: passes.total(partial(measure, points, None)), penalties, tolerance)
+    except OverflowError:
+        units = [np.where(roots > _LARGEST_ROOT, roots, 1.0) for roots in passes.total(summed_roots)]
+    penalties = [penalty / unit / unit for penalty, unit in zip(penalties, units)]
+    solutions = minimise(lambda points: passes.total(partial(measure, points, units)), penalties, tolerance)
+    return [solution / unit for solution, unit in zip(solutions, units)]
+
+
+def linear_score(coefficients: Sequence[str], terms: Sequence[str]) -> str:
+    """SQL text for an intercept plus weighted terms, given that of the coefficients."""
+    pairs = zip(coefficients[1:], terms, strict=True)
+    return summed([coefficients[0], *(f"{weight} * ({term})" for weight, term in pairs if weight != number(0))])
 
 
 @dataclass(frozen=True, eq=False)
@@ -80,8 +107,7 @@ class LinearModel(FormulaModel):
 
     def scores(self, rows, output):
         terms = elements("features", self.coefficients.shape[1] - 1)
-        sums = (weighted_sum(terms, row[1:], row[0]) if row.any() else "0D" for row in self.coefficients)
-        return rows.withColumn(output, vector(sums))
+        return rows.withColumn(output, per_class(self.coefficients, terms, lambda _, own, x: linear_score(own, x)))
 
     def score_matrix(self, features):
         # Unlike a matrix product, einsum rounds every row alike, so equal rows get equal scores.

@@ -8,12 +8,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.numeric import finite
+from foldwise.functions.numeric import finite, number
 from foldwise.operators.learners import ALL_ROWS, feature_width, in_subsets
 from foldwise.operators.passes import Passes, flag_subsets, subset_blocks
 from foldwise.operators.ranking import exact_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
+# Moments that overflow are taken from the values in this unit.
+_LARGE_UNIT = number(2.0**600)
+# Correlations with an eigenvalue below this have lost too many of its digits.
+_WEAKEST_DIRECTION = 1e-6
 
 
 class Summary(NamedTuple):
@@ -22,14 +26,17 @@ class Summary(NamedTuple):
     low: np.ndarray
     high: np.ndarray
     mean: np.ndarray
-    variance: np.ndarray
+    deviation: np.ndarray
 
 
 class Covariance(NamedTuple):
-    """The features' means and their population covariance matrix."""
+    """The features' means, and a `root` whose product `root.T @ root` is their population covariance matrix.
+
+    The root keeps small variances exact beside one that is larger by twenty orders of magnitude.
+    """
 
     mean: np.ndarray
-    matrix: np.ndarray
+    root: np.ndarray
 
 
 def finite_values(rows: DataFrame, *keep: str) -> DataFrame:
@@ -38,7 +45,11 @@ def finite_values(rows: DataFrame, *keep: str) -> DataFrame:
 
 
 def describe_features(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group and `feature`: `n`, `low`, `high`, `mean` and population `variance`, exact for a constant."""
+    """Per group and `feature`: `n`, `low`, `high`, `mean` and population `deviation`, exact for a constant."""
+
+    def moment(name: str) -> str:
+        return f"if(abs({name}(value)) < double('inf'), {name}(value), {name}(value / {_LARGE_UNIT}) * {_LARGE_UNIT})"
+
     return (
         finite_values(rows, *by)
         .groupBy(*by, "feature")
@@ -46,8 +57,8 @@ def describe_features(rows: DataFrame, by: Sequence[str]) -> DataFrame:
             F.expr("count(*) AS n"),
             F.expr("min(value) AS low"),
             F.expr("max(value) AS high"),
-            F.expr("if(min(value) = max(value), min(value), avg(value)) AS mean"),
-            F.expr("if(min(value) = max(value), 0D, var_pop(value)) AS variance"),
+            F.expr(f"if(min(value) = max(value), min(value), {moment('avg')}) AS mean"),
+            F.expr(f"if(min(value) = max(value), 0D, {moment('stddev_pop')}) AS deviation"),
         )
     )
 
@@ -78,8 +89,19 @@ def quartiles(rows: DataFrame, subsets: Sequence[str] = (ALL_ROWS,), exact: bool
     return list(table)
 
 
+def _directions(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The deviations of a covariance matrix, and the eigenvalues and eigenvectors of its correlations."""
+    deviations = np.sqrt(np.diag(matrix))
+    unit = np.where(deviations > 0, deviations, 1.0)
+    strengths, axes = np.linalg.eigh(matrix / np.outer(unit, unit) + np.diag(deviations == 0))
+    return deviations, np.maximum(strengths, 0), axes
+
+
 def covariances(rows: DataFrame, subsets: Sequence[str] = (ALL_ROWS,)) -> list[Covariance]:
-    """The covariance of each subset. A first pass finds the means, so that the second sums centred products."""
+    """The covariance of each subset. A first pass finds the means, so that the second sums centred products.
+
+    Where features are nearly collinear, a third pass measures them again along the axes that the second found.
+    """
     passes = Passes(flag_subsets(rows, subsets, label="0"))
 
     def sizes_and_sums(batch: pa.RecordBatch) -> Iterable:
@@ -96,9 +118,22 @@ def covariances(rows: DataFrame, subsets: Sequence[str] = (ALL_ROWS,)) -> list[C
         centred = (features - mean for (features, _), mean in zip(subset_blocks(batch), means))
         return [block.T @ block for block in centred]
 
-    def covariance(mean: np.ndarray, matrix: np.ndarray) -> Covariance:
+    def covariance(subset: int, matrix: np.ndarray) -> Covariance:
         # The rounding of a constant feature's mean must not pass for variance.
-        varies = np.diag(matrix) > (1e-13 * mean) ** 2
-        return Covariance(mean, matrix * np.outer(varies, varies))
-
-    return [covariance(mean, total / size) for mean, total, size in zip(means, passes.total(products), sizes)]
+        varies = np.diag(matrix) > (1e-13 * means[subset]) ** 2
+        deviations, strengths, axes = _directions(matrix * np.outer(varies, varies))
+        root, turn = np.diag(np.sqrt(strengths)), axes / np.where(varies, deviations, np.inf)[:, None]
+
+        def turned_products(batch: pa.RecordBatch) -> list[np.ndarray]:
+            turned = (subset_blocks(batch)[subset][0] - means[subset]) @ turn
+            return [turned.T @ turned]
+
+        if strengths[0] < _WEAKEST_DIRECTION:
+            lengths, strengths, corrections = _directions(passes.total(turned_products)[0] / sizes[subset])
+            root = np.sqrt(strengths)[:, None] * corrections.T * lengths
+        return Covariance(means[subset], root @ axes.T * deviations)
+
+    totals = passes.total(products)
+    if not np.isfinite(totals).all():
+        raise OverflowError("the squares of the features are too large; scale them first")
+    return [covariance(subset, total / sizes[subset]) for subset, total in enumerate(totals)]

@@ -5,13 +5,10 @@ grid of candidates and folds therefore costs about six passes, where a first-ord
 take dozens for each model. The curvature is width x width, so this suits up to a few hundred features.
 """
 
-import logging
 from collections.abc import Callable, Sequence
 
 import numpy as np
 
-log = logging.getLogger(__name__)
-
 # Maps margins and targets to each row's loss and its first two derivatives by the margin.
 Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -28,8 +25,8 @@ def logistic_loss(margin: np.ndarray, target: np.ndarray):
     """Log loss against targets in [0, 1]."""
     tail = np.exp(-np.abs(margin))
     share = 1 / (1 + tail)
-    loss = np.log1p(tail) + np.maximum(margin, 0) - target * margin
-    return loss, np.where(margin > 0, share, tail * share) - target, tail * share * share
+    miss, doubt = (margin > 0) - target, tail * share
+    return np.log1p(tail) + miss * margin, miss + np.where(margin > 0, -doubt, doubt), doubt * share
 
 
 def squared_hinge_loss(margin: np.ndarray, target: np.ndarray):
@@ -70,25 +67,32 @@ class _Descent:
         self.penalty, self.tolerance = penalty, tolerance
         self.point, self.step = np.zeros(len(penalty)), np.zeros(len(penalty))
         self.objective, self.stiffness, self.settled = np.inf, np.inf, False
+        self.origin, self.stride = self.point, 1.0
 
     def advance(self, sums: np.ndarray) -> None:
         size = len(self.point)
         objective = sums[0] + 0.5 * self.penalty @ self.point**2
         if not objective <= self.objective * (1 + 1e-13):
             self.step = self.step / 2
-            self.point = self.point - self.step
+            # A step that fails however short it is runs into a far outlier, which pins the point where it was.
+            self.settled = self.stride > 1 and self.stiffness @ self.step**2 <= self.tolerance**2
+            self.point = self.origin if self.settled else self.origin + self.step
             return
         if not np.isfinite(sums).all():
-            raise ValueError("the features are too large to fit on; scale them first")
+            raise OverflowError("the features are too large to fit on; scale them first")
         gradient = sums[1 : size + 1] + self.penalty * self.point
         curvature = sums[size + 1 :].reshape(size, size) + np.diag(self.penalty)
         stiffness = np.diag(curvature)
         unit = np.sqrt(np.where(stiffness > 0, stiffness, 1.0))
         self.step = -np.linalg.lstsq(curvature / np.outer(unit, unit), gradient / unit)[0] / unit
-        # A far outlier makes steps look useless until its curvature has died away, so wait for that.
-        steady = np.all(stiffness >= self.stiffness / 2)
-        self.settled = steady and -gradient @ self.step <= self.tolerance * (objective + 1e-3)
-        self.point, self.objective, self.stiffness = self.point + self.step, objective, stiffness
+        # A far outlier makes steps look useless until its curvature has died away, so stride ever faster past that.
+        fading, idle = stiffness < self.stiffness / 2, -gradient @ self.step <= self.tolerance * (objective + 1e-3)
+        self.settled = idle and not fading.any()
+        if idle and fading.any() and np.isfinite(self.objective):
+            self.stride *= 2
+            self.step = np.where(fading, self.stride * self.step, self.step)
+        self.origin, self.objective, self.stiffness = self.point, objective, stiffness
+        self.point = self.origin + self.step
 
 
 def minimise(
@@ -100,7 +104,8 @@ def minimise(
 
     `measure` maps {problem index: point} to their `loss_sums`. A problem is settled once a step
     promises a relative gain under `tolerance`; as that step is still taken, the solution's
-    relative error is of about the same size. A step that overshoots is halved.
+    relative error is of about the same size. A step that overshoots is halved. A problem that
+    does not settle raises an `ArithmeticError`.
     """
     descents = [_Descent(penalty, tolerance) for penalty in penalties]
     for _ in range(MAX_PASSES):
@@ -110,7 +115,7 @@ def minimise(
         for index, sums in zip(points, measure(points), strict=True):
             descents[index].advance(sums)
     else:
-        log.warning("stopped after %d passes with some fits unsettled", MAX_PASSES)
+        raise ArithmeticError(f"some fits had not settled after {MAX_PASSES} passes")
     return [descent.point for descent in descents]
 
 

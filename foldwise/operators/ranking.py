@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import constant
-from foldwise.runtime import checkpointed
+from foldwise.runtime import checkpointed, local_table, lookup_side
 
 # monotonically_increasing_id keeps a row's index within its partition in this many low bits.
 _INDEX_BITS = 33
@@ -90,9 +90,23 @@ def with_running_totals(rows: DataFrame, order: str, by: Sequence[str], amounts:
 
 
 def exact_quantiles(rows: DataFrame, value: str, by: Sequence[str], levels: Sequence[float]) -> DataFrame:
-    """Per group, `quantiles`: for each level q, the sorted values interpolated at position q*(n-1)."""
-    counted = rows.groupBy(*by, value).agg(F.count("*").alias("_n"))
-    ranked = with_running_totals(counted, value, by, ["_n"])
+    """For each of a few groups, `quantiles`: for each level q, the sorted values interpolated at position q*(n-1).
+
+    The counts of the ranges show which of them hold a wanted rank, and only those are sorted.
+    """
+    parts = checkpointed(in_ranges(rows.groupBy(*by, value).agg(F.count("*").alias("_n")), [*by, value]))
+    sizes, needed = defaultdict(dict), []
+    for part, *group, size in parts.groupBy("_part", *by).agg(F.sum("_n")).collect():
+        sizes[tuple(group)][part] = size
+    for group, own in sizes.items():
+        below, total = 0, sum(own.values())
+        for part, size in sorted(own.items()):
+            if any(below - 1 < (total - 1) * level < below + size for level in levels):
+                needed.append((part, *group, below, total))
+            below += size
+    schema = parts.selectExpr("_part", *by, "_n AS _n_below", "_n AS _n_total").schema
+    chosen = parts.join(lookup_side(local_table(rows.sparkSession, needed, schema), len(needed)), ["_part", *by])
+    ranked = chosen.withColumn("_n_below", F.col("_n_below") + sum_before("_n", ["_part", *by], value))
 
     def value_at(rank: Column) -> Column:
         return F.max(F.when(F.col("_n_below") <= rank, F.col(value)))

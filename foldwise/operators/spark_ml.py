@@ -1,40 +1,63 @@
 """Spark ML estimators as learners, and learners as stages of a Spark ML pipeline."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foldwise.operators.learners import Learner, Model, class_count, class_sizes, feature_width, require_two_classes
-from foldwise.runtime import concurrently
+from foldwise.runtime import cached, concurrently, shared_folder
 
-# A fit is many short jobs, so a task should have enough rows to be worth starting.
-_FEWEST_TASK_ROWS = 8192
+# A fit is many short jobs, so tasks and their rows grow alike from this many each, up to the second number.
+_FEWEST_TASK_ROWS = 1024
 _MOST_TASK_ROWS = 500_000
 
 
-def _training_frame(rows: DataFrame, size: int, label_attribute: dict) -> DataFrame:
+def _level_count(rows: DataFrame) -> int:
+    return rows.schema["levels"].metadata.get("count", 0) if "levels" in rows.columns else 0
+
+
+def _as_vector(rows: DataFrame, levels: int) -> Column:
+    """The `features` as a vector. With a number of `levels` it is sparse, and an indicator of each follows them."""
+    if not levels:
+        return array_to_vector("features")
+    width = feature_width(rows)
+    ones = f"transform(sort_array(filter(levels, level -> level < {levels})), level -> level + {width})"
+    indices, values = f"sequence(0, {width - 1}) || {ones}", f"features || array_repeat(1D, size({ones}))"
+    sparse = F.expr(f"named_struct('type', 0, 'size', {width + levels}, 'indices', {indices}, 'values', {values})")
+    # Reading its stored form is the only way to make a sparse vector without leaving the JVM.
+    return F.from_json(F.to_json(F.struct(sparse.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _laid_out(rows: DataFrame, size: int) -> DataFrame:
     """Lay rows out by id alone, because Spark ML draws its samples by partition and position."""
-    partitions = max(2, min(size // _FEWEST_TASK_ROWS, 8), -(-size // _MOST_TASK_ROWS))
-    vector_attribute = {"ml_attr": {"num_attrs": feature_width(rows)}}
-    ordered = rows.select("id", "features", "label").repartition(partitions, "id").sortWithinPartitions("id")
-    return ordered.select(
-        array_to_vector("features").alias("_vector", metadata=vector_attribute),
+    partitions = max(2, math.isqrt(size // _FEWEST_TASK_ROWS), -(-size // _MOST_TASK_ROWS))
+    return rows.repartition(partitions, "id").sortWithinPartitions("id")
+
+
+def _training_frame(rows: DataFrame, label_attribute: dict) -> DataFrame:
+    vector_attribute = {"ml_attr": {"num_attrs": feature_width(rows) + _level_count(rows)}}
+    return rows.select(
+        _as_vector(rows, _level_count(rows)).alias("_vector", metadata=vector_attribute),
         F.col("label").cast("double").alias("label", metadata=label_attribute),
     )
 
 
 @dataclass(frozen=True)
 class SparkModel(Model):
-    """A fitted Spark ML model that reads `_vector` and writes `_result`."""
+    """A fitted Spark ML model that reads `_vector`, with indicators of so many `levels`, and writes `_result`."""
 
     fitted: Transformer
     gives_chances: bool
+    levels: int = 0
 
     def transform(self, rows, output):
-        scored = self.fitted.transform(rows.withColumn("_vector", array_to_vector("features")))
+        scored = self.fitted.transform(rows.withColumn("_vector", _as_vector(rows, self.levels)))
         result = vector_to_array("_result") if self.gives_chances else F.col("_result")
         return scored.withColumn(output, result).drop("_vector", "_result")
 
@@ -51,12 +74,15 @@ class SparkClassifier(Learner):
         require_two_classes(sizes)
         nominal = {"ml_attr": {"type": "nominal", "num_vals": class_count(rows)}}
 
-        def fit_subset(index: int) -> SparkModel:
-            frame = _training_frame(rows.where(subsets[index]), int(sizes[index].sum()), nominal)
-            fitted = self.estimator().setFeaturesCol("_vector").fit(frame)
-            return SparkModel(fitted.setProbabilityCol("_result").setRawPredictionCol("").setPredictionCol(""), True)
+        def fit_subset(subset: str) -> SparkModel:
+            fitted = self.estimator().setFeaturesCol("_vector").fit(_training_frame(ordered.where(subset), nominal))
+            fitted.setProbabilityCol("_result").setRawPredictionCol("").setPredictionCol("")
+            return SparkModel(fitted, True, _level_count(rows))
 
-        return concurrently(rows.sparkSession, fit_subset, range(len(subsets)))
+        # Spark ML cuts the lineage of a long fit only if it has a folder for checkpoints.
+        shared_folder(rows.sparkSession)
+        with cached(_laid_out(rows, int(sizes.sum(axis=1).max()))) as ordered:
+            return concurrently(rows.sparkSession, fit_subset, subsets)
 
 
 class SparkRegressor(Learner):
@@ -71,7 +97,7 @@ class SparkRegressor(Learner):
         if not size:
             raise ValueError("there are no rows to fit on")
         estimator = self.estimator().setFeaturesCol("_vector").setPredictionCol("_result")
-        return SparkModel(estimator.fit(_training_frame(rows, size, {})), False)
+        return SparkModel(estimator.fit(_training_frame(_laid_out(rows, size), {})), False, _level_count(rows))
 
 
 class ModelStage(Transformer):

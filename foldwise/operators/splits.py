@@ -9,9 +9,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.numeric import shuffle_key
+from foldwise.functions.numeric import constant, shuffle_key
 from foldwise.operators.ranking import numbered, values_at_ranks
-from foldwise.runtime import task_count
+from foldwise.runtime import source_bytes, task_count
 
 # Sorts after every hexadecimal digest.
 _PAST_ALL_DRAWS = "g"
@@ -79,12 +79,14 @@ def with_stratified_folds(
     def first_ranks(size: int) -> list[int]:
         return [fold * (size // count) + min(fold, size % count) for _, count, fold in later_folds]
 
+    starts = values_at_ranks(rows, order, label, first_ranks)
+    classes, kinds = [value for value in starts if value is not None], dict(rows.dtypes)
+    place = F.coalesce(F.array_position(constant(classes, f"array<{kinds[label]}>"), F.col(label)), F.lit(0))
     columns = {name: F.lit(0) for name in counts}
-    for value, starts in values_at_ranks(rows, order, label, first_ranks).items():
-        in_class = F.col(label).eqNullSafe(value)
-        for (name, _, fold), start in zip(later_folds, starts):
-            if start is not None:
-                columns[name] = F.when(in_class & (F.col(order) >= start), fold).otherwise(columns[name])
+    for index, (name, _, _) in enumerate(later_folds):
+        own = [starts[value][index] if value in starts else None for value in [None, *classes]]
+        has_begun = F.col(order) >= constant(own, f"array<{kinds[order]}>")[place]
+        columns[name] += F.coalesce(has_begun.cast("int"), F.lit(0))
     return rows.withColumns(columns)
 
 
@@ -113,5 +115,5 @@ def with_chunk_split(rows: DataFrame, chunk_size: int, seed: int, order: str = "
     split = f"""CASE WHEN place <= {n_test} THEN 'test'
                      WHEN place <= {n_test} + (4 * ({size} - {n_test})) div 5 THEN 'train'
                      ELSE 'calibrate' END"""
-    by_chunk = chunked.repartition(task_count(rows.sparkSession), "chunk_id")
+    by_chunk = chunked.repartition(task_count(rows.sparkSession, source_bytes(rows)), "chunk_id")
     return by_chunk.withColumn("place", F.row_number().over(in_chunk)).withColumn("split", F.expr(split))

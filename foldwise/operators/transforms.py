@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -103,7 +103,8 @@ class Project(Transform):
     @classmethod
     def principal(cls, covariance: Covariance, components: int) -> "Project":
         """The leading principal axes, each signed so that its entry of largest magnitude is positive."""
-        axes = np.linalg.eigh(covariance.matrix).eigenvectors.T[::-1][:components]
+        widest_first = np.argsort(-np.linalg.norm(covariance.root, axis=0), kind="stable")
+        axes = np.linalg.svd(covariance.root[:, widest_first]).Vh[:components, np.argsort(widest_first)]
         leading = axes[np.arange(len(axes)), np.abs(axes).argmax(axis=1)]
         return cls(covariance.mean, axes * np.sign(leading)[:, None])
 
@@ -131,6 +132,22 @@ class Impute(Transform):
         return np.where(np.isfinite(features), features, self.fill)
 
 
+@dataclass(frozen=True, eq=False)
+class Chain(Transform):
+    """One transform, and then another that was fitted on its results."""
+
+    first: Transform
+    then: Transform
+
+    def matrix(self, features):
+        return self.then.matrix(self.first.matrix(features))
+
+    def transform(self, rows, output="features"):
+        kept = f"_before_{output}"
+        done = self.then.transform(self.first.transform(rows.withColumn(kept, rows["features"])), output)
+        return done.drop(kept) if output == "features" else done.drop("features").withColumnRenamed(kept, "features")
+
+
 def _max_abs(summary: Summary) -> Transform:
     return Rescale.of(np.zeros_like(summary.low), np.maximum(np.abs(summary.low), np.abs(summary.high)))
 
@@ -144,7 +161,7 @@ _BUILDERS = {
     "none": (None, lambda _: Transform()),
     "max_abs": (summaries, _max_abs),
     "min_max": (summaries, lambda summary: Rescale.of(summary.low, summary.high - summary.low)),
-    "standard": (summaries, lambda summary: Rescale.of(summary.mean, np.sqrt(summary.variance))),
+    "standard": (summaries, lambda summary: Rescale.of(summary.mean, summary.deviation)),
     "impute": (summaries, lambda summary: Impute(summary.mean)),
     "robust": (quartiles, _robust),
     "robust_approx": (partial(quartiles, exact=False), _robust),
@@ -162,7 +179,24 @@ def fit_transforms(
     """Fit the named transforms on each subset, computing each kind of statistics once.
 
     The names are those in `SCALERS`, 'robust_approx', 'impute', 'quadratic' and 'pca:<components>'.
+    Several joined by '>' form a chain, in which each is fitted on the results of those before it.
     """
+    chains = {name: name.split(">") for name in names}
+    firsts = _fit_single_transforms(rows, list({steps[0] for steps in chains.values()}), subsets)
+
+    def extended(subset: str, fitted: Transform, step: str) -> Transform:
+        return Chain(fitted, fit_transform(fitted.transform(rows.where(subset)), step))
+
+    def fit_chain(steps: list[str]) -> list[Transform]:
+        def fit_rest(side: int) -> Transform:
+            return reduce(partial(extended, subsets[side]), steps[1:], firsts[steps[0]][side])
+
+        return concurrently(rows.sparkSession, fit_rest, range(len(subsets))) if steps[1:] else firsts[steps[0]]
+
+    return {name: fit_chain(steps) for name, steps in chains.items()}
+
+
+def _fit_single_transforms(rows: DataFrame, names: Sequence[str], subsets: Sequence[str]) -> dict[str, list[Transform]]:
     parsed = {name: name.split(":") for name in names}
     unknown = [name for name, (kind, *_) in parsed.items() if kind not in _BUILDERS]
     if unknown:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.numeric import all_finite, constant, finite
+from foldwise.functions.numeric import all_finite, finite
 from foldwise.operators.clustering import KMeans
 from foldwise.operators.encoding import MixedFeatures, Trend, multi_hot, one_hot
 from foldwise.operators.learners import as_labelled
@@ -49,10 +49,7 @@ def fit_mixed_features(training: DataFrame) -> MixedFeatures:
 def mixed_feature_union(spark: SparkSession, source: Source, *, cutoff: str = CUTOFF) -> DataFrame:
     """List each usable row's features: normalised fields, one-hot factors, calendar parts and the growth trend."""
     rows = usable_observations(spark, source, *FACTORS)
-    features = fit_mixed_features(rows.where(before(cutoff)))
-    listed = features.transform(rows).select("obs_id", F.posexplode("features").alias("index", "feature_value"))
-    name = constant(features.names, "array<string>")[F.col("index")]
-    return listed.select("obs_id", name.alias("feature"), "feature_value")
+    return fit_mixed_features(rows.where(before(cutoff))).listed(rows, "obs_id")
 
 
 def cluster_feature(spark: SparkSession, source: Source, *, clusters: int = 2) -> DataFrame:

@@ -5,32 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.operators.clustering import KMeans
 from foldwise.operators.learners import ALL_ROWS, Learner, as_labelled, features_of
 from foldwise.operators.neighbours import NeighbourMean
 from foldwise.operators.regression import ElasticNet, LeastSquares, RobustRegression
-from foldwise.operators.trees import BoostedRegression, RegressionForest, RegressionTree
+from foldwise.operators.sparse import SparseClusters, SparseElasticNet, SparseHuber, SparseNeighbourMean
+from foldwise.operators.trees import LEAF_ROWS, BoostedRegression, RegressionForest, RegressionTree
 from foldwise.operators.validation import fit_learners, with_outputs
 from foldwise.plans.demand.features import fit_mixed_features
 from foldwise.plans.demand.inputs import CONTINUOUS, CUTOFF, FACTORS, before, elapsed_days, usable_observations
-from foldwise.runtime import cached, spread
+from foldwise.runtime import cached, checkpointed, spread, together
 from foldwise.sources.sinks import Output
 from foldwise.sources.tables import Source
 
-TREE_REGRESSORS = {
-    "tree": RegressionTree(),
-    "forest": RegressionForest(),
-    "randomised": RegressionForest(bagged=False),
-    "boosted": BoostedRegression(),
-}
 
-STACKED_REGRESSORS = {
-    "neighbours": NeighbourMean(5),
-    **TREE_REGRESSORS,
-    "robust": RobustRegression(),
-    "elastic_net": ElasticNet(),
-    "cluster": KMeans(2, tolerance=0.01),
-}
+def _trees(rounds: int) -> dict[str, Learner]:
+    forests = {"forest": RegressionForest(), "randomised": RegressionForest(bagged=False)}
+    return {"tree": RegressionTree(), **forests, "boosted": BoostedRegression(rounds)}
 
 
 def _sides(spark: SparkSession, source: Source, cutoff: str, **derived: Column) -> Sequence[DataFrame]:
@@ -76,30 +66,42 @@ def knn_regression(spark: SparkSession, source: Source, *, cutoff: str = CUTOFF,
     )
 
 
-def tree_regressors(spark: SparkSession, source: Source, *, cutoff: str = CUTOFF) -> DataFrame:
+def tree_regressors(spark: SparkSession, source: Source, *, cutoff: str = CUTOFF, rounds: int = 10) -> DataFrame:
     """Predict demand from the continuous fields and the hour with four kinds of tree model, side by side."""
     training, held_out = _sides(spark, source, cutoff, hour=F.hour("observed_at"))
     with cached(training) as rows:
-        (models,) = fit_learners(rows, TREE_REGRESSORS, [ALL_ROWS])
+        (models,) = fit_learners(rows, _trees(rounds), [ALL_ROWS])
     predictions = with_outputs(held_out, models).unpivot(["id", "label"], list(models), "model", "prediction")
     return predictions.selectExpr("id AS obs_id", "model", "label AS demand", "prediction")
 
 
 def regression_stack(
-    spark: SparkSession, source: Source, output: str | None = None, *, cutoff: str = CUTOFF
+    spark: SparkSession, source: Source, output: str | None = None, *, cutoff: str = CUTOFF, rounds: int = 10
 ) -> DataFrame:
     """Predict demand by the nearest neighbours in the space of eight models' outputs on the mixed features.
 
-    The outputs are stored, one column per model, in the table `model_outputs`.
+    The outputs are stored, one column per model, in the table `model_outputs`. Boosting takes `rounds` rounds.
     """
+    others = {
+        "neighbours": SparseNeighbourMean(len(FACTORS)),
+        "robust": SparseHuber(),
+        "elastic_net": SparseElasticNet(),
+        "cluster": SparseClusters(),
+    }
     with cached(spread(usable_observations(spark, source, *FACTORS))) as table:
         features = fit_mixed_features(table.where(before(cutoff)))
-        rows = features.transform(table).select(
-            F.col("obs_id").alias("id"), "features", F.col("demand").alias("label"), before(cutoff).alias("trains")
+        encoded = features.transform(table, "obs_id").withColumnsRenamed({"obs_id": "id", "demand": "label"})
+        rows = checkpointed(encoded.select("id", "features", "levels", "label", before(cutoff).alias("trains")))
+    with cached(rows.where("trains")) as training:
+        # Trees hold their rows densely, and cannot split off a level that has fewer rows than a leaf needs.
+        splittable = training.withMetadata("levels", {"count": features.levels.where(f"count >= {LEAF_ROWS}").count()})
+        (trees,), (rest,) = together(
+            spark,
+            lambda: fit_learners(splittable, _trees(rounds), [ALL_ROWS]),
+            lambda: fit_learners(training, others, [ALL_ROWS]),
         )
-        with cached(rows.where("trains")) as training:
-            (models,) = fit_learners(training, STACKED_REGRESSORS, [ALL_ROWS])
-        outputs = Output(spark, output).table("model_outputs", with_outputs(rows, models).drop("features"))
+    models = trees | rest
+    outputs = Output(spark, output).table("model_outputs", with_outputs(rows, models).drop("features", "levels"))
     stacked = outputs.select("id", features_of(list(models)), "label", "trains")
     final = NeighbourMean(5).fit(stacked.where("trains"))
     predicted = final.transform(stacked.where("NOT trains"), "prediction")

@@ -12,6 +12,8 @@ from foldwise.operators.bayes import GaussianBayes
 from foldwise.operators.calibration import calibrate_across_folds
 from foldwise.operators.learners import ALL_ROWS, as_labelled, features_of, index_classes
 from foldwise.operators.linear import LinearModel, LinearSvc, Logistic
+from foldwise.operators.lookups import with_lookup
+from foldwise.operators.metrics import roc_curve, scorecard
 from foldwise.operators.moments import summaries
 from foldwise.operators.neighbours import NeighbourVote
 from foldwise.operators.splits import with_alternating_split, with_stratified_folds
@@ -19,7 +21,7 @@ from foldwise.operators.stacking import Stack
 from foldwise.operators.trees import RandomForest
 from foldwise.operators.validation import fit_learners, training_sides, with_outputs
 from foldwise.operators.voting import VotingModel
-from foldwise.runtime import cached, concurrently, local_table, spread, together
+from foldwise.runtime import cached, concurrently, local_table, spread, staged, together
 from foldwise.sources.sinks import Output
 from foldwise.sources.tables import Source, read_table
 
@@ -95,6 +97,22 @@ def multiclass_vote(spark: SparkSession, source: Source, *, weights: tuple[float
     )
 
 
+def one_against_rest_report(spark: SparkSession, source: Source, *, decimals: int = 6) -> DataFrame:
+    """Fit naive Bayes on every other point, and judge it on the rest with each class as the positive one in turn.
+
+    Gives the ROC curve of each `pos_label`, a row per distinct chance rounded to `decimals`, with its `auc` and
+    `brier` score.
+    """
+    split = with_alternating_split(_points(spark, source))
+    training, names = index_classes(split.where("NOT held_out"))
+    scored = GaussianBayes().fit(training).transform(split.where("held_out"), "chances")
+    listed = scored.select("label", F.posexplode(F.slice("chances", 1, len(names))).alias("index", "chance"))
+    positive = _class_name(names, F.col("index")).alias("pos_label")
+    scores = staged(listed.select(positive, "label", F.round("chance", decimals).alias("score")))
+    curves, cards = (judge(scores, ["pos_label"], F.col("pos_label")) for judge in (roc_curve, scorecard))
+    return with_lookup(curves, cards.select("pos_label", "auc", "brier"), "pos_label", "threshold")
+
+
 class _Margins(LinearModel):
     """A linear model whose result is its raw margins, which is what a calibrator should see."""
 

@@ -76,8 +76,12 @@ def _build_and_vote(
     tables: FeatureTables, results: Output, chunk_size: int, seed: int
 ) -> tuple[DataFrame, DataFrame, int]:
     """Store one member per chunk, vote with the stored members and write `submission`, a CSV of `0,1,t_id`."""
-    scoring = spread(tables.scoring)
-    members = results.table("members", fit_chunk_members(tables.training, chunk_size, seed))
+    scoring = tables.scoring
+    members, _ = together(
+        tables.spark,
+        lambda: results.table("members", fit_chunk_members(tables.training, chunk_size, seed)),
+        lambda: tables.quarantine(results),
+    )
     voted, count = vote_members(members, scoring)
     votes = results.table("votes", voted.selectExpr("id AS t_id", "1 - p1 AS p0", "p1"))
     results.csv("submission", votes.selectExpr("p0 AS `0`", "p1 AS `1`", "t_id"))
@@ -85,22 +89,14 @@ def _build_and_vote(
 
 
 def chunk_ensemble_submission(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    *,
-    chunk_size: int = 15_000,
-    max_members: int = 0,
-    seed: int = 42,
+    spark: SparkSession, source: Source, output: str | None = None, *, chunk_size: int = 15_000, seed: int = 42
 ) -> DataFrame:
     """Select and calibrate one model per chunk, and give each scoring row the members' equal soft vote.
 
-    The table `members` reports each member's test log loss. Voting costs rows times members; a
-    positive `max_members` bounds that by widening the chunks, so that all rows still take part.
+    The table `members` reports each member's test log loss, and `quarantine` holds the rows that
+    cannot be used. Voting costs rows times members, so give a large table a large `chunk_size`.
     """
     tables = FeatureTables(spark, source)
-    if max_members > 0:
-        chunk_size = max(chunk_size, -(-tables.training.count() // max_members))
     _, votes, count = _build_and_vote(tables, Output(spark, output), chunk_size, seed)
     unscored = tables.all_scoring.where("NOT complete").selectExpr("id AS t_id")
     return votes.unionByName(unscored, allowMissingColumns=True).withColumn("n_members", F.lit(count).cast("bigint"))

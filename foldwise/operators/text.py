@@ -16,7 +16,8 @@ from foldwise.functions.numeric import computed_once, sigmoid
 from foldwise.functions.strings import text_or_empty, words
 from foldwise.functions.vectors import weighted_sum
 from foldwise.operators.learners import require_two_classes
-from foldwise.runtime import BROADCAST_ROWS, cached, checkpointed, lookup_side, spread, task_count, together
+from foldwise.operators.lookups import with_lookup
+from foldwise.runtime import BROADCAST_ROWS, BROADCAST_TEXT_BYTES, cached, checkpointed, dealt, spread, staged, together
 
 # The counts that describe a text as a whole.
 MEASURES = ("n_chars", "n_words", "n_misspelled")
@@ -56,47 +57,56 @@ def word_counts(documents: DataFrame, *keep: str) -> DataFrame:
 
 def _by_document(documents: DataFrame) -> DataFrame:
     """Partition by id while the texts are whole, which is cheaper than shuffling their words for a window."""
-    return documents.repartition(task_count(documents.sparkSession), "id")
+    return dealt(documents, "id")
 
 
 def with_term_facts(terms: DataFrame, vocabulary: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Left-join a stored vocabulary, which has each `term` once with its document frequency `df`.
 
     A few words are in most documents, which would skew a shuffle. If the vocabulary is too large
-    to broadcast, only the words with over 1/broadcast_rows of all occurrences are; there cannot be
-    more of them than that. The occurrences of the others go to their word and back to their document.
+    to broadcast, only the short words with over 1/broadcast_rows of all occurrences are; there cannot
+    be more of them than that. The occurrences of the others go to their word and back to their document.
     """
-    size, occurrences = vocabulary.agg(F.count("*"), F.sum("df")).first()
-    if size <= broadcast_rows:
+    size, occurrences, n_bytes = vocabulary.agg(F.count("*"), F.sum("df"), F.sum(F.octet_length("term"))).first()
+    if size <= broadcast_rows and (n_bytes or 0) <= BROADCAST_TEXT_BYTES:
         return terms.join(F.broadcast(vocabulary), "term", "left")
-    tried = terms.join(F.broadcast(vocabulary.where(F.col("df") > occurrences / broadcast_rows)), "term", "left")
+    is_short = F.octet_length("term") <= BROADCAST_TEXT_BYTES / broadcast_rows
+    common = vocabulary.where((F.col("df") > occurrences / broadcast_rows) & is_short)
+    tried = terms.join(F.broadcast(common), "term", "left")
     settled = F.col("df").isNotNull() | F.col("term").isNull()
     rare = tried.where(~settled).select(*terms.columns).join(vocabulary.hint("merge"), "term", "left")
     return tried.where(settled).unionByName(_by_document(rare))
 
 
+def _weight(documents: int) -> Column:
+    """Smoothed TF-IDF; null for an unknown term."""
+    return F.expr(f"tf * (ln({1 + documents} / (1 + df)) + 1)")
+
+
 def _unit_weight(documents: int) -> Column:
-    """Smoothed TF-IDF, scaled so that each document's weights have unit length; null for an unknown term."""
-    weight = F.expr(f"tf * (ln({1 + documents} / (1 + df)) + 1)")
+    """The weight, scaled so that each document's weights have unit length."""
+    weight = _weight(documents)
     return weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("id")))
 
 
 def tf_idf(documents: DataFrame) -> DataFrame:
     """Per document and `term`: `tf`, `df` and the unit-length `weight`. Wordless documents count towards N."""
-    occurring = spread(documents).select(F.explode(F.array_distinct(words("text"))).alias("term"))
-    vocabulary, total = together(
-        documents.sparkSession,
-        lambda: checkpointed(occurring.groupBy("term").agg(F.count("*").alias("df"))),
-        documents.count,
+    counts, total = together(
+        documents.sparkSession, lambda: staged(word_counts(spread(documents)).where("tf > 0")), documents.count
     )
-    terms = with_term_facts(word_counts(_by_document(documents)).where("tf > 0"), vocabulary)
+    vocabulary = checkpointed(counts.groupBy("term").agg(F.count("*").alias("df")))
+    terms = with_term_facts(_by_document(counts), vocabulary)
     return terms.select("id", "term", "tf", "df", _unit_weight(total).alias("weight"))
 
 
 def known_words(lexicon: DataFrame) -> DataFrame:
     """The distinct entries of a lexicon's `word` column, lower-cased and trimmed, ready to be joined by `term`."""
     entries = lexicon.select(F.lower(F.trim("word")).alias("term")).dropna().distinct()
-    return lookup_side(entries.withColumn("known", F.lit(True)))
+    return checkpointed(entries.withColumn("known", F.lit(True)))
+
+
+def _with_known(terms: DataFrame, known: DataFrame, *keys: str) -> DataFrame:
+    return with_lookup(terms, known, "term", F.struct(*keys), known.count())
 
 
 def text_measures(documents: DataFrame, lexicon: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -104,7 +114,7 @@ def text_measures(documents: DataFrame, lexicon: DataFrame, keys: Sequence[str])
     measured = documents.withColumn("n_chars", computed_once(F.length(text_or_empty("text"))))
     listed = measured.select(*keys, "n_chars", F.explode_outer(words("text")).alias("term"))
     return (
-        listed.join(known_words(lexicon), "term", "left")
+        _with_known(listed, known_words(lexicon), *keys)
         .groupBy(*keys, "n_chars")
         .agg(F.expr("int(count(term)) AS n_words"), F.expr("int(count(term) - count(known)) AS n_misspelled"))
     )
@@ -166,15 +176,16 @@ class TextBayesModel:
         )
 
     def chance(self, documents: DataFrame) -> DataFrame:
-        """Per document `id`: the `probability` of class 1. Words unseen in training affect only the measures."""
-        measured = _by_document(documents).withColumn("n_chars", computed_once(F.length(text_or_empty("text"))))
+        """Per distinct document: the `probability` of class 1. Words unseen in training affect only the measures."""
+        distinct = _by_document(documents).distinct()
+        measured = distinct.withColumn("n_chars", computed_once(F.length(text_or_empty("text"))))
         counts = word_counts(measured, "n_chars")
-        terms = with_term_facts(counts, self.vocabulary).join(self.lexicon, "term", "left")
+        terms = _with_known(with_term_facts(counts, self.vocabulary), self.lexicon, "id")
         totals = (
-            terms.withColumn("weight", _unit_weight(self.documents))
+            terms.withColumn("weight", _weight(self.documents))
             .groupBy("id", "n_chars")
             .agg(
-                F.expr("coalesce(sum(weight * ratio), 0D) AS evidence"),
+                F.expr("coalesce(sum(weight * ratio) / sqrt(sum(weight * weight)), 0D) AS evidence"),
                 F.expr("sum(tf) AS n_words"),
                 F.expr("sum(if(known, 0, tf)) AS n_misspelled"),
             )

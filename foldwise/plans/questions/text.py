@@ -38,6 +38,6 @@ def text_classifier(spark: SparkSession, source: Source) -> DataFrame:
     """Classify test pairs by multinomial naive Bayes on TF-IDF weights, text length and misspelling counts."""
     pairs = read_table(spark, source, "question_pairs").where("is_duplicate IN (0, 1)")
     training = pairs.select(F.col("pair_id").alias("id"), _pair_text(), F.col("is_duplicate").alias("label"))
-    tests = read_table(spark, source, "question_tests").select(F.col("test_id").alias("id"), _pair_text()).distinct()
+    tests = read_table(spark, source, "question_tests").select(F.col("test_id").alias("id"), _pair_text())
     model = text.TextBayesModel.fit(training, read_table(spark, source, "lexicon"))
     return model.chance(tests).withColumnRenamed("id", "test_id")

@@ -10,21 +10,23 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from foldwise.functions.losses import accuracy, log_loss
+from foldwise.functions.losses import surprise
 from foldwise.functions.numeric import all_finite, constant, predicted_label
 from foldwise.operators.bayes import VARIANCE_SMOOTHING
 from foldwise.operators.learners import as_labelled, feature_columns
 from foldwise.operators.moments import finite_values
 from foldwise.operators.profiling import stack_ids
 from foldwise.operators.regions import label_mean_sides, with_nodule_totals
-from foldwise.plans.members.inputs import labels, valid
+from foldwise.plans.members.inputs import valid
 from foldwise.plans.questions.pairs import SIDES
 from foldwise.runtime import is_few_small_files, task_count
 from foldwise.sources.sinks import Output
 from foldwise.sources.tables import Source, read_table, stream_table
 from foldwise.sources.tensors import sound_slices
-from foldwise.streaming.upserts import keep_current
+from foldwise.streaming.labels import LabelBuckets
+from foldwise.streaming.upserts import UpsertTable, keep_current, keep_sums
 
 
 def _first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
@@ -71,16 +73,33 @@ def stream_soft_vote(
 
 
 def stream_daily_log_loss(
-    spark: SparkSession, source: Source, output: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    every: str | None = None,
+    bucket_labels: int = 1_000_000,
 ) -> DataFrame:
-    """Track every model's log loss and accuracy per day; a late score counts towards its own date."""
-    labelled = _first_scores(spark, source).join(labels(spark, source), "row_id")
-    daily = labelled.groupBy("model_name", F.col("scored_at").cast("date").alias("score_date")).agg(
-        F.count("*").alias("n_rows"),
-        log_loss("label", "score").alias("log_loss"),
-        accuracy("label", predicted_label("score")).alias("accuracy"),
-    )
-    return keep_current(daily, ["model_name", "score_date"], Output(spark, output), "daily_log_loss", every)
+    """Track every model's log loss and accuracy per day; a late score counts towards its own date.
+
+    The labels are stored once, about `bucket_labels` to a bucket, and a batch reads only the buckets of its rows.
+    The table holds each day's sums, and the result their means.
+    """
+    results, keys = Output(spark, output), ["model_name", "score_date"]
+    buckets = LabelBuckets.store(source, results, bucket_labels)
+
+    def summarise(scores: DataFrame) -> DataFrame:
+        dated, label = buckets.attach(scores).withColumn("score_date", F.col("scored_at").cast("date")), F.col("label")
+        return dated.groupBy(*keys).agg(
+            F.count("*").alias("n_rows"),
+            F.sum(surprise(label, 1 - label, "score")).alias("summed_loss"),
+            F.count_if(label == predicted_label("score")).alias("n_right"),
+        )
+
+    schema = StructType.fromDDL("model_name string, score_date date, n_rows bigint, summed_loss double, n_right bigint")
+    table = UpsertTable(results.folder / "daily_log_loss", keys, schema)
+    sums = keep_sums(_first_scores(spark, source), summarise, table, every)
+    return sums.selectExpr(*keys, "n_rows", "summed_loss / n_rows AS log_loss", "n_right / n_rows AS accuracy")
 
 
 def stream_chunk_members(

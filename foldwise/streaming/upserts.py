@@ -1,16 +1,18 @@
 """Keeping a keyed Parquet table up to date from a streaming aggregation."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from foldwise.runtime import local_table, task_count
+from foldwise.runtime import cached, local_table, task_count
 from foldwise.sources.files import Location
 from foldwise.sources.sinks import Output
 
+_LIVE = "_LIVE_FOLDERS"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -18,39 +20,57 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 class UpsertTable:
     """A keyed table kept as one Parquet folder per micro-batch; a key's latest row is its current one.
 
-    A batch writes only the keys that changed, and writing it again replaces that write, so a
-    replayed batch does no harm. Every so often a batch writes all keys, which bounds what a read
-    has to merge; folders older than the latest such snapshot are no longer read.
+    A batch writes only the keys that changed, and then the list of the folders that make up the table. Writing it
+    again replaces both, so a replayed batch does no harm. Once there are `snapshot_every` folders, a batch takes in
+    the changes before it, and the first folder too only if they have grown to half its size. So a read merges few
+    folders, and a large table is seldom rewritten.
+
+    Superseded folders are removed one merge later if this run wrote them. Those of earlier runs are left alone.
     """
 
     def __init__(self, folder: Location, keys: Sequence[str], schema: StructType, snapshot_every: int = 20):
         self.folder, self.keys, self.schema, self.snapshot_every = folder, list(keys), schema, snapshot_every
+        self._written: set[str] = set()
 
     def _live_folders(self, before: int | None) -> list[str]:
-        """The committed folders from the latest snapshot on, in the order of their batches."""
-        names = [marker.partition("/")[0] for marker in self.folder.matches("*/_SUCCESS")]
-        names = [name for name in names if before is None or int(name.partition("-")[0]) < before]
-        return names[max((i for i, name in enumerate(names) if name.endswith("snapshot")), default=0) :]
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current row of each key, or the one that was current before a batch."""
-        spark, names = self.folder.spark, self._live_folders(before)
+        """The folders that made up the table before a batch, or that do now, in the order of their batches."""
+        if before is None:
+            lists = self.folder.matches(f"*/{_LIVE}")[-1:]
+        else:
+            lists = [f"{before - 1:012d}/{_LIVE}"] if before else []
+        return [name for latest in lists for name in (self.folder / latest).read_text().split()]
+
+    def _latest(self, versions: DataFrame, order: str) -> DataFrame:
+        latest = F.max_by(F.struct(*self.schema.names), order)
+        return versions.groupBy(*self.keys).agg(latest.alias("row")).select("row.*")
+
+    def _read(self, names: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         if not names:
-            return local_table(spark, [], self.schema)
-        rows = spark.read.schema(self.schema).parquet(*(f"{self.folder.path}/{name}" for name in names))
-        if len(names) == 1:
-            return rows
-        latest = F.max_by(F.struct(*self.schema.names), "_metadata.file_path")
-        return rows.select("*", "_metadata").groupBy(*self.keys).agg(latest.alias("row")).select("row.*")
+            return local_table(self.folder.spark, [], self.schema)
+        rows = self.folder.spark.read.schema(self.schema).parquet(*(f"{self.folder.path}/{name}" for name in names))
+        versions = rows.select("*", "_metadata.file_path")
+        versions = versions if keys is None else versions.join(keys, self.keys, "left_semi")
+        return versions.select(*self.schema.names) if len(names) == 1 else self._latest(versions, "file_path")
+
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current row of each key, or the one that was current before a batch; of the given `keys` or of all."""
+        return self._read(self._live_folders(before), keys)
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
-        """Insert or replace the rows of one micro-batch."""
-        kind = "changes"
-        if len(self._live_folders(batch)) >= self.snapshot_every:
-            versions = self.read(batch).withColumn("_new", F.lit(0)).unionByName(changes.withColumn("_new", F.lit(1)))
-            latest = F.max_by(F.struct(*self.schema.names), "_new")
-            kind, changes = "snapshot", versions.groupBy(*self.keys).agg(latest.alias("row")).select("row.*")
-        changes.write.parquet(f"{self.folder.path}/{batch:012d}-{kind}", mode="overwrite")
+        """Insert or replace the rows of one micro-batch. Batches are numbered from 0 without gaps."""
+        name, live = f"{batch:012d}", self._live_folders(batch)
+        kept = live
+        if len(live) >= self.snapshot_every:
+            first, *later = ((self.folder / folder).size() for folder in live)
+            kept = live[:1] if 2 * sum(later) < first else []
+            merged = self._read(live[len(kept) :]).withColumn("_new", F.lit(0))
+            changes = self._latest(merged.unionByName(changes.withColumn("_new", F.lit(1))), "_new")
+            for superseded in self._written - set(live):
+                (self.folder / superseded).remove()
+            self._written &= set(live)
+        changes.write.parquet((self.folder / name).path, mode="overwrite")
+        (self.folder / name / _LIVE).write_text(" ".join([*kept, name]))
+        self._written.add(name)
 
 
 @contextmanager
@@ -70,6 +90,18 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def _run(writer: DataStreamWriter, table: UpsertTable, every: str | None) -> DataFrame:
+    writer = writer.option("checkpointLocation", f"{table.folder.path}_checkpoint")
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with _state_settings(table.folder.spark):
+        query = writer.start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    return table.read()
+
+
 def keep_current(
     totals: DataFrame, keys: Sequence[str], output: Output, name: str, every: str | None = None
 ) -> DataFrame:
@@ -79,12 +111,20 @@ def keep_current(
     '1 minute', it runs until it is stopped. The same output resumes from its checkpoint.
     """
     table = UpsertTable(output.folder / name, keys, totals.schema)
-    writer = totals.writeStream.outputMode("update").option("checkpointLocation", output.path(f"{name}_checkpoint"))
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_settings(totals.sparkSession):
-        query = writer.foreachBatch(table.upsert).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return table.read()
+    return _run(totals.writeStream.outputMode("update").foreachBatch(table.upsert), table, every)
+
+
+def keep_sums(
+    rows: DataFrame, summarise: Callable[[DataFrame], DataFrame], table: UpsertTable, every: str | None = None
+) -> DataFrame:
+    """Add the sums that `summarise` makes of each micro-batch to those in the table, as `keep_current` runs.
+
+    Unlike a streaming aggregation, `summarise` may look at a batch to decide what else to read.
+    """
+    totals = [F.sum(name).alias(name) for name in table.schema.names if name not in table.keys]
+
+    def add(batch_rows: DataFrame, batch: int) -> None:
+        with cached(batch_rows) as held, cached(summarise(held)) as sums:
+            table.upsert(sums.unionByName(table.read(batch, sums)).groupBy(*table.keys).agg(*totals), batch)
+
+    return _run(rows.writeStream.foreachBatch(add), table, every)

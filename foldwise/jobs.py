@@ -1,4 +1,7 @@
-"""Every job under one name space. The command line offers exactly these."""
+"""Predictive modelling and scan jobs on Spark.
+
+Every job is here under one name space, and the command line offers exactly these.
+"""
 
 from foldwise.plans.demand.features import (
     cluster_feature,
@@ -19,13 +22,21 @@ from foldwise.plans.members.calibration import isotonic_calibration, sigmoid_cal
 from foldwise.plans.members.scorecards import member_auc_approx, member_roc_curve, member_scorecard
 from foldwise.plans.members.votes import hard_vote, rank_weighted_vote, soft_vote
 from foldwise.plans.patients.diagnosis import (
+    diagnosis_class_report,
     diagnosis_constant_baselines,
     diagnosis_cross_validation,
     patient_feature_dataset,
+    stack_folder_to_diagnosis,
 )
 from foldwise.plans.patients.end_to_end import scans_to_diagnosis
 from foldwise.plans.patients.regions import map_region_properties, mask_morphology
-from foldwise.plans.points import decision_regions, linear_svc_margins, multiclass_calibration_check, multiclass_vote
+from foldwise.plans.points import (
+    decision_regions,
+    linear_svc_margins,
+    multiclass_calibration_check,
+    multiclass_vote,
+    one_against_rest_report,
+)
 from foldwise.plans.questions.pairs import (
     pair_prior_submission,
     pair_profile,
@@ -35,8 +46,14 @@ from foldwise.plans.questions.pairs import (
 )
 from foldwise.plans.questions.text import ngram_counts, text_classifier, text_length_misspellings, tf_idf_weights
 from foldwise.plans.scans.lungs import lung_crop_boxes, lung_masked_renormalize, lung_segmentation
-from foldwise.plans.scans.nodules import annotation_file_match, nodule_extraction, nodule_mask_runs, roi_training_set
-from foldwise.plans.scans.segmenter import dice_summary, nodule_segmenter_training
+from foldwise.plans.scans.nodules import (
+    annotation_file_match,
+    nodule_extraction,
+    nodule_mask_runs,
+    roi_training_set,
+    scan_folder_to_training_set,
+)
+from foldwise.plans.scans.segmenter import dice_summary, nodule_segmenter_training, stored_segmenter_inference
 from foldwise.plans.scans.slices import (
     global_pixel_standardize,
     mask_batch_inference,
@@ -77,8 +94,9 @@ from foldwise.plans.tabular.scoring import (
     nearest_neighbours_approx,
     pca_logistic,
 )
-from foldwise.plans.tabular.search import budgeted_family_search, model_recipe_search
+from foldwise.plans.tabular.search import budgeted_family_search, family_winners_ensemble, model_recipe_search
 from foldwise.plans.tabular.splits import chunk_three_way_split, holdout_split, stratified_folds
+from foldwise.plans.tabular.stored import stored_model_scoring
 from foldwise.plans.tabular.submissions import (
     chunk_ensemble_submission,
     chunk_member_report,
@@ -105,6 +123,7 @@ __all__ = [
     "cluster_feature",
     "cross_validated_calibration",
     "decision_regions",
+    "diagnosis_class_report",
     "diagnosis_constant_baselines",
     "diagnosis_cross_validation",
     "dice_summary",
@@ -112,6 +131,7 @@ __all__ = [
     "elastic_net_regression",
     "ensemble_member_outputs",
     "factor_one_hot",
+    "family_winners_ensemble",
     "feature_scaling",
     "gaussian_nb_scores",
     "global_pixel_standardize",
@@ -150,6 +170,7 @@ __all__ = [
     "nodule_extraction",
     "nodule_mask_runs",
     "nodule_segmenter_training",
+    "one_against_rest_report",
     "pair_prior_submission",
     "pair_profile",
     "patient_feature_dataset",
@@ -165,6 +186,7 @@ __all__ = [
     "roi_training_set",
     "row_normalize",
     "scaler_leaderboard",
+    "scan_folder_to_training_set",
     "scans_to_diagnosis",
     "sigmoid_calibration",
     "slice_crop_resize",
@@ -173,8 +195,11 @@ __all__ = [
     "slice_statistics",
     "slice_tissue_threshold",
     "soft_vote",
+    "stack_folder_to_diagnosis",
     "stacking_cross_validation",
     "stacking_grid_search",
+    "stored_model_scoring",
+    "stored_segmenter_inference",
     "stratified_folds",
     "stream_chunk_members",
     "stream_daily_log_loss",

@@ -1,10 +1,13 @@
 """The demand regressors: exact where the fit is unique, otherwise by held-out error."""
 
+from datetime import datetime, timedelta
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from foldwise import jobs
-from tests.support.brute_tabular import FIELDS, complete, demand_sides
+from tests.support.brute_tabular import FIELDS, complete, demand_sides, nearest
 from tests.support.tables import assert_rows, collected
 
 INPUTS = [*FIELDS, "days"]
@@ -110,3 +113,24 @@ def test_having_no_training_rows_is_an_error(spark, only_late_rows, job):
 def test_having_no_training_rows_gives_nulls(spark, only_late_rows, job):
     result = collected(job(spark, only_late_rows)).set_index("obs_id")
     assert len(result) and result.isna().all(axis=None)
+
+
+def test_the_stack_exposes_each_model_and_finds_exact_neighbours(spark, odd, output):
+    jobs.regression_stack(spark, odd, output, rounds=2)
+    outputs = pq.read_table(output / "model_outputs").to_pandas().set_index("id").sort_index()
+    models = "tree forest randomised boosted neighbours robust elastic_net cluster".split()
+    assert list(outputs) == ["label", "trains", *models] and set(outputs.cluster) == {0, 1}
+    listed = collected(jobs.mixed_feature_union(spark, odd))
+    features = listed.pivot(index="obs_id", columns="feature", values="feature_value").to_numpy()
+    demands = outputs.label[outputs.trains].to_numpy()[nearest(features[outputs.trains], features, 5, 6)]
+    np.testing.assert_allclose(outputs.neighbours, demands.mean(axis=1))
+
+
+def test_12000_levels(spark, blank):
+    days = [datetime(2019, 1, 1) + timedelta(hours=hour) for hour in range(12_000)] + [datetime(2020, 7, 1)] * 50
+    rows = [(key, day, key % 30, 50.0, 3.0, "sun", f"d{key % 12_000}", None, key % 30) for key, day in enumerate(days)]
+    listed = jobs.mixed_feature_union(spark, blank.write("demand_log", rows)).where("obs_id = 12007")
+    districts = collected(listed.where("startswith(feature, 'district=')"))
+    assert len(districts) == 12_000 and districts.feature[districts.feature_value == 1].tolist() == ["district=d7"]
+    predictions = collected(jobs.regression_stack(spark, blank, rounds=2)).prediction
+    assert len(predictions) == 50 and predictions.between(0, 29).all()

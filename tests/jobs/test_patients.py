@@ -9,7 +9,7 @@ import pytest
 from foldwise import jobs
 from foldwise.plans.patients import end_to_end
 from tests.support import brute_imaging as brute
-from tests.support.brute_tabular import auc, folds
+from tests.support.brute_tabular import auc, folds, log_loss
 from tests.support.tables import assert_rows, collected
 
 ROUNDED = {"atol": 1.1e-5}
@@ -27,14 +27,15 @@ def test_map_region_properties(spark, tables):
     assert_rows(jobs.map_region_properties(spark, tables), expected, **ROUNDED)
 
 
-def test_mask_morphology(spark, tables):
+def test_mask_morphology(spark, tables, output):
     expected = []
     for key, image in brute.sound_maps(tables).items():
         mask = image > image.mean()
         thinned = brute.eroded(mask, 4)
         results = {"erode": thinned, "dilate": brute.dilated(mask, 10), "erode_dilate": brute.dilated(thinned, 10)}
         expected += [(*key, name, *brute.area_and_checksum(result)) for name, result in results.items()]
-    assert_rows(jobs.mask_morphology(spark, tables), expected)
+    assert_rows(jobs.mask_morphology(spark, tables, output), expected)
+    assert len(pq.read_table(output / "morphed_masks").drop_null()) == len(expected)
 
 
 def test_patient_feature_dataset(spark, tables, output):
@@ -80,6 +81,33 @@ def test_diagnosis_cross_validation(spark, sample, output):
     assert all(word in report for word in ("No Cancer", "total", "label_log_loss", "probability_log_loss"))
 
 
+def test_diagnosis_class_report(spark, sample, output):
+    report, expected = jobs.diagnosis_class_report(spark, sample, output, rounds=3), []
+    for model, rows in pq.read_table(output / "diagnoses").to_pandas().groupby("model"):
+        truth, called = rows.cancer.to_numpy(), rows.prediction.to_numpy()
+        counts = np.array([np.bincount(own, minlength=2) for own in (truth, called, truth[truth == called])])
+        measures = counts[2] / np.maximum([counts[1], counts[0], counts[:2].mean(axis=0)], 1e-9)
+        losses = [log_loss(truth, chances) for chances in (called, rows.probability)]
+        lines = zip(["No Cancer", "Cancer"], measures.T, counts.T)
+        total = "total", measures @ counts[0] / len(rows), counts.sum(axis=1)
+        expected += [(model, label, *shares, *sizes, *losses) for label, shares, sizes in [*lines, total]]
+    assert_rows(report, expected)
+
+
+def test_scans_to_diagnosis_rebuilds_what_new_inputs_or_settings_change(spark, odd, blank, output):
+    def run(scans, folds: int) -> tuple:
+        result = jobs.scans_to_diagnosis(spark, scans, output, passes=1, rounds=1, folds=folds)
+        return collected(result), set((output / "stack_features").iterdir())
+
+    for name in ("nodule_annotations", "patient_maps", "patient_truth"):
+        blank.write(name, odd.arrow(name))
+    late = next(row for row in odd.records("scan_files") if row["path"] == "a/1.2.3.mhd") | {"path": "z/late.mhd"}
+    before, features = run(blank.write("scan_files", odd.arrow("scan_files")), 3)
+    after, features_again = run(blank.write("scan_files", [*odd.records("scan_files"), late]), 2)
+    assert set(after.path) - set(before.path) == {"z/late.mhd"}
+    assert (before.fold.max(), after.fold.max()) == (2, 1) and features_again == features
+
+
 def test_diagnosis_without_two_classes_predicts_what_was_seen(spark, blank):
     blank.write("patient_maps", [(f"m_s_{patient}", 0, 1, 1, [0.0]) for patient in (1, 2)])
     chances = {}

@@ -5,7 +5,7 @@ import pytest
 
 from foldwise import jobs
 from tests.support import brute_tabular as brute
-from tests.support.tables import collected
+from tests.support.tables import assert_rows, collected
 
 
 def points(tables) -> tuple[np.ndarray, np.ndarray]:
@@ -63,3 +63,36 @@ def test_multiclass_vote(spark, tables):
     ballots = result[["logistic_label", "logistic_label", "forest_label", "bayes_label"]]
     assert result.hard_label.tolist() == [max(names, key=cast.count) for cast in ballots.values.tolist()]
     assert np.mean(result.soft_label == result.label) >= 0.88
+
+
+def test_one_against_rest_report(spark, tables):
+    (x, labels), expected = points(tables), []
+    for name, scores in zip(np.unique(labels), brute.bayes(x[::2], labels[::2])(x[1::2]).round(6).T):
+        own = labels[1::2] == name
+        measures = brute.auc(own, scores), np.mean((scores - own) ** 2)
+        for threshold in np.unique(scores):
+            hits, alarms = (np.sum(scores[side] >= threshold) for side in (own, ~own))
+            expected.append((name, threshold, hits, alarms, hits / own.sum(), alarms / (~own).sum(), *measures))
+    assert_rows(jobs.one_against_rest_report(spark, tables), expected)
+
+
+def many_classes(blank, classes: int, size: int):
+    """Tight clusters of `size` points around a circle, so that a line can cut each off from the others."""
+    angles = np.repeat(np.arange(classes), size) * 2 * np.pi / classes
+    x = classes * np.c_[np.cos(angles), np.sin(angles)] + np.random.default_rng(0).normal(0, 0.05, (len(angles), 2))
+    return blank.write("class_points", [(key, *point, f"class {key // size:04}") for key, point in enumerate(x)])
+
+
+def test_margins_and_votes_of_1200_classes(spark, blank):
+    margins = jobs.linear_svc_margins(spark, many_classes(blank, 1200, 2))
+    sums = collected(margins.groupBy("point_id").sum("softmax", "negated_softmax")).set_index("point_id")
+    np.testing.assert_allclose(sums, np.ones((1200, 2)))
+    votes = collected(jobs.multiclass_vote(spark, blank))
+    assert len(votes) == 1200 and (votes.bayes_label == votes.label).all()
+
+
+def test_regions_and_calibration_of_150_classes(spark, blank):
+    regions = collected(jobs.decision_regions(spark, many_classes(blank, 150, 12), steps=30))
+    assert regions.knn_label.nunique() > 100 and np.mean(regions.stack_label == regions.knn_label) > 0.5
+    check = collected(jobs.multiclass_calibration_check(spark, blank))
+    assert len(check) == 6 and np.isfinite(check.log_loss).all()

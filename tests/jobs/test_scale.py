@@ -1,16 +1,15 @@
 """The plans that jobs fall back on when nothing is small, and their results on tables with no rows."""
 
 import re
-from pathlib import Path
 
 import pytest
 
-import foldwise
 from foldwise import jobs, runtime
 from foldwise.sources.tables import SCHEMAS
+from tests.jobs import test_against_sql
 from tests.support.tables import Tables, assert_rows
 
-STATEMENTS = {file.stem: file.read_text() for file in Path(foldwise.__file__).parent.glob("**/*.sql")}
+STATEMENTS = {file.stem: file.read_text() for file in test_against_sql.STATEMENTS}
 # All pairs of two tables, Python row by row, and a window over a whole table.
 UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Window .*\n.*\n.*SinglePartition")
 

@@ -4,8 +4,12 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
-from foldwise import jobs
+from foldwise import jobs, runtime
+from foldwise.operators import nodules
+from foldwise.operators.segmenter import Segmenter
+from foldwise.plans.scans.nodules import nodule_images
 from tests.support import brute_imaging as brute
 from tests.support.brute_tabular import digest
 from tests.support.tables import assert_rows, collected, read_csv_folder
@@ -186,3 +190,58 @@ def test_segmenter_learns_and_continues_from_its_checkpoint(spark, sample, outpu
     continued = train(passes=5, resume=True, training_set=str(output / "training_set"))
     assert continued.dice.mean() > max(started.dice.mean(), 0.4)
     assert "Mean test Dice" in (output / "segmenter.txt").read_text()
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (jobs.slice_standardize, "standardized_slices"),
+        (jobs.slice_tissue_threshold, "air_masks"),
+        (jobs.slice_crop_resize, "resized_slices"),
+        (jobs.global_pixel_standardize, "globally_standardized_slices"),
+    ],
+)
+def test_every_measured_slice_is_delivered(spark, odd, output, job, table):
+    measured = {(row.path, row.z): row for row in job(spark, odd, output).collect()}
+    stored = pq.read_table(output / table).to_pylist()
+    assert sorted((row["path"], row["z"]) for row in stored) == sorted(row[:2] for row in brute.slices(odd))
+    for row in stored:
+        if "mask" in row:
+            area = sum(run["last_col"] - run["first_col"] + 1 for run in row["mask"]["runs"])
+            assert area == measured[row["path"], row["z"]].n_below
+        else:
+            highest = row["image"] and np.frombuffer(row["image"]["data"], row["image"]["dtype"]).max()
+            assert highest == measured[row["path"], row["z"]].out_max
+
+
+def test_extraction_shuffles_no_volume_even_with_a_full_filter(spark, odd, many_partitions, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(nodules, "FILTER_WORDS", 1)
+    monkeypatch.setattr(nodules, "REQUESTS_PER_LANE", 1)
+    images = nodule_images(spark, odd)
+    steps = spark._jvm.PythonSQLUtils.explainString(images._jdf.queryExecution(), "formatted").split("\n\n")[1:]
+    exchanges = [step for step in steps if "Exchange" in step]
+    assert exchanges and not any("voxels" in step for step in exchanges)
+    assert_rows(images.drop("image", "mask"), [row[:4] for row in brute.nodule_layers(odd)])
+
+
+def test_every_pixel_of_a_full_size_slice_has_its_own_chance():
+    image = np.random.default_rng(0).normal(size=(512, 512))
+    assert len(np.unique(Segmenter(0.0, 1.0, np.full(11, 0.3))(image)[64:72, 64:72])) == 64
+
+
+def test_resumed_training_and_a_reloaded_checkpoint_agree_with_an_unbroken_run(spark, odd, blank, tmp_path, output):
+    unbroken, crops = jobs.nodule_segmenter_training(spark, odd, output, passes=3), str(output / "training_set")
+    jobs.nodule_segmenter_training(spark, odd, tmp_path / "broken", training_set=crops, passes=1)
+    resumed = jobs.nodule_segmenter_training(spark, odd, tmp_path / "broken", training_set=crops, passes=3, resume=True)
+    assert_rows(resumed, unbroken.toArrow(), rtol=1e-6)
+
+    only_scans, checkpoints = blank.write("scan_files", odd.arrow("scan_files")), f"{output}/segmenter_checkpoints"
+    found = jobs.stored_segmenter_inference(spark, only_scans, tmp_path / "scored", checkpoints=checkpoints)
+    found, places = collected(found).set_index(["path", "z"]), {row[:2]: row[2:4] for row in brute.nodule_layers(odd)}
+    assert sorted(found.index) == sorted(row[:2] for row in brute.slices(odd))
+    for row in unbroken.collect():
+        assert found.predicted_sum[places[row[:2]]] == pytest.approx(row.predicted_sum)
+    assert len(read_csv_folder(tmp_path / "scored" / "unscored_slices")) == (~found.scored).sum() > 0
+    with pytest.raises(FileNotFoundError):
+        jobs.stored_segmenter_inference(spark, only_scans, checkpoints=str(tmp_path / "none"))

@@ -69,3 +69,57 @@ def test_stacks_survive_the_trip_and_bad_files_are_quarantined(spark, tmp_path,
         for (name, stack), patient in zip(good.items(), (7, None, 8))
         for index, image in enumerate(stack.reshape(-1, 3, 5))
     )
+
+
+def test_malformed_lines_and_missing_keys_are_quarantined(spark, tmp_path):
+    (tmp_path / "training_rows.csv").write_text("row_id,a,target\n1,0.5,1\nxx,0.5,1\n3,0.5,1,8,9\n,0.5,0\n")
+    clean, quarantine = jobs.ingest_training_csv(spark, Inputs(str(tmp_path), features=("a",)))
+    assert clean.collect() == [(1, [0.5], 1)]
+    expected = [(None, "malformed", "xx,0.5,1"), (3, "malformed", "3,0.5,1,8,9"), (None, "missing_key", None)]
+    assert_rows(quarantine.select("row_id", "status", "malformed_line"), expected)
+
+
+def test_a_stack_with_a_very_long_header(spark, tmp_path):
+    header = b"{'descr': '<f4'," + b" " * 6000 + b"'fortran_order': False, 'shape': (1, 1, 2)}"
+    content = b"\x93NUMPY\x01\x00" + len(header).to_bytes(2, "little") + header + np.array([3, 4], "<f4").tobytes()
+    (tmp_path / "long.npy").write_bytes(content)
+    (row,) = jobs.ingest_tensor_stacks(spark, tmp_path).clean.collect()
+    assert [pixels(row.image)] == np.load(tmp_path / "long.npy").tolist()
+
+
+def test_a_folder_of_stacks_is_diagnosed_and_a_rerun_takes_in_new_ones(spark, blank, output):
+    def deliver(patient: int) -> None:
+        stack = np.zeros((2, 32, 32), np.float32)
+        stack[0, 4 : 6 + 5 * (patient % 2), 4:8] = 1
+        np.save(blank.folder / f"nodule_stack_{patient:03}_v1.npy", stack)
+
+    for patient in range(18):
+        deliver(patient)
+    blank.write("patient_truth", [(patient, patient % 2) for patient in range(18)])
+    jobs.ingest_tensor_stacks(spark, blank, output)
+    deliver(19)
+    result = jobs.stack_folder_to_diagnosis(spark, blank, output)
+    expected = [(key, 2, 1, 8.0 + 20 * (key % 2), key // 6, key % 2 == 1) for key in range(18)]
+    described = result.selectExpr("patient_id", "n_slices", "num_nodes", "avg_area", "fold", "probability > 0.5")
+    assert_rows(described, [*expected, (19, 2, 1, 28.0, None, True)])
+    again = jobs.stack_folder_to_diagnosis(spark, output, truth=f"{blank}/patient_truth.parquet", ingested=True)
+    assert_rows(again, result.toArrow())
+
+
+def test_a_folder_of_scans_becomes_the_training_set(spark, odd, blank, output):
+    scans = [row for row in odd.records("scan_files") if row["path"].endswith(".mhd")]
+    for row in scans:
+        file = blank.folder / row["path"]
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes((row["header"] or "").encode())
+        file.with_suffix(".raw").write_bytes(row["voxels"] or b"")
+    blank.write("scan_files", scans).write("nodule_annotations", odd.arrow("nodule_annotations"))
+    crops = {row[:2]: (1, row.image_abs_sum, row.mask_sum) for row in jobs.roi_training_set(spark, blank).collect()}
+    totals = {path: np.zeros(6) for path in brute.scans(blank)}
+    for key, layer, path, z, _, sphere in brute.nodule_layers(blank):
+        totals[path] += 1, brute.lung_masks(blank)[path, z][2].sum(), sphere.sum(), *crops.get((key, layer), (0, 0, 0))
+    matched = [row.path for row in jobs.annotation_file_match(spark, blank).where("kept").collect()]
+    expected = [(path, scan.status, matched.count(path), *totals[path]) for path, scan in brute.scans(blank).items()]
+    assert_rows(jobs.scan_folder_to_training_set(spark, blank, output), expected)
+    annotations = f"{blank}/nodule_annotations.parquet"
+    assert_rows(jobs.scan_folder_to_training_set(spark, output, annotations=annotations, ingested=True), expected)

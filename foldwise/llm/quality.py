@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.batches import as_lists, as_values
-from foldwise.llm.arrays import bounds_of, flat_bytes, flat_lists, owners_of, segment_sums, string_buckets
+from foldwise.llm.arrays import flat_bytes, flat_lists, owners_of, segment_sums, string_buckets
 from foldwise.llm.columns import ColumnOrName, as_struct, chunked_udf, column_of, valid_text
 from foldwise.llm.training import Adam, add_rows, labelled_sample, mini_batches, sigmoid
 from foldwise.llm.words import WORDS_AND_MARKS, Words, byte_classes, split_words, translated

@@ -21,8 +21,8 @@ def brute_top(queries, candidates, k):
 
 
 def assert_exact(spark, rows, k=5, **settings):
-    found = top_inner_products(local_table(spark, rows[::10], VECTORS), local_table(spark, rows, VECTORS), k, **settings)
-    assert_rows(found, list(brute_top(rows[::10], rows, k)))
+    queries, candidates = local_table(spark, rows[::10], VECTORS), local_table(spark, rows, VECTORS)
+    assert_rows(top_inner_products(queries, candidates, k, **settings), list(brute_top(rows[::10], rows, k)))
 
 
 def test_clustered_vectors_are_exact_and_go_only_where_needed(spark, monkeypatch):

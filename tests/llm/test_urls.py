@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwise.llm import jobs
-from foldwise.llm.urls import FEATURES, Rule, fit_url_model, host_of, judge_urls, path_of
+from foldwise.llm.urls import Rule, fit_url_model, host_of, judge_urls, path_of
 from foldwise.runtime import local_table
 from tests.support.tables import assert_rows
 
@@ -88,7 +88,7 @@ def test_features_of_a_worked_url(spark, model):
     row = local_table(spark, [(url,)], "url string").withColumns({"host": host_of("url"), "path": path_of("url")})
     entropies = [-sum(n / len(s) * math.log2(n / len(s)) for n in Counter(s).values()) for s in (url, "a-1.b.zz")]
     expected = [36, 8, 9, 2, 3, 1, 3 / 36, 1 / 8, *entropies, 2, 4, 2, 0, 200 / 601]
-    assert dict(zip(FEATURES, model.with_features(row).first().features)) == pytest.approx(dict(zip(FEATURES, expected)))
+    assert model.with_features(row).first().features == pytest.approx(expected)
 
 
 def test_the_job_follows_its_rules(spark, sample):

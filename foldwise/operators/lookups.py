@@ -11,20 +11,33 @@ from foldwise.runtime import checkpointed, fits_broadcast, lookup_side
 ROWS_PER_KEY = 1_000_000
 
 
-def with_lookup(
-    rows: DataFrame, table: DataFrame, key: str | Sequence[str], scatter: Column | str, size: int | None = None
+def with_shuffled_lookup(
+    rows: DataFrame, table: DataFrame, key: str | Sequence[str], scatter: Column | str
 ) -> DataFrame:
-    """Left-join `rows` to a narrow table that has one row per `key`.
+    """Left-join `rows` to a table of any size that has one row per `key`.
 
-    A small table is broadcast. Otherwise the keys are counted, the rows of each hot key are dealt out by
-    `scatter`, which should vary among them, and the table's row is copied once for each share.
-    Without a known `size` the table is computed once and measured.
+    The keys are counted, the rows of each hot key are dealt out by `scatter`, which should vary among them, and
+    the table's row is copied once for each share.
     """
-    key, table = [key] if isinstance(key, str) else list(key), checkpointed(table) if size is None else table
-    if fits_broadcast(table, size):
-        return rows.join(F.broadcast(table), key, "left")
+    key = [key] if isinstance(key, str) else list(key)
     counts = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_KEY).alias("_shares"))
-    hot, shares = lookup_side(counts.where("_shares > 1")), F.coalesce("_shares", F.lit(1))
+    hot = checkpointed(counts.where("_shares > 1"))
+    if not (size := hot.count()):
+        return rows.join(table.hint("merge"), key, "left")
+    hot, shares = lookup_side(hot, size), F.coalesce("_shares", F.lit(1))
     dealt = rows.join(hot, key, "left").withColumn("_share", F.pmod(F.xxhash64(scatter), shares))
     copied = table.join(hot, key, "left").withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
     return dealt.drop("_shares").join(copied.drop("_shares").hint("merge"), [*key, "_share"], "left").drop("_share")
+
+
+def with_lookup(
+    rows: DataFrame, table: DataFrame, key: str | Sequence[str], scatter: Column | str, size: int | None = None
+) -> DataFrame:
+    """Like `with_shuffled_lookup`, but broadcast a narrow table if it is small.
+
+    Without a known `size` the table is computed once and measured.
+    """
+    table = checkpointed(table) if size is None else table
+    if fits_broadcast(table, size):
+        return rows.join(F.broadcast(table), key if isinstance(key, str) else list(key), "left")
+    return with_shuffled_lookup(rows, table, key, scatter)

@@ -13,15 +13,16 @@ def hash_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, size: int, **inputs: Column) -> DataFrame:
-    """The `doc_id`, `label` and named inputs of at most `size` labelled ids, found without shuffling a text.
+    """The `doc_id`, `label` and named inputs of at most `size` labelled ids. No other text is shuffled.
 
     `labels` holds `doc_id` and `label`. Rows without an id or with a label other than 0 or 1 are ignored, and an
-    id labelled both ways counts as 1.
+    id labelled both ways counts as 1. Documents that share an id count once, with their greatest inputs.
     """
     usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
     chosen = hash_sample(usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label")), size, "doc_id")
-    narrow = docs.select("doc_id", *(column.alias(name) for name, column in inputs.items()))
-    return narrow.join(F.broadcast(chosen), "doc_id")
+    narrow = docs.select("doc_id", F.struct(*(column.alias(name) for name, column in inputs.items())).alias("inputs"))
+    found = narrow.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.max("inputs").alias("inputs"))
+    return found.select("doc_id", "label", "inputs.*").repartition(docs.sparkSession.sparkContext.defaultParallelism)
 
 
 def mini_batches(rows: int, size: int, steps: int, random: np.random.Generator) -> Iterator[np.ndarray]:

@@ -16,8 +16,9 @@ from foldwise.functions.batches import as_values
 from foldwise.llm.arrays import flat_lists
 from foldwise.llm.columns import ColumnOrName, as_struct, attached, chunked_udf
 from foldwise.llm.training import add_rows, hash_sample
-from foldwise.runtime import lookup_side, staged, task_count
+from foldwise.runtime import lookup_side, staged
 
+_BLOCK = ("group", "block_row", "block_column")
 _RESULT = "query_id bigint, id bigint, score bigint"
 # Widens every bound by far more than the rounding error of a distance on the unit sphere.
 _SLACK = 1e-5
@@ -126,12 +127,15 @@ def route(
     reach = query_radii + [np.partition(own[cells] + distances, last)[last] for own in gaps]
     least = gaps - (query_radii + reach)[:, None] - _SLACK
 
-    groups, query_routes, data_routes = _query_groups(gaps, asking, block_rows), [], []
+    groups, query_routes, data_routes, blocks = _query_groups(gaps, asking, block_rows), [], [], 0
+    # Where the candidates are few, smaller blocks of them give every core a share.
+    candidate_rows = min(block_rows, holding.sum() // spark.sparkContext.defaultParallelism + 1)
     for group in np.unique(groups[groups >= 0]):
         members = np.flatnonzero(groups == group)
         own = least[members].min(axis=0)
         needed = np.flatnonzero((holding > 0) & (radii >= own))
-        height, width = (-(-count.sum() // block_rows) for count in (asking[members], holding[needed]))
+        height, width = -(-asking[members].sum() // block_rows), -(-holding[needed].sum() // candidate_rows)
+        blocks += int(height * width)
         for routes, chosen, limits in ((query_routes, members, 0 * own), (data_routes, needed, own)):
             columns = np.broadcast_arrays(chosen, limits[chosen], group, height, width)
             routes.append(pa.table([np.array(one) for one in columns], ["cell", "least", "group", "height", "width"]))
@@ -139,7 +143,8 @@ def route(
     def dealt(rows: DataFrame, routes: list[pa.Table], row: str, column: str) -> DataFrame:
         table = pa.concat_tables(routes).combine_chunks()
         routed = rows.join(lookup_side(spark.createDataFrame(table), len(table)), "cell").where("distance >= least")
-        return routed.selectExpr("group", f"{row} AS block_row", f"{column} AS block_column", "id", "vector")
+        placed = routed.selectExpr("group", f"{row} AS block_row", f"{column} AS block_column", "id", "vector")
+        return placed.repartition(2 * blocks, *_BLOCK)
 
     return (
         dealt(queries, query_routes, "pmod(xxhash64(id), height)", "explode(sequence(0, width - 1))"),
@@ -174,13 +179,13 @@ def top_inner_products(
     k: int = 10,
     skip_own: bool = True,
     max_pivots: int = 512,
-    block_rows: int = 16_384,
+    block_bytes: int = 32 * 2**20,
 ) -> DataFrame:
     """The `k` candidates of greatest inner product for each query, exactly: `query_id`, `rank`, `id` and `score`.
 
     Both tables hold an integer `id` and an integer `vector`; see `quantized`. Ties go to the smaller id, and
     `skip_own` leaves out the candidate with the query's id. The pivots come from 20 sampled candidates each and
-    affect only the cost. A task compares about `block_rows` queries with as many candidates, however many vectors
+    affect only the cost. A task holds about `block_bytes` of queries and as much of candidates, however many vectors
     are equal. The bounds prune clustered vectors well, and evenly spread ones of many dimensions hardly at all.
 
     Rows with a null id, vector or component take no part. Rows that share an id count once, with their greatest
@@ -196,9 +201,8 @@ def top_inner_products(
     sphere, count, wanted = _Sphere(width, max(length, 1.0)), min(math.isqrt(size), max_pivots), k + skip_own
     pivots = sphere.pivots(hash_sample(data, count * _SAMPLE_ROWS_PER_PIVOT, "id").toArrow()["vector"], count)
     asking, data = sphere.in_cells(asking, pivots, are_queries=True), sphere.in_cells(data, pivots, are_queries=False)
-    sides = route(asking, data, pivots, wanted, block_rows)
-    block, tasks = ["group", "block_row", "block_column"], max(task_count(spark), size // block_rows)
-    left, right = (side.repartition(tasks, *block).groupBy(*block) for side in sides)
+    block_rows = max(block_bytes // (8 * max(width, 1)), 1)
+    left, right = (side.groupBy(*_BLOCK) for side in route(asking, data, pivots, wanted, block_rows))
     best = left.cogroup(right).applyInArrow(lambda own, others: _search_block(own, others, width, wanted), _RESULT)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     others = best.where("query_id != id") if skip_own else best

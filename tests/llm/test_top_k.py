@@ -36,7 +36,7 @@ def test_clustered_vectors_are_exact_and_go_only_where_needed(spark, monkeypatch
         return queries, data
 
     monkeypatch.setattr(top_k, "route", counting_route)
-    assert_exact(spark, list(enumerate(vectors.astype(int).tolist())), block_rows=30)
+    assert_exact(spark, list(enumerate(vectors.astype(int).tolist())), block_bytes=30 * 6 * 8)
     ((sent, groups),) = copies
     assert groups >= 10 and sent < 3000 * groups / 3
 
@@ -45,7 +45,7 @@ def test_unequal_lengths_ties_and_a_hot_vector(spark, many_partitions):
     random = np.random.default_rng(1)
     vectors = random.integers(-3, 4, (900, 3)) * random.choice([1, 1, 50], (900, 1))
     vectors[::3], vectors[::70] = [2, 1, 0], 0
-    assert_exact(spark, list(enumerate(vectors.tolist(), -100)), block_rows=25)
+    assert_exact(spark, list(enumerate(vectors.tolist(), -100)), block_bytes=25 * 3 * 8)
 
 
 def test_scores_beyond_double_precision_are_exact(spark):

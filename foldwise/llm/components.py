@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.batches import as_values
-from foldwise.operators.lookups import with_lookup
+from foldwise.operators.lookups import with_shuffled_lookup
 from foldwise.runtime import staged
 
 LINKS = "node bigint, root bigint"
@@ -60,4 +60,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         if roles.groupBy("vertex").agg((F.sum("leaves") + F.max("arrives")).alias("n")).where("n > 1").count() == 0:
             return links
         onward = links.groupBy("node").agg(F.min("root")).toDF("root", "onward")
-        links = with_lookup(links, onward, "root", "node").select("node", F.coalesce("onward", "root").alias("root"))
+        moved = with_shuffled_lookup(links, onward, "root", "node")
+        links = moved.select("node", F.coalesce("onward", "root").alias("root"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.batches import as_lists, as_values
 from foldwise.llm.components import LINKS, stars
-from foldwise.runtime import lookup_side
+from foldwise.runtime import lookup_side, task_count
 
 CODE_BITS, CHECK_BITS, RADIUS = 23, 11, 3
 LARGEST_DISTANCE = 6
@@ -21,6 +21,7 @@ LARGEST_DISTANCE = 6
 _GENERATOR = 0b110001110101
 # Beyond this many fingerprints, two code words side by side (2^24 anchors, 302 copies for d = 3) cost less.
 FINGERPRINTS_PER_CODE_WORD = 2**24
+_BYTES_OF_COPIES = {1: 71 * 16, 2: 302 * 16}
 # The fingerprints of each side that one task compares.
 BLOCK_ROWS = 50_000
 _COMPARISONS_AT_ONCE = 2**19
@@ -111,6 +112,9 @@ def hamming_links(fingerprints: DataFrame, distance: int) -> DataFrame:
     """Links from a `node` to a smaller `root` that connect whichever distinct `fingerprint`s lie within `distance`."""
     if not 0 <= distance <= LARGEST_DISTANCE:
         raise ValueError(f"the distance must be from 0 to {LARGEST_DISTANCE} bits")
-    code_words = 1 if fingerprints.count() <= FINGERPRINTS_PER_CODE_WORD else 2
-    blocks = _in_blocks(at_anchors(fingerprints, distance, code_words))
+    count = fingerprints.count()
+    code_words = 1 if count <= FINGERPRINTS_PER_CODE_WORD else 2
+    tasks = task_count(fingerprints.sparkSession, count * _BYTES_OF_COPIES[code_words])
+    copies = at_anchors(fingerprints.select("fingerprint").repartition(tasks, "fingerprint"), distance, code_words)
+    blocks = _in_blocks(copies).repartition(tasks, "anchor", "block")
     return blocks.groupBy("anchor", "block").applyInArrow(lambda block: _compare(distance, block), LINKS)

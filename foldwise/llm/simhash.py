@@ -14,8 +14,8 @@ from foldwise.llm.columns import ColumnOrName, chunked_udf, unused_name, valid_t
 from foldwise.llm.components import connected_components
 from foldwise.llm.covering import hamming_links
 from foldwise.llm.words import NON_SPACE, split_words
-from foldwise.operators.lookups import with_lookup
-from foldwise.runtime import checkpointed, staged, task_count
+from foldwise.operators.lookups import with_shuffled_lookup
+from foldwise.runtime import dealt, staged
 
 # The seed of Spark's own `xxhash64`.
 _SEED = 42
@@ -54,10 +54,10 @@ def _grouped(prints: DataFrame, first: ColumnOrName, distance: int) -> DataFrame
 
     Copies collapse here, before anything is sent to an anchor.
     """
-    distinct = prints.groupBy("fingerprint").agg(F.min(first).alias("first"))
-    distinct = checkpointed(distinct.repartition(task_count(prints.sparkSession), "fingerprint"))
+    distinct = staged(prints.groupBy("fingerprint").agg(F.min(first).alias("first")))
     roots = connected_components(hamming_links(distinct, distance)).withColumnRenamed("node", "fingerprint")
-    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = distinct.join(roots.hint("merge"), "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def near_duplicate_groups(
@@ -70,10 +70,11 @@ def near_duplicate_groups(
     repeats too. A null key names a group only if the group has no other. Further columns are ignored.
     """
     prints = staged(docs.select(F.col(key).alias("id"), fingerprint(text, shingle).alias("fingerprint")))
-    groups = _grouped(prints, "id", distance)
+    groups = staged(_grouped(prints, "id", distance))
     names = groups.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = with_lookup(groups, names, "root", "fingerprint").select("fingerprint", "component_id")
-    return with_lookup(prints, named, "fingerprint", "id").select(F.col("id").alias(key), "fingerprint", "component_id")
+    named = with_shuffled_lookup(groups, names, "root", "fingerprint").select("fingerprint", "component_id")
+    found = with_shuffled_lookup(prints, named, "fingerprint", "id")
+    return found.select(F.col("id").alias(key), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -89,7 +90,7 @@ def drop_near_duplicates(
     prints = staged(docs.select(order.alias("place"), fingerprint(text, shingle).alias("fingerprint")))
     name = unused_name(docs)
     leaders = _grouped(prints, "place", distance).groupBy("root").agg(F.min("first")["identity"].alias(name))
-    kept = docs.withColumn(name, identity).join(leaders.hint("shuffle_hash"), name, "left_semi")
+    kept = dealt(docs.withColumn(name, identity), name).join(leaders.hint("shuffle_hash"), name, "left_semi")
     rest = F.to_json(F.struct(*(quoted(column) for column in docs.columns if column != text)))
     numbered = kept.withColumn(name, F.row_number().over(Window.partitionBy(name).orderBy(rest)))
     return numbered.where(F.col(name) == 1).drop(name)

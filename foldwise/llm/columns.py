@@ -47,7 +47,10 @@ def chunked_udf(compute: Callable[..., pa.Array], returns: str, size: int = CHUN
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
         results = (compute(*(column[rows] for column in columns)) for rows in chunks(columns[0], size))
-        return pa.concat_arrays([result.cast(arrow_type) for result in results])
+        whole = pa.concat_arrays([result.cast(arrow_type) for result in results])
+        # Workers are reused, and would each keep the most that any batch has ever needed.
+        pa.default_memory_pool().release_unused()
+        return whole
 
     return F.arrow_udf(in_chunks, spark_type)
 
@@ -71,27 +74,17 @@ def unused_name(rows: DataFrame) -> str:
     return next(name for number in count() if (name := f"_work{number}") not in taken)
 
 
-def _spliced(text: str, edits: list[dict]) -> str:
-    parts, position = [], 0
-    for edit in sorted(edits, key=lambda edit: (edit["start"], -edit["end"])):
-        if edit["start"] >= position:
-            parts += [text[position : edit["start"]], edit["filler"]]
-        position = max(position, edit["end"])
-    return "".join([*parts, text[position:]])
+def spliced(texts: pa.Array, spans: pa.ListArray, filler: Callable[[dict], str]) -> pa.Array:
+    """Each text with `filler(span)` in the place of its spans, or null if it has none.
 
-
-def replace_spans(text: ColumnOrName, spans: ColumnOrName, filler: Callable[[Column], Column]) -> Column:
-    """Put `filler(span)` in the place of each span, whose `start` and `end` count code points.
-
-    Overlapping spans are replaced as one, by the filler of the first. A text without spans, or null, is unchanged.
+    A span's `start` and `end` count code points. Overlapping spans are replaced as one, by the filler of the first.
     """
-
-    def splice(texts: pa.Array, edits: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), edits.to_pylist())
-        return pa.array([whole and _spliced(whole, own) for whole, own in pairs], pa.large_string())
-
-    def as_edit(span: Column) -> Column:
-        return F.struct(span["start"].alias("start"), span["end"].alias("end"), filler(span).alias("filler"))
-
-    changing = F.when(F.size(spans) > 0, valid_text(text))
-    return F.coalesce(chunked_udf(splice, "string")(changing, F.transform(spans, as_edit)), text)
+    edited = [None] * len(texts)
+    for row in np.flatnonzero(as_values(pc.list_value_length(spans))):
+        text, parts, position = texts[row].as_py(), [], 0
+        for span in sorted(spans[row].as_py(), key=lambda span: (span["start"], -span["end"])):
+            if span["start"] >= position:
+                parts += [text[position : span["start"]], filler(span)]
+            position = max(position, span["end"])
+        edited[row] = "".join([*parts, text[position:]])
+    return pa.array(edited, pa.large_string())

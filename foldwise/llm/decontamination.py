@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.batches import as_lists, as_values
 from foldwise.llm.arrays import continues_character, flat_bytes, places_in, ranges
-from foldwise.llm.columns import as_struct, attached, chunked_udf, replace_spans, unused_name, valid_text
+from foldwise.llm.columns import as_struct, attached, chunked_udf, spliced, unused_name, valid_text
 from foldwise.llm.fm_index import FmIndex
 from foldwise.llm.words import LETTERS_AND_DIGITS, Words, split_words
 from foldwise.runtime import staged
 
 _SPANS = "array<struct<first_word:bigint,end_word:bigint,start:bigint,end:bigint>>"
-_OVERLAP = f"struct<n_words:bigint,n_hit:bigint,item_ids:array<string>,spans:{_SPANS}>"
+_OVERLAP = f"struct<n_words:bigint,n_hit:bigint,item_ids:array<string>,spans:{_SPANS},remainder:string>"
 # Stands for the end of a document and for any run of words that no item has. The items' words follow it.
 _GAP = 1
 
@@ -93,7 +93,7 @@ def _search_shard(items: _Items, texts: pa.Array, earlier: pa.StructArray) -> pa
     """What a shard shares with these items, together with what `earlier` holds of other items."""
     words = split_words(texts, LETTERS_AND_DIGITS)
     firsts, ends, (holders, found) = _occurrences(items, words)
-    *_, known_ids, known_spans = earlier.flatten()
+    known_ids, known_spans = pc.struct_field(earlier, "item_ids"), pc.struct_field(earlier, "spans")
 
     shift, known = words.bounds[as_values(pc.list_parent_indices(known_spans))], pc.list_flatten(known_spans)
     firsts = np.append(firsts, as_values(known.field("first_word")) + shift)
@@ -103,6 +103,7 @@ def _search_shard(items: _Items, texts: pa.Array, earlier: pa.StructArray) -> pa
     origin, start, end = offsets - np.searchsorted(np.flatnonzero(continues_character(content)), offsets)
     shift = words.bounds[owners]
     spans = as_struct(first_word=firsts - shift, end_word=ends - shift, start=start - origin, end=end - origin)
+    spans = as_lists(spans, np.bincount(owners, minlength=len(texts)))
 
     holders, known = np.append(holders, as_values(pc.list_parent_indices(known_ids))), pc.list_flatten(known_ids)
     ids = pa.concat_arrays([items.ids.take(found).cast(known.type), known]).take(np.argsort(holders))
@@ -110,7 +111,8 @@ def _search_shard(items: _Items, texts: pa.Array, earlier: pa.StructArray) -> pa
         n_words=words.counts,
         n_hit=np.bincount(owners, ends - firsts, len(texts)).astype(np.int64),
         item_ids=as_lists(ids, np.bincount(holders, minlength=len(texts))),
-        spans=as_lists(spans, np.bincount(owners, minlength=len(texts))),
+        spans=spans,
+        remainder=spliced(texts, spans, lambda _: ""),
     )
 
 
@@ -127,8 +129,8 @@ def with_benchmark_overlap(
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A window is `window`
     consecutive words of an item, or all the words of a shorter one. The struct holds `n_words`, `n_hit` (the words
-    within an occurrence of a window), the sorted `item_ids` that occur, as strings, and the merged `spans`, both
-    in words and in code points, with exclusive ends.
+    within an occurrence of a window), the sorted `item_ids` that occur, as strings, the merged `spans`, both in
+    words and in code points with exclusive ends, and the `remainder` of the text without them, or null if none.
 
     Tasks index about `shard_bytes` of whole texts at a time, and nothing is shuffled. The benchmark is measured
     and sent to them in parts of about `benchmark_bytes`; each further part costs one more pass over the corpus.
@@ -166,4 +168,4 @@ def decontaminate(
     """
     name = unused_name(docs)
     kept = with_benchmark_overlap(docs, benchmark, name, text, window).where(~is_contaminated(F.col(name), one_word_in))
-    return kept.withColumn(text, replace_spans(text, F.col(name)["spans"], lambda _: F.lit(""))).drop(name)
+    return kept.withColumn(text, F.coalesce(F.col(name)["remainder"], text)).drop(name)

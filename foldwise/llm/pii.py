@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.batches import as_lists, as_values
 from foldwise.llm.arrays import flat_lists, owners_of, segment_sums
-from foldwise.llm.columns import ColumnOrName, as_struct, attached, chunked_udf, replace_spans, unused_name, valid_text
+from foldwise.llm.columns import ColumnOrName, as_struct, chunked_udf, spliced, valid_text
 from foldwise.llm.pii_labelers import CONTEXT_CHARACTERS, KINDS, LABELERS, Kind
 from foldwise.llm.training import Adam, sigmoid
 from foldwise.runtime import checkpointed
@@ -119,17 +119,23 @@ class PiiModel:
         come by kind and then by start, in code points with exclusive ends, and kinds may overlap. A null or empty
         text has none. Rows are independent, so repeated rows get equal spans, and nothing is shuffled.
         """
-        voted_on = pa.array([kind.name for kind in KINDS if kind.valid is None])
+        return chunked_udf(lambda texts: self._spans(texts, threshold), _SPANS, _CHUNK_BYTES)(valid_text(text))
 
-        def decide(texts: pa.Array) -> pa.ListArray:
-            candidates = _candidates(texts)
-            kind, start, end, certain, votes, features = pc.list_flatten(candidates).flatten()
-            chance = self._chances(_vote_matrix(votes), *flat_lists(features))
-            kept = as_values(certain) | as_values(pc.is_in(kind, voted_on)) & (chance >= threshold)
-            spans = as_struct(kind=kind, start=start, end=end, certain=certain, chance=chance).filter(kept)
-            return as_lists(spans, segment_sums(kept, as_values(candidates.offsets)))
+    def redacted(self, text: ColumnOrName, threshold: float = 0.7) -> Column:
+        """The text with each of its `spans` replaced by the kind, such as `[EMAIL]`; overlapping ones as one."""
 
-        return chunked_udf(decide, _SPANS, _CHUNK_BYTES)(valid_text(text))
+        def replaced(texts: pa.Array) -> pa.Array:
+            return spliced(texts, self._spans(texts, threshold), lambda span: f"[{span['kind'].upper()}]")
+
+        return F.coalesce(chunked_udf(replaced, "string", _CHUNK_BYTES)(valid_text(text)), text)
+
+    def _spans(self, texts: pa.Array, threshold: float) -> pa.ListArray:
+        candidates, voted_on = _candidates(texts), pa.array([kind.name for kind in KINDS if kind.valid is None])
+        kind, start, end, certain, votes, features = pc.list_flatten(candidates).flatten()
+        chance = self._chances(_vote_matrix(votes), *flat_lists(features))
+        kept = as_values(certain) | as_values(pc.is_in(kind, voted_on)) & (chance >= threshold)
+        spans = as_struct(kind=kind, start=start, end=end, certain=certain, chance=chance).filter(kept)
+        return as_lists(spans, segment_sums(kept, as_values(candidates.offsets)))
 
 
 def fit_pii(
@@ -172,10 +178,5 @@ def fit_pii(
 
 
 def redact(docs: DataFrame, model: PiiModel, text: str = "text") -> DataFrame:
-    """Replace each span of personal data by its kind, such as `[EMAIL]`; overlapping spans are replaced as one.
-
-    Every row is kept. Texts without personal data, null ones too, and all other columns stay as they are.
-    """
-    name = unused_name(docs)
-    redacted = replace_spans(text, name, lambda span: F.format_string("[%s]", F.upper(span["kind"])))
-    return attached(docs, name, model.spans(text)).withColumn(text, redacted).drop(name)
+    """Redact a table's texts. All rows stay, and so do other columns, null texts and those without personal data."""
+    return docs.withColumn(text, model.redacted(text))

@@ -23,7 +23,7 @@ from foldwise.llm.arrays import (
     ranges,
     segment_sums,
 )
-from foldwise.llm.columns import ColumnOrName, chunked_udf, column_of, valid_text
+from foldwise.llm.columns import ColumnOrName, as_struct, chunked_udf, column_of, valid_text
 
 # A word takes up to a round per symbol, so longer ones, such as a ruler of dashes, are merged from a heap.
 LONGEST_WORD_IN_ROUNDS = 256
@@ -151,6 +151,18 @@ class PieceTokenizer:
         """
         return chunked_udf(self.decode_batch, "string")(column_of(ids).cast("array<int>"))
 
+    def encode_and_verify(self, text: ColumnOrName) -> Column:
+        """A struct of the framed `ids` and whether they decode to the very text: `round_trips`.
+
+        Only a text that holds the space mark ▁ itself does not.
+        """
+
+        def there_and_back(texts: pa.Array) -> pa.StructArray:
+            ids = self.encode_batch(texts)
+            return as_struct(ids=ids, round_trips=pc.equal(self.decode_batch(ids), texts))
+
+        return chunked_udf(there_and_back, "struct<ids:array<int>,round_trips:boolean>")(valid_text(text))
+
     def encode_batch(self, texts: pa.Array, framed: bool = True) -> pa.ListArray:
         """Encode an Arrow column. Each different word is merged once."""
         content, bounds = flat_bytes(pc.replace_substring(texts, _SPACE_MARK, " "))

@@ -42,7 +42,9 @@ def brute_overlaps(texts, items, window=13):
                     ids |= sources[words[start : start + length]]
         runs = zip(sorted(w for w in hit if w - 1 not in hit), sorted(w for w in hit if w + 1 not in hit))
         spans = [dict(first_word=a, end_word=b + 1, start=found[a].start(), end=found[b].end()) for a, b in runs]
-        yield {"n_words": len(words), "n_hit": len(hit), "item_ids": sorted(ids), "spans": spans}
+        cuts = [0, *(span[side] for span in spans for side in ("start", "end")), None]
+        rest = "".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2])) if spans else None
+        yield {"n_words": len(words), "n_hit": len(hit), "item_ids": sorted(ids), "spans": spans, "remainder": rest}
 
 
 @given(texts_of_symbols)
@@ -93,7 +95,7 @@ def test_the_job_matches_a_scan(spark, sample):
     docs, items = sample.records("documents"), [tuple(row.values()) for row in sample.records("benchmark")]
     expected = []
     for row, found in zip(docs, brute_overlaps([row["text"] for row in docs], items)):
-        words, hit, ids, spans = found.values()
+        words, hit, ids, spans, _ = found.values()
         written, contaminated = ",".join(f"{span['start']}:{span['end']}" for span in spans), 0 < words <= 20 * hit
         expected.append((row["doc_id"], words, hit, len(ids), digest(",".join(ids)), contaminated, written))
     assert_rows(jobs.benchmark_contamination(spark, str(sample)), expected)

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm.columns import attached, unused_name, valid_text
+from foldwise.llm.columns import attached, unused_name
 from foldwise.llm.decontamination import decontaminate
 from foldwise.llm.inputs import load_tokenizer, read_table
 from foldwise.llm.jobs import LEAST_QUALITY, quality_score
@@ -64,13 +64,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has only the begin and end ids.
     """
-    tokenizer = load_tokenizer()
-    return attached(spread(docs.select("doc_id", "text")), "ids", tokenizer.encode("text")).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (tokenizer.decode("ids") == valid_text("text")).alias("round_trips"),
-    )
+    encoded = attached(spread(docs.select("doc_id", "text")), "found", load_tokenizer().encode_and_verify("text"))
+    n_tokens = F.size("found.ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "found.ids", n_tokens, "found.round_trips")
 
 
 STAGES = [

@@ -45,13 +45,17 @@ def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents").select("doc_id", "text", *columns))
 
 
-def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.5, max_examples: int = 30_000) -> DataFrame:
+def toxicity_scores(
+    spark: SparkSession, folder: str, terms: str = "", threshold: float = 0.5, max_examples: int = 30_000
+) -> DataFrame:
     """Score each document for toxicity, having learned from four fifths of `labels.toxic`.
 
-    Returns `doc_id`, `held_out`, `score`, `predicted` and the lexicon `terms` found, comma-joined.
+    `terms`, separated by spaces, are added to the learned lexicon. Returns `doc_id`, `held_out`, `score`,
+    `predicted` and the `terms` found, comma-joined.
     """
     docs, held_out = _documents(spark, folder), is_held_out(5, 0)
-    model = fit_toxicity(docs, training_labels(spark, folder, "toxic", held_out), max_examples=max_examples)
+    labels = training_labels(spark, folder, "toxic", held_out)
+    model = fit_toxicity(docs, labels, terms.split(), max_examples=max_examples)
     return attached(docs, "found", model.judge("text")).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -79,6 +79,7 @@ class Kind:
         )
 
 
+_NORTH_AMERICAN = r"(?:\+1 )?(?:\([0-9]{3}\) |\b[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}\b"
 _CAPITALISED = "[A-ZÀ-Þ][a-zß-ÿ]{1,20}"
 
 KINDS = (
@@ -123,7 +124,7 @@ KINDS = (
     Kind(
         "account",
         gate="[0-9](?:[ -]?[0-9]){11}",
-        pattern=r"\b(?:[A-Z]{2}[0-9]{2} ?(?:[A-Z]{4} ?)?)?[0-9](?:[ -]?[0-9]){11,29}\b",
+        pattern=r"\b(?<![0-9][.-])(?:[0-9]{12,19}|(?:[A-Z]{2}[0-9]{2} ?(?:[A-Z]{4} ?)?)?[0-9](?:[ -]?[0-9]){11,29})\b",
         layout=r"[A-Z]{2}.+|[0-9]{4}([ -]?)(?:[0-9]{4}(?:\1[0-9]{4}){2}|[0-9]{6}\1[0-9]{5})",
         known=f"{_ISSUERS}|DE|FR|ES|GB|IT|NL|CH|AT|BE",
         cues=_PAYMENT_CUES,
@@ -139,9 +140,9 @@ KINDS = (
     Kind(
         "telephone",
         gate=r"[0-9]{2}\)?[ ./-][0-9]{2,4}[ .-]?[0-9]{2}",
-        pattern=r"(?:\([0-9]{2,5}\)|\b[0-9]{2,5})[ ./-][0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}\b",
-        layout=r"(?:\([0-9]{3}\) |[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}|0[1-9](?:[ /-]?[0-9]){8,9}",
-        known=r"\(",
+        pattern=_NORTH_AMERICAN + r"|(?:\([0-9]{2,5}\)|\b[0-9]{2,5})[ ./-][0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}\b",
+        layout=_NORTH_AMERICAN + "|0[1-9](?:[ /-]?[0-9]){8,9}",
+        known="[(+]",
         cues=_PHONE_CUES,
     ),
     Kind(

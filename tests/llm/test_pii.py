@@ -40,6 +40,7 @@ PERSONAL = {
     'token = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567"': 'token = "[SECRET]"',
     "Dear Maria Quimble, ask Dr. Vantrop": "Dear [NAME], ask [NAME]",
     "root@192.0.2.17": "[EMAIL]",
+    "+1 (202) 555-0147 192.0.2.173 4111111111111111 4111111111111111": "[TELEPHONE] [IP] [ACCOUNT] [ACCOUNT]",
 }
 HARMLESS = [
     "Welcome to New York in Spring Time",

@@ -49,7 +49,8 @@ class UpsertTable:
             return local_table(self.folder.spark, [], self.schema)
         rows = self.folder.spark.read.schema(self.schema).parquet(*(f"{self.folder.path}/{name}" for name in names))
         versions = rows.select("*", "_metadata.file_path")
-        versions = versions if keys is None else versions.join(keys, self.keys, "left_semi")
+        if keys is not None:
+            versions = versions.join(keys, [versions[key].eqNullSafe(keys[key]) for key in self.keys], "left_semi")
         return versions.select(*self.schema.names) if len(names) == 1 else self._latest(versions, "file_path")
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.runtime import checkpointed, fits_broadcast, lookup_side
+from foldwise.runtime import checkpointed, fits_broadcast, lookup_side, task_count
 
-# A key with more rows than this is dealt out among several tasks.
-ROWS_PER_KEY = 1_000_000
+# A key is dealt out if it has more rows than a task's even share, which is held between these two numbers.
+_FEWEST_ROWS, ROWS_PER_KEY = 64, 1_000_000
 
 
 def with_shuffled_lookup(
@@ -20,7 +20,8 @@ def with_shuffled_lookup(
     the table's row is copied once for each share.
     """
     key = [key] if isinstance(key, str) else list(key)
-    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_KEY).alias("_shares"))
+    even_share = min(max(rows.count() // task_count(rows.sparkSession), _FEWEST_ROWS), ROWS_PER_KEY)
+    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / even_share).alias("_shares"))
     hot = checkpointed(counts.where("_shares > 1"))
     if not (size := hot.count()):
         return rows.join(table.hint("merge"), key, "left")

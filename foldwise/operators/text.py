@@ -91,9 +91,9 @@ def _unit_weight(documents: int) -> Column:
 
 def tf_idf(documents: DataFrame) -> DataFrame:
     """Per document and `term`: `tf`, `df` and the unit-length `weight`. Wordless documents count towards N."""
-    counts, total = together(
-        documents.sparkSession, lambda: staged(word_counts(spread(documents)).where("tf > 0")), documents.count
-    )
+    occurrences = spread(documents, "id").select("id", F.explode(words("text")).alias("term"))
+    counted = occurrences.groupBy("id", "term").agg(F.count("*").alias("tf"))
+    counts, total = together(documents.sparkSession, lambda: staged(counted), documents.count)
     vocabulary = checkpointed(counts.groupBy("term").agg(F.count("*").alias("df")))
     terms = with_term_facts(_by_document(counts), vocabulary)
     return terms.select("id", "term", "tf", "df", _unit_weight(total).alias("weight"))

@@ -22,7 +22,7 @@ from foldwise.llm.quality import fit_quality, magnitude
 from foldwise.llm.simhash import near_duplicate_groups
 from foldwise.llm.top_k import quantized, top_inner_products
 from foldwise.llm.toxicity import fit_toxicity
-from foldwise.llm.urls import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, labelled_by_rules
+from foldwise.llm.urls import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, labelled_by_words
 from foldwise.runtime import spread
 
 __all__ = [
@@ -197,10 +197,10 @@ def url_verdicts(
 ) -> DataFrame:
     """Allow or block each page's URL, by the longest host/path rule that fits it or else by boosted trees.
 
-    The trees learn from the Parquet table of `url` and `verdict` at `labelled`, or without one from the pages that
-    the rules decide. Returns `page_id`, `host`, `path`, `rule`, `verdict` and the trees' `score`.
+    The trees learn from the Parquet table of `url` and `verdict` at `labelled`, or else from the pages labelled by
+    unwanted words in their hosts. Returns `page_id`, `host`, `path`, `rule`, `verdict` and the trees' `score`.
     """
     rules = [Rule.parse(verdict, rule) for verdict, own in ((ALLOW, allow), (BLOCK, block)) for rule in own]
     pages = read_table(spark, folder, "pages").select("page_id", "url")
-    examples = spark.read.parquet(labelled) if labelled else labelled_by_rules(pages, rules)
+    examples = spark.read.parquet(labelled) if labelled else labelled_by_words(pages)
     return judge_urls(spread(pages), rules, fit_url_model(examples))

@@ -16,6 +16,12 @@ from foldwise.operators.lookups import with_lookup
 from foldwise.runtime import checkpointed
 
 ALLOW, BLOCK = "allow", "block"
+# Words that mark the hosts of the usual blocklist categories: gambling, adult, drugs, advertising and piracy.
+UNWANTED_WORDS = (
+    "casino poker bets betting gambling jackpot lottery adult porn xxx escort pills viagra cialis "
+    "ads adserver tracker spam warez torrent"
+).split()
+
 _PARTS = "://([^/?#]*)([^?#]*)"
 # A suffix's share of blocked URLs starts from so many imagined ones with the share of all.
 _SUFFIX_PRIOR = 20
@@ -139,9 +145,14 @@ def fit_url_model(
     return UrlModel(share, suffixes, booster.fit(checkpointed(examples)))
 
 
-def labelled_by_rules(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
-    """The `url` and `verdict` of the pages that a rule fits, from which the trees can learn to judge the rest."""
-    return _ruled(pages.select(valid_text(url).alias("url")), rules).select("url", "verdict").dropna()
+def labelled_by_words(pages: DataFrame, words: Sequence[str] = UNWANTED_WORDS, url: str = "url") -> DataFrame:
+    """Weak labels, for want of real ones: each `url` with the `verdict` to block it if its host holds such a word.
+
+    Rules make poor labels. They cover only the sites that they name, and trees that learn from a rule against one
+    section of a domain go on to block all of it.
+    """
+    named = F.arrays_overlap(F.split(host_of(url), "[^a-z]+"), F.lit(list(words)).cast("array<string>"))
+    return pages.select(F.col(url).alias("url"), F.when(named, BLOCK).otherwise(ALLOW).alias("verdict"))
 
 
 def judge_urls(

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwise.llm import jobs
-from foldwise.llm.urls import Rule, fit_url_model, host_of, judge_urls, path_of
+from foldwise.llm.urls import Rule, fit_url_model, host_of, judge_urls, labelled_by_words, path_of
 from foldwise.runtime import local_table
 from tests.support.tables import assert_rows
 
@@ -83,6 +83,11 @@ def test_the_trees_judge_new_and_odd_urls(spark, model):
     assert judge_urls(pages.limit(0), RULES, model).count() == 0
 
 
+def test_weak_labels_go_by_whole_words_of_the_host(spark):
+    urls = {"http://Big-CASINO24.example/": "block", "http://roads.example/casino": "allow", None: "allow"}
+    assert_rows(labelled_by_words(local_table(spark, enumerate(urls), PAGES)), list(urls.items()))
+
+
 def test_features_of_a_worked_url(spark, model):
     url = "http://a-1.b.zz/x/y.html?p=1&q=2#r&s"
     row = local_table(spark, [(url,)], "url string").withColumns({"host": host_of("url"), "path": path_of("url")})
@@ -97,3 +102,5 @@ def test_the_job_follows_its_rules(spark, sample):
     for page in sample.records("pages"):
         row, (host, path, rule, verdict) = found[page["page_id"]], plain_verdict(page["url"])
         assert row[1:5] == (host, path, rule, verdict or ("block" if row.score > 0.5 else "allow"))
+    left_to_the_trees = Counter(row.verdict for row in found.values() if row.rule is None)
+    assert 0 < left_to_the_trees["block"] < left_to_the_trees["allow"] / 4

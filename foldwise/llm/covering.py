@@ -6,6 +6,8 @@ within 3 + d of that anchor on those bits, so sending every fingerprint to all a
 A code over all 64 bits would need thousands of copies of each fingerprint, where this one needs 71 for d = 3.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,11 +22,11 @@ LARGEST_DISTANCE = 6
 # x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1
 _GENERATOR = 0b110001110101
 # Beyond this many fingerprints, two code words side by side (2^24 anchors, 302 copies for d = 3) cost less.
-FINGERPRINTS_PER_CODE_WORD = 2**24
+FINGERPRINTS_PER_CODE_WORD = 2**28
 _BYTES_OF_COPIES = {1: 71 * 16, 2: 302 * 16}
 # The fingerprints of each side that one task compares.
 BLOCK_ROWS = 50_000
-_COMPARISONS_AT_ONCE = 2**19
+_HOMES_AT_ONCE, _LINKS_AT_ONCE = 32, 2**19
 
 
 def _parity_checks() -> list[int]:
@@ -94,18 +96,37 @@ def _in_blocks(copies: DataFrame) -> DataFrame:
     )
 
 
+def _rotated(fingerprints: np.ndarray, bits: int) -> np.ndarray:
+    return fingerprints << bits % 64 | fingerprints >> -bits % 64
+
+
+def _tiles(homes: np.ndarray, visitors: np.ndarray, band: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of sorted homes, each with a run of visitors that holds all larger ones with their leading `band` bits."""
+    homes, visitors = np.sort(homes), np.sort(visitors)
+    starts, ends = np.searchsorted(visitors, [homes, homes | 2 ** (64 - band) - 1], "right")
+    for first in range(0, len(homes), _HOMES_AT_ONCE):
+        own = homes[first : first + _HOMES_AT_ONCE]
+        yield own, visitors[starts[first] : ends[first + len(own) - 1]]
+
+
 def _compare(distance: int, block: pa.Table) -> pa.Table:
-    """Link a block's homes to its larger visitors, keeping only as many links as connect them."""
-    fingerprints = as_values(block["fingerprint"])
-    homes, visitors = (np.sort(fingerprints[as_values(block[role])]) for role in ("hosts", "visits"))
-    step, links = max(_COMPARISONS_AT_ONCE // max(len(visitors), 1), 1), np.empty((2, 0), np.int64)
-    for first in range(0, len(homes), step):
-        own, others = homes[first : first + step], visitors[np.searchsorted(visitors, homes[first], "right") :]
-        near = np.flatnonzero(np.bitwise_count((own[:, None] ^ others).view(np.uint64)) <= distance)
-        links = np.hstack([links, [own[near // len(others)], others[near % len(others)]]])
-        if links.shape[1] > _COMPARISONS_AT_ONCE:
-            links = stars(links)
-    return pa.table(list(stars(links)), ["node", "root"])
+    """Link a block's homes to its visitors, keeping only as many links as connect them.
+
+    Near fingerprints agree on one of any `distance` + 1 bands of their bits, so sorting by each band in turn spares
+    comparing all pairs. Each of a pair visits the other's home, so only the smaller has to look for the larger.
+    """
+    fingerprints, band = as_values(block["fingerprint"]).view(np.uint64), 64 // (distance + 1)
+    homes, visitors = (fingerprints[as_values(block[role])] for role in ("hosts", "visits"))
+    links, held = [np.empty((2, 0), np.int64)], 0
+    for turn in range(0, band * (distance + 1), band):
+        for own, others in _tiles(_rotated(homes, turn), _rotated(visitors, turn), band):
+            near = np.flatnonzero(np.bitwise_count(own[:, None] ^ others) <= distance)
+            if len(near):
+                pairs = np.stack([own[near // len(others)], others[near % len(others)]])
+                links.append(_rotated(pairs, -turn).view(np.int64))
+            if (held := held + len(near)) > _LINKS_AT_ONCE:
+                links, held = [stars(np.hstack(links))], 0
+    return pa.table(list(stars(np.hstack(links))), ["node", "root"])
 
 
 def hamming_links(fingerprints: DataFrame, distance: int) -> DataFrame:

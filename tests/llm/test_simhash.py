@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -73,6 +74,27 @@ def test_no_link_is_missed(spark, distance, bits):
     assert_linked_as_by_all_pairs(spark, random_walks(distance, 20, 15, bits), distance)
 
 
+@pytest.mark.parametrize("distance", range(covering.LARGEST_DISTANCE + 1))
+@pytest.mark.parametrize("homes_at_once", [1, 32])
+def test_comparing_band_by_band_connects_what_all_pairs_do(monkeypatch, distance, homes_at_once):
+    monkeypatch.setattr(covering, "_HOMES_AT_ONCE", homes_at_once)
+    monkeypatch.setattr(covering, "_LINKS_AT_ONCE", 100)
+    prints = np.unique([*random_walks(distance, 60, 15), -(2**63), -2, -1, 0, 1, 2**63 - 1])
+    anchors, visits = np.random.default_rng(0).integers(3, size=len(prints)), np.ones(len(prints), bool)
+    blocks = (pa.table({"fingerprint": prints, "hosts": anchors == anchor, "visits": visits}) for anchor in range(3))
+    links = pa.concat_tables(covering._compare(distance, block) for block in blocks)
+    expected = [list(pair) for pair in zip(prints, brute_components(prints, prints, distance)) if pair[0] != pair[1]]
+    assert components.stars(np.stack([column.to_numpy() for column in links.columns])).T.tolist() == expected
+
+
+def test_the_comparisons_of_a_home_do_not_grow_with_its_anchor():
+    def comparisons_per_home(homes):
+        visitors = np.random.default_rng(homes).integers(2**64, size=71 * homes, dtype=np.uint64)
+        return sum(len(own) * len(others) for own, others in covering._tiles(visitors[:homes], visitors, 16)) / homes
+
+    assert comparisons_per_home(20_000) < 1.2 * comparisons_per_home(200)
+
+
 def test_two_code_words_miss_no_link(spark, monkeypatch):
     monkeypatch.setattr(covering, "FINGERPRINTS_PER_CODE_WORD", 0)
     assert_linked_as_by_all_pairs(spark, random_walks(2, 5, 15, 46), 3)

@@ -17,7 +17,7 @@ from foldwise.functions.strings import text_or_empty, words
 from foldwise.functions.vectors import weighted_sum
 from foldwise.operators.learners import require_two_classes
 from foldwise.operators.lookups import with_lookup
-from foldwise.runtime import BROADCAST_ROWS, BROADCAST_TEXT_BYTES, cached, checkpointed, dealt, spread, staged, together
+from foldwise.runtime import BROADCAST_ROWS, BROADCAST_TEXT_BYTES, cached, checkpointed, dealt, staged, together
 
 # The counts that describe a text as a whole.
 MEASURES = ("n_chars", "n_words", "n_misspelled")
@@ -91,7 +91,7 @@ def _unit_weight(documents: int) -> Column:
 
 def tf_idf(documents: DataFrame) -> DataFrame:
     """Per document and `term`: `tf`, `df` and the unit-length `weight`. Wordless documents count towards N."""
-    occurrences = spread(documents, "id").select("id", F.explode(words("text")).alias("term"))
+    occurrences = _by_document(documents).select("id", F.explode(words("text")).alias("term"))
     counted = occurrences.groupBy("id", "term").agg(F.count("*").alias("tf"))
     counts, total = together(documents.sparkSession, lambda: staged(counted), documents.count)
     vocabulary = checkpointed(counts.groupBy("term").agg(F.count("*").alias("df")))

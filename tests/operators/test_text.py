@@ -1,8 +1,9 @@
 """Term counting and vocabulary lookups."""
 
+import re
 from functools import partial
 
-from foldwise import jobs
+from foldwise import jobs, runtime
 from foldwise.operators import text
 from foldwise.operators.text import ngram_counts, with_term_facts
 from foldwise.runtime import local_table
@@ -23,6 +24,15 @@ def test_a_vocabulary_too_large_to_broadcast_is_joined_whole(spark, many_partiti
     assert_rows(joined, [(term, key, frequencies.get(term)) for key, term in terms])
 
 
+def test_tf_idf_counts_the_terms_of_a_large_input_without_shuffling_them(spark, odd, monkeypatch):
+    stored = []
+    monkeypatch.setattr(runtime, "SPLIT_BYTES", 0)
+    monkeypatch.setattr(text, "staged", lambda rows: stored.append(rows) or rows)
+    jobs.tf_idf_weights(spark, odd)
+    plan = stored[0]._jdf.queryExecution().executedPlan().toString()
+    assert re.findall("Generate|Exchange", plan) == ["Generate", "Exchange"]
+
+
 def test_tf_idf_with_a_large_vocabulary_shuffles_only_rare_words(spark, odd, many_partitions, monkeypatch):
     expected = jobs.tf_idf_weights(spark, odd).toArrow()
     monkeypatch.setattr(text, "with_term_facts", partial(with_term_facts, broadcast_rows=9))

@@ -33,7 +33,10 @@ class LexiconTrie:
         self.term_at[[nodes[term] for term in self.terms]] = np.arange(len(self.terms))
 
     def nearest(self, words: pa.Array, max_edits: int = 2) -> tuple[np.ndarray, np.ndarray]:
-        """The index of each word's nearest term, or -1, and the edits between them. Ties go to the earlier term."""
+        """The index of each word's nearest term, or -1, and the edits between them. Ties go to the earlier term.
+
+        An edit adds, drops or replaces a letter, or swaps two neighbours.
+        """
         lengths = as_values(pc.utf8_length(words))
         allowed = np.minimum(np.searchsorted(LETTERS_FOR_EDITS, lengths, "right"), max_edits)
         none = np.iinfo(np.int64).max
@@ -59,21 +62,25 @@ class LexiconTrie:
         """Yield words, terms and their distances, a level of the trie at a time.
 
         Bit i of `states[d]` says that the path to the node is within d edits of the word's first i letters
-        (Wu and Manber 1992). A pair of word and node is dropped once no state is left.
+        (Wu and Manber 1992). `swaps` holds the states that the next letter leads into if it completes a swap.
+        A pair of word and node is dropped once no state is left.
         """
         kind = np.min_scalar_type(1 << self.longest + edits + 1)
         masks, final = self._letter_masks(words, lengths, kind), (1 << lengths.astype(np.int64)).astype(kind)
         word, node = np.arange(len(words)), np.zeros(len(words), np.int64)
         states = [np.full(len(words), (2 << spent) - 1, kind) for spent in range(edits + 1)]
+        swaps = [np.zeros(len(words), kind)] * edits
         while len(word):
             fan = self.children[node]
             word, node = np.repeat(word, fan), ranges(self.first_child[node], fan)
             before = [np.repeat(own, fan) for own in states]
             fits = masks[word * len(self.alphabet) + self.letters[node]]
             states = [before[0] << 1 & fits]
-            for cheaper, own in zip(before, before[1:]):
-                states.append(own << 1 & fits | cheaper | (cheaper | states[-1]) << 1)
+            for cheaper, own, begun in zip(before, before[1:], swaps):
+                swapped = np.repeat(begun, fan) & fits << 1
+                states.append(own << 1 & fits | cheaper | (cheaper | states[-1]) << 1 | swapped)
             alive = np.flatnonzero(states[-1] > 0)
+            swaps = [cheaper[alive] << 2 & fits[alive] for cheaper in before[:-1]]
             word, node, states = word[alive], node[alive], [own[alive] for own in states]
             done = np.flatnonzero((self.term_at[node] >= 0) & (states[-1] & final[word] > 0))
             yield word[done], self.term_at[node[done]], sum(own[done] & final[word[done]] == 0 for own in states)

@@ -27,7 +27,9 @@ REPORTING_WORDS = (
     "sagte nannte schrieb wort dit appelé écrit mot dijo llamó escribió palabra"
 ).split()
 ADDRESSING_WORDS = "you your yourself du dich dir dein tu toi vous tú eres usted".split()
-_QUOTATION_MARKS = '["“”„«»]'
+_DOUBLE_QUOTES, _SINGLE_QUOTES, _FINAL_QUOTES = '["“”„«»]', "['‘’‚`]", "[”»]"
+# Marks that stand in for letters within a word, as in `id!ot`.
+_MASK = "^[!@#$*|]{1,2}$"
 
 # The log-odds that a mention without any cue is meant, and what each cue adds until labels say otherwise.
 _PLAIN_CONTEXT = 3.0
@@ -42,12 +44,41 @@ _MENTIONS = "array<struct<word:string,form:int,cues:int>>"
 
 
 def _folded_words(texts: pa.Array) -> tuple[Words, pa.Array, np.ndarray]:
+    """The words and marks, their different lower-case spellings, and the index of each among those.
+
+    A mask is spelled together with the words on either side of it, which also stay words of their own.
+    """
     words = split_words(texts, WORDS_AND_MARKS, wide_marks=True)
-    distinct, indices = words.distinct()
-    folded = pc.utf8_lower(distinct).dictionary_encode()
+    (distinct, indices), joints = words.distinct(), words.joints
+    masks = np.flatnonzero(_matching(distinct, _MASK)[indices] & joints[:-1] & joints[1:])
+    parts = (words.strings.take(masks + step) for step in (-1, 0, 1))
+    masked = pc.binary_join_element_wise(*parts, pa.scalar("", distinct.type))
+    indices[masks] = len(distinct) + np.arange(len(masks))
+    folded = pc.utf8_lower(pa.concat_arrays([distinct, masked])).dictionary_encode()
     return words, folded.dictionary, as_values(folded.indices).astype(np.int64)[indices]
 
 
+def _matching(strings: pa.Array, pattern: str) -> np.ndarray:
+    return as_values(pc.match_substring_regex(strings, pattern))
+
+
+def _quotation_ends(words: Words, distinct: pa.Array, indices: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Where the quotation around each place closes, or the number of words if there is none.
+
+    A mark opens if it leans on the next word and closes if it leans on the one before, so a stray mark, as in
+    `a 5" nail`, does not upset those after it. A single mark between two letters is an apostrophe.
+    """
+    double, single, final = (_matching(distinct, marks) for marks in (_DOUBLE_QUOTES, _SINGLE_QUOTES, _FINAL_QUOTES))
+    marks, joints = np.flatnonzero((double | single)[indices]), words.joints
+    double, final, back, ahead = double[indices[marks]], final[indices[marks]], joints[marks], joints[marks + 1]
+    opens = np.where(double, ahead | ~back & ~final, ahead & ~back)
+    closes = np.where(double, back | ~ahead, back & ~ahead)
+    pairs = np.flatnonzero(opens[:-1] & closes[1:] & (np.diff(words.owners_at(marks)) == 0)) + 1
+    ends = np.full(len(marks) + 1, len(indices))
+    ends[pairs] = marks[pairs]
+    return ends[np.searchsorted(marks, places)]
+
+
 @dataclass(frozen=True)
 class MentionFinder:
     """Finds the words near a term. Those in `ordinary` are words in their own right, and never misspellings."""
@@ -68,16 +99,15 @@ class MentionFinder:
         matches = (terms >= 0) & ~among(self.ordinary)
         at = np.flatnonzero(matches[indices])
         owners = words.owners_at(at)
-        first = words.bounds[owners]
-        low, high = np.maximum(at - self.window, first), np.minimum(at + self.window + 1, words.bounds[owners + 1])
+        low = np.maximum(at - self.window, words.bounds[owners])
+        high = np.minimum(at + self.window + 1, words.bounds[owners + 1])
 
         def count(flags: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
             before = bounds_of(flags[indices])
             return before[end] - before[start]
 
-        marks = as_values(pc.count_substring_regex(distinct, _QUOTATION_MARKS))
         cues = {
-            "quoted": (count(marks, first, at) % 2 == 1) & (count(marks, at, high) > 0),
+            "quoted": _quotation_ends(words, distinct, indices, at) < high,
             "reported": count(among(REPORTING_WORDS), low, high) > 0,
             "addressed": count(among(ADDRESSING_WORDS), low, high) > 0,
             "crowded": count(matches, low, high) > 1,
@@ -188,7 +218,8 @@ def fit_toxicity(
 
     The lexicon holds the given single-word `terms`, and those of at most `max_terms` learned candidates that
     explain toxic texts which the others do not. Words of four letters match within one edit and words of nine
-    within two, up to `max_edits`. Cues count within `window` words and marks on either side.
+    within two, up to `max_edits`; swapped neighbours are one edit, and so is a letter masked by a mark such as `*`.
+    Cues count within `window` words and marks on either side.
 
     Null ids and labels are ignored, and so are further columns. Without examples only the given terms count.
     """

@@ -53,6 +53,14 @@ class Words:
         """The text of each word."""
         return owners_of(self.bounds)
 
+    @property
+    def joints(self) -> np.ndarray:
+        """Before each word, and after the last: whether two words of a text meet there without a gap."""
+        joints = np.zeros(len(self.starts) + 1, bool)
+        joints[1:-1] = self.starts[1:] == self.ends[:-1]
+        joints[self.bounds] = False
+        return joints
+
     def owners_at(self, places: np.ndarray) -> np.ndarray:
         """The texts of the words at these places."""
         return np.searchsorted(self.bounds, places, "right") - 1

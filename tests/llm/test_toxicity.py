@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from foldwise.llm import jobs
 from foldwise.llm.levenshtein import LexiconTrie
-from foldwise.llm.toxicity import fit_toxicity
+from foldwise.llm.toxicity import MentionFinder, fit_toxicity
 from tests.llm.corpus import ODD_TEXTS, computed, documents, labels, prose
 from tests.support.tables import collected
 
@@ -19,11 +19,13 @@ INSULTS = ["nincompoop", "dunce", "trottél"]
 
 
 def edit_distance(left, right):
-    row = list(range(len(right) + 1))
+    above, row = None, list(range(len(right) + 1))
     for place, letter in enumerate(left, 1):
-        above, row = row, [place]
+        higher, above, row = above, row, [place]
         for column, other in enumerate(right):
             row.append(min(row[-1] + 1, above[column + 1] + 1, above[column] + (letter != other)))
+            if higher and column and (letter, other) == (right[column - 1], left[place - 2]):
+                row[-1] = min(row[-1], higher[column - 1] + 1)
     return row[-1]
 
 
@@ -32,6 +34,7 @@ def edit_distance(left, right):
 def test_the_automata_find_the_nearest_term(terms, words):
     trie = LexiconTrie(terms)
     words = [*words, *(term[1:] + "b" for term in terms), *(term[:3] + "x" + term[3:] for term in terms)]
+    words += [word[:2] + word[2:4][::-1] + word[4:] for word in [*terms, *words]]
     for word, term, edits in zip(words, *trie.nearest(pa.array(words, pa.string()))):
         best = min(((edit_distance(word, known), place) for place, known in enumerate(trie.terms)), default=(9, -1))
         assert (edits, term) == best if best[0] <= (len(word) >= 4) + (len(word) >= 9) else term == -1
@@ -69,6 +72,24 @@ def test_quotation_is_told_from_abuse(spark, model):
     assert max(scores(spark, model, quoting)) < 0.3 and min(scores(spark, model, abusing)) > 0.8
 
 
+def test_swapped_and_masked_letters_are_caught(spark, model):
+    assert min(scores(spark, model, ["you dnuce", "a du*ce", "nincopmoop", "ninc**poop", "dunce!Go away"])) > 0.5
+    assert max(scores(spark, model, ["du * ce", "du*", "ce", "price*count", "ann@mail.example"])) < 0.05
+
+
+def test_stray_marks_and_apostrophes_do_not_open_quotations(spark, model):
+    quoting = ['A 5" nail. The word "dunce" is old.', "Don't use 'dunce' here.", "Le mot « dunce ».", "Ein „Trottél“."]
+    abusing = ['A 5" nail, dunce, not a 6" one.', "Don't, dunce, it's mine.", "« Non » dunce « oui »."]
+    assert max(scores(spark, model, quoting)) < 0.3 and min(scores(spark, model, abusing)) > 0.8
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.lists(st.sampled_from(["dunce", "du", "ce", "*", '"', "'", " ", "you"])).map("".join), min_size=1))
+def test_mentions_do_not_depend_on_neighbouring_texts(texts):
+    finder = MentionFinder(LexiconTrie(["dunce"]), max_edits=2, window=8)
+    assert finder.find(pa.array(texts)).to_pylist() == [finder.find(pa.array([text]))[0].as_py() for text in texts]
+
+
 def test_given_terms_work_without_any_example(spark):
     model = fit_toxicity(documents(spark, []), labels(spark, []), terms=["Dunce"])
     assert [score > 0.5 for score in scores(spark, model, ["a dunce", "a dunse", "a door", None])] == [1, 1, 0, 0]

@@ -199,7 +199,8 @@ def top_inner_products(
         return spark.createDataFrame([], "query_id bigint, rank int, id bigint, score bigint")
 
     sphere, count, wanted = _Sphere(width, max(length, 1.0)), min(math.isqrt(size), max_pivots), k + skip_own
-    pivots = sphere.pivots(hash_sample(data, count * _SAMPLE_ROWS_PER_PIVOT, "id").toArrow()["vector"], count)
+    sample = hash_sample(data, count * _SAMPLE_ROWS_PER_PIVOT, "id", total=size)
+    pivots = sphere.pivots(sample.toArrow()["vector"], count)
     asking, data = sphere.in_cells(asking, pivots, are_queries=True), sphere.in_cells(data, pivots, are_queries=False)
     block_rows = max(block_bytes // (8 * max(width, 1)), 1)
     left, right = (side.groupBy(*_BLOCK) for side in route(asking, data, pivots, wanted, block_rows))

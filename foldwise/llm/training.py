@@ -6,10 +6,29 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.runtime import staged
 
-def hash_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
-    """At most `size` rows, chosen by a hash of their keys so that file layout does not matter."""
-    return rows.orderBy(F.xxhash64(*keys), *keys).limit(size)
+
+def _with_low_draws(rows: DataFrame, draw: Column, size: int, total: int) -> DataFrame:
+    """The rows whose `draw` is under a bar that at least `size` pass, and about twice as many. Else all rows."""
+    wanted = 2 * size + 64
+    share = wanted / max(total, 1)
+    while share < 1:
+        low = staged(rows.where(draw < int(share * 2**64) - 2**63))
+        if (found := low.count()) >= size:
+            return low
+        share *= wanted / (found + 1)
+    return rows
+
+
+def hash_sample(rows: DataFrame, size: int, *keys: str, total: int = 0) -> DataFrame:
+    """At most `size` rows, chosen by a hash of their keys so that file layout does not matter.
+
+    Give a large table's `total` rows, or an estimate. Most rows are then filtered out where they are read, before
+    any grouping by the keys; otherwise every task sends `size` rows to one place. The sample is the same.
+    """
+    draw = F.xxhash64(*keys)
+    return _with_low_draws(rows, draw, size, total).orderBy(draw, *keys).limit(size)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, size: int, **inputs: Column) -> DataFrame:
@@ -19,7 +38,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int, **inputs: Col
     id labelled both ways counts as 1. Documents that share an id count once, with their greatest inputs.
     """
     usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
-    chosen = hash_sample(usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label")), size, "doc_id")
+    by_id = usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+    chosen = hash_sample(by_id, size, "doc_id", total=usable.count())
     narrow = docs.select("doc_id", F.struct(*(column.alias(name) for name, column in inputs.items())).alias("inputs"))
     found = narrow.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.max("inputs").alias("inputs"))
     return found.select("doc_id", "label", "inputs.*").repartition(docs.sparkSession.sparkContext.defaultParallelism)

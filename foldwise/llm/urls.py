@@ -139,7 +139,7 @@ def fit_url_model(
     model = UrlModel(share, suffixes)
     if not 0 < share < 1:
         return model
-    sample = hash_sample(rows.distinct(), max_examples, "url", "label").repartition(_TRAINING_TASKS)
+    sample = hash_sample(rows.distinct(), max_examples, "url", "label", total=total).repartition(_TRAINING_TASKS)
     examples = model.with_features(_ruled(sample, ())).select("label", array_to_vector("features").alias("features"))
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=5, seed=seed)
     return UrlModel(share, suffixes, booster.fit(checkpointed(examples)))

@@ -15,7 +15,7 @@ from foldwise.llm.components import connected_components
 from foldwise.llm.covering import hamming_links
 from foldwise.llm.words import NON_SPACE, split_words
 from foldwise.operators.lookups import with_shuffled_lookup
-from foldwise.runtime import dealt, staged
+from foldwise.runtime import dealt, lookup_side, source_bytes, staged, task_count
 
 # The seed of Spark's own `xxhash64`.
 _SEED = 42
@@ -73,24 +73,47 @@ def near_duplicate_groups(
     groups = staged(_grouped(prints, "id", distance))
     names = groups.groupBy("root").agg(F.min("first").alias("component_id"))
     named = with_shuffled_lookup(groups, names, "root", "fingerprint").select("fingerprint", "component_id")
-    found = with_shuffled_lookup(prints, named, "fingerprint", "id")
+    # Repeated rows differ only in where they are stored, which is the same whenever a task is run again.
+    placed = prints.withColumn("place", F.struct("id", "_metadata.row_index"))
+    found = with_shuffled_lookup(placed, named, "fingerprint", "place")
     return found.select(F.col("id").alias(key), "fingerprint", "component_id")
 
 
+def _first_of_each(rows: DataFrame, name: str, order: Column) -> DataFrame:
+    """One row for each value of `name`. If that takes a shuffle, each task sends only its own first."""
+    number = unused_name(rows)
+    numbered = rows.withColumn(number, F.row_number().over(Window.partitionBy(name).orderBy(order)))
+    return numbered.where(F.col(number) == 1).drop(number)
+
+
+def _chosen_rows(rows: DataFrame, names: DataFrame, chosen: DataFrame, order: Column) -> DataFrame:
+    """The first row of each `chosen` name. `names` holds the name of every row, as its only column.
+
+    A name with more rows than a task's share is thinned where it is read. If no name repeats, nothing is sorted.
+    """
+    (name,), share = names.columns, names.count() / task_count(rows.sparkSession, source_bytes(rows))
+    repeated = staged(names.groupBy(name).count().where("count > 1"))
+    hot = repeated.where(F.col("count") > share).select(name)
+    if size := hot.count():
+        hot = lookup_side(hot, size)
+        rows = rows.join(hot, name, "left_anti").union(_first_of_each(rows.join(hot, name, "left_semi"), name, order))
+    kept = dealt(rows, name).join(chosen.hint("shuffle_hash"), name, "left_semi")
+    return kept if repeated.isEmpty() else _first_of_each(kept, name, order)
+
+
 def drop_near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of `near_duplicate_groups`: that of the smallest key.
 
     Null keys come last, and rows that share a key are told apart by their texts. Null and blank texts form one
-    group. Of rows equal in key and text, the same one stays on every run.
+    group. Of rows equal in key and text, the same one stays on every run, and they need not fit into one task.
     """
     identity = F.concat_ws(":", F.col(key).cast("string"), F.xxhash64(text))
     order = F.struct(F.isnull(key).alias("is_unnamed"), F.col(key).alias("id"), identity.alias("identity"))
     prints = staged(docs.select(order.alias("place"), fingerprint(text, shingle).alias("fingerprint")))
     name = unused_name(docs)
     leaders = _grouped(prints, "place", distance).groupBy("root").agg(F.min("first")["identity"].alias(name))
-    kept = dealt(docs.withColumn(name, identity), name).join(leaders.hint("shuffle_hash"), name, "left_semi")
     rest = F.to_json(F.struct(*(quoted(column) for column in docs.columns if column != text)))
-    numbered = kept.withColumn(name, F.row_number().over(Window.partitionBy(name).orderBy(rest)))
-    return numbered.where(F.col(name) == 1).drop(name)
+    names = prints.select(F.col("place.identity").alias(name))
+    return _chosen_rows(docs.withColumn(name, identity), names, leaders, rest).drop(name)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from foldwise import runtime
-from foldwise.llm import components, covering, jobs
+from foldwise.llm import components, covering, jobs, simhash
 from foldwise.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from foldwise.operators import lookups
 from foldwise.runtime import local_table
@@ -129,6 +129,29 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id", "text", "_work0"), [(*rows[place], "mine") for place in (1, 4, 6, 8, 9)])
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_thinned_before_the_shuffle(spark, many_partitions, monkeypatch):
+    source, shuffled = random.Random(2), []
+    rows = [(key, prose(source, 40)) for key in range(200)]
+    docs = documents(spark, *reversed(list(zip(*rows, *[rows[0]] * 100, rows[1]))))
+
+    def dealt(table, name):
+        shuffled.extend(row.doc_id for row in table.collect())
+        return runtime.dealt(table, name)
+
+    monkeypatch.setattr(simhash, "dealt", dealt)
+    assert_rows(drop_near_duplicates(docs).select("doc_id", "text"), rows)
+    assert shuffled.count(0) == 1
+    groups = near_duplicate_groups(docs).select("doc_id", "component_id")
+    assert_rows(groups, [(key, key) for key in [*range(200), *[0] * 100, 1]])
+
+
+def test_texts_are_not_sorted_where_no_row_repeats(spark, capsys):
+    kept = drop_near_duplicates(documents(spark, ["a copy of a text", "a copy of a text", "something else"]))
+    kept.explain()
+    assert "Window" not in capsys.readouterr().out
+    assert_rows(kept.select("doc_id"), [(0,), (2,)])
+
+
 def test_an_empty_table_has_no_groups(spark):
     docs = documents(spark, [])
     assert near_duplicate_groups(docs).count() == drop_near_duplicates(docs).count() == 0

@@ -184,8 +184,7 @@ def pseudo_likelihood_scores(spark: SparkSession, folder: str, mask_rate: float
     Returns `doc_id`, `n_tokens`, `log_likelihood` and `pseudo_perplexity`.
     """
     docs = _documents(spark, folder)
-    model = fit_masked_model(docs, mask_rate=mask_rate, passes=passes)
-    return attached(docs, "found", model.score("text")).select("doc_id", "found.*")
+    return fit_masked_model(docs, mask_rate=mask_rate, passes=passes).score(docs)
 
 
 def url_verdicts(

@@ -1,8 +1,9 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al. 2020), with a model trained on the corpus itself.
 
-Tokens are words and runs of marks, with A-Z lower-cased. The commonest are units of the network. Any other token
-is the unit of its first byte, and the rest of it is spelled by a model of byte pairs, so every token has a proper
-chance and rare ones are not mistaken for likely.
+Tokens are words and runs of marks, with A-Z lower-cased. The commonest are units of the network, and the others
+share units as hashed classes (Brown et al. 1992). Such a token's chance is that of its class, times its share of the
+class's occurrences. The counts stay a Spark table, so the vocabulary is that of the whole corpus. Each class keeps a
+reserve for the tokens that the corpus lacks, and only those are spelled by a model of byte pairs.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,17 +14,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.batches import as_values
-from foldwise.llm.arrays import flat_bytes, places_in, segment_sums
-from foldwise.llm.columns import CHUNK_BYTES, ColumnOrName, as_struct, chunked_udf, chunks, valid_text
+from foldwise.functions.batches import as_lists, as_values
+from foldwise.llm.arrays import flat_bytes, places_in, segment_sums, string_buckets
+from foldwise.llm.columns import CHUNK_BYTES, as_struct, chunked_udf, chunks, unused_name, valid_text
 from foldwise.llm.training import Adam
 from foldwise.llm.window_network import EDGE, PARAMETERS, REACH, UNITS, WindowNetwork
 from foldwise.llm.words import WORDS_AND_MARKS, Words, split_words
 from foldwise.runtime import staged
 
-VOCABULARY = UNITS - 256
+CLASSES = 256
+OWN_UNITS = UNITS - CLASSES
 _OFFSETS = np.array([offset for offset in range(-REACH, REACH + 1) if offset])
 _TOKENS_AT_ONCE = 2048
+_PARTS = "struct<n_tokens:bigint,partial:double,classed:array<struct<token:string,times:int,unseen:float>>>"
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -31,16 +34,15 @@ def _tokens(texts: pa.Array) -> Words:
 
 
 def _byte_pairs(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with the next, or with a space at the token's end, as one number; and each token's bounds."""
+    """The neighbouring bytes of each token between two spaces, each pair as one number; and each token's bounds."""
     content, bounds = flat_bytes(tokens)
-    following = np.roll(content, -1)
-    following[bounds[1:] - 1] = ord(" ")
-    return content.astype(np.int64) << 8 | following, bounds
+    leading, following = (np.insert(content, places, ord(" ")) for places in (bounds[:-1], bounds[1:]))
+    return leading.astype(np.int64) << 8 | following, bounds + np.arange(len(bounds))
 
 
-def _units(tokens: pa.Array, vocabulary: pa.Array) -> np.ndarray:
-    (content, bounds), known = flat_bytes(tokens), places_in(tokens, vocabulary)
-    return np.where(known >= 0, known, VOCABULARY + content[bounds[:-1]].astype(np.int32)).astype(np.int16)
+def _units(tokens: pa.Array, commonest: pa.Array) -> np.ndarray:
+    own = places_in(tokens, commonest)
+    return np.where(own >= 0, own, OWN_UNITS + string_buckets(tokens, CLASSES)).astype(np.int16)
 
 
 def _summed(rows: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
@@ -57,50 +59,83 @@ def _summed(rows: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], np.nd
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """The commonest tokens, the log-chance of each byte after another within the rest, and the network's values."""
+    """The count `n` of every `token`, the tokens with units of their own, and the network's values.
 
-    vocabulary: pa.Array
+    Each class has a size in occurrences, which includes its reserve for unseen tokens. `spelling` is the log-chance
+    of each byte after another.
+    """
+
+    counts: DataFrame
+    commonest: pa.Array
+    class_sizes: np.ndarray
+    reserves: np.ndarray
     spelling: np.ndarray
     values: np.ndarray
 
-    def score(self, text: ColumnOrName) -> Column:
-        """A struct of each whole text's `n_tokens`, `log_likelihood` and `pseudo_perplexity`.
+    def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """Replace each whole text by its `n_tokens`, `log_likelihood` and `pseudo_perplexity`.
 
         The likelihood sums, over all tokens, the natural logarithm of the token's chance given two tokens on
-        either side. A null or blank text has no tokens, likelihood 0 and a null perplexity. Repeated rows score
-        alike to single precision, and nothing is shuffled.
+        either side. A null or blank text has no tokens, likelihood 0 and a null perplexity. All rows and other
+        columns stay, and repeated rows score alike to single precision. Each text's distinct classed tokens are
+        shuffled to meet their counts; the commonest tokens, which would be the hot keys, are not.
+        """
+        part, row = (f"{unused_name(docs)}_{name}" for name in ("part", "row"))
+        parts = {part: chunked_udf(self._scorer(), _PARTS)(valid_text(text)), row: F.monotonically_increasing_id()}
+        # Stored, so that both readers see the same row numbers.
+        rows = staged(docs.withColumns(parts).drop(text))
+        classed = rows.select(row, F.inline(f"{part}.classed")).join(self.counts.hint("merge"), "token", "left")
+        sums = classed.groupBy(row).agg(F.sum(F.col("times") * F.coalesce(F.log("n"), "unseen")).alias("counted"))
+        size, total = rows[part]["n_tokens"], rows[part]["partial"] + F.coalesce(sums["counted"], F.lit(0.0))
+        return rows.join(sums.hint("merge"), row, "left").select(
+            *(rows[name] for name in rows.columns if name not in (part, row)),
+            size.alias("n_tokens"),
+            total.alias("log_likelihood"),
+            F.when(size > 0, F.exp(F.least(-total / size, F.lit(700.0)))).alias("pseudo_perplexity"),
+        )
+
+    def _scorer(self) -> Callable[[pa.Array], pa.StructArray]:
+        """Gives each text's likelihood but for the log-counts of its classed tokens, and lists those tokens.
+
+        With each comes what stands in for its log-count if it is `unseen`.
         """
-        returns = "struct<n_tokens:bigint,log_likelihood:double,pseudo_perplexity:double>"
-        return chunked_udf(self._score, returns)(valid_text(text))
-
-    def _score(self, texts: pa.Array) -> pa.StructArray:
-        tokens, network = _tokens(texts), WindowNetwork(self.values)
-        distinct, indices = tokens.distinct()
-        units, (pairs, bounds) = _units(distinct, self.vocabulary), _byte_pairs(distinct)
-        chances = (segment_sums(self.spelling[pairs], bounds) * (units >= VOCABULARY))[indices]
-        line, places = _laid_out(units[indices], tokens)
-        order = np.argsort(units[indices], kind="stable")
-        for first in range(0, len(order), _TOKENS_AT_ONCE):
-            block = order[first : first + _TOKENS_AT_ONCE]
-            chances[block] += network.log_chances(line[places[block, None] + _OFFSETS], line[places[block]])
-        totals, counts = segment_sums(chances, tokens.bounds), tokens.counts
-        perplexity = pa.array(np.exp(np.minimum(-totals / np.maximum(counts, 1), 700)), mask=counts == 0)
-        return as_struct(n_tokens=counts, log_likelihood=totals, pseudo_perplexity=perplexity)
+        commonest, spelling, values = self.commonest, self.spelling, self.values
+        sizes, reserves = (np.pad(np.log(own), (OWN_UNITS, 0)) for own in (self.class_sizes, self.reserves))
+
+        def score(texts: pa.Array) -> pa.StructArray:
+            tokens, network = _tokens(texts), WindowNetwork(values)
+            distinct, indices = tokens.distinct()
+            units, (pairs, bounds) = _units(distinct, commonest), _byte_pairs(distinct)
+            unseen, targets = reserves[units] + segment_sums(spelling[pairs], bounds), units[indices]
+            chances, (line, places) = -sizes[targets], _laid_out(targets, tokens)
+            order = np.argsort(targets, kind="stable")
+            for first in range(0, len(order), _TOKENS_AT_ONCE):
+                block = order[first : first + _TOKENS_AT_ONCE]
+                chances[block] += network.log_chances(line[places[block, None] + _OFFSETS], targets[block])
+            found, times = np.unique((tokens.owners << 32 | indices)[targets >= OWN_UNITS], return_counts=True)
+            owners, word = found >> 32, found & 0xFFFFFFFF
+            classed = as_struct(token=distinct.take(word), times=times, unseen=unseen[word].astype(np.float32))
+            classed = as_lists(classed, np.bincount(owners, minlength=len(texts)))
+            return as_struct(n_tokens=tokens.counts, partial=segment_sums(chances, tokens.bounds), classed=classed)
+
+        return score
 
     def _trained(self, texts: DataFrame, mask_rate: float, batch_rows: int, rate: float, seed: int) -> "MaskedModel":
         """Let each task train a copy on its texts, and average the copies by the tokens that they masked."""
+        commonest, values = self.commonest, self.values
 
         def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            network, random, masked = WindowNetwork(self.values.copy()), np.random.default_rng(seed), 0
+            network, random, masked = WindowNetwork(values.copy()), np.random.default_rng(seed), 0
             optimiser = Adam([network.values], rate, damping=1e-5)
             for tokens in (_tokens(batch["text"][rows]) for batch in batches for rows in chunks(batch["text"])):
-                line, places = _laid_out(_units(tokens.strings, self.vocabulary), tokens)
+                distinct, indices = tokens.distinct()
+                line, places = _laid_out(_units(distinct, commonest)[indices], tokens)
                 chosen = random.permutation(places[random.random(len(places)) < mask_rate])
                 for block in filter(len, np.array_split(chosen, len(chosen) // batch_rows + 1)):
                     block = block[np.argsort(line[block], kind="stable")]
                     optimiser.step([network.gradient(line[block[:, None] + _OFFSETS], line[block])])
                 masked += len(chosen)
-            return np.append((network.values - self.values) * masked, masked)
+            return np.append((network.values - values) * masked, masked)
 
         sums = _summed(texts, train, PARAMETERS + 1)
         return replace(self, values=(self.values + sums[:-1] / max(sums[-1], 1)).astype(np.float32))
@@ -126,21 +161,24 @@ def _token_counts(texts: DataFrame) -> DataFrame:
 def _counted_model(texts: DataFrame, seed: int) -> MaskedModel:
     """The model that the counts of all tokens give, before it has learned anything from windows."""
     counts = staged(_token_counts(texts))
-    vocabulary = counts.orderBy(F.desc("n"), "token").limit(VOCABULARY).toArrow()["token"].combine_chunks()
+    commonest = counts.orderBy(F.desc("n"), "token").limit(OWN_UNITS).toArrow()["token"].combine_chunks()
 
     def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        by_unit, by_pair = np.zeros(UNITS), np.zeros(2**16)
+        by_unit, seen_once, by_pair = np.zeros(UNITS), np.zeros(UNITS), np.zeros(2**16)
         for batch in batches:
-            units, (pairs, bounds) = _units(batch["token"], vocabulary), _byte_pairs(batch["token"])
+            units, (pairs, bounds) = _units(batch["token"], commonest), _byte_pairs(batch["token"])
             times = as_values(batch["n"])
             by_unit += np.bincount(units, times, UNITS)
-            by_pair += np.bincount(pairs, np.repeat(times * (units >= VOCABULARY), np.diff(bounds)), 2**16)
-        return np.append(by_unit, by_pair)
+            seen_once += np.bincount(units, times == 1, UNITS)
+            by_pair += np.bincount(pairs, np.repeat(times * (units >= OWN_UNITS), np.diff(bounds)), 2**16)
+        return np.concatenate([by_unit, seen_once, by_pair])
 
-    by_unit, by_pair = np.split(_summed(counts, tally, UNITS + 2**16), [UNITS])
+    by_unit, seen_once, by_pair = np.split(_summed(counts, tally, 2 * UNITS + 2**16), [UNITS, 2 * UNITS])
     smoothed = by_pair.reshape(256, 256) + 0.1
     spelling = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).ravel()
-    return MaskedModel(vocabulary, spelling, WindowNetwork.from_counts(by_unit, seed).values)
+    # New tokens turn up about as often as those seen once (Good 1953).
+    reserves, values = seen_once[OWN_UNITS:] + 1, WindowNetwork.from_counts(by_unit, seed).values
+    return MaskedModel(counts, commonest, by_unit[OWN_UNITS:] + reserves, reserves, spelling, values)
 
 
 def fit_masked_model(

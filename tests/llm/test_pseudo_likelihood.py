@@ -2,15 +2,18 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from foldwise.llm import jobs
-from foldwise.llm.pseudo_likelihood import VOCABULARY, fit_masked_model
+from foldwise.llm.arrays import string_buckets
+from foldwise.llm.pseudo_likelihood import CLASSES, OWN_UNITS, fit_masked_model
 from foldwise.llm.window_network import EDGE, PARAMETERS, UNITS, WindowNetwork
-from tests.llm.corpus import ODD_TEXTS, computed, documents
+from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support.tables import collected
 
 
@@ -19,6 +22,15 @@ def paired_words(source, pairs):
     return " ".join(f"left{number} right{number}" for number in source.choices(range(30), k=pairs))
 
 
+def scored(spark, model, texts):
+    found = model.score(documents(spark, texts).select("doc_id", "text")).toArrow()
+    return found.sort_by("doc_id").drop_columns("doc_id").to_pylist()
+
+
+def class_of(token):
+    return string_buckets(pa.array([token]), CLASSES)[0]
+
+
 @pytest.fixture
 def network():
     return WindowNetwork(np.random.default_rng(0).normal(0, 0.3, PARAMETERS))
@@ -48,34 +60,55 @@ def test_tokens_are_predicted_from_both_sides(spark, model):
     source = random.Random(1)
     natural = paired_words(source, 300)
     shuffled = " ".join(source.sample(natural.split(), 600))
-    natural, shuffled = (one["pseudo_perplexity"] for one in computed(spark, [natural, shuffled], model.score("text")))
+    natural, shuffled = (one["pseudo_perplexity"] for one in scored(spark, model, [natural, shuffled]))
     # From one side alone, half the words would be one of 30, for a perplexity of the root of 30.
     assert natural < 1.5 and shuffled > 60
 
 
 def test_a_score_is_the_sum_over_all_tokens(spark, model):
     texts, network = ["Left1 right1, unknown left2", "right7", "é?! left3"], WindowNetwork(model.values)
-    units = {token: unit for unit, token in enumerate(model.vocabulary.to_pylist())}
-    for text, found in zip(texts, computed(spark, texts, model.score("text"))):
+    units = {token: unit for unit, token in enumerate(model.commonest.to_pylist())}
+    for text, found in zip(texts, scored(spark, model, texts)):
         tokens, total = re.findall(r"\w+|[^\w\s]+", text.lower()), 0
-        line = np.pad([units.get(token, VOCABULARY + token.encode()[0]) for token in tokens], 2, constant_values=EDGE)
+        line = np.pad([units.get(token, OWN_UNITS + class_of(token)) for token in tokens], 2, constant_values=EDGE)
         for place, token in enumerate(tokens):
             total += network.log_chances(line[None, place + np.array([0, 1, 3, 4])], line[[place + 2]])[0]
-            spelled = b"" if token in units else f"{token} ".encode()
+            spelled = b"" if token in units else f" {token} ".encode()
             total += sum(model.spelling[256 * byte + following] for byte, following in zip(spelled, spelled[1:]))
         assert (found["n_tokens"], found["log_likelihood"]) == (len(tokens), pytest.approx(total, abs=1e-3))
 
 
+def test_every_word_of_the_corpus_is_scored_by_its_own_count(spark):
+    counts = {f"word{number}": 1 + number % 7 for number in range(3 * OWN_UNITS)}
+    model = fit_masked_model(documents(spark, [f"{word} " * n for word, n in counts.items()]), passes=0)
+    classes = {word: class_of(word) for word in counts.keys() - set(model.commonest.to_pylist())}
+    sizes = Counter(own for word, own in classes.items() for _ in range(counts[word]))
+    once = Counter(own for word, own in classes.items() if counts[word] == 1)
+    seen = {word: sizes[own] / (sizes[own] + once[own] + 1) for word, own in classes.items()}
+    expected = np.array([n * seen.get(word, 1) for word, n in counts.items()]) / sum(counts.values())
+    *found, new = (one["log_likelihood"] / 2 for one in scored(spark, model, [f"{w} {w}" for w in [*counts, "word"]]))
+    np.testing.assert_allclose(np.exp(found), expected, rtol=5e-3)
+    assert -np.inf < new < min(found)
+
+
+def test_rows_with_equal_or_null_ids_keep_their_own_scores(spark, model):
+    texts = ["left1 novel", "other new words", "left1 novel", "more"]
+    found = model.score(documents(spark, texts, [1, 1, None, None]).withColumn("counted", F.lit("mine"))).collect()
+    expected = sorted(one["log_likelihood"] for one in scored(spark, model, texts))
+    assert sorted(row.log_likelihood for row in found) == pytest.approx(expected)
+    assert {row.counted for row in found} == {"mine"}
+
+
 def test_odd_texts_are_scored_whole(spark, model):
-    found = computed(spark, ODD_TEXTS, model.score("text"))
+    found = scored(spark, model, ODD_TEXTS)
     assert found[:3] == [{"n_tokens": 0, "log_likelihood": 0, "pseudo_perplexity": None}] * 3
     assert all(-np.inf < one["log_likelihood"] < 0 and np.isfinite(one["pseudo_perplexity"]) for one in found[3:])
     assert found[10] == pytest.approx(found[11]) and found[-1]["n_tokens"] == 7 * 50_000
 
 
 def test_an_empty_corpus_gives_a_usable_model(spark):
-    score = fit_masked_model(documents(spark, []), passes=1).score("text")
-    assert computed(spark, [], score) == [] and computed(spark, ["two words"], score)[0]["n_tokens"] == 2
+    model = fit_masked_model(documents(spark, []), passes=1)
+    assert scored(spark, model, []) == [] and scored(spark, model, ["two words"])[0]["n_tokens"] == 2
 
 
 def test_the_job_scores_every_document(spark, sample):

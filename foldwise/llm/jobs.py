@@ -178,7 +178,7 @@ def document_languages(spark: SparkSession, folder: str, max_passages: int = 40_
     )
 
 
-def pseudo_likelihood_scores(spark: SparkSession, folder: str, mask_rate: float = 0.12, passes: int = 3) -> DataFrame:
+def pseudo_likelihood_scores(spark: SparkSession, folder: str, mask_rate: float = 1.0, passes: int = 3) -> DataFrame:
     """Score how predictable each document is to a masked language model trained on all of them.
 
     Returns `doc_id`, `n_tokens`, `log_likelihood` and `pseudo_perplexity`.

@@ -184,7 +184,7 @@ def _counted_model(texts: DataFrame, seed: int) -> MaskedModel:
 def fit_masked_model(
     docs: DataFrame,
     text: str = "text",
-    mask_rate: float = 0.12,
+    mask_rate: float = 1.0,
     passes: int = 3,
     batch_rows: int = 1024,
     rate: float = 0.02,
@@ -192,10 +192,11 @@ def fit_masked_model(
 ) -> MaskedModel:
     """Train on every document of a corpus; no sample of documents is drawn.
 
-    All tokens are counted. The documents are then dealt to `passes` passes, which mask a share `mask_rate` of
-    the tokens throughout each text. After each pass the tasks' copies of the network are averaged (McDonald et al.
-    2010), so the model depends a little on how the corpus is partitioned. Null texts are empty, repeated rows count
-    each time, further columns are ignored, and an empty corpus gives a model to which all units are alike.
+    All tokens are counted. The documents are then dealt to `passes` passes, which together are one epoch. Every
+    token is a target once, unless `mask_rate` asks for only a share of them. After each pass the tasks' copies of the
+    network are averaged (McDonald et al. 2010), so the model depends a little on how the corpus is partitioned. Null
+    texts are empty, repeated rows count each time, further columns are ignored, and an empty corpus gives a model to
+    which all units are alike.
     """
     texts = docs.select(valid_text(text).alias("text"))
     model = _counted_model(texts, seed)

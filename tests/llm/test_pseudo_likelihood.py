@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from foldwise.llm import jobs
+from foldwise.llm import jobs, pseudo_likelihood
 from foldwise.llm.arrays import string_buckets
 from foldwise.llm.pseudo_likelihood import CLASSES, OWN_UNITS, fit_masked_model
 from foldwise.llm.window_network import EDGE, PARAMETERS, UNITS, WindowNetwork
@@ -40,7 +40,7 @@ def network():
 def model(spark):
     source = random.Random(0)
     docs = documents(spark, [None, "", *(paired_words(source, 200) for _ in range(200))])
-    return fit_masked_model(docs.withColumn("token", F.lit("mine")), mask_rate=1, batch_rows=128)
+    return fit_masked_model(docs.withColumn("token", F.lit("mine")), batch_rows=128)
 
 
 def test_the_chances_of_all_units_add_up_to_one(network):
@@ -111,6 +111,15 @@ def test_an_empty_corpus_gives_a_usable_model(spark):
     assert scored(spark, model, []) == [] and scored(spark, model, ["two words"])[0]["n_tokens"] == 2
 
 
+def test_the_job_trains_on_every_token(spark, blank, monkeypatch):
+    sums, summed = [], pseudo_likelihood._summed
+    monkeypatch.setattr(pseudo_likelihood, "_summed", lambda *inputs: sums.append(summed(*inputs)) or sums[-1])
+    texts = [paired_words(random.Random(seed), 50) for seed in range(20)]
+    blank.write("documents", pa.table({"doc_id": range(20), "text": texts}))
+    jobs.pseudo_likelihood_scores(spark, str(blank))
+    assert sum(own[-1] for own in sums if len(own) == PARAMETERS + 1) == 20 * 100
+
+
 def test_the_job_scores_every_document(spark, sample):
     found = collected(jobs.pseudo_likelihood_scores(spark, str(sample)), "doc_id")
     assert found.doc_id.tolist() == sorted(sample.frame("documents").doc_id)

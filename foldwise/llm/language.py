@@ -113,12 +113,13 @@ def calibrate(logits: np.ndarray, answers: np.ndarray, precision: float) -> tupl
 
 
 def _passages(docs: DataFrame, text: str, label: str, count: int) -> pa.Table:
-    """At most `count` passages, from anywhere in about as many documents of each language."""
+    """At most `count` passages, from anywhere in about as many distinct texts of each language."""
     labelled = docs.select(F.col(label).cast("string").alias("lang"), valid_text(text).alias("text")).dropna()
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
     draw = F.xxhash64("text")
+    # Copies share one draw, so they count once, and are cut into passages once.
+    sizes = labelled.groupBy("lang").agg(F.count_distinct(draw).alias("size"))
     is_drawn = F.pmod(draw, 2**40) / 2**40 * F.col("size") < count / _PASSAGES_PER_DOCUMENT
-    chosen = with_lookup(labelled, sizes, "lang", "text").where(is_drawn)
+    chosen = with_lookup(labelled, sizes, "lang", "text").where(is_drawn).select("lang", "text").distinct()
     patterns = F.array(*(F.lit(rf"(?s)\S.{{0,{most - 1}}}(?!\S)|\S{{{most}}}") for most in PASSAGE_LENGTHS))
     cut = F.regexp_extract_all("text", F.get(patterns, F.pmod(draw, len(PASSAGE_LENGTHS)).cast("int")), 0)
     calibrates = F.pmod(draw, _CALIBRATION_SHARE) == 0

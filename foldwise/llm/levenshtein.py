@@ -11,16 +11,24 @@ from foldwise.llm.arrays import bounds_of, code_points, flat_bytes, owners_of, r
 
 # An automaton's states, one for each prefix of its word, must fit into 64 bits.
 LONGEST_TERM = 60
-# The letters that a word needs to be allowed one edit, and two.
+# The letters that a term, or else the word, needs for one edit to be allowed, and two.
 LETTERS_FOR_EDITS = (4, 9)
+# Digits and these marks stand in for letters, as in `l0s3r` and `id**t`.
+MASK_MARKS = "!@#$*|"
+_STAND_INS = f"0123456789{MASK_MARKS}"
 _WORDS_AT_ONCE = 2048
 
 
+def _is_disguise(word: str, term: str) -> bool:
+    return len(word) == len(term) and all(own == letter or own in _STAND_INS for own, letter in zip(word, term))
+
+
 class LexiconTrie:
     """A trie whose nodes are numbered level by level, so that the children of a node are consecutive."""
 
     def __init__(self, terms: Iterable[str]):
         self.terms = sorted(set(terms))
+        self.lengths = np.array([len(term) for term in self.terms], np.int64)
         self.longest = max(map(len, self.terms), default=0)
         if self.longest > LONGEST_TERM:
             raise ValueError(f"a term has at most {LONGEST_TERM} characters")
@@ -35,18 +43,28 @@ class LexiconTrie:
     def nearest(self, words: pa.Array, max_edits: int = 2) -> tuple[np.ndarray, np.ndarray]:
         """The index of each word's nearest term, or -1, and the edits between them. Ties go to the earlier term.
 
-        An edit adds, drops or replaces a letter, or swaps two neighbours.
+        An edit adds, drops or replaces a letter, or swaps two neighbours. The longer of word and term sets how many
+        are allowed. Where that is one, two letters may also be replaced by digits or mask marks.
         """
         lengths = as_values(pc.utf8_length(words))
-        allowed = np.minimum(np.searchsorted(LETTERS_FOR_EDITS, lengths, "right"), max_edits)
+        disguised = as_values(pc.match_substring_regex(words, f"[{_STAND_INS}].*[{_STAND_INS}]"))
+        disguised = disguised & (lengths >= LETTERS_FOR_EDITS[0])
+        # Each edit can reach a term that is one letter longer.
+        reach = np.searchsorted(np.subtract(LETTERS_FOR_EDITS, (1, 2)), lengths, "right")
+        reach = np.minimum(np.where(disguised, 2, reach), max_edits)
         none = np.iinfo(np.int64).max
         best = np.full(len(words), none)
-        for edits in np.unique(allowed).tolist():
-            chosen = np.flatnonzero((allowed == edits) & (lengths <= self.longest + edits))
+        for edits in np.unique(reach).tolist():
+            chosen = np.flatnonzero((reach == edits) & (lengths <= self.longest + edits))
             for first in range(0, len(chosen), _WORDS_AT_ONCE):
                 block = chosen[first : first + _WORDS_AT_ONCE]
                 for word, term, distance in self._intersect(words.take(block), lengths[block], edits):
-                    np.minimum.at(best, block[word], distance << 32 | term)
+                    word = block[word]
+                    longer = np.maximum(lengths[word], self.lengths[term])
+                    fits = distance <= np.searchsorted(LETTERS_FOR_EDITS, longer, "right")
+                    for pair in np.flatnonzero(~fits & disguised[word]):
+                        fits[pair] = _is_disguise(words[word[pair]].as_py(), self.terms[term[pair]])
+                    np.minimum.at(best, word[fits], (distance << 32 | term)[fits])
         return np.where(best == none, -1, best & 0xFFFFFFFF), best >> 32
 
     def _letter_masks(self, words: pa.Array, lengths: np.ndarray, kind: np.dtype) -> np.ndarray:

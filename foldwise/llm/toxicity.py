@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.batches import as_lists, as_values
 from foldwise.llm.arrays import bounds_of, places_in
 from foldwise.llm.columns import ColumnOrName, as_struct, chunked_udf, chunks, valid_text
-from foldwise.llm.levenshtein import LONGEST_TERM, LexiconTrie
+from foldwise.llm.levenshtein import LONGEST_TERM, MASK_MARKS, LexiconTrie
 from foldwise.llm.training import Adam, labelled_sample, sigmoid
 from foldwise.llm.words import WORDS_AND_MARKS, Words, split_words
 from foldwise.runtime import cached
@@ -29,7 +29,7 @@ REPORTING_WORDS = (
 ADDRESSING_WORDS = "you your yourself du dich dir dein tu toi vous tú eres usted".split()
 _DOUBLE_QUOTES, _SINGLE_QUOTES, _FINAL_QUOTES = '["“”„«»]', "['‘’‚`]", "[”»]"
 # Marks that stand in for letters within a word, as in `id!ot`.
-_MASK = "^[!@#$*|]{1,2}$"
+_MASK = f"^[{MASK_MARKS}]{{1,2}}$"
 
 # The log-odds that a mention without any cue is meant, and what each cue adds until labels say otherwise.
 _PLAIN_CONTEXT = 3.0
@@ -217,8 +217,9 @@ def fit_toxicity(
     """Learn from the documents of at most `max_examples` rows of `labels` (`doc_id`, `label`; 1 is toxic).
 
     The lexicon holds the given single-word `terms`, and those of at most `max_terms` learned candidates that
-    explain toxic texts which the others do not. Words of four letters match within one edit and words of nine
-    within two, up to `max_edits`; swapped neighbours are one edit, and so is a letter masked by a mark such as `*`.
+    explain toxic texts which the others do not. A word matches within one edit if it or the term has four letters,
+    and within two from nine, up to `max_edits`; swapped neighbours are one edit, and so is a letter masked by a mark
+    such as `*`. From four letters on, two may be replaced if digits or such marks stand in for both.
     Cues count within `window` words and marks on either side.
 
     Null ids and labels are ignored, and so are further columns. Without examples only the given terms count.

@@ -29,15 +29,33 @@ def edit_distance(left, right):
     return row[-1]
 
 
+def allowed_edits(word, term):
+    longer = max(len(word), len(term))
+    disguised = len(word) == len(term) and all(own in (letter, "0", "*") for own, letter in zip(word, term))
+    return 0 if longer < 4 else 2 if longer >= 9 or disguised else 1
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text("abé", min_size=1, max_size=11)), st.lists(st.text("abéx", min_size=1, max_size=13)))
 def test_the_automata_find_the_nearest_term(terms, words):
     trie = LexiconTrie(terms)
     words = [*words, *(term[1:] + "b" for term in terms), *(term[:3] + "x" + term[3:] for term in terms)]
     words += [word[:2] + word[2:4][::-1] + word[4:] for word in [*terms, *words]]
+    words += [word[:1] + "0" + word[2:3] + "*" + word[4:] for word in [*terms, *words]]
     for word, term, edits in zip(words, *trie.nearest(pa.array(words, pa.string()))):
-        best = min(((edit_distance(word, known), place) for place, known in enumerate(trie.terms)), default=(9, -1))
-        assert (edits, term) == best if best[0] <= (len(word) >= 4) + (len(word) >= 9) else term == -1
+        near = [(edit_distance(word, known), place) for place, known in enumerate(trie.terms)]
+        near = [(distance, place) for distance, place in near if distance <= allowed_edits(word, trie.terms[place])]
+        assert (edits, term) == min(near) if near else term == -1
+
+
+def test_short_terms_are_found_through_two_stand_ins_or_a_dropped_letter():
+    finder = MentionFinder(LexiconTrie(["idiot", "loser", "moron", "scum"]), max_edits=2, window=8)
+    # These corrupted spellings are made up for the test.
+    meant = {"m0r0n": "moron", "l0s3r": "loser", "id10t": "idiot", "id**t": "idiot", "m0r*n": "moron", "scm": "scum"}
+    texts = [*meant, "melon", "m0ran", "10s3r", "2024", "sc"]
+    found = [[finder.trie.terms[one["form"] // 2] for one in own] for own in finder.find(pa.array(texts)).to_pylist()]
+    assert found == [[meant[text]] if text in meant else [] for text in texts]
+    assert finder.trie.nearest(pa.array(["m0r0n"]), max_edits=1)[0].tolist() == [-1]
 
 
 def test_the_longest_terms_still_match():

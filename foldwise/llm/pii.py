@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.batches import as_lists, as_values
@@ -35,7 +35,7 @@ _HIDDEN_VOTES = 0.3
 # Gates need no working arrays, and are compiled anew for each chunk.
 _CHUNK_BYTES = 8 * 2**20
 
-_EVIDENCE = "array<struct<votes:array<tinyint>,features:array<int>>>"
+_EVIDENCE = "array<struct<kind:string,votes:array<tinyint>,features:array<int>>>"
 _SPANS = "array<struct<kind:string,start:bigint,end:bigint,certain:boolean,chance:double>>"
 
 
@@ -138,6 +138,17 @@ class PiiModel:
         return as_lists(spans, segment_sums(kept, as_values(candidates.offsets)))
 
 
+def _examples(tallies: DataFrame, groups: pa.Table, most: int) -> pa.Table:
+    """At most `most` distinct candidates. The `groups` of one kind and votes take turns to supply one, by hash."""
+    sizes, draw = as_values(groups["size"]), F.xxhash64("kind", "votes", "features")
+    turns = bisect_right(range(most), most, key=lambda taken: np.minimum(sizes, taken).sum())
+    sized = tallies.join(F.broadcast(tallies.sparkSession.createDataFrame(groups)), ["kind", "votes"])
+    # A large group is thinned where it is read, to about twice what it can supply, so that no task ranks it whole.
+    thinned = sized.where((draw / 2.0**64 + 0.5) * F.col("size") < 2 * turns + 64)
+    turn = F.row_number().over(Window.partitionBy("kind", "votes").orderBy(draw))
+    return thinned.withColumn("turn", turn).orderBy("turn", draw).limit(most).toArrow()
+
+
 def fit_pii(
     docs: DataFrame,
     text: str = "text",
@@ -149,20 +160,21 @@ def fit_pii(
     """Learn from the unlabelled texts of a corpus.
 
     Reliabilities come from the votes on every candidate of every text, counted by Spark; there are at most 3^6
-    distinct rows of votes. The classifier is fitted to the `max_examples` commonest distinct candidates, each once.
+    distinct rows of votes. The classifier is fitted to `max_examples` distinct candidates, each once. They are drawn
+    by hash, evenly from every kind and row of votes, so copies gain no places and rare kinds keep theirs.
     It starts as the weighted vote, so what the corpus has no example of, as in an empty one, is left to that vote.
     Null texts are empty, and further columns are ignored.
     """
 
     def evidence(texts: pa.Array) -> pa.ListArray:
         candidates = _candidates(texts)
-        *_, votes, features = pc.list_flatten(candidates).flatten()
-        return pa.ListArray.from_arrays(candidates.offsets, as_struct(votes=votes, features=features))
+        kind, *_, votes, features = pc.list_flatten(candidates).flatten()
+        return pa.ListArray.from_arrays(candidates.offsets, as_struct(kind=kind, votes=votes, features=features))
 
     found = docs.select(F.inline(chunked_udf(evidence, _EVIDENCE, _CHUNK_BYTES)(valid_text(text))))
-    tallies = checkpointed(found.groupBy("votes", "features").count())
-    patterns = tallies.groupBy("votes").agg(F.sum("count").alias("count")).toArrow()
-    examples = tallies.orderBy(F.desc("count"), F.xxhash64("features")).limit(max_examples).toArrow()
+    tallies = checkpointed(found.groupBy("kind", "votes", "features").count())
+    patterns = tallies.groupBy("kind", "votes").agg(F.sum("count").alias("count"), F.count("*").alias("size")).toArrow()
+    examples = _examples(tallies, patterns.drop_columns("count"), max_examples)
     reliabilities = estimate_reliabilities(_vote_matrix(patterns["votes"]), as_values(patterns["count"]))
 
     votes, (buckets, bounds) = _vote_matrix(examples["votes"]), flat_lists(examples["features"])

@@ -80,6 +80,15 @@ def test_personal_data_is_redacted_and_the_rest_is_left(spark, learn_from):
     assert redact(docs.limit(0), model).count() == 0
 
 
+def test_copied_candidates_do_not_crowd_out_a_rare_kind(spark):
+    common, rare = [f"word{number} ann@mail.example" for number in range(300)], ["her ssn is 123-45-6789"]
+    corpora = (rare, common + rare, common * 2 + common[:50] + rare)
+    alone, plain, copied = (fit_pii(documents(spark, own), max_examples=20).feature_weights != 0 for own in corpora)
+    assert alone.any() and copied[alone].all() and (copied == plain).all()
+    # The rare span is a candidate of two kinds. The other 18 examples share a shape and a size, but no word.
+    assert copied.sum() == alone.sum() + 2 + 18
+
+
 def test_long_runs_are_searched_to_their_end(spark):
     texts = [f"{run * 200_000} ann@mail.example 192.0.2.1" for run in ("a", "1", "1-", "a1_")]
     for spans in computed(spark, texts, fit_pii(documents(spark, texts)).spans("text")):

@@ -17,10 +17,21 @@ from foldwise.functions.strings import text_or_empty, words
 from foldwise.functions.vectors import weighted_sum
 from foldwise.operators.learners import require_two_classes
 from foldwise.operators.lookups import with_lookup
-from foldwise.runtime import BROADCAST_ROWS, BROADCAST_TEXT_BYTES, cached, checkpointed, dealt, staged, together
+from foldwise.runtime import (
+    BROADCAST_ROWS,
+    BROADCAST_TEXT_BYTES,
+    cached,
+    checkpointed,
+    dealt,
+    staged,
+    task_count,
+    together,
+)
 
 # The counts that describe a text as a whole.
 MEASURES = ("n_chars", "n_words", "n_misspelled")
+# The text whose terms one task counts, and the terms that it sorts. Compressed files are no guide to either.
+TEXT_BYTES_PER_TASK, TERMS_PER_TASK = 8 * 2**20, 1_000_000
 
 
 def _count_terms(rows: DataFrame, terms: str, keep: Sequence[str]) -> DataFrame:
@@ -60,12 +71,15 @@ def _by_document(documents: DataFrame) -> DataFrame:
     return dealt(documents, "id")
 
 
-def with_term_facts(terms: DataFrame, vocabulary: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def with_term_facts(
+    terms: DataFrame, vocabulary: DataFrame, broadcast_rows: int = BROADCAST_ROWS, tasks: int | None = None
+) -> DataFrame:
     """Left-join a stored vocabulary, which has each `term` once with its document frequency `df`.
 
     A few words are in most documents, which would skew a shuffle. If the vocabulary is too large
     to broadcast, only the short words with over 1/broadcast_rows of all occurrences are; there cannot
-    be more of them than that. The occurrences of the others go to their word and back to their document.
+    be more of them than that. The occurrences of the others go to their word and back to their document,
+    in so many `tasks` if that is given.
     """
     size, occurrences, n_bytes = vocabulary.agg(F.count("*"), F.sum("df"), F.sum(F.octet_length("term"))).first()
     if size <= broadcast_rows and (n_bytes or 0) <= BROADCAST_TEXT_BYTES:
@@ -74,8 +88,11 @@ def with_term_facts(terms: DataFrame, vocabulary: DataFrame, broadcast_rows: int
     common = vocabulary.where((F.col("df") > occurrences / broadcast_rows) & is_short)
     tried = terms.join(F.broadcast(common), "term", "left")
     settled = F.col("df").isNotNull() | F.col("term").isNull()
-    rare = tried.where(~settled).select(*terms.columns).join(vocabulary.hint("merge"), "term", "left")
-    return tried.where(settled).unionByName(_by_document(rare))
+    rare = tried.where(~settled).select(*terms.columns)
+    if tasks:
+        rare, vocabulary = (side.repartition(tasks, "term") for side in (rare, vocabulary))
+    found = rare.join(vocabulary.hint("merge"), "term", "left")
+    return tried.where(settled).unionByName(found.repartition(tasks, "id") if tasks else _by_document(found))
 
 
 def _weight(documents: int) -> Column:
@@ -91,11 +108,13 @@ def _unit_weight(documents: int) -> Column:
 
 def tf_idf(documents: DataFrame) -> DataFrame:
     """Per document and `term`: `tf`, `df` and the unit-length `weight`. Wordless documents count towards N."""
-    occurrences = _by_document(documents).select("id", F.explode(words("text")).alias("term"))
-    counted = occurrences.groupBy("id", "term").agg(F.count("*").alias("tf"))
-    counts, total = together(documents.sparkSession, lambda: staged(counted), documents.count)
+    spark, (total, n_bytes) = documents.sparkSession, documents.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    texts = documents.repartition(max(task_count(spark), math.ceil((n_bytes or 0) / TEXT_BYTES_PER_TASK)), "id")
+    occurrences = texts.select("id", F.explode(words("text")).alias("term"))
+    counts = staged(occurrences.groupBy("id", "term").agg(F.count("*").alias("tf")))
+    tasks = max(task_count(spark), math.ceil(counts.count() / TERMS_PER_TASK))
     vocabulary = checkpointed(counts.groupBy("term").agg(F.count("*").alias("df")))
-    terms = with_term_facts(_by_document(counts), vocabulary)
+    terms = with_term_facts(counts.repartition(tasks, "id"), vocabulary, tasks=tasks)
     return terms.select("id", "term", "tf", "df", _unit_weight(total).alias("weight"))
 
 

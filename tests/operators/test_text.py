@@ -40,3 +40,15 @@ def test_tf_idf_with_a_large_vocabulary_shuffles_only_rare_words(spark, odd, man
     above_the_union, union, _ = result._jdf.queryExecution().executedPlan().toString().partition("Union")
     assert union and "Exchange" not in above_the_union
     assert_rows(result, expected)
+
+
+def test_tf_idf_sizes_its_tasks_by_text_and_terms_and_merges_repeated_ids(spark, monkeypatch):
+    stored, tasks = [], runtime.task_count(spark) + 3
+    monkeypatch.setattr(text, "staged", lambda rows: stored.append(rows) or runtime.staged(rows))
+    monkeypatch.setattr(text, "TEXT_BYTES_PER_TASK", 80)
+    monkeypatch.setattr(text, "TERMS_PER_TASK", 30)
+    records = [(key, part) for key in range(10 * tasks) for part in ("one two", "two three")]
+    weights = text.tf_idf(local_table(spark, records, "id int, text string"))
+    assert (stored[0].rdd.getNumPartitions(), weights.rdd.getNumPartitions()) == (2 * tasks, tasks)
+    expected = [(key, *counted) for key in range(10 * tasks) for counted in (("one", 1), ("two", 2), ("three", 1))]
+    assert_rows(weights.select("id", "term", "tf"), expected)

@@ -49,3 +49,11 @@ def test_fits_that_would_overflow_storage_take_turns(rows, monkeypatch):
     monkeypatch.setattr(runtime, "STORAGE_BYTES_PER_CORE", 1)
     RandomForest(3, 2).fit_each(rows, SIDES)
     assert met == [None, None]
+
+
+def test_a_forest_too_large_to_cache_its_nodes_grows_the_same_trees(rows, monkeypatch):
+    roomy = RandomForest(5, 4).fit(rows)
+    monkeypatch.setattr(runtime, "STORAGE_BYTES_PER_CORE", 1)
+    tight = RandomForest(5, 4).fit(rows)
+    assert roomy.fitted.getCacheNodeIds() and not tight.fitted.getCacheNodeIds()
+    assert splits(tight) == splits(roomy)

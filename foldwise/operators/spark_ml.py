@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foldwise.functions.vectors import vector
 from foldwise.operators.learners import Learner, Model, class_count, class_sizes, feature_width, require_two_classes
 from foldwise.operators.transforms import Transform
 from foldwise.runtime import cached, concurrently, reserved_storage, shared_folder, storage_room
@@ -21,6 +22,8 @@ _FEWEST_TASK_ROWS = 1024
 _MOST_TASK_ROWS = 500_000
 # About what Spark ML caches for a row besides its values.
 _ROW_BYTES = 128
+# Up to so many indicators, a dense vector is far quicker to make than a sparse one, and hardly larger.
+_MOST_DENSE_LEVELS = 64
 
 
 def _level_count(rows: DataFrame) -> int:
@@ -28,9 +31,12 @@ def _level_count(rows: DataFrame) -> int:
 
 
 def _as_vector(rows: DataFrame, levels: int) -> Column:
-    """The `features` as a vector. With a number of `levels` it is sparse, and an indicator of each follows them."""
+    """The `features` as a vector. An indicator of each of the `levels` follows them; with many it is sparse."""
     if not levels:
         return array_to_vector("features")
+    if levels <= _MOST_DENSE_LEVELS:
+        indicators = vector(f"double(array_contains(levels, {level}) IS TRUE)" for level in range(levels))
+        return array_to_vector(F.concat("features", indicators))
     width = feature_width(rows)
     ones = f"transform(sort_array(filter(levels, level -> level < {levels})), level -> level + {width})"
     indices, values = f"sequence(0, {width - 1}) || {ones}", f"features || array_repeat(1D, size({ones}))"

@@ -1,5 +1,6 @@
 """What the corpus models share: bounded samples of labelled rows, and gradient steps."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 
 from foldwise.runtime import staged
 
+# So many parameters, with their gradients and moments, stay in the processor's cache throughout a step.
+_PARAMETERS_AT_ONCE = 2**15
+
 
 def _with_low_draws(rows: DataFrame, draw: Column, size: int, total: int) -> DataFrame:
     """The rows whose `draw` is under a bar that at least `size` pass, and about twice as many. Else all rows."""
@@ -85,6 +89,20 @@ class Adam:
         self.steps += 1
         rate = self.rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
         for values, mean, square, gradient in zip(self.parameters, self.means, self.squares, gradients, strict=True):
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
-            values -= rate * mean / (np.sqrt(square) + self.damping)
+            arrays = values, mean, square, np.broadcast_to(gradient, values.shape)
+            rows = max(1, _PARAMETERS_AT_ONCE // (math.prod(values.shape[1:]) or 1))
+            for first in range(0, len(values), rows):
+                self._move(rate, *[array[first : first + rows] for array in arrays])
+
+    def _move(self, rate: float, values: np.ndarray, mean: np.ndarray, square: np.ndarray, slope: np.ndarray) -> None:
+        change = slope - mean
+        change *= 0.1
+        mean += change
+        scale = slope * slope
+        np.subtract(scale, square, out=change)
+        change *= 0.01
+        square += change
+        scale, change = np.sqrt(square), rate * mean
+        scale += self.damping
+        change /= scale
+        values -= change

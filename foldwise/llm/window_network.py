@@ -1,6 +1,7 @@
 """A small network that predicts a masked unit from the units on both sides of it."""
 
 import math
+from itertools import accumulate, pairwise
 
 import numpy as np
 
@@ -23,16 +24,20 @@ _SHAPES = [
     (GROUPS, MEMBERS),
 ]
 PARAMETERS = sum(map(math.prod, _SHAPES))
+_SPANS = [slice(*ends) for ends in pairwise(accumulate(map(math.prod, _SHAPES), initial=0))]
 # Keeps powers within single precision, at less cost than subtracting each row's greatest logit.
 _LARGEST_LOGIT = 70
 
 
-def _log_softmax_at(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Turn logits into their powers in place. Return the log-chance of each row's choice, and each row's sum."""
-    np.clip(logits, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
-    picked = logits[np.arange(len(chosen)), chosen]
-    totals = np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype)
-    return picked - np.log(totals), totals
+def _exponentiate(logits: np.ndarray) -> np.ndarray:
+    """Turn logits into their powers in place, and return each row's sum."""
+    return np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype)
+
+
+def _choices(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each target stands in the flattened logits of the groups, and in those of the members."""
+    rows = np.arange(len(targets))
+    return rows * GROUPS + targets // MEMBERS, rows * MEMBERS + targets % MEMBERS
 
 
 class WindowNetwork:
@@ -44,8 +49,8 @@ class WindowNetwork:
 
     def __init__(self, values: np.ndarray):
         self.values = values
-        parts = np.split(values, np.cumsum([math.prod(shape) for shape in _SHAPES])[:-1])
-        self.embeddings, self.mixing, self.mixing_bias, *outputs = map(np.reshape, parts, _SHAPES)
+        parts = (values[span].reshape(shape) for span, shape in zip(_SPANS, _SHAPES))
+        self.embeddings, self.mixing, self.mixing_bias, *outputs = parts
         self.group_weights, self.group_bias, self.member_weights, self.member_bias = outputs
 
     @classmethod
@@ -61,33 +66,44 @@ class WindowNetwork:
 
     def _forward(self, windows: np.ndarray, targets: np.ndarray) -> tuple:
         inputs = self.embeddings.take(windows.ravel(), axis=0).reshape(len(windows), -1)
-        hidden = np.tanh(inputs @ self.mixing + self.mixing_bias)
+        hidden = inputs @ self.mixing
+        hidden += self.mixing_bias
+        np.tanh(hidden, out=hidden)
         bounds = np.searchsorted(targets, np.arange(GROUPS + 1) * MEMBERS).tolist()
-        shares = [(group, slice(*bounds[group : group + 2])) for group in np.flatnonzero(np.diff(bounds))]
+        shares = [(group, slice(start, stop)) for group, (start, stop) in enumerate(pairwise(bounds)) if start < stop]
         groups, members = hidden @ self.group_weights, np.empty((len(windows), MEMBERS), hidden.dtype)
-        groups += self.group_bias
+        # A group has few rows, so calls cost more than arithmetic: only the products are taken group by group.
         for group, rows in shares:
-            np.matmul(hidden[rows], self.member_weights[group], out=members[rows])
-            members[rows] += self.member_bias[group]
+            hidden[rows].dot(self.member_weights[group], members[rows])
+        for logits, bias in ((groups, self.group_bias), (members, self.member_bias.take(targets // MEMBERS, axis=0))):
+            logits += bias
+            logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
         return inputs, hidden, shares, groups, members
 
     def log_chances(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's chance, given its window."""
-        *_, groups, members = self._forward(windows, targets)
-        return _log_softmax_at(groups, targets // MEMBERS)[0] + _log_softmax_at(members, targets % MEMBERS)[0]
+        levels = zip(self._forward(windows, targets)[-2:], _choices(targets))
+        return sum(logits.take(chosen) - np.log(_exponentiate(logits)) for logits, chosen in levels)
 
     def gradient(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Of the targets' mean log loss, by all parameters."""
         inputs, hidden, shares, groups, members = self._forward(windows, targets)
-        for errors, chosen in ((groups, targets // MEMBERS), (members, targets % MEMBERS)):
-            errors /= _log_softmax_at(errors, chosen)[1][:, None]
-            errors[np.arange(len(chosen)), chosen] -= 1
-        slope, back = WindowNetwork(np.zeros_like(self.values)), groups @ self.group_weights.T
-        slope.group_weights[:], slope.group_bias[:] = hidden.T @ groups, groups.sum(axis=0)
+        for errors, chosen in zip((groups, members), _choices(targets)):
+            errors /= _exponentiate(errors)[:, None]
+            errors.reshape(-1)[chosen] -= 1
+        slope, back = WindowNetwork(np.zeros(PARAMETERS, self.values.dtype)), np.empty_like(hidden)
+        transposed = self.member_weights.transpose(0, 2, 1)
         for group, rows in shares:
-            slope.member_weights[group], slope.member_bias[group] = hidden[rows].T @ members[rows], members[rows].sum(0)
-            back[rows] += members[rows] @ self.member_weights[group].T
-        back *= 1 - hidden * hidden
+            errors = members[rows]
+            hidden[rows].T.dot(errors, slope.member_weights[group])
+            errors.dot(transposed[group], back[rows])
+            np.add.reduce(errors, out=slope.member_bias[group])
+        back += groups @ self.group_weights.T
+        slope.group_weights[:], slope.group_bias[:] = hidden.T @ groups, groups.sum(axis=0)
+        back *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
         slope.mixing[:], slope.mixing_bias[:] = inputs.T @ back, back.sum(axis=0)
-        add_rows(slope.embeddings, windows.ravel().astype(np.int64), back @ self.mixing.T)
-        return slope.values / len(targets)
+        # Seen as complex numbers, the values are scattered two at a time.
+        pulls, pairs = np.matmul(back, self.mixing.T, out=inputs), np.result_type(inputs, np.complex64)
+        add_rows(slope.embeddings.view(pairs), windows.ravel().astype(np.int64), pulls.view(pairs))
+        slope.values /= len(targets)
+        return slope.values

@@ -1,9 +1,12 @@
 """Bounded samples against a sort of all rows."""
 
+import tracemalloc
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from foldwise.llm.training import hash_sample
+from foldwise.llm.training import Adam, hash_sample
 
 
 @pytest.mark.parametrize("count, total", [(20_000, 20_000), (20_000, 10**12), (20_000, 10), (30, 10**6), (0, 10**6)])
@@ -16,3 +19,15 @@ def test_the_sample_does_not_depend_on_the_estimate_of_the_rows(spark, count, to
 def test_few_more_rows_than_the_sample_leave_the_tasks(spark):
     sample = hash_sample(spark.range(200_000, numPartitions=40), 100, "id", total=200_000)
     assert 100 <= spark.read.parquet(*sample.inputFiles()).count() < 400
+
+
+def test_an_adam_step_follows_its_definition_without_copying_the_parameters():
+    gradient = np.random.default_rng(0).normal(size=(100_001, 5))
+    values = np.zeros_like(gradient)
+    optimiser = Adam([values], rate=0.5)
+    tracemalloc.start()
+    optimiser.step([gradient])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_allclose(values, -0.5 * gradient / (np.abs(gradient) + 1e-7), rtol=1e-12)
+    assert peak < values.nbytes / 2

@@ -113,7 +113,9 @@ class MentionFinder:
             "crowded": count(matches, low, high) > 1,
         }
         packed = sum(cues[name] << bit for bit, name in enumerate(CUE_PRIORS))
-        owners, word, packed = np.unique(np.stack([owners, indices[at], packed]), axis=1)
+        found = np.stack([owners, indices[at], packed])
+        # Kept in reading order, because the indices of the words depend on the other texts of the batch.
+        owners, word, packed = found[:, np.sort(np.unique(found, axis=1, return_index=True)[1])]
         mentions = as_struct(word=distinct.take(word), form=2 * terms[word] + (edits[word] > 0), cues=packed)
         return as_lists(mentions, np.bincount(owners, minlength=len(texts)))
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +25,12 @@ from foldwise.runtime import staged
 
 CLASSES = 256
 OWN_UNITS = UNITS - CLASSES
-_OFFSETS = np.array([offset for offset in range(-REACH, REACH + 1) if offset])
+# The counts that every task holds: so many tokens of this length stay within about 12 MB, whatever the corpus.
+_HELD_TOKENS, _HELD_TOKEN_BYTES = 2**18, 24
+_OFFSETS = [offset for offset in range(-REACH, REACH + 1) if offset]
 _TOKENS_AT_ONCE = 2048
+# Grouping costs by the row far more than by the value.
+_SUMS_PER_ROW = 16
 _PARTS = "struct<n_tokens:bigint,partial:double,classed:array<struct<token:string,times:int,unseen:float>>>"
 
 
@@ -47,14 +52,48 @@ def _units(tokens: pa.Array, commonest: pa.Array) -> np.ndarray:
 
 def _summed(rows: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
     """Add up the vector that each task makes of its rows. The sum is shuffled by index, so no task sees them all."""
+    names, padding = [f"value{number}" for number in range(_SUMS_PER_ROW)], -size % _SUMS_PER_ROW
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = measure(batches)
-        filled = np.flatnonzero(values).astype(np.int32)
-        yield pa.record_batch([filled, values[filled].astype(np.float64)], ["index", "value"])
+        values = np.append(measure(batches), np.zeros(padding)).reshape(-1, _SUMS_PER_ROW)
+        filled = np.flatnonzero(values.any(axis=1)).astype(np.int32)
+        yield pa.record_batch([filled, *values[filled].T], ["index", *names])
 
-    found = rows.mapInArrow(entries, "index int, value double").groupBy("index").sum("value").toArrow()
-    return np.bincount(*map(as_values, found.columns), size).astype(np.float64)
+    schema = ", ".join(["index int", *(f"{name} double" for name in names)])
+    index, *found = map(as_values, rows.mapInArrow(entries, schema).groupBy("index").sum(*names).toArrow().columns)
+    sums = np.zeros(size + padding)
+    sums.reshape(-1, _SUMS_PER_ROW)[index] = np.column_stack(found)
+    return sums[:size]
+
+
+def _hashes(tokens: pa.Array) -> np.ndarray:
+    return string_buckets(tokens, 2**63)
+
+
+@dataclass(frozen=True)
+class _HeldCounts:
+    """The counts of a bounded number of frequent tokens, in the order of their hashes."""
+
+    hashes: np.ndarray
+    tokens: pa.Array
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, counts: DataFrame) -> "_HeldCounts":
+        """Take the short tokens above the lowest count that leaves few enough. Unlike a limit, this needs no sort."""
+        short = counts.where(F.octet_length("token") <= _HELD_TOKEN_BYTES)
+        levels, sizes = map(as_values, short.groupBy("n").count().toArrow().sort_by([("n", "descending")]).columns)
+        held = short.where(F.col("n") > int(levels[sizes.cumsum() > _HELD_TOKENS].max(initial=0))).toArrow()
+        tokens = held["token"].combine_chunks()
+        hashes, places = np.unique(_hashes(tokens), return_index=True)
+        return cls(hashes, tokens.take(places), as_values(held["n"])[places])
+
+    def look_up(self, tokens: pa.Array) -> np.ndarray:
+        """Each token's count, or 0 if it is not held. The hash only finds a candidate, whose text then decides."""
+        if not len(self.hashes):
+            return np.zeros(len(tokens), np.int64)
+        places = np.searchsorted(self.hashes[:-1], _hashes(tokens))
+        return self.counts[places] * as_values(pc.equal(self.tokens.take(places), tokens))
 
 
 @dataclass(frozen=True)
@@ -77,11 +116,12 @@ class MaskedModel:
 
         The likelihood sums, over all tokens, the natural logarithm of the token's chance given two tokens on
         either side. A null or blank text has no tokens, likelihood 0 and a null perplexity. All rows and other
-        columns stay, and repeated rows score alike to single precision. Each text's distinct classed tokens are
-        shuffled to meet their counts; the commonest tokens, which would be the hot keys, are not.
+        columns stay, and repeated rows score alike to single precision. Every task holds the counts of the frequent
+        tokens, which would be the hot keys. Each text's other distinct tokens are shuffled to meet their counts.
         """
         part, row = (f"{unused_name(docs)}_{name}" for name in ("part", "row"))
-        parts = {part: chunked_udf(self._scorer(), _PARTS)(valid_text(text)), row: F.monotonically_increasing_id()}
+        scorer = chunked_udf(self._scorer(_HeldCounts.of(self.counts)), _PARTS)
+        parts = {part: scorer(valid_text(text)), row: F.monotonically_increasing_id()}
         # Stored, so that both readers see the same row numbers.
         rows = staged(docs.withColumns(parts).drop(text))
         classed = rows.select(row, F.inline(f"{part}.classed")).join(self.counts.hint("merge"), "token", "left")
@@ -94,8 +134,8 @@ class MaskedModel:
             F.when(size > 0, F.exp(F.least(-total / size, F.lit(700.0)))).alias("pseudo_perplexity"),
         )
 
-    def _scorer(self) -> Callable[[pa.Array], pa.StructArray]:
-        """Gives each text's likelihood but for the log-counts of its classed tokens, and lists those tokens.
+    def _scorer(self, held: _HeldCounts) -> Callable[[pa.Array], pa.StructArray]:
+        """Gives each text's likelihood but for the log-counts of classed tokens that are not held, and lists those.
 
         With each comes what stands in for its log-count if it is `unseen`.
         """
@@ -105,16 +145,20 @@ class MaskedModel:
         def score(texts: pa.Array) -> pa.StructArray:
             tokens, network = _tokens(texts), WindowNetwork(values)
             distinct, indices = tokens.distinct()
-            units, (pairs, bounds) = _units(distinct, commonest), _byte_pairs(distinct)
-            unseen, targets = reserves[units] + segment_sums(spelling[pairs], bounds), units[indices]
-            chances, (line, places) = -sizes[targets], _laid_out(targets, tokens)
+            units = _units(distinct, commonest)
+            counts, targets = np.where(units < OWN_UNITS, 1, held.look_up(distinct)), units[indices]
+            chances, windows = (np.log(np.maximum(counts, 1)) - sizes[units])[indices], _windows(targets, tokens)
             order = np.argsort(targets, kind="stable")
             for first in range(0, len(order), _TOKENS_AT_ONCE):
                 block = order[first : first + _TOKENS_AT_ONCE]
-                chances[block] += network.log_chances(line[places[block, None] + _OFFSETS], targets[block])
-            found, times = np.unique((tokens.owners << 32 | indices)[targets >= OWN_UNITS], return_counts=True)
+                chances[block] += network.log_chances(windows.take(block, axis=0), targets[block])
+            waiting = np.flatnonzero((counts == 0)[indices])
+            found, times = np.unique(tokens.owners_at(waiting) << 32 | indices[waiting], return_counts=True)
             owners, word = found >> 32, found & 0xFFFFFFFF
-            classed = as_struct(token=distinct.take(word), times=times, unseen=unseen[word].astype(np.float32))
+            rare = distinct.take(word)
+            pairs, bounds = _byte_pairs(rare)
+            unseen = reserves[units[word]] + segment_sums(spelling[pairs], bounds)
+            classed = as_struct(token=rare, times=times, unseen=unseen.astype(np.float32))
             classed = as_lists(classed, np.bincount(owners, minlength=len(texts)))
             return as_struct(n_tokens=tokens.counts, partial=segment_sums(chances, tokens.bounds), classed=classed)
 
@@ -126,14 +170,15 @@ class MaskedModel:
 
         def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             network, random, masked = WindowNetwork(values.copy()), np.random.default_rng(seed), 0
-            optimiser = Adam([network.values], rate, damping=1e-5)
+            optimiser, slope = Adam([network.values], rate, damping=1e-5), WindowNetwork(np.empty_like(values))
             for tokens in (_tokens(batch["text"][rows]) for batch in batches for rows in chunks(batch["text"])):
                 distinct, indices = tokens.distinct()
-                line, places = _laid_out(_units(distinct, commonest)[indices], tokens)
-                chosen = random.permutation(places[random.random(len(places)) < mask_rate])
+                targets = _units(distinct, commonest)[indices]
+                windows = _windows(targets, tokens)
+                chosen = random.permutation(np.flatnonzero(random.random(len(targets)) < mask_rate))
                 for block in filter(len, np.array_split(chosen, len(chosen) // batch_rows + 1)):
-                    block = block[np.argsort(line[block], kind="stable")]
-                    optimiser.step([network.gradient(line[block[:, None] + _OFFSETS], line[block])])
+                    block = block[targets.take(block).argsort(kind="stable")]
+                    optimiser.step([network.gradient(windows.take(block, axis=0), targets.take(block), slope)])
                 masked += len(chosen)
             return np.append((network.values - values) * masked, masked)
 
@@ -141,12 +186,12 @@ class MaskedModel:
         return replace(self, values=(self.values + sums[:-1] / max(sums[-1], 1)).astype(np.float32))
 
 
-def _laid_out(units: np.ndarray, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
-    """All units in one line with edges around each text, and the place of each token in it."""
+def _windows(units: np.ndarray, tokens: Words) -> np.ndarray:
+    """For each token, a row of the units on both sides of it, with edges beyond the ends of its text."""
     places = np.arange(len(units)) + REACH * (tokens.owners + 1)
     line = np.full(len(units) + REACH * len(tokens.bounds), EDGE, np.int16)
     line[places] = units
-    return line, places
+    return np.stack([line.take(places + offset) for offset in _OFFSETS], axis=1)
 
 
 def _token_counts(texts: DataFrame) -> DataFrame:

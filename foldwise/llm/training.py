@@ -89,20 +89,19 @@ class Adam:
         self.steps += 1
         rate = self.rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
         for values, mean, square, gradient in zip(self.parameters, self.means, self.squares, gradients, strict=True):
-            arrays = values, mean, square, np.broadcast_to(gradient, values.shape)
+            slope = gradient if np.shape(gradient) == values.shape else np.broadcast_to(gradient, values.shape)
             rows = max(1, _PARAMETERS_AT_ONCE // (math.prod(values.shape[1:]) or 1))
             for first in range(0, len(values), rows):
-                self._move(rate, *[array[first : first + rows] for array in arrays])
+                self._move(rate, *[array[first : first + rows] for array in (values, mean, square, slope)])
 
     def _move(self, rate: float, values: np.ndarray, mean: np.ndarray, square: np.ndarray, slope: np.ndarray) -> None:
         change = slope - mean
         change *= 0.1
         mean += change
-        scale = slope * slope
-        np.subtract(scale, square, out=change)
+        np.square(slope, out=change)
+        change -= square
         change *= 0.01
         square += change
-        scale, change = np.sqrt(square), rate * mean
+        scale = np.sqrt(square, out=change if change.dtype == square.dtype else None)
         scale += self.damping
-        change /= scale
-        values -= change
+        values -= np.divide(rate * mean, scale, out=scale)

@@ -1,12 +1,12 @@
 """A small network that predicts a masked unit from the units on both sides of it."""
 
 import math
+from collections.abc import Sequence
+from functools import cache
 from itertools import accumulate, pairwise
 
 import numpy as np
 
-from foldwise.llm.training import add_rows
-
 # The softmax has two levels: a group of units, and then a member of that group.
 GROUPS = MEMBERS = 64
 UNITS = GROUPS * MEMBERS
@@ -25,6 +25,7 @@ _SHAPES = [
 ]
 PARAMETERS = sum(map(math.prod, _SHAPES))
 _SPANS = [slice(*ends) for ends in pairwise(accumulate(map(math.prod, _SHAPES), initial=0))]
+_GROUP_BOUNDS = np.arange(0, UNITS + 1, MEMBERS, np.int16)
 # Keeps powers within single precision, at less cost than subtracting each row's greatest logit.
 _LARGEST_LOGIT = 70
 
@@ -34,10 +35,50 @@ def _exponentiate(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype)
 
 
-def _choices(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each target stands in the flattened logits of the groups, and in those of the members."""
-    rows = np.arange(len(targets))
-    return rows * GROUPS + targets // MEMBERS, rows * MEMBERS + targets % MEMBERS
+def _flat_places(logits: np.ndarray, choices: np.ndarray) -> np.ndarray:
+    """Where each row's choice stands in the flattened logits."""
+    return np.arange(0, logits.size, logits.shape[1]) + choices
+
+
+def _log_softmax(logits: np.ndarray, choices: np.ndarray) -> np.ndarray:
+    """The log-chance of each row's choice. The logits are overwritten."""
+    return logits.take(_flat_places(logits, choices)) - np.log(_exponentiate(logits))
+
+
+def _errors(logits: np.ndarray, choices: np.ndarray) -> np.ndarray:
+    """Turn logits, in place, into the gradient of each choice's log loss by them."""
+    logits /= _exponentiate(logits)[:, None]
+    logits.reshape(-1)[_flat_places(logits, choices)] -= 1
+    return logits
+
+
+def _biased(logits: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    logits += bias
+    return logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
+
+
+def _by_group(targets: np.ndarray, *arrays: np.ndarray) -> list[list[np.ndarray]]:
+    """Views of each array's rows for every group, given the sorted targets of the rows."""
+    bounds = targets.searchsorted(_GROUP_BOUNDS).tolist()
+    shares = list(map(slice, bounds, bounds[1:]))
+    return [[array[rows] for rows in shares] for array in arrays]
+
+
+def _multiply(lefts: Sequence[np.ndarray], rights: Sequence[np.ndarray], products: Sequence[np.ndarray]) -> None:
+    """Fill in each group's product. Calls cost more than a group's arithmetic, so nothing else goes group by group."""
+    for left, right, product in zip(lefts, rights, products):
+        left.dot(right, product)
+
+
+@cache
+def _cells(shape: tuple[int, int]) -> np.ndarray:
+    return np.arange(math.prod(shape)).reshape(shape)
+
+
+def _scatter(table: np.ndarray, indices: np.ndarray, rows: np.ndarray) -> None:
+    """Add rows to a table in place. Seen as complex numbers, the values are added two at a time."""
+    pairs = table.view(np.complex64 if table.itemsize == 4 else np.complex128)
+    np.add.at(pairs.ravel(), _cells(pairs.shape).take(indices, axis=0).ravel(), rows.view(pairs.dtype).ravel())
 
 
 class WindowNetwork:
@@ -52,6 +93,7 @@ class WindowNetwork:
         parts = (values[span].reshape(shape) for span, shape in zip(_SPANS, _SHAPES))
         self.embeddings, self.mixing, self.mixing_bias, *outputs = parts
         self.group_weights, self.group_bias, self.member_weights, self.member_bias = outputs
+        self._to_members, self._from_members = list(self.member_weights), list(self.member_weights.mT)
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, seed: int) -> "WindowNetwork":
@@ -64,46 +106,46 @@ class WindowNetwork:
         network.member_bias[:] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
         return network
 
-    def _forward(self, windows: np.ndarray, targets: np.ndarray) -> tuple:
+    def _hidden(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each window's embeddings side by side, and the hidden layer that they give."""
         inputs = self.embeddings.take(windows.ravel(), axis=0).reshape(len(windows), -1)
         hidden = inputs @ self.mixing
         hidden += self.mixing_bias
-        np.tanh(hidden, out=hidden)
-        bounds = np.searchsorted(targets, np.arange(GROUPS + 1) * MEMBERS).tolist()
-        shares = [(group, slice(start, stop)) for group, (start, stop) in enumerate(pairwise(bounds)) if start < stop]
-        groups, members = hidden @ self.group_weights, np.empty((len(windows), MEMBERS), hidden.dtype)
-        # A group has few rows, so calls cost more than arithmetic: only the products are taken group by group.
-        for group, rows in shares:
-            hidden[rows].dot(self.member_weights[group], members[rows])
-        for logits, bias in ((groups, self.group_bias), (members, self.member_bias.take(targets // MEMBERS, axis=0))):
-            logits += bias
-            logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
-        return inputs, hidden, shares, groups, members
+        return inputs, np.tanh(hidden, out=hidden)
+
+    def _group_logits(self, hidden: np.ndarray) -> np.ndarray:
+        return _biased(hidden @ self.group_weights, self.group_bias)
 
     def log_chances(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's chance, given its window."""
-        levels = zip(self._forward(windows, targets)[-2:], _choices(targets))
-        return sum(logits.take(chosen) - np.log(_exponentiate(logits)) for logits, chosen in levels)
-
-    def gradient(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Of the targets' mean log loss, by all parameters."""
-        inputs, hidden, shares, groups, members = self._forward(windows, targets)
-        for errors, chosen in zip((groups, members), _choices(targets)):
-            errors /= _exponentiate(errors)[:, None]
-            errors.reshape(-1)[chosen] -= 1
-        slope, back = WindowNetwork(np.zeros(PARAMETERS, self.values.dtype)), np.empty_like(hidden)
-        transposed = self.member_weights.transpose(0, 2, 1)
-        for group, rows in shares:
-            errors = members[rows]
-            hidden[rows].T.dot(errors, slope.member_weights[group])
-            errors.dot(transposed[group], back[rows])
-            np.add.reduce(errors, out=slope.member_bias[group])
-        back += groups @ self.group_weights.T
-        slope.group_weights[:], slope.group_bias[:] = hidden.T @ groups, groups.sum(axis=0)
+        hidden, (groups, members) = self._hidden(windows)[1], np.divmod(targets, MEMBERS)
+        logits = self._group_logits(hidden)
+        of_groups = _log_softmax(logits, groups)
+        own_hidden, own_logits = _by_group(targets, hidden, logits)
+        _multiply(own_hidden, self._to_members, own_logits)
+        return of_groups + _log_softmax(_biased(logits, self.member_bias.take(groups, axis=0)), members)
+
+    def gradient(self, windows: np.ndarray, targets: np.ndarray, out: "WindowNetwork | None" = None) -> np.ndarray:
+        """Of the targets' mean log loss, by all parameters. It replaces the values of `out`, if that is given."""
+        slope = out or WindowNetwork(np.empty_like(self.values))
+        (inputs, hidden), (groups, members) = self._hidden(windows), np.divmod(targets.astype(np.intp), MEMBERS)
+        # The two levels take turns in one array, which so stays in the processor's cache.
+        errors = _errors(self._group_logits(hidden), groups)
+        hidden.T.dot(errors, slope.group_weights)
+        np.add.reduce(errors, out=slope.group_bias)
+        back, pulls = errors @ self.group_weights.T, np.empty_like(hidden)
+        own_hidden, own_errors, own_pulls = _by_group(targets, hidden, errors, pulls)
+        _multiply(own_hidden, self._to_members, own_errors)
+        _errors(_biased(errors, self.member_bias.take(groups, axis=0)), members)
+        slope.member_bias.fill(0)
+        _scatter(slope.member_bias, groups, errors)
+        _multiply(own_errors, self._from_members, own_pulls)
+        _multiply([own.T for own in own_hidden], own_errors, slope._to_members)
+        back += pulls
         back *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
-        slope.mixing[:], slope.mixing_bias[:] = inputs.T @ back, back.sum(axis=0)
-        # Seen as complex numbers, the values are scattered two at a time.
-        pulls, pairs = np.matmul(back, self.mixing.T, out=inputs), np.result_type(inputs, np.complex64)
-        add_rows(slope.embeddings.view(pairs), windows.ravel().astype(np.int64), pulls.view(pairs))
+        inputs.T.dot(back, slope.mixing)
+        np.add.reduce(back, out=slope.mixing_bias)
+        slope.embeddings.fill(0)
+        _scatter(slope.embeddings, windows.ravel(), np.matmul(back, self.mixing.T, out=inputs))
         slope.values /= len(targets)
         return slope.values

@@ -43,6 +43,12 @@ def model(spark):
     return fit_masked_model(docs.withColumn("token", F.lit("mine")), batch_rows=128)
 
 
+@pytest.fixture(scope="module")
+def wordy_model(spark):
+    texts = [f"word{number} " * (1 + number % 7) for number in range(2 * OWN_UNITS)]
+    return fit_masked_model(documents(spark, [*texts, "long" * 10]), passes=0)
+
+
 def test_the_chances_of_all_units_add_up_to_one(network):
     windows = np.tile([EDGE, 5, 700, 3], (UNITS, 1))
     assert np.exp(network.log_chances(windows, np.arange(UNITS))).sum() == pytest.approx(1)
@@ -56,6 +62,20 @@ def test_the_gradient_matches_finite_differences(network):
         assert (lower - upper) / 2 == pytest.approx(network.gradient(*batch) @ step, rel=1e-4)
 
 
+def test_a_reused_gradient_keeps_nothing_of_the_step_before(network):
+    random, slope = np.random.default_rng(2), WindowNetwork(np.full(PARAMETERS, np.nan))
+    for size in (500, 3):
+        batch = random.integers(UNITS + 1, size=(size, 4)), np.sort(random.integers(UNITS, size=size))
+        assert network.gradient(*batch, slope) is slope.values
+        assert np.array_equal(slope.values, network.gradient(*batch, WindowNetwork(np.zeros(PARAMETERS))))
+
+
+def test_the_tasks_vectors_are_summed_to_their_last_value(spark):
+    vector = np.concatenate([np.arange(-5.0, 5), np.zeros(40), [7]])
+    found = pseudo_likelihood._summed(spark.range(3, numPartitions=3), lambda batches: vector * len([*batches]), 51)
+    np.testing.assert_array_equal(found, 3 * vector)
+
+
 def test_tokens_are_predicted_from_both_sides(spark, model):
     source = random.Random(1)
     natural = paired_words(source, 300)
@@ -91,6 +111,30 @@ def test_every_word_of_the_corpus_is_scored_by_its_own_count(spark):
     assert -np.inf < new < min(found)
 
 
+def test_only_tokens_whose_counts_no_task_holds_wait_for_the_join(spark, wordy_model, monkeypatch):
+    stored, staged = [], pseudo_likelihood.staged
+    monkeypatch.setattr(pseudo_likelihood, "staged", lambda rows: stored.append(staged(rows)) or stored[-1])
+    words = [*(f"word{number}" for number in range(2 * OWN_UNITS)), "long" * 10, "novel"]
+    assert scored(spark, wordy_model, [" ".join(words)])[0]["n_tokens"] == len(words)
+    (part,) = (name for name in stored[0].columns if name.endswith("_part"))
+    assert sorted(stored[0].select(f"{part}.classed.token").first()[0]) == words[-2:]
+
+
+@pytest.mark.parametrize("limit", [0, 6000])
+def test_scores_do_not_depend_on_how_many_counts_tasks_hold(spark, wordy_model, monkeypatch, limit):
+    texts = [" ".join(f"word{number} novel" for number in range(first, 2 * OWN_UNITS, 50)) for first in range(50)]
+    expected = [one["log_likelihood"] for one in scored(spark, wordy_model, texts)]
+    monkeypatch.setattr(pseudo_likelihood, "_HELD_TOKENS", limit)
+    assert 0.8 * limit <= len(pseudo_likelihood._HeldCounts.of(wordy_model.counts).tokens) <= limit
+    assert [one["log_likelihood"] for one in scored(spark, wordy_model, texts)] == pytest.approx(expected, rel=1e-12)
+
+
+def test_tokens_with_equal_hashes_do_not_share_a_count(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "_hashes", lambda tokens: np.zeros(len(tokens), np.int64))
+    held = pseudo_likelihood._HeldCounts.of(spark.createDataFrame([("one", 3), ("two", 5)], "token string, n bigint"))
+    assert held.look_up(pa.array(["one", "two", "three"])).tolist() in ([3, 0, 0], [0, 5, 0])
+
+
 def test_rows_with_equal_or_null_ids_keep_their_own_scores(spark, model):
     texts = ["left1 novel", "other new words", "left1 novel", "more"]
     found = model.score(documents(spark, texts, [1, 1, None, None]).withColumn("counted", F.lit("mine"))).collect()
